@@ -1,0 +1,158 @@
+"""Graph algorithms on a table of ``src`` and ``dst`` integer ids.
+
+Every step is a join and an aggregate, and the state between steps is checkpointed to shared
+storage. Each algorithm runs until it has converged; there is no limit on path length.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starhouse.operators.joins import lookup
+from starhouse.operators.rows import union_all
+from starhouse.session import checkpointed
+
+RANK_STEPS_PER_CHECKPOINT = 12
+
+
+def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Add ``column`` of a table of nodes for both ends of each link, as ``src_<column>`` and ``dst_<column>``."""
+    for end in ("src", "dst"):
+        links = lookup(links, table.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}"), end)
+    return links
+
+
+def _named_by_lowest(labelled: DataFrame) -> DataFrame:
+    groups = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(labelled, groups, "label").select("node", "component", "size")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, named by the lowest id in it, and that component's ``size``.
+
+    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the
+    neighbour with the lowest hash, or stays. The graph shrinks by a constant factor in each pass,
+    so even a long chain needs only logarithmically many.
+    """
+    links = checkpointed(links.select("src", "dst").distinct())
+    merges = []
+    for seed in itertools.count():
+        neighbours = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, other)")
+        merge = checkpointed(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS label")))
+        merges.append(merge)
+        links = checkpointed(
+            _both_ends(links, merge, "label")
+            .where("src_label <> dst_label")
+            .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
+            .distinct()
+        )
+        if links.isEmpty():
+            break
+
+    labelled = merges.pop()
+    for merge in reversed(merges):
+        onward = lookup(merge, labelled.selectExpr("node AS label", "label AS final"), "label", "left")
+        labelled = onward.selectExpr("node", "coalesce(final, label) AS label")
+    return _named_by_lowest(checkpointed(labelled))
+
+
+def _lowest_reachable(links: DataFrame) -> DataFrame:
+    """For each ``node``, the lowest hash among the nodes that reach it and among those that it reaches.
+
+    Hashes spread one link per step. Each node also follows a shortcut to a node further along, whose
+    length doubles at each step, so a long path or ring takes logarithmically many steps.
+    """
+    # Both directions are solved at once, as two separate copies of the graph.
+    arcs = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, target)")
+    state = checkpointed(
+        arcs.selectExpr("forward", "stack(2, target, node, node, CAST(NULL AS bigint)) AS (node, origin)")
+        .groupBy("forward", "node")
+        .agg(F.min("origin").alias("shortcut"))
+        .withColumn("label", F.xxhash64("node"))
+    )
+    while True:
+        shortcuts = state.where("shortcut IS NOT NULL").selectExpr("forward", "shortcut AS node", "node AS target")
+        routes = arcs.withColumn("jump", F.lit(False)).unionByName(shortcuts.withColumn("jump", F.lit(True)))
+        offers = lookup(routes, state, ["node", "forward"]).selectExpr(
+            "forward", "target AS node", "label", "if(jump, shortcut, NULL) AS shortcut", "NULL AS held"
+        )
+        state = checkpointed(
+            offers.unionByName(state.selectExpr("forward", "node", "label", "NULL AS shortcut", "label AS held"))
+            .groupBy("forward", "node")
+            .agg(
+                F.min("label").alias("label"),
+                F.min("shortcut").alias("shortcut"),
+                F.expr("min(label) < min(held) AS changed"),
+            )
+        )
+        if state.where("changed").isEmpty():
+            break
+    pair = F.expr("struct(min(if(forward, label, NULL)) AS upstream, min(if(forward, NULL, label)) AS downstream)")
+    return checkpointed(state.groupBy("node").agg(pair.alias("lowest")))
+
+
+def strong_components(links: DataFrame) -> DataFrame:
+    """The nodes on directed cycles, each with its strongly connected ``component`` and that one's ``size``.
+
+    A node whose lowest upstream and downstream hashes are the same shares a component with that
+    hash's node. Other nodes can only share one if both hashes agree, so all other links are cut and
+    the search is repeated on what remains.
+    """
+    links = checkpointed(links.where("src <> dst").select("src", "dst").distinct())
+    settled = [links.limit(0).selectExpr("src AS node", "dst AS label")]
+    while True:
+        # A link can only lie on a cycle if something leads into it and something leads on from it.
+        inner = lookup(links, links.selectExpr("dst AS src").distinct(), "src", "left_semi")
+        links = checkpointed(lookup(inner, links.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
+        if links.isEmpty():
+            return _named_by_lowest(union_all(settled)).where("size > 1")
+        nodes = _lowest_reachable(links)
+        settled.append(nodes.where("lowest.upstream = lowest.downstream").selectExpr("node", "lowest.upstream AS label"))
+        undecided = _both_ends(links, nodes.where("lowest.upstream <> lowest.downstream"), "lowest")
+        links = checkpointed(undecided.where("src_lowest = dst_lowest").select("src", "dst"))
+
+
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Each ``node`` with its ``rank`` and ``in_links``, given one row with a ``weight`` per link.
+
+    Nodes without outgoing links pass their score to all nodes evenly. Since that is also how the
+    undamped share is spread, the ranks are proportional to the series 1 + M1 + M²1 + ..., where M
+    sends a score along the links and damps it. So no step needs a global total, and the series is
+    summed until the rest of it is below ``tolerance`` of the whole.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping factor must be at least 0 and below 1.")
+    totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
+    shares = checkpointed(
+        lookup(links, totals, "src").selectExpr("src AS node", "dst", f"{damping}D * weight / total AS share")
+    )
+    nodes = checkpointed(
+        shares.selectExpr("stack(2, node, 0, dst, 1) AS (node, in_links)").groupBy("node").agg(F.sum("in_links").alias("in_links"))
+    )
+    node_count = nodes.count()
+
+    def passed_on(scores: DataFrame) -> DataFrame:
+        flows = lookup(shares, scores, "node").groupBy(F.col("dst").alias("node"))
+        return flows.agg(F.expr("sum(score * share) AS score"))
+
+    def added(parts: list[DataFrame]) -> DataFrame:
+        return union_all(parts).groupBy("node").agg(F.sum("score").alias("score"))
+
+    # A block is the sum of k consecutive terms. Passing it on k times gives the next block.
+    ones = block = nodes.selectExpr("node", "1D AS score")
+    for _ in range(RANK_STEPS_PER_CHECKPOINT - 1):
+        block = added([ones, passed_on(block)])
+    blocks = [checkpointed(block)]
+    decay = damping**RANK_STEPS_PER_CHECKPOINT
+    while (blocks[-1].agg(F.sum("score")).first()[0] or 0) * decay / (1 - decay) > tolerance * node_count:
+        block = blocks[-1]
+        for _ in range(RANK_STEPS_PER_CHECKPOINT):
+            block = passed_on(block)
+        blocks.append(checkpointed(block))
+
+    scores = checkpointed(added(blocks))
+    whole = scores.agg(F.sum("score")).first()[0]
+    return scores.join(nodes, "node").select("node", (F.col("score") / F.lit(whole)).alias("rank"), "in_links")

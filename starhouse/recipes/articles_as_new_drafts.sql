@@ -1,0 +1,3 @@
+SELECT article_id, title, 0::SMALLINT AS status_code, 1::SMALLINT AS security_level,
+       TIMESTAMP '2024-01-01' AS created_at, NULL::TIMESTAMP AS published_at, NULL::BIGINT AS tag_id
+FROM articles
