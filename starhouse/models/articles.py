@@ -15,7 +15,7 @@ from starhouse.functions.dates import moment
 from starhouse.functions.text import word_count
 from starhouse.operators.joins import lookup
 from starhouse.plans.actions import DECISIONS, logged_actions
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.tables import ARTICLES, CATEGORIES
 
@@ -45,9 +45,12 @@ def predict_first_decision(spark: SparkSession, source_dir: str, scored_from: da
         )
     )
     identities = ["category_id", "department_id", "user_id"]
-    sizes = {"log_words": F.log(word_count("content_text")), "log_level": F.log1p(F.greatest("security_level", F.lit(0)))}
+    sizes = {
+        "log_words": F.log(word_count("content_text")),
+        "log_level": F.log1p(F.greatest("security_level", F.lit(0))),
+    }
     described = source[ARTICLES].withColumns(sizes).select("article_id", "created_at", *identities, *sizes)
-    articles = checkpointed(described.join(decisions, "article_id", "left"))
+    articles = materialized(described.join(decisions, "article_id", "left"))
     training = articles.where((F.col("created_at") < cutoff) & (F.col("decided_at") < cutoff))
     scored = articles.where(F.col("created_at") >= cutoff)
 
@@ -67,8 +70,8 @@ def predict_first_decision(spark: SparkSession, source_dir: str, scored_from: da
 def suggest_article_category(spark: SparkSession, source_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """Suggest a category for each article created from ``scored_from`` on, from its title and whole text.
 
-    A multinomial naive Bayes model learns from the earlier articles in one pass. A suggestion that
-    differs from ``category_id`` points to an article that may be misfiled.
+    Complement naive Bayes, which is fair to small categories, learns from the earlier articles in one
+    pass. A suggestion that differs from ``category_id`` points to an article that may be misfiled.
     """
     source = Source(spark, source_dir)
     articles = source[ARTICLES].withColumn("text", F.concat_ws(" ", "title", "content_text"))
@@ -84,10 +87,11 @@ def suggest_article_category(spark: SparkSession, source_dir: str, scored_from:
     words = PipelineModel(
         [
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
         ]
     )
     label = F.array_position(categories, F.col("category_id")) - 1
-    classifier = NaiveBayes(smoothing=WORD_SMOOTHING).fit(words.transform(training).withColumn("label", label))
+    learner = NaiveBayes(modelType="complement", smoothing=WORD_SMOOTHING)
+    classifier = learner.fit(words.transform(training).withColumn("label", label))
     suggestion = categories[F.col("prediction").cast("int")].alias("suggested_category_id")
     return classifier.transform(words.transform(scored)).select("article_id", "category_id", suggestion)

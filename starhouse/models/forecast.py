@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_key
 from starhouse.plans.star import open_star
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.tables import CATEGORIES
 
 SHARE_HALF_LIFE_DAYS = 90
-RIDGE = 1e-4  # keeps the fit finite when some weekday or month has no reads at all
+RIDGE = 1e-4  # gives a month that the history lacks no effect of its own
+BACKGROUND_VIEWS = 1  # added to every day for the fit, so that a few recent reads do not look like a steep trend
 
 
 def _calendar_features(forecast_from: date) -> Column:
@@ -40,12 +41,12 @@ def forecast_daily_reads(
     noisy than any one category. Each category gets its recent share of it.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    per_article = star.unchecked_reads("article_id", "date_id").groupBy("article_id", "date_id").agg(F.count("*").alias("views"))
-    counts = star.with_article(per_article, "category_id").groupBy("category_id", "date_id").agg(F.sum("views").alias("views"))
+    per_article = star.with_article(star.article_views("date_id"), "category_id")
+    counts = per_article.groupBy("category_id", "date_id").agg(F.sum("total_views").alias("views"))
     days = F.explode(F.sequence(F.lit(history_from), F.lit(forecast_to))).alias("day")
     is_past = F.col("day") < F.lit(forecast_from)
     recency = F.when(is_past, F.pow(0.5, F.datediff(F.lit(forecast_from), "day") / SHARE_HALF_LIFE_DAYS))
-    series = checkpointed(
+    series = materialized(
         star.source[CATEGORIES]
         .select("category_id", days)
         .withColumn("date_id", date_key("day"))
@@ -57,11 +58,12 @@ def forecast_daily_reads(
     forecast = F.lit(0.0)
     if all_recent_views := series.agg(F.sum("recent_views")).first()[0]:
         features = _calendar_features(forecast_from)
-        totals = series.where(is_past).groupBy("day").agg(F.sum("views").alias("label")).withColumn("features", features)
-        regression = GeneralizedLinearRegression(family="poisson", regParam=RIDGE, tol=1e-4).fit(totals)
+        totals = series.where(is_past).groupBy("day").agg((F.sum("views") + BACKGROUND_VIEWS).alias("label"))
+        learner = GeneralizedLinearRegression(family="poisson", regParam=RIDGE, tol=1e-4)
+        regression = learner.fit(totals.withColumn("features", features))
         series = regression.transform(series.withColumn("features", features))
         share = F.sum("recent_views").over(Window.partitionBy("category_id")) / all_recent_views  # one row per day
-        forecast = F.round(F.col("prediction") * share, 4)
+        forecast = F.round(F.greatest(F.col("prediction") - BACKGROUND_VIEWS, F.lit(0)) * share, 4)
     return (
         series.withColumn("forecast_views", forecast)
         .where(~is_past)

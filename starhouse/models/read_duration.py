@@ -12,7 +12,7 @@ from starhouse.functions.dates import moment
 from starhouse.functions.text import word_count
 from starhouse.operators.joins import lookup
 from starhouse.plans.star import open_star
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 
 LONGEST_READ_SEC = 3600  # longer durations are pages left open, not reading
 LENGTH_BANDS = 96  # three to each doubling of the word count, which covers any text
@@ -49,7 +49,7 @@ def predict_read_duration(
     ).withColumn("is_anonymous", F.col("reader_id").isNull())
     is_scored = F.col("viewed_at") >= moment(scored_from)
     usable = reads.where(~is_scored & F.col("view_duration").between(0, LONGEST_READ_SEC))
-    training = checkpointed(usable.select("reader_id", "is_anonymous", "band", "view_duration"))
+    training = materialized(usable.select("reader_id", "is_anonymous", "band", "view_duration"))
 
     typical = _typical_duration(training)
     log_ratio = F.greatest(F.least(F.log1p("view_duration") - F.log1p(typical), F.lit(1.0)), F.lit(-1.0))

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import lookup
-from starhouse.plans.dimensions import with_clearance
+from starhouse.functions.dates import date_key
+from starhouse.plans.clearances import with_reader_level
 from starhouse.plans.star import Star, open_star
-from starhouse.session import checkpointed
-from starhouse.sources.tables import STAFF_USERS
+from starhouse.session import materialized
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")  # six hours each, from midnight
 
-BASELINE_PRIOR_DAYS = 10  # a reader's own habits count half once they have this many other active days
-SMALLEST_SPREAD = 0.25  # on the log scale; keeps a very regular reader from being flagged for a trifle
+BASELINE_PRIOR_DAYS = 20  # a reader's own habits count half once they have this many other active days
 SIGNALS = ("volume", "hours", "level", "restricted")
 
 
@@ -33,76 +33,86 @@ def reader_segments(
     Segments are numbered from the one that reads earliest to the one that reads latest.
     """
     reads = open_star(spark, source_dir, warehouse_dir).reads("reader_id", "viewed_at").where("reader_id IS NOT NULL")
-    profiles = checkpointed(
+    profiles = materialized(
         reads.groupBy(F.col("reader_id").alias("user_id"))
         .agg(F.count("*").alias("total_views"), *_views_by_day_part())
         .selectExpr("user_id", "total_views", *[f"{part} / total_views AS {part}_share" for part in DAY_PARTS])
     )
-    if profiles.isEmpty():
+    shares = profiles.columns[2:]
+    if len(profiles.select(*shares).distinct().take(2)) < 2:
         return profiles.withColumn("segment_no", F.lit(1))
-    points = profiles.withColumn("features", array_to_vector(F.array(*profiles.columns[2:])))
+    points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
     clustering = KMeans(k=segments, seed=seed, tol=1e-3).fit(points)
     usual_part = np.array(clustering.clusterCenters()) @ np.arange(len(DAY_PARTS))
     numbers = F.lit((usual_part.argsort().argsort() + 1).tolist())
     return clustering.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("segment_no"))
 
 
-def _other_days(value: Column) -> Column:
-    """The sum of ``value`` over the reader's other active days, of which the calendar allows only so many."""
-    return F.sum(value).over(Window.partitionBy("user_id")) - value
+def _grade(value: Column) -> Column:
+    """A non-negative value in steps of about a fifth, so that any size of it gives few different grades."""
+    return F.floor(4 * F.log2(F.greatest(value, F.lit(0)) + 1)).cast("int")
 
 
 def _reader_days(star: Star) -> DataFrame:
-    """One row per signed-in reader and active day, with that day's value of each of the ``SIGNALS``."""
-    reads = star.unchecked_reads("article_id", "reader_id", "viewed_at", "date_id").where("reader_id IS NOT NULL")
-    clearances = with_clearance(star.source, star.source[STAFF_USERS]).selectExpr("user_id AS reader_id", "security_level")
+    """One row per signed-in reader and active day, with that day's grade for each of the ``SIGNALS``."""
+    reads = star.unchecked_reads("article_id", "reader_id", "viewed_at").where("reader_id IS NOT NULL")
     days = (
-        lookup(star.with_article(reads, "security_level AS article_level"), clearances, "reader_id", "left")
-        .groupBy(F.col("reader_id").alias("user_id"), "date_id")
+        with_reader_level(star.source, star.with_article(reads, "security_level AS article_level"))
+        .groupBy(F.col("reader_id").alias("user_id"), date_key("viewed_at").alias("date_id"))
         .agg(
             F.expr("count(*) AS total_views"),
-            F.expr("count_if(article_level > coalesce(security_level, 0)) AS restricted_views"),
+            F.expr("count_if(article_level > reader_level) AS restricted_views"),
             F.expr("max(article_level) AS max_article_level"),
-            F.expr("log1p(avg(greatest(article_level, 0))) AS level"),
             *_views_by_day_part(),
         )
     )
-    views = F.col("total_views")
+
+    def on_other_days(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("user_id")) - F.col(column)  # one row per calendar day
+
     # How unexpected the day's hours are, given the reader's smoothed spread over the parts of other days.
-    surprise = sum(
-        F.col(part) * F.log((_other_days(views) + len(DAY_PARTS)) / (_other_days(F.col(part)) + 1)) for part in DAY_PARTS
-    )
-    signals = {"volume": F.log(views), "hours": surprise / views, "restricted": F.log1p("restricted_views")}
-    return days.withColumns(signals).drop(*DAY_PARTS)
+    shares = {part: (on_other_days(part) + 1) / (on_other_days("total_views") + len(DAY_PARTS)) for part in DAY_PARTS}
+    surprise = -sum(F.col(part) * F.log(share) for part, share in shares.items()) / F.col("total_views")
+    values = [F.col("total_views"), surprise, F.col("max_article_level"), F.col("restricted_views")]
+    return days.withColumns(dict(zip(SIGNALS, map(_grade, values)))).drop(*DAY_PARTS)
+
+
+def _shares_at_or_above(days: DataFrame) -> dict[str, Column]:
+    """For each signal, the share of all readers' days that have at least a row's grade."""
+    tallies = days.unpivot([], list(SIGNALS), "signal", "grade").groupBy("signal", "grade").count().collect()
+    shares = {}
+    for signal in SIGNALS:
+        counts = {grade: count for name, grade, count in tallies if name == signal} or {0: 1}
+        from_top = np.cumsum([counts.get(grade, 0) for grade in range(max(counts), -1, -1)])
+        shares[signal] = F.lit((from_top[::-1] / from_top[-1]).tolist())[F.col(signal)]
+    return shares
 
 
 def unusual_reader_activity(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, threshold: float = 4.0
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, max_chance: float = 1e-4
 ) -> DataFrame:
     """Flag the days on which a signed-in reader departs from their own habits, for security review.
 
-    Four signals are scored in standard deviations above the reader's other days: the number of reads,
-    their hours, the articles' levels, and reads beyond the reader's clearance. A short history is
-    filled in with everyone's habits. ``anomaly_score`` is the length of the vector of positive scores,
-    and ``reason`` names the largest.
+    There are four signals: the number of reads, their hours, the highest article level, and reads beyond
+    the reader's clearance. Each ``<signal>_chance`` is the share of the reader's other days that went at
+    least as far, with everyone's days filling in for a short history. Fisher's method combines them into
+    one ``chance``, and days at or below ``max_chance`` are flagged. ``reason`` names the rarest signal.
     """
-    days = checkpointed(_reader_days(open_star(spark, source_dir, warehouse_dir)))
-    everyone = days.selectExpr(*[f"array(avg({name}), avg({name} * {name})) AS {name}" for name in SIGNALS]).first()
-    other_days = _other_days(F.lit(1))
-
-    def usual(value: Column, overall: float | None) -> Column:
-        return (_other_days(value) + BASELINE_PRIOR_DAYS * (overall or 0.0)) / (other_days + BASELINE_PRIOR_DAYS)
-
-    scores = {}
-    for name in SIGNALS:
-        value, (overall_mean, overall_square) = F.col(name), everyone[name]
-        mean = usual(value, overall_mean)
-        spread = F.sqrt(F.greatest(usual(value * value, overall_square) - mean * mean, F.lit(SMALLEST_SPREAD**2)))
-        scores[f"{name}_score"] = F.round((value - mean) / spread, 3)
-    usual_views = F.round(F.exp(usual(F.col("volume"), everyone["volume"][0])), 2)
-    scored = days.withColumns({"usual_views": usual_views, **scores}).drop(*SIGNALS)
-
-    combined = F.expr(f"round(sqrt({' + '.join(f'pow(greatest({score}, 0), 2)' for score in scores)}), 3)")
-    strongest = F.greatest(*[F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in SIGNALS])
-    flagged = scored.withColumns({"anomaly_score": combined, "reason": strongest["name"]})
-    return flagged.where(F.col("anomaly_score") >= threshold)
+    days = materialized(_reader_days(open_star(spark, source_dir, warehouse_dir)))
+    reader = Window.partitionBy("user_id")  # one row per calendar day
+    other_days = F.count("*").over(reader) - 1
+    chances = {
+        f"{signal}_chance": (F.count("*").over(reader.orderBy(F.desc(signal))) - 1 + BASELINE_PRIOR_DAYS * share)
+        / (other_days + BASELINE_PRIOR_DAYS)
+        for signal, share in _shares_at_or_above(days).items()
+    }
+    usual_views = F.try_divide(F.sum("total_views").over(reader) - F.col("total_views"), other_days)
+    surprise = -sum(map(F.log, chances))
+    combined = F.exp(-surprise) * sum(F.pow(surprise, n) / math.factorial(n) for n in range(len(SIGNALS)))
+    rarest = F.least(*[F.expr(f"struct({signal}_chance AS chance, '{signal}' AS name)") for signal in SIGNALS])
+    return (
+        days.withColumns({"usual_views": usual_views, **chances})
+        .withColumns({"chance": combined, "reason": rarest["name"]})
+        .where(F.col("chance") <= max_chance)
+        .drop(*SIGNALS)
+    )

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import lookup
-from starhouse.operators.keys import UNKNOWN
 from starhouse.operators.timeline import Timeline
-from starhouse.plans.dimensions import with_clearance
+from starhouse.plans.clearances import with_reader_level
 from starhouse.plans.star import Star, open_star
-from starhouse.session import checkpointed
-from starhouse.sources.tables import ARTICLES, SECURITY_ROLES, STAFF_USERS, VIEW_LOG
+from starhouse.session import materialized
+from starhouse.sources.exports import Source
+from starhouse.sources.tables import ARTICLES, SECURITY_ROLES, VIEW_LOG
 
-FADE_DAYS = 3  # a read of this age counts half as much toward an article's popularity as one of today
-UNREAD_POPULARITY = 1e-6  # lets an article that nobody has read yet be recommended, last
+FADE_DAYS = 7  # a read of this age counts a quarter as much toward an article's popularity as one of today
+UNREAD_POPULARITY = 1e-9  # lets an article that nobody has read yet be recommended, last
 GENERAL_INTEREST = 5  # everyone's taste, counted as this many of the reader's own articles
 
-_ANY_CATEGORY = UNKNOWN
+_ALL_ARTICLES = -1  # the shelf beside those of the categories
 _PLACES_PER_ROW = 4096
 
 
@@ -28,15 +28,59 @@ def _reading_history(star: Star) -> DataFrame:
     """
     today = star.source[VIEW_LOG].agg(F.max("export_date")).first()[0]
     age = F.datediff(F.lit(today).cast("date"), F.expr("least(CAST(viewed_at AS date), export_date)"))
-    reads = star.unchecked_reads("article_id", "reader_id", "viewed_at", "export_date")
     # Decimals add up to the same total in any order, so ties between articles always break the same way.
-    weight = F.sum((FADE_DAYS / (FADE_DAYS + F.greatest(age, F.lit(0)))).cast("decimal(8, 7)")).alias("weight")
-    return star.with_article(reads.groupBy("article_id", F.col("reader_id").alias("user_id")).agg(weight), "category_id")
+    weight = F.pow(FADE_DAYS / (FADE_DAYS + F.greatest(age, F.lit(0))), 2).cast("decimal(8, 7)")
+    reads = star.unchecked_reads("article_id", "reader_id", "viewed_at", "export_date")
+    return star.with_article(reads.groupBy("article_id", "reader_id").agg(F.sum(weight).alias("weight")), "category_id")
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
     """Put each row on two shelves: that of its category, and that of all articles."""
-    return rows.withColumn("shelf", F.explode(F.array("category_id", F.lit(_ANY_CATEGORY))))
+    return rows.withColumn("shelf", F.explode(F.array("category_id", F.lit(_ALL_ARTICLES))))
+
+
+def _stock(source: Source, history: DataFrame) -> DataFrame:
+    """The published articles on their shelves, each with its ``popularity``."""
+    weights = history.groupBy("article_id").agg(F.sum("weight").cast("double").alias("weight"))
+    published = source[ARTICLES].where("published_at IS NOT NULL").join(weights, "article_id", "left")
+    popularity = (F.zeroifnull("weight") + UNREAD_POPULARITY).alias("popularity")
+    return _on_shelves(materialized(published.select("article_id", "category_id", "security_level", popularity)))
+
+
+def _ranked(source: Source, stock: DataFrame) -> DataFrame:
+    """For each shelf and reader level, the articles allowed, with their ``place`` from 0 by popularity."""
+    # No more levels than the role table has rows.
+    levels = {0, *(level for (level,) in source[SECURITY_ROLES].select("security_level").collect())}
+    allowed = (
+        stock.withColumn("reader_level", F.explode(F.lit(sorted(levels))))
+        .where("security_level <= reader_level")
+        .withColumn("obscurity", -F.col("popularity"))
+    )
+    return Timeline(allowed, ["shelf", "reader_level"], ["obscurity", "article_id"]).sum_before(allowed, place=F.lit(1))
+
+
+def _tastes(read: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per reader and shelf: the ``articles`` read, and the ``appeal`` that turns popularity into a score."""
+
+    def overall(column: str) -> Column:
+        reader = Window.partitionBy("reader_id")  # one row per category
+        return F.max(F.when(F.col("shelf") == _ALL_ARTICLES, F.col(column))).over(reader)
+
+    counts = _on_shelves(read).groupBy("reader_id", "shelf").agg(F.count("*").alias("articles"))
+    shelves = stock.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
+    own_interest = F.expr(f"if(shelf = {_ALL_ARTICLES}, 0, articles / shelf_popularity)")
+    appeal = (own_interest + GENERAL_INTEREST / overall("shelf_popularity")) / (overall("articles") + GENERAL_INTEREST)
+    return lookup(counts, shelves, "shelf").select("reader_id", "shelf", "articles", appeal.alias("appeal"))
+
+
+def _first_places(tastes: DataFrame, top: int) -> DataFrame:
+    """One row for each of a shelf's places that may hold one of the reader's best unread articles."""
+    last = f"articles + {top} - 1"
+    return (
+        tastes.withColumn("first", F.expr(f"explode(sequence(0, {last}, {_PLACES_PER_ROW}))"))
+        .hint("rebalance")  # the places of a very busy reader are dealt out to many tasks before they are listed
+        .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last})))"))
+    )
 
 
 def recommend_articles(
@@ -52,46 +96,16 @@ def recommend_articles(
     places. So the result is exact, for work in proportion to the reading history.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    source, history = star.source, checkpointed(_reading_history(star))
-    popularity = history.groupBy("article_id").agg(F.sum("weight").cast("double").alias("popularity"))
-    published = source[ARTICLES].where("published_at IS NOT NULL").select("article_id", "category_id", "security_level")
-    stock = _on_shelves(checkpointed(published.join(popularity, "article_id", "left").fillna(UNREAD_POPULARITY, ["popularity"])))
-
-    # No more levels than the role table has rows.
-    levels = {0, *(level for (level,) in source[SECURITY_ROLES].select("security_level").collect())}
-    allowed = (
-        stock.withColumn("clearance", F.explode(F.lit(sorted(levels))))
-        .where("security_level <= clearance")
-        .withColumn("obscurity", -F.col("popularity"))
-    )
-    ranked = Timeline(allowed, ["shelf", "clearance"], ["obscurity", "article_id"]).sum_before(allowed, place=F.lit(1))
-
-    read = history.where("user_id IS NOT NULL").select("user_id", "article_id", "category_id")
-    clearances = with_clearance(source, source[STAFF_USERS]).selectExpr("user_id", "CAST(security_level AS int) AS clearance")
-    shelves = stock.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
-    tastes = lookup(_on_shelves(read).groupBy("user_id", "shelf").agg(F.count("*").alias("articles")), shelves, "shelf")
-
-    def of_all_articles(column: str):  # the window has one row per category
-        return F.max(F.when(F.col("shelf") == _ANY_CATEGORY, F.col(column))).over(Window.partitionBy("user_id"))
-
-    own_interest = F.when(F.col("shelf") != _ANY_CATEGORY, F.col("articles") / F.col("shelf_popularity")).otherwise(0)
-    interest = own_interest + GENERAL_INTEREST / of_all_articles("shelf_popularity")
-    places = (
-        lookup(tastes, clearances, "user_id", "left")
-        .fillna(0, ["clearance"])
-        .withColumns({"appeal": interest / (of_all_articles("articles") + GENERAL_INTEREST), "depth": F.col("articles") + top})
-        # The places of a very busy reader are dealt out to many tasks before they are listed.
-        .withColumn("first", F.expr(f"explode(sequence(0, depth - 1, {_PLACES_PER_ROW}))"))
-        .hint("rebalance")
-        .selectExpr("user_id", "shelf", "clearance", "appeal", f"explode(sequence(first, least(first + {_PLACES_PER_ROW}, depth) - 1)) AS place")
-    )
-    candidates = lookup(places, ranked, ["place", "shelf", "clearance"]).selectExpr(
-        "user_id", "article_id", "category_id", "appeal * popularity AS score"
-    )
+    history = materialized(_reading_history(star))
+    read = history.where("reader_id IS NOT NULL").select("reader_id", "article_id", "category_id")
+    stock = _stock(star.source, history)
+    places = _first_places(with_reader_level(star.source, _tastes(read, stock)), top)
+    candidates = lookup(places, _ranked(star.source, stock), ["place", "shelf", "reader_level"])
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "article_id")
     return (
-        candidates.unionByName(read, allowMissingColumns=True)
-        .groupBy("user_id", "article_id", "category_id")
+        candidates.selectExpr(*read.columns, "appeal * popularity AS score")
+        .unionByName(read, allowMissingColumns=True)
+        .groupBy(F.col("reader_id").alias("user_id"), "article_id", "category_id")
         .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("unread"))
         .where("unread")
         .select("user_id", F.row_number().over(best_first).alias("rank_no"), "article_id", "category_id", "score")

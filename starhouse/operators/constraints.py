@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from starhouse.functions.text import text_key, text_length
 from starhouse.operators.joins import lookup
 from starhouse.operators.rows import union_all
+from starhouse.session import materialized
 from starhouse.sources.schema import Field, Table
 
 # What a row must meet, by the reason given when it does not, in order of precedence.
 # A condition must be true or false, never null.
 Rules = dict[str, Column]
 
+REFUSAL = "refusal"
+
 
 class IntegrityError(RuntimeError):
     """Tables break their constraints and were not published."""
@@ -38,6 +41,11 @@ def refused_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(~meets_all(rules)).withColumn("reason", first_broken(rules))
 
 
+def screened(rows: DataFrame, rules: Rules, original: Sequence[str]) -> DataFrame:
+    """Add ``refusal``: null for a good row, and else its ``original`` columns and the ``reason``."""
+    return rows.withColumn(REFUSAL, F.when(~meets_all(rules), F.struct(*original, first_broken(rules).alias("reason"))))
+
+
 def within_bounds(value: Column, bounds: tuple[int, int]) -> Column:
     """An inclusive range check that null passes."""
     return value.isNull() | value.between(*bounds)
@@ -73,10 +81,13 @@ def oversized_values(rows: DataFrame, row_id: str, targets: Mapping[str, Field])
     for name, target in targets.items():
         measured = text_length(name) if target.width else F.col(name).cast("int")
         bounds = target.bounds or (0, target.width)
-        finding = F.struct(F.lit(name).alias("column_name"), measured.alias("measured"), F.lit(bounds[1]).alias("allowed"))
-        findings.append(F.when(~measured.between(*bounds), finding))
-    found = rows.select(F.col(row_id).alias("row_id"), F.explode(F.array(*findings)).alias("finding"))
-    return found.where("finding IS NOT NULL").selectExpr("finding.column_name", "row_id", "finding.measured", "finding.allowed")
+        details = {"column_name": F.lit(name), "measured": measured, "allowed": F.lit(bounds[1])}
+        findings.append(F.when(~measured.between(*bounds), F.struct(*[v.alias(k) for k, v in details.items()])))
+    return (
+        rows.select(F.col(row_id).alias("row_id"), F.explode(F.array(*findings)).alias("finding"))
+        .where("finding IS NOT NULL")
+        .select("finding.column_name", "row_id", "finding.measured", "finding.allowed")
+    )
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -89,42 +100,58 @@ def shared_values(rows: DataFrame, column: str, row_id: str) -> DataFrame:
 
     Adds the ``shared_key``, the number of ``sharing_rows`` and the lowest id among them, ``first_id``.
     """
+    key = ["_hash", "shared_key"]
     keyed = rows.withColumn("shared_key", text_key(column)).withColumn("_hash", F.xxhash64("shared_key"))
-    groups = keyed.groupBy("_hash", "shared_key").agg(F.count("*").alias("sharing_rows"), F.min(row_id).alias("first_id"))
-    return lookup(keyed, groups.where("sharing_rows > 1"), ["_hash", "shared_key"]).drop("_hash")
+    groups = keyed.groupBy(*key).agg(F.count("*").alias("sharing_rows"), F.min(row_id).alias("first_id"))
+    return lookup(keyed, groups.where("sharing_rows > 1"), key).drop("_hash")
 
 
-def orphans(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
+def _links(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
+    """One row per non-null foreign key value: the number of the ``link`` and its ``parent_id``."""
+    values = ", ".join(f"CAST({field.name} AS bigint)" for field in table.foreign_keys)
+    return rows.selectExpr(*kept, f"posexplode(array({values})) AS (link, parent_id)").where("parent_id IS NOT NULL")
+
+
+def orphans(table: Table, read: Callable[[Table], DataFrame], count_copies: bool = True) -> DataFrame:
     """``child_column``, ``missing_id`` and ``orphan_rows`` for all foreign keys of a table. Nulls pass.
 
-    The table is scanned once and reduced to its distinct key values before it meets the parents.
+    The table is reduced to its distinct key values before it meets the parents. Without ``count_copies``
+    a repeated row counts once; only the orphans are compared for that, in a second scan.
     """
-    fields = table.foreign_keys
-    values = ", ".join(f"CAST({field.name} AS bigint)" for field in fields)
-    named = (
-        rows.selectExpr(f"posexplode(array({values})) AS (position, missing_id)")
-        .where("missing_id IS NOT NULL")
-        .groupBy("position", "missing_id")
-        .agg(F.count("*").alias("orphan_rows"))
-    )
+    rows, link = read(table), ["parent_id", "link"]
     known = union_all(
-        read(field.parent).selectExpr(f"{position} AS position", f"CAST({field.parent.key[0]} AS bigint) AS missing_id")
-        for position, field in enumerate(fields)
+        read(field.parent).selectExpr(f"{number} AS link", f"CAST({field.parent.key[0]} AS bigint) AS parent_id")
+        for number, field in enumerate(table.foreign_keys)
     )
-    child_column = F.lit([field.name for field in fields])[F.col("position")].alias("child_column")
-    return named.join(known, ["position", "missing_id"], "left_anti").select(child_column, "missing_id", "orphan_rows")
+    missing = _links(rows, table).groupBy(*link).count().join(known, link, "left_anti")
+    if not count_copies:
+        strays = lookup(_links(rows, table, *table.key), materialized(missing), link, "left_semi")
+        missing = strays.distinct().groupBy(*link).count()
+    child_column = F.lit([field.name for field in table.foreign_keys])[F.col("link")]
+    return missing.select(child_column, "parent_id", "count").toDF("child_column", "missing_id", "orphan_rows")
+
+
+def _key_words(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+    """The ``repeated`` keys in each run of 64, of which the last column must be an integer.
+
+    Keys are recorded as bits of one word, which shrinks the shuffle by up to that factor.
+    """
+    *leading, last = key
+    repeated = F.expr(f"count({last}) - bit_count(bit_or(shiftleft(1L, CAST({last} & 63 AS int)))) AS repeated")
+    return rows.groupBy(*leading, F.shiftright(last, 6)).agg(repeated, *measures)
+
+
+def has_repeated_keys(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether any integer key comes twice. That is much cheaper to learn than which ones do."""
+    return bool(_key_words(rows, key).agg(F.sum("repeated")).first()[0])
 
 
 def integrity_faults(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
     """``rule_name`` and ``violations`` for each broken key or required column of a table with an integer key."""
-    rows, (key,) = read(table), table.key
-    # Keys are counted as bits in 64-key words, which shrinks the shuffle by up to that factor.
-    words = rows.groupBy(F.shiftright(key, 6)).agg(
-        F.expr(f"count({key}) - bit_count(bit_or(shiftleft(1L, CAST({key} & 63 AS int)))) AS repeated"),
-        F.count_if(~meets_all(null_rules(table))).alias("incomplete"),
-    )
+    rows = read(table)
+    words = _key_words(rows, table.key, F.count_if(~meets_all(null_rules(table))).alias("incomplete"))
     faults = words.selectExpr("stack(2, 'primary_key', repeated, 'required_columns', incomplete) AS (rule, violations)")
     if table.foreign_keys:
-        faults = faults.union(orphans(rows, table, read).select("child_column", "orphan_rows"))
+        faults = faults.union(orphans(table, read).select("child_column", "orphan_rows"))
     rule_name = F.concat(F.lit(f"{table.name}."), "rule").alias("rule_name")
     return faults.where("violations > 0").groupBy(rule_name).agg(F.sum("violations").alias("violations"))

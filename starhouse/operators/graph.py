@@ -1,6 +1,6 @@
 """Graph algorithms on a table of ``src`` and ``dst`` integer ids.
 
-Every step is a join and an aggregate, and the state between steps is checkpointed to shared
+Every step is a join and an aggregate, and the state between steps is written to shared
 storage. Each algorithm runs until it has converged; there is no limit on path length.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.joins import lookup
 from starhouse.operators.rows import union_all
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 
 RANK_STEPS_PER_CHECKPOINT = 12
 
@@ -37,13 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour with the lowest hash, or stays. The graph shrinks by a constant factor in each pass,
     so even a long chain needs only logarithmically many.
     """
-    links = checkpointed(links.select("src", "dst").distinct())
+    links = materialized(links.select("src", "dst").distinct())
     merges = []
     for seed in itertools.count():
         neighbours = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, other)")
-        merge = checkpointed(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS label")))
+        merge = materialized(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS label")))
         merges.append(merge)
-        links = checkpointed(
+        links = materialized(
             _both_ends(links, merge, "label")
             .where("src_label <> dst_label")
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
@@ -56,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         onward = lookup(merge, labelled.selectExpr("node AS label", "label AS final"), "label", "left")
         labelled = onward.selectExpr("node", "coalesce(final, label) AS label")
-    return _named_by_lowest(checkpointed(labelled))
+    return _named_by_lowest(materialized(labelled))
 
 
 def _lowest_reachable(links: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
     """
     # Both directions are solved at once, as two separate copies of the graph.
     arcs = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, target)")
-    state = checkpointed(
+    state = materialized(
         arcs.selectExpr("forward", "stack(2, target, node, node, CAST(NULL AS bigint)) AS (node, origin)")
         .groupBy("forward", "node")
         .agg(F.min("origin").alias("shortcut"))
@@ -79,7 +79,7 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
         offers = lookup(routes, state, ["node", "forward"]).selectExpr(
             "forward", "target AS node", "label", "if(jump, shortcut, NULL) AS shortcut", "NULL AS held"
         )
-        state = checkpointed(
+        state = materialized(
             offers.unionByName(state.selectExpr("forward", "node", "label", "NULL AS shortcut", "label AS held"))
             .groupBy("forward", "node")
             .agg(
@@ -91,7 +91,7 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
         if state.where("changed").isEmpty():
             break
     pair = F.expr("struct(min(if(forward, label, NULL)) AS upstream, min(if(forward, NULL, label)) AS downstream)")
-    return checkpointed(state.groupBy("node").agg(pair.alias("lowest")))
+    return materialized(state.groupBy("node").agg(pair.alias("lowest")))
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -101,21 +101,21 @@ def strong_components(links: DataFrame) -> DataFrame:
     hash's node. Other nodes can only share one if both hashes agree, so all other links are cut and
     the search is repeated on what remains.
     """
-    links = checkpointed(links.where("src <> dst").select("src", "dst").distinct())
+    links = materialized(links.where("src <> dst").select("src", "dst").distinct())
     settled = [links.limit(0).selectExpr("src AS node", "dst AS label")]
     while True:
         # A link can only lie on a cycle if something leads into it and something leads on from it.
         inner = lookup(links, links.selectExpr("dst AS src").distinct(), "src", "left_semi")
-        links = checkpointed(lookup(inner, links.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
+        links = materialized(lookup(inner, links.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
         if links.isEmpty():
             return _named_by_lowest(union_all(settled)).where("size > 1")
-        nodes = _lowest_reachable(links)
-        settled.append(nodes.where("lowest.upstream = lowest.downstream").selectExpr("node", "lowest.upstream AS label"))
-        undecided = _both_ends(links, nodes.where("lowest.upstream <> lowest.downstream"), "lowest")
-        links = checkpointed(undecided.where("src_lowest = dst_lowest").select("src", "dst"))
+        nodes, is_settled = _lowest_reachable(links), F.expr("lowest.upstream = lowest.downstream")
+        settled.append(nodes.where(is_settled).selectExpr("node", "lowest.upstream AS label"))
+        undecided = _both_ends(links, nodes.where(~is_settled), "lowest")
+        links = materialized(undecided.where("src_lowest = dst_lowest").select("src", "dst"))
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each ``node`` with its ``rank`` and ``in_links``, given one row with a ``weight`` per link.
 
     Nodes without outgoing links pass their score to all nodes evenly. Since that is also how the
@@ -126,12 +126,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not 0 <= damping < 1:
         raise ValueError("The damping factor must be at least 0 and below 1.")
     totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = checkpointed(
+    shares = materialized(
         lookup(links, totals, "src").selectExpr("src AS node", "dst", f"{damping}D * weight / total AS share")
     )
-    nodes = checkpointed(
-        shares.selectExpr("stack(2, node, 0, dst, 1) AS (node, in_links)").groupBy("node").agg(F.sum("in_links").alias("in_links"))
-    )
+    ends = shares.selectExpr("stack(2, node, 0, dst, 1) AS (node, in_links)")
+    nodes = materialized(ends.groupBy("node").agg(F.sum("in_links").alias("in_links")))
     node_count = nodes.count()
 
     def passed_on(scores: DataFrame) -> DataFrame:
@@ -145,14 +144,14 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ones = block = nodes.selectExpr("node", "1D AS score")
     for _ in range(RANK_STEPS_PER_CHECKPOINT - 1):
         block = added([ones, passed_on(block)])
-    blocks = [checkpointed(block)]
+    blocks = [materialized(block)]
     decay = damping**RANK_STEPS_PER_CHECKPOINT
     while (blocks[-1].agg(F.sum("score")).first()[0] or 0) * decay / (1 - decay) > tolerance * node_count:
         block = blocks[-1]
         for _ in range(RANK_STEPS_PER_CHECKPOINT):
             block = passed_on(block)
-        blocks.append(checkpointed(block))
+        blocks.append(materialized(block))
 
-    scores = checkpointed(added(blocks))
+    scores = materialized(added(blocks))
     whole = scores.agg(F.sum("score")).first()[0]
     return scores.join(nodes, "node").select("node", (F.col("score") / F.lit(whole)).alias("rank"), "in_links")

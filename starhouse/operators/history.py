@@ -14,7 +14,7 @@ from starhouse.operators.joins import as_of, lookup
 from starhouse.operators.keys import UNKNOWN, new_keys, next_key, with_surrogate_keys
 from starhouse.operators.rows import latest_rows, union_all
 from starhouse.operators.timeline import Timeline
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 
 
 def new_members(dimension: DataFrame, incoming: DataFrame, key: str, surrogate: str) -> DataFrame:
@@ -61,43 +61,40 @@ class History:
     surrogate: str
     tracked: tuple[str, ...]
 
-    def merge_changes(self, dimension: DataFrame, changes: DataFrame, sequence: str) -> tuple[DataFrame, DataFrame]:
-        """Return the dimension after any number of changes per member, and the backdated changes.
+    def merge_changes(self, dimension: DataFrame, changes: DataFrame, sequence: str) -> DataFrame:
+        """Return the dimension after any number of changes per member.
 
         ``changes`` has the dimension's attributes, ``valid_from`` and the ``sequence`` number that
         decides between changes at one time. Facts already point at the stored versions, so a change
-        dated at or before the start of the current one is not applied. It counts as backdated unless
-        it agrees with the version of its time, which makes a repeated merge harmless.
+        dated at or before the start of the current one is not applied.
         """
-        current = current_rows(dimension)
-        decisive = latest_rows(self._without_unknown(changes), [self.key, "valid_from"], [sequence])
-        starts = current.select(self.key, F.col("valid_from").alias("_since"), self._state(current).alias("_stored"))
-        decisive = checkpointed(lookup(decisive, starts, self.key, "left"))
-        fresh = decisive.where("_since IS NULL OR valid_from > _since")
-
-        state = self._state(fresh)
-        timeline = Timeline(fresh, [self.key], ["valid_from"])
-        opening = timeline.previous(fresh, _before=state).where(~state.eqNullSafe(F.coalesce("_before", "_stored")))
-        versions = checkpointed(timeline.following(opening, valid_to=F.col("valid_from")).drop("_before", "_stored"))
-        stale = decisive.where("valid_from <= _since").select(*changes.columns)
-        return self._with_versions(dimension, versions), self._contradicting(dimension, stale, sequence)
+        decisive = self._against_current(dimension, self._decisive(changes, sequence))
+        state = self._state(changes)
+        timeline = Timeline(changes, [self.key], ["valid_from"])
+        compared = timeline.previous(decisive.where("_since IS NULL OR valid_from > _since"), _before=state)
+        opening = compared.where(~state.eqNullSafe(F.coalesce("_before", "_stored")))
+        return self._with_versions(dimension, timeline.following(opening, valid_to=F.col("valid_from")))
+
+    def backdated(self, dimension: DataFrame, changes: DataFrame, sequence: str) -> DataFrame:
+        """The changes that are too old to apply and disagree with the version of their time.
+
+        One that agrees has been merged before or alters nothing, so a repeated merge reports nothing new.
+        """
+        decisive = self._against_current(dimension, self._decisive(changes, sequence))
+        stale = materialized(decisive.where("valid_from <= _since").select(*changes.columns))
+        stored = self._starts(dimension)
+        placed = as_of(stale, stored, [self.key], row_time="valid_from", row_id=sequence, mark_time="_since")
+        return placed.where(~self._state(changes).eqNullSafe(F.col("_stored"))).select(*changes.columns)
 
     def merge_snapshot(self, dimension: DataFrame, snapshot: DataFrame, load_time: datetime) -> DataFrame:
         """Return the dimension after a full extract with one row per member, taken at ``load_time``.
 
         Members that the extract lacks, or whose current version is not older than it, are kept.
         """
-        current = current_rows(dimension)
-        starts = current.select(self.key, F.col("valid_from").alias("_since"), self._state(current).alias("_stored"))
         changed = (F.col("_since") < moment(load_time)) & ~self._state(snapshot).eqNullSafe(F.col("_stored"))
-        versions = (
-            self._without_unknown(snapshot)
-            .join(starts, self.key, "left")
-            .where(F.col("_since").isNull() | changed)
-            .drop("_since", "_stored")
-            .withColumns({"valid_from": moment(load_time), "valid_to": F.lit(None).cast("timestamp_ntz")})
-        )
-        return self._with_versions(dimension, checkpointed(versions))
+        opening = self._against_current(dimension, snapshot).where(F.col("_since").isNull() | changed)
+        period = {"valid_from": moment(load_time), "valid_to": F.lit(None).cast("timestamp_ntz")}
+        return self._with_versions(dimension, opening.withColumns(period))
 
     def faults(self, dimension: DataFrame) -> DataFrame:
         """Members whose versions overlap, leave a gap or do not end in exactly one current version.
@@ -110,15 +107,19 @@ class History:
             "coalesce(valid_from >= valid_to, false) OR NOT (is_current <=> (valid_to IS NULL)) AS malformed",
             "stack(2, valid_from, true, valid_to, false) AS (boundary, opens)",
         )
-        return (
-            boundaries.groupBy(self.key, "boundary")
-            .agg(F.expr("count_if(opens) AS starts"), F.expr("count_if(NOT opens) AS ends"), F.expr("any(malformed) bad"))
-            .where("bad OR starts > 1 OR ends > 1 OR (boundary IS NOT NULL AND ends > starts)")
-            .select(self.key, "boundary")
-        )
+        starts, ends = F.count_if("opens"), F.count_if(~F.col("opens"))
+        broken = F.bool_or("malformed") | (starts > 1) | (ends > 1) | (F.col("boundary").isNotNull() & (ends > starts))
+        return boundaries.groupBy(self.key, "boundary").agg(broken.alias("broken")).where("broken").drop("broken")
+
+    def _decisive(self, changes: DataFrame, sequence: str) -> DataFrame:
+        return latest_rows(changes, [self.key, "valid_from"], [sequence])
 
-    def _without_unknown(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(self.key) != UNKNOWN)
+    def _starts(self, versions: DataFrame) -> DataFrame:
+        return versions.select(self.key, F.col("valid_from").alias("_since"), self._state(versions).alias("_stored"))
+
+    def _against_current(self, dimension: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add the start and the state of each member's current version, if it has one."""
+        return lookup(rows.where(F.col(self.key) != UNKNOWN), self._starts(current_rows(dimension)), self.key, "left")
 
     def _state(self, rows: DataFrame) -> Column:
         """The tracked values in the form in which they are compared."""
@@ -127,16 +128,12 @@ class History:
 
     def _with_versions(self, dimension: DataFrame, versions: DataFrame) -> DataFrame:
         """Close the current versions that ``versions`` succeed, and add those with new keys."""
-        successors = versions.groupBy(self.key).agg(F.min("valid_from").alias("_until"))
-        stored = lookup(dimension, successors, self.key, "left").withColumn("valid_to", F.coalesce("valid_to", "_until"))
-        added = with_surrogate_keys(versions, self.surrogate, [self.key, "valid_from"], next_key(dimension, self.surrogate))
+        versions = materialized(versions.select(*dimension.drop(self.surrogate, "is_current").columns))
+        successors = versions.groupBy(self.key).agg(F.min("valid_from").alias("_next"))
+        stored = lookup(dimension, successors, self.key, "left").withColumn("valid_to", F.coalesce("valid_to", "_next"))
+        first_key = next_key(dimension, self.surrogate)
+        added = with_surrogate_keys(versions, self.surrogate, [self.key, "valid_from"], first_key)
         return union_all(
             part.withColumn("is_current", F.col("valid_to").isNull()).selectExpr(*dimension.columns)
             for part in (stored, added)
         )
-
-    def _contradicting(self, dimension: DataFrame, changes: DataFrame, sequence: str) -> DataFrame:
-        """The changes that differ from the stored version of their time, or precede all versions."""
-        stored = dimension.select(self.key, F.col("valid_from").alias("_since"), self._state(dimension).alias("_stored"))
-        placed = as_of(changes, stored, [self.key], row_time="valid_from", row_id=sequence, mark_time="_since")
-        return placed.where(~self._state(changes).eqNullSafe(F.col("_stored"))).drop("_since", "_stored")

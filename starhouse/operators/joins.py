@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +18,16 @@ def lookup(
 
     There is no broadcast hint: Spark broadcasts ``table`` if its size allows, and otherwise
     shuffles both sides and splits the partitions of hot keys. It can only split a join whose sides
-    have shuffles of their own, not ones shared with a neighbouring aggregate or join. Matching on
-    the key's bitwise complement, which pairs the same rows, makes sure of that.
+    have shuffles of their own, not ones shared with a neighbouring aggregate or join. So each lookup
+    flips its own choice of bits in the key: that pairs the same rows, but matches no other shuffle.
 
     ``spread_by`` names an integer column by which rows with a null key are spread over the tasks.
     """
     first, *others = [on] if isinstance(on, str) else on
     renamed = {key: f"_found_{key}" for key in (first, *others)}
-    probe = f"{first} IS NOT NULL AND coalesce(~{first}, {spread_by})" if spread_by else f"~{first}"
-    matches = [f"{probe} = ~{renamed[first]}", *[f"{key} = {renamed[key]}" for key in others]]
+    bits = zlib.crc32(repr([*rows.columns, *table.columns]).encode())
+    probe = f"{first} IS NOT NULL AND coalesce({first} ^ {bits}L, {spread_by})" if spread_by else f"{first} ^ {bits}L"
+    matches = [f"{probe} = {renamed[first]} ^ {bits}L", *[f"{key} = {renamed[key]}" for key in others]]
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
@@ -42,24 +44,24 @@ def as_of(
 ) -> DataFrame:
     """Give each row the columns of its key's latest mark at or before its time, or nulls.
 
-    With ``forward`` it is the earliest mark at or after its time. Marks of one key and time must be
-    equal. Rows and marks are sorted into one timeline instead of being paired, so the work is
-    linear even for a key with many of both. ``like`` stands in for ``rows`` when the timeline samples.
+    With ``forward`` it is the earliest mark at or after its time. A null in a mark leaves that column
+    as the previous mark set it, and marks of one key and time must not disagree. Rows and marks are
+    sorted into one timeline instead of being paired, so the work is linear even for a key with many
+    of both. ``like`` stands in for ``rows`` when the timeline takes its sample.
     """
-    on = list(on)
-    values = [name for name in marks.columns if name not in on]
-    # At equal times the mark lies on the side from which the rows look for it.
-    mark_side = 1 if forward else -1
+    values = {name: f"_mark_{name}" for name in marks.columns if name not in on}
 
     def place(side: DataFrame, time: str, rank: int, tie: str, *kept: str) -> DataFrame:
         return side.selectExpr(*kept, f"{time} AS _time", f"{rank} AS _side", f"CAST({tie} AS bigint) AS _tie")
 
-    placed = place(marks, mark_time, mark_side, "0", *on, f"struct({', '.join(values)}) AS _mark")
-    sampled = place(rows if like is None else like, row_time, 0, row_id, *on).unionByName(placed.drop("_mark"))
-    timeline = Timeline(sampled, on, ["_time", "_side", "_tie"])
+    # At equal times the mark lies on the side from which the rows look for it.
+    placed = place(marks, mark_time, 1 if forward else -1, "0", "*").withColumnsRenamed(values)
     merged = place(rows, row_time, 0, row_id, "*").unionByName(placed, allowMissingColumns=True)
-    found = (timeline.following if forward else timeline.previous)(merged, _found=F.col("_mark"))
-    return found.where("_side = 0").selectExpr(*rows.columns, "_found.*")
+    sampled = merged if like is None else place(like, row_time, 0, row_id, *on).unionByName(placed, True)
+    timeline = Timeline(sampled, on, ["_time", "_side", "_tie"])
+    nearest = timeline.following if forward else timeline.previous
+    found = nearest(merged, **{name: F.col(mark) for name, mark in values.items()})
+    return found.where("_side = 0").selectExpr(*rows.columns, *values)
 
 
 def totals_within(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.slices import Slices
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 
 UNKNOWN = -1  # surrogate and natural key of a dimension's unknown member
 
@@ -21,12 +21,14 @@ def with_surrogate_keys(rows: DataFrame, name: str, order: Sequence[str], start:
     file layout nor a retried task changes them.
     """
     slices = Slices(rows, [], order)
+    if not slices.most_cuts:  # any table with a row gets a cut
+        return rows.limit(0).withColumn(name, F.lit(start).cast("bigint"))
     sliced = slices.assign(rows)
     sizes = dict(sliced.groupBy(slices.column).count().collect())  # one row per slice
     offsets = list(accumulate((sizes.get(number, 0) for number in range(slices.most_cuts)), initial=start - 1))
     offset = F.expr(f"array({', '.join(f'{count}L' for count in offsets)})[{slices.column}]")
     position = F.row_number().over(Window.partitionBy(slices.column).orderBy(*order))
-    return sliced.withColumn(name, offset + position).drop(slices.column)
+    return sliced.withColumn(name, offset + position).drop(slices.column, slices.is_cut)
 
 
 def next_key(dimension: DataFrame, name: str) -> int:
@@ -36,5 +38,5 @@ def next_key(dimension: DataFrame, name: str) -> int:
 
 def new_keys(dimension: DataFrame, incoming: DataFrame, key: str, surrogate: str) -> DataFrame:
     """The incoming natural keys that the dimension lacks, each with the next free surrogate key."""
-    unseen = checkpointed(incoming.select(key).join(dimension.select(key), key, "left_anti"))
+    unseen = materialized(incoming.select(key).join(dimension.select(key), key, "left_anti"))
     return with_surrogate_keys(unseen, surrogate, [key], next_key(dimension, surrogate))

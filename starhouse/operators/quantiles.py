@@ -22,7 +22,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     ranked = Timeline(rows, keys, [value]).sum_before(tallies, _smaller=F.col("_tally"))
     sizes = tallies.groupBy(*keys).agg(F.sum("_tally").alias("row_count"))
     picks = [
-        F.expr(f"max({value}) FILTER (WHERE _smaller * {share.denominator} < row_count * {share.numerator})").alias(name)
-        for name, share in quantiles.items()
+        F.expr(f"max({value}) FILTER (WHERE _smaller * {q.denominator} < row_count * {q.numerator}) AS {name}")
+        for name, q in quantiles.items()
     ]
     return lookup(ranked, sizes, keys).groupBy(*keys, "row_count").agg(*picks)

@@ -24,6 +24,11 @@ def as_declared(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in table.fields])
 
 
+def with_constants(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Add columns that have the same value in every row."""
+    return rows.withColumns({name: _literal(value) for name, value in values.items()})
+
+
 def with_defaults(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """Add the omitted columns that have a default or may be null. A supplied null stays null."""
     supplied = set(rows.columns)
@@ -100,5 +105,5 @@ def span_of(batch: DataFrame, *columns: str) -> Column:
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, row_id: str) -> DataFrame:
-    """The rows whose id is not stored yet."""
-    return rows.join(stored.select(row_id), row_id, "left_anti")
+    """The rows whose id is not stored yet, each once. Both steps share one shuffle."""
+    return rows.dropDuplicates([row_id]).join(stored.select(row_id), row_id, "left_anti")

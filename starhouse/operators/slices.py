@@ -31,22 +31,26 @@ class Slices:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         self.column = f"_slice_{next(_column_numbers)}"
+        self.is_cut = f"{self.column}_is_cut"
         cuts = self._choose_cuts(like)
         chosen = cuts.toArrow()
         self.most_cuts = max(map(len, chosen["_cuts"]), default=0)
-        self._cuts = like.sparkSession.createDataFrame(chosen, cuts.schema) if self.most_cuts else cuts.limit(0)
+        self._cuts = like.sparkSession.createDataFrame(chosen, cuts.schema) if self.most_cuts else None
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``column``: the number of cuts at or before each row, or null if its key is not cut."""
+        """Add ``column``, the number of cuts at or before each row, and whether its key ``is_cut``.
+
+        Filter on ``is_cut`` only. A filter on ``column`` would be pushed through every step of the
+        search, and double in size with each.
+        """
         if self.keys:
             rows = rows.join(F.broadcast(self._cuts), self._key_hash() == F.col("_key"), "left")
         else:
             rows = rows.withColumn("_cuts", self._cuts.select("_cuts").scalar())
-        rows = rows.withColumn(self.column, F.expr("CASE WHEN _cuts IS NOT NULL THEN 0 END"))
-        for power in reversed(range(self.most_cuts.bit_length())):  # a binary search, one step per column
-            further = f"{self.column} + {2**power}"
-            passed = f"get(_cuts, {further} - 1) <= struct({', '.join(self.order)})"
-            rows = rows.withColumn(self.column, F.expr(f"if({passed}, {further}, {self.column})"))
+        rows = rows.selectExpr("*", f"_cuts IS NOT NULL AS {self.is_cut}", f"0 AS {self.column}")
+        for power in reversed(range(self.most_cuts.bit_length())):  # a binary search
+            passed = f"get(_cuts, {self.column} + {2**power - 1}) <= struct({', '.join(self.order)})"
+            rows = rows.withColumn(self.column, F.expr(f"{self.column} + if({passed}, {2**power}, 0)"))
         return rows.drop("_key", "_cuts")
 
     def _key_hash(self) -> Column:

@@ -76,7 +76,7 @@ class Timeline:
         group = [*self.keys, slice_no]
         earlier_slices, in_slice = predecessors(self.keys, [slice_no]), predecessors(group, self.order)
         carried = (
-            rows.where(F.col(slice_no).isNotNull())
+            rows.where(self._slices.is_cut)
             .groupBy(*group)
             .agg(*[summary(value).alias(name) for name, value in values.items()])
             .select(

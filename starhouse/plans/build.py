@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from starhouse.operators.constraints import IntegrityError, integrity_faults
 from starhouse.operators.rows import row_counts, union_all
 from starhouse.plans import model
 from starhouse.plans.dimensions import LOAD_FINDINGS, first_load, load_findings
+from starhouse.plans.fact_loads import replace_events, replace_reads
 from starhouse.plans.facts import FactLoader, in_calendar
 from starhouse.plans.star import DerivedStar, PublishedStar
 from starhouse.reports.readership.summary import READERSHIP_SUMMARY, summarize_readership
@@ -36,8 +37,6 @@ _WIDTH_RULES = {
     "user_level": (model.DIM_USER, "security_level"),
 }
 
-Steps = Mapping[Table, Callable[[], DataFrame]]
-
 
 class Build:
     """One rebuild of a warehouse, which picks up where an earlier attempt on the same input stopped.
@@ -53,62 +52,50 @@ class Build:
         self.draft = store.draft(empty=True)
         self._loader = FactLoader(source, self.draft)
 
-    def dimension_steps(self) -> Steps:
-        steps = {table: partial(first_load, self.source, table, self.load_time) for table in model.DIMENSIONS}
-        return {**steps, LOAD_FINDINGS: partial(load_findings, self.source, model.DIMENSIONS)}
-
-    def workflow_steps(self) -> Steps:
-        log = self.source[tables.AUDIT_LOG]
-        return {
-            model.FACT_AUDIT_LOG: partial(self._loader.events, log),
-            model.REJECTED_EVENTS: partial(self._loader.refused_events, log),
-        }
-
-    def read_steps(self) -> Steps:
-        log = self.source[tables.VIEW_LOG]
-        return {
-            model.FACT_ARTICLE_VIEW: partial(self._loader.reads, log),
-            model.REJECTED_READS: partial(self._loader.refused_reads, log),
-        }
-
-    def summary_steps(self) -> Steps:
-        star = PublishedStar(self.source, self.draft)
-        return {
-            WORKFLOW_SUMMARY: partial(summarize_workflow, star),
-            READERSHIP_SUMMARY: partial(summarize_readership, star),
-        }
-
-    def write(self, steps: Steps) -> None:
-        """Write, side by side, the tables that the journal does not have yet."""
-        concurrently(self.source.spark, [partial(self._write_once, table, rows) for table, rows in steps.items()])
+    def load_dimensions(self) -> None:
+        contents = {table: partial(first_load, self.source, table, self.load_time) for table in model.DIMENSIONS}
+        contents[LOAD_FINDINGS] = partial(load_findings, self.source, model.DIMENSIONS)
+        concurrently(self.source.spark, [partial(self._write_once, table, rows) for table, rows in contents.items()])
+
+    def load_workflow_fact(self) -> None:
+        self._once([model.FACT_AUDIT_LOG, model.REJECTED_EVENTS], partial(replace_events, self.draft, self._loader))
+
+    def load_read_fact(self) -> None:
+        self._once([model.FACT_ARTICLE_VIEW, model.REJECTED_READS], partial(replace_reads, self.draft, self._loader))
 
     def run(self) -> Release:
         """Finish the build and replace the earlier warehouse as a whole."""
-        self.write(self.dimension_steps())
-        self.write({**self.workflow_steps(), **self.read_steps()})
+        spark, star = self.source.spark, PublishedStar(self.source, self.draft)
+        self.load_dimensions()
+        concurrently(spark, [self.load_workflow_fact, self.load_read_fact])
         concurrently(
-            self.source.spark, [partial(verify_warehouse, self.draft), partial(self.write, self.summary_steps())]
+            spark,
+            [
+                partial(verify_warehouse, self.draft),
+                partial(self._write_once, WORKFLOW_SUMMARY, partial(summarize_workflow, star)),
+                partial(self._write_once, READERSHIP_SUMMARY, partial(summarize_readership, star)),
+            ],
         )
         return self.draft.commit(build_id=self.build_id)
 
     def _write_once(self, table: Table, rows: Callable[[], DataFrame]) -> None:
-        record = f"_builds/{self.draft.number}-{self.build_id}/{table.name}.json"
+        self._once([table], lambda: self.draft.replace(table, rows()))
+
+    def _once(self, written: Sequence[Table], step: Callable[[], object]) -> None:
+        """Take the tables that a step writes from the journal, or else run the step and record them."""
+        record = f"_builds/{self.draft.number}-{self.build_id}/{written[0].name}.json"
         if self.store.root.exists(record):
-            self.draft.folders[table.name] = self.store.root.read_json(record)["folders"]
+            self.draft.folders.update(self.store.root.read_json(record))
         else:
-            self.draft.replace(table, rows())
-            self.store.root.create_json(record, {"folders": self.draft.folders[table.name]})
+            step()
+            self.store.root.create_json(record, {table.name: self.draft.folders[table.name] for table in written})
 
 
 def verify_warehouse(release: Release) -> None:
     """Raise :class:`IntegrityError` unless all primary keys, required columns and foreign keys hold."""
-
-    def faults_of(table: Table) -> list[str]:
-        return [f"{rule}: {count} rows" for rule, count in integrity_faults(table, release.read).collect()]
-
-    found = concurrently(release.spark, [partial(faults_of, table) for table in model.WAREHOUSE_TABLES])
-    if faults := [fault for table_faults in found for fault in table_faults]:
-        raise IntegrityError("; ".join(sorted(faults)))
+    read = cache(release.read)
+    if faults := union_all(integrity_faults(table, read) for table in model.WAREHOUSE_TABLES).collect():
+        raise IntegrityError("; ".join(f"{rule}: {count} rows" for rule, count in sorted(faults)))
 
 
 def _table_counts(release: Release) -> DataFrame:

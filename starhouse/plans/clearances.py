@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import moment
+from starhouse.operators.joins import lookup
 from starhouse.operators.rows import latest_rows
 from starhouse.operators.timeline import Timeline
 from starhouse.plans.dimensions import with_clearance
@@ -17,6 +18,13 @@ from starhouse.sources.tables import STAFF_USERS, USER_CHANGES
 _ENTRY_COLUMNS = ("user_id", "valid_from", "change_id", "security_level", "department_id")
 
 
+def with_reader_level(source: Source, reads: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Add the exported clearance of each row's ``reader_id``, which is 0 for anonymous and unknown readers."""
+    staff = with_clearance(source, source[STAFF_USERS])
+    levels = staff.selectExpr("user_id AS reader_id", "CAST(security_level AS int) AS reader_level")
+    return lookup(reads, levels, "reader_id", "left", spread_by).fillna(0, ["reader_level"])
+
+
 def first_entries(source: Source, load_time: datetime) -> DataFrame:
     """One entry, dated ``load_time``, for each exported user whose role exists."""
     users = with_clearance(source, source[STAFF_USERS])

@@ -14,10 +14,18 @@ from starhouse.operators.constraints import IntegrityError, oversized_values
 from starhouse.operators.history import new_members
 from starhouse.operators.joins import lookup
 from starhouse.operators.keys import with_surrogate_keys
-from starhouse.operators.rows import date_series, distinct_members, literal_rows, union_all, with_defaults
+from starhouse.operators.rows import (
+    as_declared,
+    date_series,
+    distinct_members,
+    literal_rows,
+    union_all,
+    with_constants,
+    with_defaults,
+)
 from starhouse.plans import model
 from starhouse.plans.actions import action_level
-from starhouse.session import checkpointed, concurrently
+from starhouse.session import concurrently, materialized
 from starhouse.sources import tables
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
@@ -30,6 +38,14 @@ LOAD_FINDINGS = Table(
     key_size=3,
 )
 
+_MASTERS = {
+    model.DIM_CATEGORY: [tables.CATEGORIES],
+    model.DIM_TAG: [tables.TOPIC_TAGS],
+    model.DIM_ARTICLE: [tables.ARTICLES],
+    model.DIM_USER: [tables.STAFF_USERS, tables.SECURITY_ROLES],
+    model.DIM_DEPARTMENT: [tables.DEPARTMENTS],
+}
+
 
 def calendar(
     spark: SparkSession, first_day: date = model.CALENDAR_START, last_day: date = model.CALENDAR_END
@@ -78,19 +94,21 @@ def unknown_member(spark: SparkSession, dimension: Table) -> DataFrame:
     return with_defaults(literal_rows(spark, dimension, [row]), dimension, row["valid_from"])
 
 
+def _as_first_rows(keyed: DataFrame, dimension: Table, load_time: datetime) -> DataFrame:
+    stamped = with_constants(keyed, model.FIRST_VERSION) if dimension in model.HISTORIES else keyed
+    return with_defaults(stamped, dimension, load_time)
+
+
 def first_load(source: Source, dimension: Table, load_time: datetime) -> DataFrame:
     """All rows of a freshly loaded dimension, with members numbered in natural-key order."""
     rows = members(source, dimension)
     if dimension is model.DIM_DATE:
         return rows
     if dimension is model.DIM_ACTION:
-        rows = checkpointed(rows)  # numbering reads its input more than once, and this one is the whole log
+        rows = materialized(rows)  # numbering reads its input more than once, and this one is the whole log
     surrogate, natural = model.dimension_keys(dimension)
-    rows = with_defaults(with_surrogate_keys(rows, surrogate, [natural]), dimension, load_time)
-    if dimension not in model.HISTORIES:
-        return rows
-    stamped = rows.withColumns({name: F.lit(text) for name, text in model.FIRST_VERSION.items()})
-    return stamped.unionByName(unknown_member(source.spark, dimension))
+    rows = _as_first_rows(with_surrogate_keys(rows, surrogate, [natural]), dimension, load_time)
+    return rows.unionByName(unknown_member(source.spark, dimension)) if dimension in model.UNKNOWN_MEMBERS else rows
 
 
 def load_findings(source: Source, dimensions: Sequence[Table]) -> DataFrame:
@@ -98,29 +116,14 @@ def load_findings(source: Source, dimensions: Sequence[Table]) -> DataFrame:
     findings = []
     for dimension in dimensions:
         rows = members(source, dimension)
-        limited = {field.name: field for field in dimension.fields if field.width or field.bounds}
-        oversized = oversized_values(rows, rows.columns[0], {n: limited[n] for n in rows.columns if n in limited})
-        findings.append(
-            oversized.withColumns(
-                {
-                    "table_name": F.lit(dimension.name),
-                    "member": F.col("row_id").cast("string"),
-                    "finding": F.lit("too_wide"),
-                }
-            ).drop("row_id")
-        )
+        limited = {field.name: field for field in map(dimension.field, rows.columns) if field.width or field.bounds}
+        oversized = oversized_values(rows, rows.columns[0], limited).withColumnRenamed("row_id", "member")
+        findings.append(with_constants(oversized, {"table_name": dimension.name, "finding": "too_wide"}))
     if model.DIM_USER in dimensions:
-        findings.append(
-            with_clearance(source, source[tables.STAFF_USERS], "left_anti").selectExpr(
-                f"'{model.DIM_USER.name}' AS table_name",
-                "'security_level' AS column_name",
-                "CAST(user_id AS string) AS member",
-                "'unknown_role' AS finding",
-                "NULL AS measured",
-                "NULL AS allowed",
-            )
-        )
-    return union_all(findings)
+        users = with_clearance(source, source[tables.STAFF_USERS], "left_anti").withColumnRenamed("user_id", "member")
+        finding = {"table_name": model.DIM_USER.name, "column_name": "security_level", "finding": "unknown_role"}
+        findings.append(with_constants(users, {**finding, "measured": None, "allowed": None}))
+    return union_all(as_declared(rows, LOAD_FINDINGS) for rows in findings)
 
 
 def load_dimensions(draft: Draft, source: Source, dimensions: Sequence[Table], load_time: datetime) -> None:
@@ -148,10 +151,26 @@ def ensure_dimensions(draft: Draft, source: Source, dimensions: Sequence[Table],
     load_dimensions(draft, source, [dimension for dimension in dimensions if dimension not in draft], load_time)
 
 
+def add_new_members(draft: Draft, source: Source, dimensions: Sequence[Table], load_time: datetime) -> None:
+    """Make sure that the dimensions exist and know every record of their master tables.
+
+    Existing members are left alone. A master that has not been delivered anew is not read again.
+    """
+    for dimension in dimensions:
+        if dimension in _MASTERS:
+            note, delivery = f"{dimension.name}_delivery", source.fingerprint(_MASTERS[dimension])
+            if dimension in draft and draft.notes.get(note) != delivery:
+                surrogate, natural = model.dimension_keys(dimension)
+                added = new_members(draft.read(dimension), members(source, dimension), natural, surrogate)
+                draft.append(dimension, _as_first_rows(added, dimension, load_time))
+            draft.notes[note] = delivery
+    ensure_dimensions(draft, source, dimensions, load_time)
+
+
 def add_new_actions(draft: Draft, log: DataFrame) -> DataFrame:
     """Append the actions of ``log`` that the action dimension lacks, and return those members."""
-    added = new_members(draft.read(model.DIM_ACTION), checkpointed(action_members(log)), "action_key", "action_sk")
-    return draft.append(model.DIM_ACTION, added)
+    added = new_members(draft.read(model.DIM_ACTION), materialized(action_members(log)), "action_key", "action_sk")
+    return draft.append(model.DIM_ACTION, added).rows()
 
 
 def _reload(

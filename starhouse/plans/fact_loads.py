@@ -10,36 +10,35 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import within_days
 from starhouse.plans import model
-from starhouse.plans.dimensions import add_new_actions, ensure_dimensions
+from starhouse.plans.dimensions import add_new_actions, add_new_members
 from starhouse.plans.facts import FactLoader
-from starhouse.session import concurrently
 from starhouse.sources.exports import Source
-from starhouse.sources.store import Draft, Store
+from starhouse.sources.store import Draft, Release, Store
 from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
 
 
 def prepare_workflow_dimensions(draft: Draft, source: Source, log: DataFrame, load_time: datetime) -> None:
-    """Make sure that the workflow fact's dimensions exist and know every action in ``log``."""
+    """Make sure that the workflow fact's dimensions know the source's members and the actions in ``log``."""
     if model.DIM_ACTION in draft:
         add_new_actions(draft, log)
-    ensure_dimensions(draft, source, model.dimensions_of(model.FACT_AUDIT_LOG), load_time)
+    add_new_members(draft, source, model.dimensions_of(model.FACT_AUDIT_LOG), load_time)
 
 
 def prepare_read_dimensions(draft: Draft, source: Source, load_time: datetime) -> None:
-    """Make sure that the read fact's dimensions exist."""
-    ensure_dimensions(draft, source, model.dimensions_of(model.FACT_ARTICLE_VIEW), load_time)
+    """Make sure that the read fact's dimensions know the source's members."""
+    add_new_members(draft, source, model.dimensions_of(model.FACT_ARTICLE_VIEW), load_time)
 
 
 def replace_events(draft: Draft, loader: FactLoader) -> None:
     """Replace the workflow fact and its quarantine from the whole log."""
-    log = loader.source[AUDIT_LOG]
-    draft.replace_all({model.FACT_AUDIT_LOG: loader.events(log), model.REJECTED_EVENTS: loader.refused_events(log)})
+    written = draft.replace(model.FACT_AUDIT_LOG, loader.screened_events(loader.source[AUDIT_LOG]))
+    draft.replace(model.REJECTED_EVENTS, written.refused())
 
 
 def replace_reads(draft: Draft, loader: FactLoader) -> None:
     """Replace the read fact and its quarantine from the whole log."""
-    log = loader.source[VIEW_LOG]
-    draft.replace_all({model.FACT_ARTICLE_VIEW: loader.reads(log), model.REJECTED_READS: loader.refused_reads(log)})
+    written = draft.replace(model.FACT_ARTICLE_VIEW, loader.screened_reads(loader.source[VIEW_LOG]))
+    draft.replace(model.REJECTED_READS, written.refused())
 
 
 def fact_audit_log(
@@ -96,15 +95,9 @@ def reload_read_month(draft: Draft, source: Source, month_id: int) -> None:
     """Load one month of the read fact again, and of its quarantine. Other months' files stay as they are."""
     year, month = divmod(month_id, 100)
     in_month = within_days("viewed_at", date(year, month, 1), date(year, month, monthrange(year, month)[1]))
-    loader, log = FactLoader(source, draft), source[VIEW_LOG].where(in_month)
-    refused = draft.read(model.REJECTED_READS).where(~in_month).unionByName(loader.refused_reads(log))
-    concurrently(
-        source.spark,
-        [
-            lambda: draft.replace_partitions(model.FACT_ARTICLE_VIEW, [month_id], loader.reads(log)),
-            lambda: draft.replace(model.REJECTED_READS, refused),
-        ],
-    )
+    reads = FactLoader(source, draft).screened_reads(source[VIEW_LOG].where(in_month))
+    refused = draft.replace_partitions(model.FACT_ARTICLE_VIEW, [month_id], reads).refused()
+    draft.replace(model.REJECTED_READS, draft.read(model.REJECTED_READS).where(~in_month).unionByName(refused))
 
 
 def write_partitioned_fact(

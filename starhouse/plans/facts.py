@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import date_key, elapsed_seconds, month_key, within_days
 from starhouse.functions.measures import escalation_flag, null_default
 from starhouse.functions.text import text_key, word_count
-from starhouse.operators.constraints import Rules, meets_all, refused_rows
+from starhouse.operators.constraints import Rules, meets_all, refused_rows, screened
 from starhouse.operators.history import current_rows
 from starhouse.operators.joins import lookup
 from starhouse.operators.keys import UNKNOWN
@@ -91,34 +91,26 @@ class FactLoader:
         articles = self._keyed(self.source[ARTICLES].select("article_id"), model.DIM_ARTICLE)
         return lookup(log, articles, "article_id", "left")
 
-    def events(self, log: DataFrame, run_no: int = 0) -> DataFrame:
+    def events(self, log: DataFrame) -> DataFrame:
         """The workflow fact's rows for ``log``, each event once."""
-        accepted = self.match_events(log.distinct()).where(meets_all(event_rules()))
-        measured = accepted.withColumnRenamed("security_level", "actor_level").withColumns(
-            {
-                "action_key": text_key("action_name"),
-                "date_id": date_key("acted_at"),
-                "month_id": month_key("acted_at"),
-                "process_time": elapsed_seconds("created_at", "acted_at"),
-                "is_escalated": escalation_flag("actor_level", "required_level"),
-                "run_no": F.lit(run_no),
-            }
-        )
-        if self.dimensions is None:
-            return measured.withColumn("action_sk", F.col("action_key"))
-        return measured.join(self._keys(model.DIM_ACTION), "action_key", "left")
+        return self._with_event_columns(self.match_events(log.distinct()).where(meets_all(event_rules())))
+
+    def screened_events(self, log: DataFrame, run_no: int = 0) -> DataFrame:
+        """Each event of ``log`` once, as a row of the workflow fact or as a refusal."""
+        rows = screened(self.match_events(log.distinct()), event_rules(), log.columns)
+        return self._with_event_columns(rows).withColumn("run_no", F.lit(run_no))
 
-    def reads(self, log: DataFrame) -> DataFrame:
-        """The read fact's rows for ``log``, each read once."""
-        accepted = with_read_columns(self.match_reads(log.distinct()).where(meets_all(read_rules())))
-        return self.with_users(accepted, "view_id", "viewed_at").withColumns(reader_columns())
+    def screened_reads(self, log: DataFrame) -> DataFrame:
+        """Each read of ``log`` once, as a row of the read fact or as a refusal."""
+        matched = self.with_users(self.match_reads(log.distinct()), "view_id", "viewed_at")
+        return with_read_columns(screened(matched, read_rules(), log.columns)).withColumns(reader_columns())
 
     def refused_events(self, log: DataFrame) -> DataFrame:
-        """The events of ``log`` that :meth:`events` leaves out, each once and with a reason."""
+        """The events of ``log`` that cannot be loaded, each once and with a reason."""
         return refused_rows(self.match_events(log), event_rules()).select(*log.columns, "reason").distinct()
 
     def refused_reads(self, log: DataFrame) -> DataFrame:
-        """The reads of ``log`` that :meth:`reads` leaves out, each once and with a reason."""
+        """The reads of ``log`` that cannot be loaded, each once and with a reason."""
         return refused_rows(self.match_reads(log), read_rules()).select(*log.columns, "reason").distinct()
 
     def with_users(self, rows: DataFrame, row_id: str, row_time: str) -> DataFrame:
@@ -130,6 +122,20 @@ class FactLoader:
         staff = self._with_department_key(self._keyed(staff, model.DIM_USER))
         return lookup(rows, staff, "user_id", "left", spread_by=row_id)
 
+    def _with_event_columns(self, matched: DataFrame) -> DataFrame:
+        measured = matched.withColumnRenamed("security_level", "actor_level").withColumns(
+            {
+                "action_key": text_key("action_name"),
+                "date_id": date_key("acted_at"),
+                "month_id": month_key("acted_at"),
+                "process_time": elapsed_seconds("created_at", "acted_at"),
+                "is_escalated": escalation_flag("actor_level", "required_level"),
+            }
+        )
+        if self.dimensions is None:
+            return measured.withColumn("action_sk", F.col("action_key"))
+        return measured.join(self._keys(model.DIM_ACTION), "action_key", "left")
+
     def _with_department_key(self, staff: DataFrame) -> DataFrame:
         if self.dimensions is None:
             known = self.source[DEPARTMENTS].selectExpr("department_id", "department_id AS department_sk")

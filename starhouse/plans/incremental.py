@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.rows import latest_rows, span_of, unseen_rows
+from starhouse.operators.rows import latest_rows, span_of, union_all, unseen_rows
 from starhouse.plans import model
 from starhouse.plans.dimensions import with_clearance
 from starhouse.plans.fact_loads import prepare_read_dimensions, prepare_workflow_dimensions
 from starhouse.plans.facts import FactLoader
 from starhouse.plans.merges import merge_user_extract
-from starhouse.session import concurrently
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
-from starhouse.sources.store import Draft, Store
+from starhouse.sources.store import Draft, Store, Written
 from starhouse.sources.tables import AUDIT_LOG, STAFF_USERS, USER_CHANGES, VIEW_LOG
 
 READ_BATCHES = Table(
@@ -29,9 +27,7 @@ READ_BATCHES = Table(
 )
 
 # Each user's latest record, with the change it came from, so that a late older change cannot undo it.
-USER_RECORDS = replace(
-    STAFF_USERS, name="UserRecords", fields=STAFF_USERS.fields + plain_fields("changed_at timestamp_ntz, change_id bigint")
-)
+USER_RECORDS = Table("UserRecords", STAFF_USERS.fields + plain_fields("changed_at timestamp_ntz, change_id bigint"))
 
 REFRESH_CUTOFFS = (date(2024, 4, 1), date(2025, 1, 1))
 
@@ -43,16 +39,18 @@ def exported_between(rows: DataFrame, exported_from: date | None, exported_befor
     return rows.where(F.col("export_date") < exported_before) if exported_before else rows
 
 
-def append_reads(draft: Draft, source: Source, log: DataFrame) -> DataFrame:
-    """Add the reads of ``log`` that the fact or its quarantine lacks, and return the new fact rows.
+def append_reads(draft: Draft, source: Source, log: DataFrame) -> Written:
+    """Add the reads of ``log`` that the fact or its quarantine lacks, and return what the fact received.
 
     A late read becomes a new file in its own month; no stored file is rewritten.
     """
-    loader, span = FactLoader(source, draft), span_of(log, "view_id", "export_date")
-    new_reads = unseen_rows(log, draft.read(model.FACT_ARTICLE_VIEW).where(span), "view_id")
-    newly_refused = unseen_rows(loader.refused_reads(log), draft.read(model.REJECTED_READS).where(span), "view_id")
-    added, _ = draft.append_all({model.FACT_ARTICLE_VIEW: loader.reads(new_reads), model.REJECTED_READS: newly_refused})
-    return added
+    span = span_of(log, "view_id", "export_date")
+    targets = (model.FACT_ARTICLE_VIEW, model.REJECTED_READS)
+    stored = union_all(draft.read(table).where(span).select("view_id") for table in targets)
+    new_reads = FactLoader(source, draft).screened_reads(unseen_rows(log, stored, "view_id"))
+    written = draft.append(model.FACT_ARTICLE_VIEW, new_reads)
+    draft.append(model.REJECTED_READS, written.refused())
+    return written
 
 
 def incremental_view_load(
@@ -73,13 +71,14 @@ def incremental_view_load(
     if batch_no > draft.notes.get("last_read_batch", 0):
         prepare_read_dimensions(draft, source, model.FIRST_LOAD)
         added = append_reads(draft, source, exported_between(source[VIEW_LOG], exported_from, exported_before))
-        added_by_month = added.groupBy("month_id").agg(F.count("*").alias("added_rows"))
+        added_by_month = added.rows().groupBy("month_id").agg(F.count("*").alias("added_rows"))
         stored_by_month = (
-            draft.read(model.FACT_ARTICLE_VIEW, draft.changed_partitions(model.FACT_ARTICLE_VIEW))
+            draft.read(model.FACT_ARTICLE_VIEW, added.partitions)
             .groupBy("month_id")
             .agg(F.count("*").alias("stored_rows"), F.zeroifnull(F.sum("view_duration")).alias("stored_duration"))
         )
-        draft.append(READ_BATCHES, added_by_month.join(stored_by_month, "month_id").withColumn("batch_no", F.lit(batch_no)))
+        months = added_by_month.join(stored_by_month, "month_id")
+        draft.append(READ_BATCHES, months.withColumn("batch_no", F.lit(batch_no)))
         draft.commit(last_read_batch=batch_no)
     return store.read(READ_BATCHES)
 
@@ -117,14 +116,8 @@ def refresh_workflow(
 
     stored = draft.read(model.FACT_AUDIT_LOG).where(span_of(delivered, "log_id", "export_date"))
     log = unseen_rows(delivered, stored, "log_id").unionByName(draft.read(model.REJECTED_EVENTS).drop("reason"))
-    loader = FactLoader(source, draft, staff)
-    concurrently(
-        source.spark,
-        [
-            lambda: draft.append(model.FACT_AUDIT_LOG, loader.events(log, run_no)),
-            lambda: draft.replace(model.REJECTED_EVENTS, loader.refused_events(log)),
-        ],
-    )
+    written = draft.append(model.FACT_AUDIT_LOG, FactLoader(source, draft, staff).screened_events(log, run_no))
+    draft.replace(model.REJECTED_EVENTS, written.refused())
     draft.commit(last_workflow_run=run_no)
 
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import moment
 from starhouse.operators.constraints import IntegrityError, Rules, meets_all, refused_rows, required, within_bounds
 from starhouse.operators.history import overwrite_members
+from starhouse.operators.joins import lookup
 from starhouse.operators.keys import UNKNOWN, next_key
-from starhouse.operators.rows import latest_rows, literal_rows, union_all
+from starhouse.operators.rows import latest_rows, literal_rows, union_all, with_constants
 from starhouse.plans import model
 from starhouse.plans.actions import ACTION_LEVELS
 from starhouse.plans.dimensions import add_new_actions, ensure_dimensions, unknown_member, with_clearance
-from starhouse.session import checkpointed, concurrently
+from starhouse.session import concurrently, materialized
 from starhouse.sources import tables
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
@@ -59,7 +60,7 @@ def _overwrite(draft: Draft, dimension: Table, feed: DataFrame, rules: Rules) ->
     surrogate, natural = model.dimension_keys(dimension)
     order = ["changed_at", "change_id"]
     usable = feed.where(meets_all(rules)).select(*dimension.columns[1:], *order)
-    edits = checkpointed(latest_rows(usable, [natural], order).drop(*order))
+    edits = materialized(latest_rows(usable, [natural], order).drop(*order))
     draft.replace_all(
         {
             dimension: overwrite_members(draft.read(dimension), edits, natural, surrogate),
@@ -76,9 +77,9 @@ def _replace_history(draft: Draft, dimension: Table, versions: DataFrame) -> Non
         raise IntegrityError(f"{dimension.name} has a broken history, for example at {fault.asDict()}.")
 
 
-def _add_versions(draft: Draft, dimension: Table, feed: DataFrame, rules: Rules, load_time: datetime) -> DataFrame:
-    """Merge a feed into a Type 2 dimension, and return the feed's rows that were refused."""
-    history = model.HISTORIES[dimension]
+def _add_versions(draft: Draft, dimension: Table, feed: DataFrame, rules: Rules, load_time: datetime) -> None:
+    """Merge a feed into a Type 2 dimension, and quarantine the changes that are unusable or backdated."""
+    history, stored = model.HISTORIES[dimension], draft.read(dimension)
     rules = rules | {"backdated": F.col("changed_at") > moment(load_time)}
     changes = feed.where(meets_all(rules)).selectExpr(
         history.key,
@@ -88,21 +89,27 @@ def _add_versions(draft: Draft, dimension: Table, feed: DataFrame, rules: Rules,
         "change_reason",
         "change_id",
     )
-    versions, backdated = history.merge_changes(draft.read(dimension), changes, sequence="change_id")
-    _replace_history(draft, dimension, versions)
-    too_late = feed.join(backdated, "change_id", "left_semi").withColumn("reason", F.lit("backdated"))
-    return refused_rows(feed, rules).unionByName(too_late).distinct()
 
+    def merge() -> None:
+        _replace_history(draft, dimension, history.merge_changes(stored, changes, "change_id"))
 
-def merge_user_changes(draft: Draft, source: Source, changes: DataFrame, load_time: datetime) -> DataFrame:
-    """Turn user changes into versions of the user dimension, and return the changes that were refused."""
-    feed = with_clearance(source, changes, "left")
-    return _add_versions(draft, model.DIM_USER, feed, {"unknown_role": F.col("security_level").isNotNull()}, load_time)
+    def quarantine() -> None:
+        too_late = lookup(feed, history.backdated(stored, changes, "change_id"), "change_id", "left_semi")
+        refused = refused_rows(feed, rules).unionByName(too_late.withColumn("reason", F.lit("backdated")))
+        draft.replace(REJECTED_CHANGES[dimension], refused.distinct())
+
+    concurrently(draft.spark, [merge, quarantine])
+
+
+def merge_user_changes(draft: Draft, source: Source, load_time: datetime) -> None:
+    """Turn the user changes after ``load_time`` into versions of the user dimension."""
+    feed = with_clearance(source, source[tables.USER_CHANGES], "left")
+    _add_versions(draft, model.DIM_USER, feed, {"unknown_role": F.col("security_level").isNotNull()}, load_time)
 
 
 def merge_user_extract(draft: Draft, source: Source, extract: DataFrame, load_time: datetime) -> None:
     """Version the users whose row in a full extract differs from their current version."""
-    snapshot = with_clearance(source, extract).withColumns({name: F.lit(text) for name, text in EXTRACT_VERSION.items()})
+    snapshot = with_constants(with_clearance(source, extract), EXTRACT_VERSION)
     versions = model.USER_HISTORY.merge_snapshot(draft.read(model.DIM_USER), snapshot, load_time)
     _replace_history(draft, model.DIM_USER, versions)
 
@@ -189,8 +196,7 @@ def scd2_user_merge(
     source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
     _starting_point(store, source, [model.DIM_USER], load_time)
     draft = store.draft()
-    refused = merge_user_changes(draft, source, source[tables.USER_CHANGES], load_time)
-    draft.replace(REJECTED_CHANGES[model.DIM_USER], refused)
+    merge_user_changes(draft, source, load_time)
     return _real_members(draft.commit(), model.DIM_USER)
 
 
@@ -201,8 +207,7 @@ def scd2_department_merge(
     source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
     _starting_point(store, source, [model.DIM_DEPARTMENT], load_time)
     draft, feed = store.draft(), _catalog_edits(source, model.DIM_DEPARTMENT)
-    refused = _add_versions(draft, model.DIM_DEPARTMENT, feed, required(["new_name", "security_level"]), load_time)
-    draft.replace(REJECTED_CHANGES[model.DIM_DEPARTMENT], refused)
+    _add_versions(draft, model.DIM_DEPARTMENT, feed, required(["new_name", "security_level"]), load_time)
     return _real_members(draft.commit(), model.DIM_DEPARTMENT)
 
 

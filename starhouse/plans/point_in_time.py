@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import moment
-from starhouse.functions.measures import null_default
 from starhouse.functions.text import word_count
 from starhouse.operators.history import open_ended
 from starhouse.operators.joins import as_of, lookup
 from starhouse.operators.keys import UNKNOWN
-from starhouse.operators.rows import latest_rows, unseen_rows
+from starhouse.operators.rows import latest_rows
 from starhouse.operators.timeline import Timeline
 from starhouse.plans import model
-from starhouse.plans.clearances import change_entries, clearance_history, decisive_entries, first_entries
+from starhouse.plans.clearances import clearance_history
 from starhouse.plans.fact_loads import (
     ensure_read_fact,
     prepare_read_dimensions,
@@ -27,7 +26,7 @@ from starhouse.plans.fact_loads import (
 )
 from starhouse.plans.facts import FactLoader, reader_columns
 from starhouse.plans.merges import merge_user_changes
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.store import Release, Store
 from starhouse.sources.tables import ARTICLES, AUDIT_LOG, CATALOG_CHANGES, USER_CHANGES, VIEW_LOG
@@ -36,33 +35,23 @@ from starhouse.sources.tables import ARTICLES, AUDIT_LOG, CATALOG_CHANGES, USER_
 class PointInTimeLoader(FactLoader):
     """A loader that gives each event the user version, clearance and department of its own time.
 
-    The user dimension does not track departments, so events are matched to history ``entries``, each of
-    which is first matched to its version. A user's first entry also holds before its own time.
-    ``like`` is the raw log, on which the spread of events over users is cheap to sample.
+    The user dimension supplies the version. It does not track departments, so clearance and department
+    come from the user's history. The first of each also holds before its own time. ``like`` is the raw
+    log, on which the spread of events over users is cheap to sample.
     """
 
-    def __init__(self, source: Source, dimensions: Release, entries: DataFrame, like: DataFrame):
+    def __init__(self, source: Source, dimensions: Release, load_time: datetime, like: DataFrame):
         super().__init__(source, dimensions)
-        versions = dimensions.read(model.DIM_USER).selectExpr("user_id", "user_sk", "valid_from AS version_from")
-        entries = as_of(
-            checkpointed(entries), versions, ["user_id"], row_time="valid_from", row_id="change_id", mark_time="version_from"
-        )
-        keyed = self._with_department_key(entries).select(
-            "user_id",
-            "valid_from",
-            "user_sk",
-            "security_level",
-            "department_id",
-            null_default("department_sk", UNKNOWN).alias("department_sk"),
-            F.lit(True).alias("is_staff"),
-        )
-        self._entries = checkpointed(open_ended(checkpointed(keyed), "user_id"))
+        versions = dimensions.read(model.DIM_USER).selectExpr("user_id", "valid_from", "user_sk", "true AS is_staff")
+        postings = self._with_department_key(clearance_history(source, load_time).drop("change_id"))
+        marks = versions.unionByName(postings.fillna(UNKNOWN, ["department_sk"]), allowMissingColumns=True)
+        self._marks = materialized(open_ended(marks, "user_id"))
         self._like = like.where("user_id IS NOT NULL")
 
     def with_users(self, rows: DataFrame, row_id: str, row_time: str) -> DataFrame:
         signed_in = as_of(
             rows.where("user_id IS NOT NULL"),
-            self._entries,
+            self._marks,
             ["user_id"],
             row_time=row_time,
             row_id=row_id,
@@ -78,8 +67,8 @@ def fact_audit_log_as_of(
     """Load the workflow fact against user history, so escalation reflects the clearance held at the event."""
     source, draft = Source(spark, source_dir), Store(spark, warehouse_dir).draft()
     prepare_workflow_dimensions(draft, source, source[AUDIT_LOG], load_time)
-    merge_user_changes(draft, source, source[USER_CHANGES], load_time)
-    replace_events(draft, PointInTimeLoader(source, draft, clearance_history(source, load_time), source[AUDIT_LOG]))
+    merge_user_changes(draft, source, load_time)
+    replace_events(draft, PointInTimeLoader(source, draft, load_time, source[AUDIT_LOG]))
     stored = draft.commit().read(model.FACT_AUDIT_LOG)
     return stored.select("log_id", "user_id", "article_id", "date_id", "actor_level", "department_id", "is_escalated")
 
@@ -90,8 +79,8 @@ def fact_article_view_as_of(
     """Load the read fact against user history, so each read has the reader's clearance and department of then."""
     source, draft = Source(spark, source_dir), Store(spark, warehouse_dir).draft()
     prepare_read_dimensions(draft, source, load_time)
-    merge_user_changes(draft, source, source[USER_CHANGES], load_time)
-    replace_reads(draft, PointInTimeLoader(source, draft, clearance_history(source, load_time), source[VIEW_LOG]))
+    merge_user_changes(draft, source, load_time)
+    replace_reads(draft, PointInTimeLoader(source, draft, load_time, source[VIEW_LOG]))
     return reads_by_natural_keys(draft.commit())
 
 
@@ -100,30 +89,27 @@ def rekey_late_readers(
 ) -> DataFrame:
     """Repair stored reads that point at the unknown user, once their reader has arrived in the change feed.
 
-    The late users join the user dimension, and only the months that hold such reads are rewritten.
+    The feed is merged into the user dimension, and only the months that hold such reads are rewritten.
     Returns the reads that this run repaired.
     """
     source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
     ensure_read_fact(store, source, load_time)
     draft = store.draft()
-    first_users = first_entries(source, load_time).select("user_id")
-    late_changes = lookup(source[USER_CHANGES], first_users, "user_id", "left_anti")
-    merge_user_changes(draft, source, late_changes, load_time)
-
-    stranded = (
-        draft.read(model.FACT_ARTICLE_VIEW)
-        .where(f"user_sk = {UNKNOWN} AND NOT is_anonymous")
-        .drop(*reader_columns())
-        .withColumn("user_id", F.col("reader_id"))
-    )
-    stranded = checkpointed(stranded)
-    loader = PointInTimeLoader(source, draft, decisive_entries(change_entries(source, late_changes, load_time)), stranded)
-    matched = loader.with_users(stranded, "view_id", "viewed_at").where("user_sk IS NOT NULL")
-    repaired = checkpointed(matched.withColumns(reader_columns()).select(*model.FACT_ARTICLE_VIEW.columns))
-    draft.merge(model.FACT_ARTICLE_VIEW, repaired, lambda stored: unseen_rows(stored, repaired, "view_id").union(repaired))
-    months = draft.changed_partitions(model.FACT_ARTICLE_VIEW)
-    stored = draft.commit().read(model.FACT_ARTICLE_VIEW, months)
-    return stored.join(repaired, "view_id", "left_semi").select("view_id", "user_id", "date_id", "security_level", "department_id")
+    merge_user_changes(draft, source, load_time)
+
+    fact, is_stranded = model.FACT_ARTICLE_VIEW, F.expr(f"user_sk = {UNKNOWN} AND NOT is_anonymous")
+    stranded = materialized(draft.read(fact).where(is_stranded).drop(*reader_columns()))
+    stranded = stranded.withColumn("user_id", F.col("reader_id"))
+    matched = PointInTimeLoader(source, draft, load_time, stranded).with_users(stranded, "view_id", "viewed_at")
+    repaired = materialized(matched.where("user_sk IS NOT NULL").withColumns(reader_columns()))
+
+    def unrepaired(stored: DataFrame) -> DataFrame:
+        return stored.where(~is_stranded).union(stored.where(is_stranded).join(repaired, "view_id", "left_anti"))
+
+    draft.merge(fact, repaired, unrepaired)
+    written = draft.append(fact, repaired)
+    draft.commit()
+    return written.rows().select("view_id", "user_id", "date_id", "security_level", "department_id")
 
 
 def word_count_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,7 +124,7 @@ def word_count_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("article_id IS NOT NULL AND content_text IS NOT NULL")
         .select("article_id", "changed_at", "change_id", word_count("content_text").alias("edited_words"))
     )
-    edits = checkpointed(latest_rows(edits, ["article_id", "changed_at"], ["change_id"]))
+    edits = materialized(latest_rows(edits, ["article_id", "changed_at"], ["change_id"]))
     events = as_of(
         log.distinct(), edits, ["article_id"], row_time="acted_at", row_id="log_id", mark_time="changed_at", like=log
     )
@@ -171,7 +157,7 @@ def late_user_changes(spark: SparkSession, source_dir: str, load_time: datetime
         .agg(F.max("changed_at").alias("latest"))
         .withColumn("known_until", F.greatest(F.max("latest").over(earlier_exports("user_id")), moment(load_time)))
     )
-    late = checkpointed(lookup(feed.distinct(), known, ["user_id", "export_date"]).where("changed_at <= known_until"))
+    late = materialized(lookup(feed.distinct(), known, ["user_id", "export_date"]).where("changed_at <= known_until"))
 
     period = ["user_id", "changed_at"]
     periods = Timeline(feed, ["user_id"], ["changed_at"]).following(

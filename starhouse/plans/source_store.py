@@ -8,26 +8,23 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.constraints import Rules, meets_all, refused_rows, shared_values, value_rules
+from starhouse.operators.constraints import (
+    Rules,
+    has_repeated_keys,
+    repeated_keys,
+    screened,
+    shared_values,
+    value_rules,
+)
 from starhouse.operators.joins import lookup
 from starhouse.operators.rows import union_all
-from starhouse.session import checkpointed, concurrently
+from starhouse.session import concurrently
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Draft, Store
 from starhouse.sources.tables import SOURCE_TABLES
 
 
-def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """The keys that come more than once, and whether their rows differ. Only keys and hashes are shuffled."""
-    # The null flags tell apart rows that hold the same values in different columns.
-    content = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})")
-    counted = rows.groupBy(*table.key).agg(
-        F.count("*").alias("copies"), (F.min(content) != F.max(content)).alias("_conflict")
-    )
-    return checkpointed(counted.where("copies > 1").drop("copies"))
-
-
 def _with_relation_rules(rows: DataFrame, table: Table, loaded: Draft) -> tuple[DataFrame, Rules]:
     """Add what the foreign-key and uniqueness rules need to know. Only loaded parents count."""
     delivered, rules = rows, {}
@@ -45,18 +42,20 @@ def _with_relation_rules(rows: DataFrame, table: Table, loaded: Draft) -> tuple[
     return rows, rules
 
 
-def _load_table(draft: Draft, table: Table, rows: DataFrame, repeats: DataFrame) -> None:
-    has_repeats, has_conflicts = repeats.selectExpr("count(*) > 0", "count_if(_conflict) > 0").first()
-    rows, relation_rules = _with_relation_rules(rows, table, draft)
-    rules = value_rules(table) | relation_rules
-    if has_conflicts:
-        rows = lookup(rows, repeats.where("_conflict"), table.key, "left")
-        rules["conflicting_key"] = F.col("_conflict").isNull()
-    outcome = {
-        table: rows.where(meets_all(rules)).select(*table.columns),
-        table.quarantine(): refused_rows(rows, rules).select(*table.columns, "reason"),
-    }
-    draft.replace_all({target: kept.distinct() if has_repeats else kept for target, kept in outcome.items()})
+def _refuse_conflicts(draft: Draft, table: Table) -> None:
+    """Quarantine the loaded rows that share a key although they differ. There is no telling which is right."""
+    rows = draft.read(table)
+    counted = lookup(rows, repeated_keys(rows, table.key), table.key, "left")
+    written = draft.replace(table, screened(counted, {"conflicting_key": F.col("copies").isNull()}, table.columns))
+    draft.append(table.quarantine(), written.refused())
+
+
+def _load_table(draft: Draft, table: Table, rows: DataFrame, has_repeats: bool) -> None:
+    rows, relation_rules = _with_relation_rules(rows.distinct() if has_repeats else rows, table, draft)
+    written = draft.replace(table, screened(rows, value_rules(table) | relation_rules, table.columns))
+    draft.replace(table.quarantine(), written.refused())
+    if has_repeats and has_repeated_keys(written.rows(), table.key):
+        _refuse_conflicts(draft, table)
 
 
 def load_source_tables(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -67,7 +66,7 @@ def load_source_tables(spark: SparkSession, source_dir: str, store_dir: str | No
     """
     source, draft = Source(spark, source_dir), Store(spark, store_dir).draft(empty=True)
     source.verify(SOURCE_TABLES)
-    scans = [partial(_repeated_keys, source[table], table) for table in SOURCE_TABLES]
+    scans = [partial(has_repeated_keys, source[table], table.key) for table in SOURCE_TABLES]
     repeats = dict(zip(SOURCE_TABLES, concurrently(spark, scans)))
 
     pending = TopologicalSorter({table: [field.parent for field in table.foreign_keys] for table in SOURCE_TABLES})

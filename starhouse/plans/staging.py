@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import moment
-from starhouse.operators.constraints import meets_all, null_rules, refused_rows
+from starhouse.operators.constraints import null_rules, screened
 from starhouse.operators.keys import new_keys
 from starhouse.operators.rows import with_defaults
 from starhouse.sources.delimited import MALFORMED, conversion_rules, read_delimited
@@ -38,8 +38,8 @@ def insert_rows(draft: Draft, table: Table, rows: DataFrame, load_time: datetime
     """
     if unknown := set(rows.columns) - set(table.columns):
         raise ValueError(f"{table.name} has no columns named {sorted(unknown)}.")
-    complete, rules = with_defaults(rows, table, load_time), null_rules(table)
-    draft.append_all({table: complete.where(meets_all(rules)), table.quarantine(): refused_rows(complete, rules)})
+    written = draft.append(table, screened(with_defaults(rows, table, load_time), null_rules(table), table.columns))
+    draft.append(table.quarantine(), written.refused())
 
 
 def unconverted(table: Table) -> Table:
@@ -55,9 +55,11 @@ def typed_text_ingest(
     A row with a value that does not convert, or is out of range, is quarantined as text; such a value
     never becomes null.
     """
-    texts, rules = read_delimited(spark, text_dir, table), conversion_rules(table)
+    texts = read_delimited(spark, text_dir, table)
+    converted = {field.name: F.col(field.name).try_cast(field.type) for field in table.fields}
     draft = Store(spark, store_dir).draft()
-    draft.replace_all({table: texts.where(meets_all(rules)), unconverted(table): refused_rows(texts, rules)})
+    written = draft.replace(table, screened(texts, conversion_rules(table), texts.columns).withColumns(converted))
+    draft.replace(unconverted(table), written.refused())
     return draft.commit().read(table)
 
 

@@ -43,6 +43,11 @@ class Star(ABC):
         """
         return self.reads(*columns)
 
+    def article_views(self, *columns: str) -> DataFrame:
+        """``total_views`` per ``article_id`` and the given columns. Unknown articles may remain here too."""
+        groups = ["article_id", *columns]
+        return self.unchecked_reads(*groups).groupBy(*groups).agg(F.count("*").alias("total_views"))
+
     def with_article(self, rows: DataFrame, *attributes: Column | str) -> DataFrame:
         """Keep the rows whose ``article_id`` exists, and add attributes, given as columns or in SQL."""
         columns = [F.expr(attribute) if isinstance(attribute, str) else attribute for attribute in attributes]
@@ -100,3 +105,14 @@ def open_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     """The star schema of the warehouse in ``warehouse_dir``, or else that of the exports."""
     source = Source(spark, source_dir)
     return PublishedStar(source, Store(spark, warehouse_dir).latest()) if warehouse_dir else DerivedStar(source)
+
+
+def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL on a published warehouse, whose nine tables become views under their own names."""
+    release = Store(spark, warehouse_dir).latest()
+    for table in model.WAREHOUSE_TABLES:
+        if table in release:
+            release.read(table).createOrReplaceTempView(table.name)
+        else:
+            spark.catalog.dropTempView(table.name)
+    return spark.sql(statement)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.operators.constraints import orphans, oversized_values, repeated_keys, shared_values, within_bounds
 from starhouse.operators.rows import row_counts, union_all
 from starhouse.plans import model
+from starhouse.session import concurrently
 from starhouse.sources import tables
 from starhouse.sources.exports import Source
+from starhouse.sources.schema import Table
 
 
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,13 +48,12 @@ def check_unique_email(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the ids that name no parent row, along all fourteen foreign keys, and count their distinct rows."""
     source = Source(spark, source_dir)
-    findings = []
-    for table in tables.SOURCE_TABLES:
-        if table.foreign_keys:
-            links = source[table].select(*dict.fromkeys([*table.key, *[field.name for field in table.foreign_keys]]))
-            found = orphans(links.distinct(), table, source.__getitem__)
-            findings.append(found.select(F.lit(table.name).alias("child_table"), "*"))
-    return union_all(findings)
+
+    def orphans_of(table: Table) -> DataFrame:
+        return orphans(table, source.__getitem__, count_copies=False).selectExpr(f"'{table.name}' AS child_table", "*")
+
+    children = [table for table in tables.SOURCE_TABLES if table.foreign_keys]
+    return union_all(concurrently(spark, [partial(orphans_of, table) for table in children]))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def article_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unspaced_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each article's text without spaces, for comparing texts that differ only in spacing."""
-    return Source(spark, source_dir)[ARTICLES].select("article_id", remove_spaces("content_text").alias("unspaced_text"))
+    articles = Source(spark, source_dir)[ARTICLES]
+    return articles.select("article_id", remove_spaces("content_text").alias("unspaced_text"))
 
 
 def article_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from starhouse.plans import model
 from starhouse.plans.clearances import clearance_history, clearance_versions
 from starhouse.plans.dimensions import first_load, members
 from starhouse.plans.star import open_star
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.tables import ARTICLES, DEPARTMENTS, NOTIFICATIONS, SECURITY_ROLES, STAFF_USERS, TOPIC_TAGS
 
@@ -37,7 +37,7 @@ def main_tag_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_clearances(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each user's clearance, and since when it has held."""
-    versions = clearance_versions(checkpointed(clearance_history(Source(spark, source_dir), model.FIRST_LOAD)))
+    versions = clearance_versions(materialized(clearance_history(Source(spark, source_dir), model.FIRST_LOAD)))
     return current_rows(versions).select("user_id", "security_level", "valid_from")
 
 
@@ -53,7 +53,7 @@ def author_clearances_at_creation(spark: SparkSession, source_dir: str) -> DataF
     history = clearance_history(source, model.FIRST_LOAD).select("user_id", "valid_from", "security_level")
     return as_of(
         source[ARTICLES].select("article_id", "user_id", "created_at"),
-        checkpointed(open_ended(history, "user_id")),
+        materialized(open_ended(history, "user_id")),
         ["user_id"],
         row_time="created_at",
         row_id="article_id",
@@ -84,7 +84,7 @@ def notice_recipient_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def notices_per_recipient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Notifications per user. Thanks to the unknown member, the inner join to the dimension loses none."""
     source = Source(spark, source_dir)
-    users = checkpointed(first_load(source, model.DIM_USER, model.FIRST_LOAD))
+    users = materialized(first_load(source, model.DIM_USER, model.FIRST_LOAD))
     counts = _with_recipient_keys(source, users).groupBy("user_sk").agg(F.count("*").alias("notice_count"))
     return counts.join(users, "user_sk").select("user_id", "first_name", "last_name", "valid_from", "notice_count")
 

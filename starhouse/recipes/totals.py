@@ -26,7 +26,8 @@ def delivered_reads(spark: SparkSession, source_dir: str) -> DataFrame:
 def notices_per_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of notifications per recipient and type."""
     notices = Source(spark, source_dir)[NOTIFICATIONS].select("notification_id", "user_id", "notice_type").distinct()
-    return notices.groupBy("user_id", text_key("notice_type").alias("notice_key")).agg(F.count("*").alias("notice_count"))
+    groups = notices.groupBy("user_id", text_key("notice_type").alias("notice_key"))
+    return groups.agg(F.count("*").alias("notice_count"))
 
 
 def mean_duration_per_day(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -11,11 +11,10 @@ from starhouse.functions.dates import month_key, month_key_of_number, month_numb
 from starhouse.operators.joins import lookup
 from starhouse.operators.rows import latest_rows
 from starhouse.plans import model
-from starhouse.plans.clearances import change_entries, first_entries
-from starhouse.plans.dimensions import with_clearance
+from starhouse.plans.clearances import change_entries, first_entries, with_reader_level
 from starhouse.plans.star import open_star
 from starhouse.sources.exports import Source
-from starhouse.sources.tables import AUDIT_LOG, STAFF_USERS, USER_CHANGES
+from starhouse.sources.tables import AUDIT_LOG, USER_CHANGES
 
 
 def restricted_reads(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -24,17 +23,15 @@ def restricted_reads(spark: SparkSession, source_dir: str, warehouse_dir: str |
     Anonymous and unknown readers have level 0.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    pairs = star.unchecked_reads("article_id", "reader_id").groupBy("article_id", "reader_id").agg(F.count("*").alias("views"))
-    levels = with_clearance(star.source, star.source[STAFF_USERS]).selectExpr("user_id AS reader_id", "security_level")
-    cleared = lookup(pairs, levels, "reader_id", "left", spread_by="article_id")
+    cleared = with_reader_level(star.source, star.article_views("reader_id"), spread_by="article_id")
     return (
         star.with_article(cleared, "security_level AS required_level")
-        .withColumn("shortfall", F.expr("CAST(required_level AS int) - coalesce(security_level, 0)"))
+        .withColumn("shortfall", F.expr("required_level - reader_level"))
         .groupBy("article_id", "required_level")
         .agg(
-            F.expr("sum(views) AS total_views"),
-            F.expr("sum(if(shortfall > 0, views, 0)) AS restricted_views"),
-            F.expr("sum(if(shortfall > 0 AND reader_id IS NULL, views, 0)) AS anonymous_views"),
+            F.expr("sum(total_views) AS total_views"),
+            F.expr("sum(if(shortfall > 0, total_views, 0)) AS restricted_views"),
+            F.expr("sum(if(shortfall > 0 AND reader_id IS NULL, total_views, 0)) AS anonymous_views"),
             F.expr("count_if(shortfall > 0 AND reader_id IS NOT NULL) AS signed_in_readers"),
             F.expr("max(shortfall) AS max_shortfall"),
         )

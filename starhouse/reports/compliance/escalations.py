@@ -13,7 +13,7 @@ from starhouse.plans import model
 from starhouse.plans.actions import action_level
 from starhouse.plans.clearances import change_entries, decisive_entries
 from starhouse.plans.star import open_star
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.tables import AUDIT_LOG, USER_CHANGES
 
 
@@ -54,7 +54,7 @@ def escalation_restatement(
     changes = decisive_entries(change_entries(star.source, star.source[USER_CHANGES], load_time))
     events = as_of(
         star.events().select("log_id", "user_id", "article_id", "acted_at", "month_id", "actor_level", "is_escalated"),
-        checkpointed(changes.select("user_id", "valid_from", "security_level")),
+        materialized(changes.select("user_id", "valid_from", "security_level")),
         ["user_id"],
         row_time="acted_at",
         row_id="log_id",
@@ -84,7 +84,8 @@ def escalation_audit_sample(
     The draw orders events by a seeded hash of their id, so it repeats under any file layout. Each
     task forwards only its own first ``sample_size`` events of a department.
     """
-    escalated = open_star(spark, source_dir, warehouse_dir).events().where("is_escalated").select("department_id", "log_id")
+    events = open_star(spark, source_dir, warehouse_dir).events()
+    escalated = events.where("is_escalated").select("department_id", "log_id")
     draw = Window.partitionBy("department_id").orderBy(F.xxhash64(F.lit(seed), "log_id"), "log_id")
     drawn = escalated.withColumn("sample_no", F.row_number().over(draw)).where(F.col("sample_no") <= sample_size)
     populations = escalated.groupBy("department_id").agg(F.count("log_id").alias("population"))

@@ -20,8 +20,7 @@ def top_articles_by_category(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     group = ["month_id", "category_id"]
-    monthly = star.unchecked_reads("article_id", "month_id").groupBy("article_id", "month_id")
-    counts = star.with_article(monthly.agg(F.count("*").alias("total_views")), "category_id")
+    counts = star.with_article(star.article_views("month_id"), "category_id")
     ranking = Window.partitionBy(*group).orderBy(F.desc("total_views"), "article_id")
     leaders = counts.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= top)
     totals = counts.groupBy(*group).agg(F.sum("total_views").alias("group_views"))
@@ -38,16 +37,15 @@ def tag_readership(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     star = open_star(spark, source_dir, warehouse_dir)
     tags, main_tags = star.source[TOPIC_TAGS], star.source[ARTICLES].select("article_id", "tag_id")
     pairs = lookup(main_tags.unionByName(star.with_article(star.source[ARTICLE_TAGS])), tags, "tag_id", "left_semi")
-    views = star.unchecked_reads("article_id").groupBy("article_id").agg(F.count("*").alias("views"))
     per_tag = (
         pairs.groupBy("article_id")
         .agg(F.collect_set("tag_id").alias("tags"))  # no larger than the tag table, which does not grow
-        .join(views, "article_id", "left")
-        .selectExpr("explode(tags) AS tag_id", "views", "views / size(tags) AS share")
+        .join(star.article_views(), "article_id", "left")
+        .selectExpr("explode(tags) AS tag_id", "total_views", "total_views / size(tags) AS share")
         .groupBy("tag_id")
         .agg(
             F.count("*").alias("article_count"),
-            F.sum("views").alias("total_views"),
+            F.sum("total_views").alias("total_views"),
             F.sum("share").alias("weighted_views"),
         )
     )

@@ -51,11 +51,9 @@ def approx_duration_quantiles(spark: SparkSession, source_dir: str, warehouse_di
     star = open_star(spark, source_dir, warehouse_dir)
     timed = star.unchecked_reads("article_id", "is_anonymous", "view_duration").where("view_duration IS NOT NULL")
     estimates = F.percentile_approx("view_duration", list(DURATION_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        star.with_article(timed, "category_id")
-        .groupBy("category_id", "is_anonymous")
-        .agg(F.count("*").alias("timed_views"), *[estimates[i].alias(name) for i, name in enumerate(DURATION_QUANTILES)])
-    )
+    quantiles = [estimates[number].alias(name) for number, name in enumerate(DURATION_QUANTILES)]
+    groups = star.with_article(timed, "category_id").groupBy("category_id", "is_anonymous")
+    return groups.agg(F.count("*").alias("timed_views"), *quantiles)
 
 
 def approx_most_read_articles(
@@ -67,8 +65,9 @@ def approx_most_read_articles(
     shuffle, so a popular article is the cheap case and a sketch would save little.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    monthly = star.unchecked_reads("month_id", "article_id").groupBy("month_id", "article_id")
-    counts = star.with_article(monthly.agg(F.count("*").alias("approx_views")))
+    counts = star.with_article(star.article_views("month_id")).selectExpr(
+        "month_id", "article_id", "total_views AS approx_views"
+    )
     totals = counts.groupBy("month_id").agg(F.sum("approx_views").alias("month_views"))
     with_totals = lookup(counts, F.broadcast(totals), "month_id")  # one row per calendar month
     return with_totals.where(F.col("approx_views") * 100 >= F.col("month_views") * min_percent)

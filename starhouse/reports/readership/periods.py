@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_key, key_date, month_key, week_key, within_days
 from starhouse.functions.measures import integer_mean, sums
 from starhouse.plans import model
 from starhouse.plans.star import open_star
-from starhouse.reports.readership.summary import read_totals
+from starhouse.reports.readership.summary import READ_TOTALS, read_totals
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import publish
 
@@ -72,37 +72,52 @@ def daily_article_readership(spark: SparkSession, source_dir: str, warehouse_dir
 def readership_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Readership per ISO week, month, quarter and year and overall, with exact distinct counts at every level.
 
-    Reads are first reduced to one row per article, and one per reader, in each part of a week that
-    lies in one month. Only those rows are repeated for the five kinds of period.
+    Reads are reduced to one row per article, and one per reader, in each part of a week that lies in one
+    month. Each of them counts toward a period with its first row there, so rows are not repeated per level.
     """
+
+    def periods(day: str) -> dict[str, Column]:
+        quarter = F.year(day) * 10 + F.quarter(day)
+        overall = F.when(F.col(day).isNotNull(), 0)
+        return {"week": week_key(day), "month": month_key(day), "quarter": quarter, "year": F.year(day), "all": overall}
+
     reads = open_star(spark, source_dir, warehouse_dir).reads("date_id", "article_id", "reader_id", "view_duration")
-    day = key_date("date_id")
-    members = (
+    day, current, earlier = key_date("date_id"), periods("start"), periods("start_before")
+    member_history = Window.partitionBy("is_article", "member").orderBy("start")  # one row per part of a week
+    newcomers = [
+        F.count_if(F.col("member").isNotNull() & ~current[kind].eqNullSafe(earlier[kind])).alias(kind)
+        for kind in current
+    ]
+    parts = (
         reads.withColumn("start", F.greatest(F.trunc(day, "week"), F.trunc(day, "month")))
         .selectExpr("start", "view_duration", "stack(2, true, article_id, false, reader_id) AS (is_article, member)")
+        .withColumn("is_anonymous", F.col("member").isNull())
         .groupBy("start", "is_article", "member")
-        .agg(F.expr("count(*) AS views"), F.expr("count(view_duration) AS timed"), F.expr("sum(view_duration) AS duration"))
+        .agg(*read_totals())
+        .withColumn("start_before", F.lag("start").over(member_history))
+        .groupBy("start", "is_article")
+        .agg(*sums(*READ_TOTALS), *newcomers)
     )
-    periods = {
-        "week": week_key("start"),
-        "month": month_key("start"),
-        "quarter": F.year("start") * 10 + F.quarter("start"),
-        "year": F.year("start"),
-        "all": F.lit(0),
-    }
+    levels = [
+        F.struct(F.lit(kind).alias("period_kind"), period.alias("period_id"), F.col(kind).alias("newcomers"))
+        for kind, period in current.items()
+    ]
     return (
-        members.select("*", F.posexplode(F.array(*periods.values())).alias("kind", "period_id"))
-        .groupBy("kind", "period_id", "is_article", "member")
-        .agg(*sums("views", "timed", "duration"))
-        .groupBy(F.lit(list(periods))[F.col("kind")].alias("period_kind"), "period_id")
+        parts.select("*", F.inline(F.array(*levels)))
+        .groupBy("period_kind", "period_id")
         .agg(
-            F.expr("sum(if(is_article, views, 0)) AS total_views"),
-            F.expr("count_if(is_article) AS article_count"),
-            F.expr("count_if(NOT is_article AND member IS NOT NULL) AS signed_in_readers"),
-            F.expr("sum(if(member IS NULL, views, 0)) / sum(if(is_article, views, 0)) AS anonymous_share"),
-            integer_mean(F.expr("sum(if(is_article, duration, 0))"), F.expr("sum(if(is_article, timed, 0))")).alias(
-                "avg_duration_sec"
-            ),
+            *[F.expr(f"sum({name}) FILTER (WHERE NOT is_article) AS {name}") for name in READ_TOTALS],
+            F.expr("sum(newcomers) FILTER (WHERE is_article) AS article_count"),
+            F.expr("sum(newcomers) FILTER (WHERE NOT is_article) AS signed_in_readers"),
+        )
+        .select(
+            "period_kind",
+            "period_id",
+            "total_views",
+            "article_count",
+            "signed_in_readers",
+            F.expr("anonymous_views / total_views AS anonymous_share"),
+            integer_mean("total_duration", "timed_views").alias("avg_duration_sec"),
         )
     )
 

@@ -26,12 +26,16 @@ MILESTONES = {
 def article_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per article with the first time of each milestone, its rework and its time to publication."""
     source = Source(spark, source_dir)
+    milestones = [
+        F.min(F.when(F.col("action_key") == action, F.col("acted_at"))).alias(name)
+        for name, action in MILESTONES.items()
+    ]
     progress = (
         logged_actions(source)
         .distinct()
         .groupBy("article_id")
         .agg(
-            *[F.expr(f"min(if(action_key = '{action}', acted_at, NULL)) AS {name}") for name, action in MILESTONES.items()],
+            *milestones,
             F.count("*").alias("event_count"),
             F.expr("count_if(action_key = 'requestchange') AS rework_count"),
             F.count_distinct("user_id").alias("actor_count"),

@@ -13,7 +13,7 @@ from starhouse.operators.timeline import Timeline
 from starhouse.plans import model
 from starhouse.plans.actions import DECISIONS, logged_actions
 from starhouse.plans.star import open_star
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.tables import ARTICLES, AUDIT_LOG
 
@@ -109,7 +109,7 @@ def review_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     and a spell is the oldest on the days that it outlasts all earlier ones. Both windows run over
     combinations of days, so their size does not grow with the data.
     """
-    spells = checkpointed(_waiting_spells(Source(spark, source_dir)))
+    spells = materialized(_waiting_spells(Source(spark, source_dir)))
     department = Window.partitionBy("department_id")
     earlier_spells = department.orderBy("submitted_on", "ends_on").rowsBetween(Window.unboundedPreceding, -1)
     oldest = (

@@ -20,7 +20,9 @@ def missing_notifications(spark: SparkSession, source_dir: str, within_sec: int
     ``notified_at`` is the time of the first one that did follow, if any.
     """
     source = Source(spark, source_dir)
-    changes = logged_actions(source, "submit", "publish", *DECISIONS).select("log_id", "article_id", "action_key", "acted_at")
+    changes = logged_actions(source, "submit", "publish", *DECISIONS).select(
+        "log_id", "article_id", "action_key", "acted_at"
+    )
     notices = source[NOTIFICATIONS].select(
         "article_id", text_key("notice_type").alias("action_key"), F.col("created_at").alias("notified_at")
     )

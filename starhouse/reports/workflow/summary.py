@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,20 +61,25 @@ def workflow_summary(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 def workflow_cube(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Workflow measures by department, action and year, with every subtotal shown as 0 or 'ALL'."""
-    axes = {"department_id": 0, "action_key": "ALL", "year": 0}
+    """Workflow measures by department, action and year, with every subtotal shown as 0 or 'ALL'.
+
+    Each article's cells, of which there are no more than the cube has, are rolled up within one task.
+    An article then counts once in each subtotal, and only the finished subtotals are shuffled.
+    """
+    axes = {"department_id": F.lit(0).cast("bigint"), "action_key": F.lit("ALL"), "year": F.lit(0)}
+    choices = [(F.col(name), total.alias(name)) for name, total in axes.items()]
+    subtotals = [F.struct(*cell) for cell in product(*choices)]
+    totals = ("event_count", "process_time", "escalated_events")
     return (
         open_star(spark, source_dir, warehouse_dir)
         .events()
         .withColumn("year", F.year("acted_at"))
         .groupBy(*axes, "article_id")
         .agg(*_partial_totals())
-        .cube(*axes)
-        .agg(
-            *sums("event_count"),
-            F.count_distinct("article_id").alias("article_count"),
-            *sums("escalated_events"),
-            _mean_process_time(),
-        )
-        .fillna(axes)
+        .repartition("article_id")
+        .select("article_id", *totals, F.inline(F.array(*subtotals)))
+        .groupBy(*axes, "article_id")
+        .agg(*sums(*totals))
+        .groupBy(*axes)
+        .agg(*sums("event_count"), F.count("*").alias("article_count"), *sums("escalated_events"), _mean_process_time())
     )

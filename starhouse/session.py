@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -59,10 +61,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once onto shared storage, where the loss of an executor cannot take them."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write to a folder that must not exist yet."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+        folder, partitionBy=list(partition_by) or None
+    )
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once onto shared storage, where the loss of an executor cannot take them.
+
+    This cuts their lineage like a checkpoint. Being a table, it also lets later steps read single
+    columns, and tells Spark the true size when it decides whether to broadcast.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    write_parquet(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -14,6 +14,7 @@ MALFORMED = "malformed_record"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',  # unset, it is the NUL character, which would then be lost
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

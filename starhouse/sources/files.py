@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,9 +23,12 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._new_path(self / name))
 
-    def names_in(self, name: str) -> list[str]:
-        """Sorted names of the entries of a subfolder."""
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._new_path(self / name)))
+    def matching(self, pattern: str) -> list[str]:
+        """The names, in order, that match a pattern with ``*`` wildcards."""
+        literal_path = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
+        entries = self._system.globStatus(self._new_path(f"{literal_path}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries)
 
     def signature(self, name: str) -> tuple[int, int, int]:
         """File count, total size and modification time, which change when a table is delivered anew."""

@@ -9,18 +9,24 @@ nothing is ever deleted. One job should write to a store at a time.
 from __future__ import annotations
 
 import bisect
+import dataclasses
 import itertools
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starhouse.operators.constraints import REFUSAL
 from starhouse.operators.rows import as_declared, no_rows
-from starhouse.session import concurrently, scratch_folder
+from starhouse.session import concurrently, scratch_folder, write_parquet
 from starhouse.sources.files import Folder
-from starhouse.sources.schema import Table
+from starhouse.sources.schema import Field, Table
+
+_SET_ASIDE = -1  # the partition of a write that holds its refused rows, and is never published
 
 
 def _release_file(number: int) -> str:
@@ -38,16 +44,19 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "store"))
 
+    def release(self, number: int) -> Release:
+        """An earlier or the latest release. Number 0 is the empty store."""
+        return Release(self, **self.root.read_json(_release_file(number))) if number else Release(self)
+
     def latest(self) -> Release:
-        """The release that readers see; an empty one if nothing is published yet."""
+        """The release that readers see."""
 
         def is_unused(number: int) -> bool:
             return not self.root.exists(_release_file(number))
 
         # Releases are numbered without gaps, so a search needs no listing of what may be thousands.
         beyond = next(2**power for power in itertools.count() if is_unused(2**power))
-        number = bisect.bisect_left(range(1, beyond), True, key=is_unused)
-        return Release(self, **self.root.read_json(_release_file(number))) if number else Release(self)
+        return self.release(bisect.bisect_left(range(1, beyond), True, key=is_unused))
 
     def draft(self, empty: bool = False) -> Draft:
         """Begin the next release, as a change to the latest one or from nothing."""
@@ -58,6 +67,20 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.latest().read(table)
 
+    def written_folders(self, until: int) -> Iterator[str]:
+        """Every data folder written for the releases up to a number, whether it was published or not."""
+        for load in self.root.matching("*/load=*-*"):
+            if int(load.rpartition("=")[2].partition("-")[0]) <= until:
+                yield from self.root.matching(f"{load}/*=*") or [load]
+
+    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, table)
+        reader = self.spark.read.schema(table.ddl)
+        if table.partition_by:
+            reader = reader.option("basePath", self.root / table.name)
+        return reader.parquet(*[self.root / folder for folder in folders]).selectExpr(*table.columns)
+
 
 @dataclass
 class Release:
@@ -85,57 +108,63 @@ class Release:
         if partitions is not None:
             wanted = set(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._read_folders(table, folders)
+        return self.store.read_folders(table, folders)
 
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.ddl)
-        if table.partition_by:
-            reader = reader.option("basePath", self.store.root / table.name)
-        return reader.parquet(*[self.store.root / folder for folder in folders]).selectExpr(*table.columns)
+
+@dataclass
+class Written:
+    """The outcome of one write."""
+
+    folders: list[str]
+    rows: Callable[[], DataFrame]  # the rows that the table received, as stored
+    refused: Callable[[], DataFrame] | None = None  # for screened rows: the others, each with its reason
+
+    @property
+    def partitions(self) -> list[int]:
+        return sorted(map(_partition_of, self.folders))
 
 
 class Draft(Release):
-    """The next release. It reads its own writes, which nobody else sees before :meth:`commit`."""
+    """The next release. It reads its own writes, which nobody else sees before :meth:`commit`.
+
+    Columns are matched by name. If the rows have been ``screened``, the refused ones are set aside in
+    the same pass, so the work that led to them is not done again for the quarantine.
+    """
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the table's whole contents."""
-        self.folders[table.name] = self._write(table, rows)
+        return self._write(table, rows, keep=[])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, [partial(self.replace, table, rows) for table, rows in contents.items()])
 
-    def append_all(self, additions: Mapping[Table, DataFrame]) -> list[DataFrame]:
-        """Append to several tables, writing them side by side."""
-        return concurrently(self.spark, [partial(self.append, table, rows) for table, rows in additions.items()])
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, matching columns by name, and return them as stored."""
-        written = self._write(table, rows)
-        self.folders[table.name] = self.folders.get(table.name, []) + written
-        return self._read_folders(table, written)
+    def append(self, table: Table, rows: DataFrame) -> Written:
+        """Add ``rows`` to the table."""
+        return self._write(table, rows, keep=self.folders.get(table.name, []))
 
-    def replace_partitions(self, table: Table, partitions: Iterable[int], rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, partitions: Iterable[int], rows: DataFrame) -> Written:
         """Make ``rows`` the contents of the given partitions. The files of the others are not touched."""
         replaced = set(partitions)
-        written = self._write(table, rows)
-        if stray := {_partition_of(folder) for folder in written} - replaced:
+        others = [folder for folder in self.folders.get(table.name, []) if _partition_of(folder) not in replaced]
+        written = self._write(table, rows, keep=others)
+        if stray := set(written.partitions) - replaced:
             raise ValueError(f"Rows for {table.name} fall in partitions that are not being replaced: {stray}")
-        kept = [folder for folder in self.folders.get(table.name, []) if _partition_of(folder) not in replaced]
-        self.folders[table.name] = kept + written
+        return written
 
     def merge(self, table: Table, changes: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions in which ``changes`` fall, as ``update`` of their stored rows."""
-        touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
-        if touched:
+        if touched := [row[0] for row in changes.select(table.partition_by).distinct().collect()]:
             self.replace_partitions(table, touched, update(self.read(table, touched)))
 
-    def changed_partitions(self, table: Table) -> list[int]:
-        """The partitions to which this draft has written rows."""
-        own = [folder for folder in self.folders.get(table.name, []) if f"/load={self.number}-" in folder]
-        return sorted({_partition_of(folder) for folder in own})
+    def compact(self, table: Table, max_folders: int) -> None:
+        """Rewrite each partition, or an unpartitioned table, that appends have spread over too many folders."""
+        folders = self.folders.get(table.name, [])
+        if not table.partition_by:
+            if len(folders) > max_folders:
+                self.replace(table, self.read(table))
+        elif spread := [value for value, count in Counter(map(_partition_of, folders)).items() if count > max_folders]:
+            self.replace_partitions(table, spread, self.read(table, spread))
 
     def commit(self, **notes: object) -> Release:
         """Publish the draft. Raises ``FileExistsError`` if another job has published since it began."""
@@ -143,19 +172,37 @@ class Draft(Release):
         self.store.root.create_json(_release_file(self.number), contents)
         return Release(self.store, **contents)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> Written:
+        refusal_type = dict(rows.dtypes).get(REFUSAL)
+        if refusal_type is None:
+            folders, refused = self._write_files(table, as_declared(rows, table), table.partition_by), None
+        else:
+            folders, refused = self._write_screened(table, rows, Field(REFUSAL, refusal_type))
+        self.folders[table.name] = keep + folders
+        return Written(folders, partial(self.store.read_folders, table, folders), refused)
+
+    def _write_screened(self, table: Table, rows: DataFrame, refusal: Field) -> tuple[list[str], Callable]:
+        column = table.partition_by or "outcome"
+        partition = F.expr(f"if({REFUSAL} IS NULL, {table.partition_by or 0}, {_SET_ASIDE})")
+        rows = as_declared(rows, dataclasses.replace(table, fields=(*table.fields, refusal)))
+        folders = self._write_files(table, rows.withColumn(column, partition), column)
+        aside = [folder for folder in folders if _partition_of(folder) == _SET_ASIDE]
+
+        def refused() -> DataFrame:
+            return self.store.read_folders(Table(table.name, (refusal,)), aside).select(f"{REFUSAL}.*")
+
+        return [folder for folder in folders if folder not in aside], refused
+
+    def _write_files(self, table: Table, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"{table.name}/load={self.number}-{uuid.uuid4().hex[:12]}"
-        partition = [table.partition_by] if table.partition_by else []
-        rows = as_declared(rows, table)
-        if partition:
+        partition = [partition_by] if partition_by else []
+        if table.partition_by:
             # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-            rows = rows.hint("rebalance", *partition)
+            rows = rows.hint("rebalance", table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partition, *table.sort_by)
-        rows.write.partitionBy(partition).parquet(self.store.root / folder)
-        if not partition:
-            return [folder]
-        return [f"{folder}/{name}" for name in self.store.root.names_in(folder) if "=" in name]
+        write_parquet(rows, self.store.root / folder, partition)
+        return self.store.root.matching(f"{folder}/{partition_by}=*") if partition else [folder]
 
 
 def publish(spark: SparkSession, root: str | None, table: Table, rows: DataFrame) -> DataFrame:

@@ -5,24 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import hour_start
+from starhouse.functions.dates import day_of, hour_start
 from starhouse.functions.measures import integer_mean, sums
 from starhouse.functions.text import text_key
 from starhouse.operators.joins import lookup, totals_within
-from starhouse.operators.rows import unseen_rows
 from starhouse.plans import model
 from starhouse.plans.fact_loads import prepare_read_dimensions, reads_by_natural_keys
 from starhouse.plans.facts import in_calendar, with_read_columns
 from starhouse.plans.incremental import append_reads
 from starhouse.reports.readership.summary import READ_TOTALS, read_totals
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Draft, Store
 from starhouse.sources.tables import ARTICLES, AUDIT_LOG, VIEW_LOG
 from starhouse.streaming.runner import append_once, arrivals, first_deliveries, follow, month_partition
 
-COUNTED_READS = Table("CountedReads", plain_fields("view_id bigint, export_date date"))
+COUNTED_READS = Table("CountedReads", plain_fields("view_id bigint, export_date date"), sort_by=("export_date",))
 
 HOURLY_READERSHIP = Table(
     "HourlyReadership",
@@ -85,13 +84,13 @@ def stream_hourly_readership(
         reads = first_deliveries(draft, COUNTED_READS, batch)
         categories = Source(spark, source_dir)[ARTICLES].select("article_id", "category_id")
         timed = lookup(reads, categories, "article_id").withColumn("hour_start", hour_start("viewed_at"))
-        gains = checkpointed(timed.groupBy(*hour).agg(*read_totals()))
+        gains = materialized(timed.groupBy(*hour).agg(*read_totals()))
         draft.merge(
             HOURLY_READERSHIP, gains, lambda stored: stored.unionByName(gains).groupBy(*hour).agg(*sums(*READ_TOTALS))
         )
 
     stream = with_read_columns(arrivals(spark, landing_dir or source_dir, VIEW_LOG).where(in_calendar("viewed_at")))
-    stream = stream.select(*COUNTED_READS.columns, "article_id", "viewed_at", "month_id", "is_anonymous", "view_duration")
+    stream = stream.drop("user_id", "reader_id", "duration_sec", "date_id")
     figures = follow(stream, Store(spark, warehouse_dir), "hourly_readership", count, every).read(HOURLY_READERSHIP)
     mean = integer_mean("total_duration", "timed_views").alias("avg_duration_sec")
     return figures.select("hour_start", "category_id", "total_views", "anonymous_views", mean)
@@ -101,7 +100,7 @@ def _near(rows: DataFrame, row_time: str, others: DataFrame, other_time: str, da
     """The rows on the day of one of ``others`` for the same article, or ``day_shift`` days from it."""
     day = f"CAST({other_time} AS date)"
     days = others.selectExpr("article_id", f"explode(array({day}, {day} + {day_shift})) AS day").distinct()
-    return lookup(rows.withColumn("day", F.col(row_time).cast("date")), days, ["article_id", "day"], "left_semi").drop("day")
+    return lookup(rows.withColumn("day", day_of(row_time)), days, ["article_id", "day"], "left_semi").drop("day")
 
 
 def _update_audiences(draft: Draft, batch: DataFrame) -> None:
@@ -109,7 +108,7 @@ def _update_audiences(draft: Draft, batch: DataFrame) -> None:
     publication = ["log_id", "article_id", "acted_at", "month_id"]
     new_reads = append_once(draft, ARRIVED_READS, batch.where("view_id IS NOT NULL"))
     stored = draft.read(PUBLICATION_AUDIENCE).select(*publication)
-    affected = checkpointed(
+    affected = materialized(
         _near(stored, "acted_at", new_reads, "viewed_at", -1)
         .unionByName(batch.where("log_id IS NOT NULL").select(*publication))
         .distinct()
@@ -119,7 +118,7 @@ def _update_audiences(draft: Draft, batch: DataFrame) -> None:
     reads = _near(draft.read(ARRIVED_READS, [month for (month,) in months]), "viewed_at", affected, "acted_at", 1)
     audiences = totals_within(
         affected,
-        checkpointed(reads),
+        materialized(reads),
         "article_id",
         start="acted_at",
         end="until",
@@ -128,9 +127,11 @@ def _update_audiences(draft: Draft, batch: DataFrame) -> None:
         amounts={"total_views": F.lit(1), "anonymous_views": F.col("is_anonymous").cast("int")},
         first="first_viewed_at",
     )
-    draft.merge(
-        PUBLICATION_AUDIENCE, affected, lambda kept: unseen_rows(kept, affected, "log_id").unionByName(audiences.drop("until"))
-    )
+
+    def recounted(stored: DataFrame) -> DataFrame:
+        return stored.join(affected, "log_id", "left_anti").unionByName(audiences.drop("until"))
+
+    draft.merge(PUBLICATION_AUDIENCE, affected, recounted)
 
 
 def stream_reads_after_publish(

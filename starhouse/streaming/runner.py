@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import day_of, month_key
 from starhouse.operators.rows import span_of, unseen_rows
 from starhouse.plans import model
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Draft, Release, Store
 
@@ -32,21 +32,24 @@ def follow(
     Without ``every`` this handles the files that have landed and returns. With an interval such as
     ``"5 minutes"`` it runs until it is stopped.
     """
+    # Progress is named in the release, so a rebuilt warehouse also makes the stream start over.
+    release, note = store.latest(), f"{name}_progress"
+    progress = release.notes.get(note, f"_streams/{name}-{release.number}")
 
     def publish_batch(batch: DataFrame, _batch_id: int) -> None:
         draft = store.draft()
         apply(draft, batch)
-        draft.commit()
+        draft.commit(**{note: progress})
 
-    writer = stream.writeStream.foreachBatch(publish_batch).option("checkpointLocation", store.root / f"_streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(publish_batch).trigger(**trigger)
+    writer.start(checkpointLocation=store.root / progress).awaitTermination()
     return store.latest()
 
 
 def _unseen(draft: Draft, table: Table, rows: DataFrame, delivery: DataFrame) -> DataFrame:
     (row_id,) = table.key
-    return unseen_rows(rows.distinct(), draft.read(table).where(span_of(delivery, row_id, "export_date")), row_id)
+    return unseen_rows(rows, draft.read(table).where(span_of(delivery, row_id, "export_date")), row_id)
 
 
 def append_once(draft: Draft, table: Table, rows: DataFrame, delivery: DataFrame | None = None) -> DataFrame:
@@ -56,12 +59,12 @@ def append_once(draft: Draft, table: Table, rows: DataFrame, delivery: DataFrame
     if that is cheaper to scan.
     """
     new_rows = _unseen(draft, table, rows.select(*table.columns), rows if delivery is None else delivery)
-    return draft.append(table, new_rows)
+    return draft.append(table, new_rows).rows()
 
 
 def first_deliveries(draft: Draft, ledger: Table, batch: DataFrame) -> DataFrame:
     """The rows of a batch that have not come before. Their ids and export days go into the ``ledger``."""
-    new_rows = checkpointed(_unseen(draft, ledger, batch, batch))
+    new_rows = materialized(_unseen(draft, ledger, batch, batch))
     draft.append(ledger, new_rows)
     return new_rows
 

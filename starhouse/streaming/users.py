@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.joins import lookup
 from starhouse.plans import model
 from starhouse.plans.clearances import change_entries, clearance_versions, decisive_entries, first_entries
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Draft, Store
@@ -38,9 +38,9 @@ CLEARANCE_HISTORY = Table(
 def _splice(draft: Draft, entries: DataFrame) -> None:
     """Record new entries, and work out again the history of the users they are about."""
     added = draft.append(CLEARANCE_ENTRIES, entries.withColumn("id_range", id_partition("user_id")))
-    users, ranges = added.select("user_id").distinct(), draft.changed_partitions(CLEARANCE_ENTRIES)
+    users, ranges = added.rows().select("user_id").distinct(), added.partitions
     theirs = lookup(draft.read(CLEARANCE_ENTRIES, ranges), users, "user_id", "left_semi")
-    rebuilt = clearance_versions(checkpointed(decisive_entries(theirs))).select(*CLEARANCE_HISTORY.columns)
+    rebuilt = clearance_versions(materialized(decisive_entries(theirs))).select(*CLEARANCE_HISTORY.columns)
     others = lookup(draft.read(CLEARANCE_HISTORY, ranges), users, "user_id", "left_anti")
     draft.replace_partitions(CLEARANCE_HISTORY, ranges, others.unionByName(rebuilt))
 

@@ -10,7 +10,7 @@ from starhouse.functions.text import text_key
 from starhouse.operators.joins import lookup
 from starhouse.plans.actions import INITIAL_STATUS, action_status
 from starhouse.plans.dimensions import with_clearance
-from starhouse.session import checkpointed
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Draft, Store
@@ -25,7 +25,7 @@ ESCALATION_ALERTS = Table(
     ),
 )
 
-COUNTED_EVENTS = Table("CountedEvents", plain_fields("log_id bigint, export_date date"))
+COUNTED_EVENTS = Table("CountedEvents", plain_fields("log_id bigint, export_date date"), sort_by=("export_date",))
 
 ARTICLE_STATUS = Table(
     "ArticleStatus",
@@ -72,7 +72,7 @@ def _combine_statuses(rows: DataFrame) -> DataFrame:
 
 
 def _update_statuses(draft: Draft, batch: DataFrame) -> None:
-    gains = checkpointed(_combine_statuses(first_deliveries(draft, COUNTED_EVENTS, batch)))
+    gains = materialized(_combine_statuses(first_deliveries(draft, COUNTED_EVENTS, batch)))
     draft.merge(ARTICLE_STATUS, gains, lambda stored: _combine_statuses(stored.unionByName(gains)))
 
 

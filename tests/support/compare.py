@@ -36,7 +36,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Only floating-point values may differ, in their last digits."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in actual.column_names if name not in inexact]
