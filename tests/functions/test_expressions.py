@@ -1,81 +1,81 @@
-from\u00a0datetime\u00a0import\u00a0date,\u00a0datetime
+from datetime import date, datetime
 
-import\u00a0pytest
-from\u00a0pyspark.sql\u00a0import\u00a0functions\u00a0as\u00a0F
+import pytest
+from pyspark.sql import functions as F
 
-from\u00a0starhouse.functions\u00a0import\u00a0dates,\u00a0measures,\u00a0text
+from starhouse.functions import dates, measures, text
 
 
-def\u00a0evaluate(spark,\u00a0schema,\u00a0rows,\u00a0column):
-\u00a0\u00a0\u00a0\u00a0return\u00a0[row[0]\u00a0for\u00a0row\u00a0in\u00a0spark.createDataFrame(rows,\u00a0schema).select(column).collect()]
+def evaluate(spark, schema, rows, column):
+    return [row[0] for row in spark.createDataFrame(rows, schema).select(column).collect()]
 
 
-def\u00a0on_texts(spark,\u00a0texts,\u00a0column):
-\u00a0\u00a0\u00a0\u00a0return\u00a0evaluate(spark,\u00a0"text\u00a0string",\u00a0[(value,)\u00a0for\u00a0value\u00a0in\u00a0texts],\u00a0column)
+def on_texts(spark, texts, column):
+    return evaluate(spark, "text string", [(value,) for value in texts], column)
 
 
-def\u00a0test_word_count_counts_non_trailing_spaces(spark):
-\u00a0\u00a0\u00a0\u00a0expected\u00a0=\u00a0{"a\u00a0b":\u00a02,\u00a0"a\u00a0\u00a0b":\u00a03,\u00a0"\u00a0a":\u00a02,\u00a0"a\u00a0b\u00a0\u00a0":\u00a02,\u00a0"":\u00a01,\u00a0"\u00a0\u00a0":\u00a01,\u00a0"a\nb":\u00a01,\u00a0"å ö\u00a0é":\u00a02,\u00a0None:\u00a0None}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0on_texts(spark,\u00a0expected,\u00a0text.word_count("text"))\u00a0==\u00a0list(expected.values())
+def test_word_count_counts_non_trailing_spaces(spark):
+    expected = {"a b": 2, "a  b": 3, " a": 2, "a b  ": 2, "": 1, "  ": 1, "a\nb": 1, "å\u00a0ö é": 2, None: None}
+    assert on_texts(spark, expected, text.word_count("text")) == list(expected.values())
 
 
-def\u00a0test_text_key_ignores_only_case_and_trailing_spaces(spark):
-\u00a0\u00a0\u00a0\u00a0expected\u00a0=\u00a0{"ÖRN\u00a0\u00a0":\u00a0"örn",\u00a0"\u00a0Orn":\u00a0"\u00a0orn",\u00a0"a\t":\u00a0"a\t",\u00a0"a ":\u00a0"a "}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0on_texts(spark,\u00a0expected,\u00a0text.text_key("text"))\u00a0==\u00a0list(expected.values())
+def test_text_key_ignores_only_case_and_trailing_spaces(spark):
+    expected = {"ÖRN  ": "örn", " Orn": " orn", "a\t": "a\t", "a\u00a0": "a\u00a0"}
+    assert on_texts(spark, expected, text.text_key("text")) == list(expected.values())
 
 
-def\u00a0test_text_length_counts_characters(spark):
-\u00a0\u00a0\u00a0\u00a0assert\u00a0on_texts(spark,\u00a0["åä\u00a0",\u00a0"\u00a0\U0001f600",\u00a0""],\u00a0text.text_length("text"))\u00a0==\u00a0[2,\u00a02,\u00a00]
+def test_text_length_counts_characters(spark):
+    assert on_texts(spark, ["åä ", " \U0001f600", ""], text.text_length("text")) == [2, 2, 0]
 
 
-def\u00a0test_mapped_values_fall_back_to_the_default(spark):
-\u00a0\u00a0\u00a0\u00a0level\u00a0=\u00a0text.map_values("text",\u00a0{"Publish":\u00a08},\u00a0default=1)
-\u00a0\u00a0\u00a0\u00a0assert\u00a0on_texts(spark,\u00a0["PUBLISH\u00a0",\u00a0"\u00a0Publish",\u00a0"Archive",\u00a0None],\u00a0level)\u00a0==\u00a0[8,\u00a01,\u00a01,\u00a01]
+def test_mapped_values_fall_back_to_the_default(spark):
+    level = text.map_values("text", {"Publish": 8}, default=1)
+    assert on_texts(spark, ["PUBLISH ", " Publish", "Archive", None], level) == [8, 1, 1, 1]
 
 
-def\u00a0test_labels_sort_accents_beside_their_letters(spark):
-\u00a0\u00a0\u00a0\u00a0labels\u00a0=\u00a0spark.createDataFrame([(label,)\u00a0for\u00a0label\u00a0in\u00a0["zon",\u00a0"Örn",\u00a0"Oslo",\u00a0"ale",\u00a0"Bok"]],\u00a0"label\u00a0string")
-\u00a0\u00a0\u00a0\u00a0ordered\u00a0=\u00a0labels.orderBy(text.label_order("label")).collect()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0[row.label\u00a0for\u00a0row\u00a0in\u00a0ordered]\u00a0==\u00a0["ale",\u00a0"Bok",\u00a0"Örn",\u00a0"Oslo",\u00a0"zon"]
+def test_labels_sort_accents_beside_their_letters(spark):
+    labels = spark.createDataFrame([(label,) for label in ["zon", "Örn", "Oslo", "ale", "Bok"]], "label string")
+    ordered = labels.orderBy(text.label_order("label")).collect()
+    assert [row.label for row in ordered] == ["ale", "Bok", "Örn", "Oslo", "zon"]
 
 
 @pytest.mark.parametrize(
-\u00a0\u00a0\u00a0\u00a0("start",\u00a0"end",\u00a0"seconds"),
-\u00a0\u00a0\u00a0\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("2024-01-01\u00a000:00:00.900",\u00a0"2024-01-01\u00a000:00:01.100",\u00a01),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("2024-01-01\u00a000:00:01.100",\u00a0"2024-01-01\u00a000:00:00.900",\u00a0-1),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("2024-01-01\u00a000:00:00.100",\u00a0"2024-01-01\u00a000:00:00.900",\u00a00),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("1969-12-31\u00a023:59:59.500",\u00a0"1970-01-01\u00a000:00:00.500",\u00a01),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("2024-03-31\u00a001:00:00",\u00a0"2024-03-31\u00a003:30:00",\u00a09000),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("2024-10-27\u00a001:00:00",\u00a0"2024-10-27\u00a003:30:00",\u00a09000),
-\u00a0\u00a0\u00a0\u00a0],
+    ("start", "end", "seconds"),
+    [
+        ("2024-01-01 00:00:00.900", "2024-01-01 00:00:01.100", 1),
+        ("2024-01-01 00:00:01.100", "2024-01-01 00:00:00.900", -1),
+        ("2024-01-01 00:00:00.100", "2024-01-01 00:00:00.900", 0),
+        ("1969-12-31 23:59:59.500", "1970-01-01 00:00:00.500", 1),
+        ("2024-03-31 01:00:00", "2024-03-31 03:30:00", 9000),
+        ("2024-10-27 01:00:00", "2024-10-27 03:30:00", 9000),
+    ],
 )
-def\u00a0test_elapsed_seconds_counts_boundaries_on_the_wall_clock(spark,\u00a0start,\u00a0end,\u00a0seconds):
-\u00a0\u00a0\u00a0\u00a0times\u00a0=\u00a0[dates.moment(datetime.fromisoformat(value))\u00a0for\u00a0value\u00a0in\u00a0(start,\u00a0end)]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0spark.range(1).select(dates.elapsed_seconds(*times)).first()[0]\u00a0==\u00a0seconds
+def test_elapsed_seconds_counts_boundaries_on_the_wall_clock(spark, start, end, seconds):
+    times = [dates.moment(datetime.fromisoformat(value)) for value in (start, end)]
+    assert spark.range(1).select(dates.elapsed_seconds(*times)).first()[0] == seconds
 
 
-def\u00a0test_keys_of_a_time_that_local_clocks_skip(spark):
-\u00a0\u00a0\u00a0\u00a0at\u00a0=\u00a0dates.moment(datetime(2024,\u00a03,\u00a031,\u00a02,\u00a030))
-\u00a0\u00a0\u00a0\u00a0row\u00a0=\u00a0spark.range(1).select(dates.date_key(at),\u00a0dates.week_key(at),\u00a0dates.hour_start(at)).first()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0tuple(row)\u00a0==\u00a0(20240331,\u00a0202413,\u00a0datetime(2024,\u00a03,\u00a031,\u00a02))
+def test_keys_of_a_time_that_local_clocks_skip(spark):
+    at = dates.moment(datetime(2024, 3, 31, 2, 30))
+    row = spark.range(1).select(dates.date_key(at), dates.week_key(at), dates.hour_start(at)).first()
+    assert tuple(row) == (20240331, 202413, datetime(2024, 3, 31, 2))
 
 
-def\u00a0test_keys_convert_back(spark):
-\u00a0\u00a0\u00a0\u00a0next_month\u00a0=\u00a0dates.month_key_of_number(dates.month_number(F.lit(202412))\u00a0+\u00a01)
-\u00a0\u00a0\u00a0\u00a0row\u00a0=\u00a0spark.range(1).select(dates.key_date(F.lit(20240229)),\u00a0next_month).first()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0tuple(row)\u00a0==\u00a0(date(2024,\u00a02,\u00a029),\u00a0202501)
+def test_keys_convert_back(spark):
+    next_month = dates.month_key_of_number(dates.month_number(F.lit(202412)) + 1)
+    row = spark.range(1).select(dates.key_date(F.lit(20240229)), next_month).first()
+    assert tuple(row) == (date(2024, 2, 29), 202501)
 
 
 @pytest.mark.parametrize(
-\u00a0\u00a0\u00a0\u00a0("values",\u00a0"mean"),
-\u00a0\u00a0\u00a0\u00a0[([1,\u00a02],\u00a01),\u00a0([-1,\u00a0-2],\u00a0-1),\u00a0([None],\u00a0None),\u00a0([4,\u00a0None],\u00a04),\u00a0([2**60\u00a0+\u00a01,\u00a02**60\u00a0+\u00a01],\u00a02**60\u00a0+\u00a01)],
+    ("values", "mean"),
+    [([1, 2], 1), ([-1, -2], -1), ([None], None), ([4, None], 4), ([2**60 + 1, 2**60 + 1], 2**60 + 1)],
 )
-def\u00a0test_integer_average_is_exact_and_cut_toward_zero(spark,\u00a0values,\u00a0mean):
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(spark,\u00a0"value\u00a0bigint",\u00a0[(value,)\u00a0for\u00a0value\u00a0in\u00a0values],\u00a0measures.integer_avg("value"))\u00a0==\u00a0[mean]
+def test_integer_average_is_exact_and_cut_toward_zero(spark, values, mean):
+    assert evaluate(spark, "value bigint", [(value,) for value in values], measures.integer_avg("value")) == [mean]
 
 
-def\u00a0test_only_a_strictly_lower_clearance_escalates(spark):
-\u00a0\u00a0\u00a0\u00a0levels\u00a0=\u00a0[(1,\u00a02),\u00a0(2,\u00a02),\u00a0(3,\u00a02),\u00a0(None,\u00a02)]
-\u00a0\u00a0\u00a0\u00a0flags\u00a0=\u00a0evaluate(spark,\u00a0"actor\u00a0int,\u00a0required\u00a0int",\u00a0levels,\u00a0measures.escalation_flag("actor",\u00a0"required"))
-\u00a0\u00a0\u00a0\u00a0assert\u00a0flags\u00a0==\u00a0[True,\u00a0False,\u00a0False,\u00a0False]
+def test_only_a_strictly_lower_clearance_escalates(spark):
+    levels = [(1, 2), (2, 2), (3, 2), (None, 2)]
+    flags = evaluate(spark, "actor int, required int", levels, measures.escalation_flag("actor", "required"))
+    assert flags == [True, False, False, False]
