@@ -15,7 +15,7 @@ from starhouse.operators.joins import lookup
 from starhouse.operators.rows import union_all
 from starhouse.session import materialized
 
-RANK_STEPS_PER_CHECKPOINT = 12
+RANK_STEPS_PER_BLOCK = 12
 
 
 def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -25,6 +25,12 @@ def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return links
 
 
+def _through_links(links: DataFrame) -> DataFrame:
+    """The links that another link leads into and another leads on from. Only those can lie on a cycle."""
+    entered = lookup(links, links.selectExpr("dst AS src").distinct(), "src", "left_semi")
+    return materialized(lookup(entered, links.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
+
+
 def _named_by_lowest(labelled: DataFrame) -> DataFrame:
     groups = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labelled, groups, "label").select("node", "component", "size")
@@ -104,9 +110,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     links = materialized(links.where("src <> dst").select("src", "dst").distinct())
     settled = [links.limit(0).selectExpr("src AS node", "dst AS label")]
     while True:
-        # A link can only lie on a cycle if something leads into it and something leads on from it.
-        inner = lookup(links, links.selectExpr("dst AS src").distinct(), "src", "left_semi")
-        links = materialized(lookup(inner, links.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
+        links = _through_links(links)
         if links.isEmpty():
             return _named_by_lowest(union_all(settled)).where("size > 1")
         nodes, is_settled = _lowest_reachable(links), F.expr("lowest.upstream = lowest.downstream")
@@ -115,6 +119,31 @@ def strong_components(links: DataFrame) -> DataFrame:
         links = materialized(undecided.where("src_lowest = dst_lowest").select("src", "dst"))
 
 
+def _flows(scores: DataFrame, shares: DataFrame) -> DataFrame:
+    """What each link delivers when every node passes on its score."""
+    sent = lookup(shares, scores.withColumnRenamed("node", "src"), "src")
+    return sent.selectExpr("dst AS node", "score * share AS score")
+
+
+def _added(parts: list[DataFrame]) -> DataFrame:
+    return union_all(parts).groupBy("node").agg(F.expr("sum(score) AS score"))
+
+
+def _series(first_term: DataFrame, shares: DataFrame, damping: float, max_rest: float) -> list[DataFrame]:
+    """Partial sums of ``first_term`` passed on again and again, until all that is left is below ``max_rest``."""
+    # A block is the sum of k consecutive terms. Passing it on k times gives the next block.
+    block = first_term
+    for _ in range(RANK_STEPS_PER_BLOCK - 1):
+        block = _added([first_term, _flows(block, shares)])
+    blocks, decay = [materialized(block)], damping**RANK_STEPS_PER_BLOCK
+    while (blocks[-1].agg(F.sum("score")).first()[0] or 0) * decay / (1 - decay) > max_rest:
+        block = blocks[-1]
+        for _ in range(RANK_STEPS_PER_BLOCK):
+            block = _added([_flows(block, shares)])
+        blocks.append(materialized(block))
+    return blocks
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each ``node`` with its ``rank`` and ``in_links``, given one row with a ``weight`` per link.
 
@@ -126,32 +155,14 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     if not 0 <= damping < 1:
         raise ValueError("The damping factor must be at least 0 and below 1.")
     totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = materialized(
-        lookup(links, totals, "src").selectExpr("src AS node", "dst", f"{damping}D * weight / total AS share")
-    )
-    ends = shares.selectExpr("stack(2, node, 0, dst, 1) AS (node, in_links)")
+    shares = materialized(lookup(links, totals, "src").selectExpr("src", "dst", f"{damping}D * weight / total share"))
+    ends = shares.selectExpr("stack(2, src, 0, dst, 1) AS (node, in_links)")
     nodes = materialized(ends.groupBy("node").agg(F.sum("in_links").alias("in_links")))
-    node_count = nodes.count()
-
-    def passed_on(scores: DataFrame) -> DataFrame:
-        flows = lookup(shares, scores, "node").groupBy(F.col("dst").alias("node"))
-        return flows.agg(F.expr("sum(score * share) AS score"))
-
-    def added(parts: list[DataFrame]) -> DataFrame:
-        return union_all(parts).groupBy("node").agg(F.sum("score").alias("score"))
-
-    # A block is the sum of k consecutive terms. Passing it on k times gives the next block.
-    ones = block = nodes.selectExpr("node", "1D AS score")
-    for _ in range(RANK_STEPS_PER_CHECKPOINT - 1):
-        block = added([ones, passed_on(block)])
-    blocks = [materialized(block)]
-    decay = damping**RANK_STEPS_PER_CHECKPOINT
-    while (blocks[-1].agg(F.sum("score")).first()[0] or 0) * decay / (1 - decay) > tolerance * node_count:
-        block = blocks[-1]
-        for _ in range(RANK_STEPS_PER_CHECKPOINT):
-            block = passed_on(block)
-        blocks.append(materialized(block))
+    ones = nodes.selectExpr("node", "1D AS score")
 
-    scores = materialized(added(blocks))
+    # Only nodes that both receive and pass on need iterating. The others follow from one last step.
+    first_term = materialized(_added([_flows(ones, shares)]))
+    received = _series(first_term, _through_links(shares), damping, tolerance * nodes.count())
+    scores = materialized(_added([ones, _flows(_added([ones, *received]), shares)]))
     whole = scores.agg(F.sum("score")).first()[0]
     return scores.join(nodes, "node").select("node", (F.col("score") / F.lit(whole)).alias("rank"), "in_links")

@@ -55,6 +55,11 @@ def literal_rows(spark: SparkSession, table: Table, rows: Sequence[Mapping[str,
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 
+def listed(spark: SparkSession, name: str, values: Sequence[object]) -> DataFrame:
+    """One row for each of a few constants, in a column called ``name``."""
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def date_series(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     """One row per ``date``, both ends included."""
     offsets = spark.range(0, max((last_day - first_day).days + 1, 0), 1, 1)

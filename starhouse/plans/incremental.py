@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
-from itertools import pairwise
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +25,8 @@ READ_BATCHES = Table(
     key_size=2,
 )
 
-# Each user's latest record, with the change it came from, so that a late older change cannot undo it.
-USER_RECORDS = Table("UserRecords", STAFF_USERS.fields + plain_fields("changed_at timestamp_ntz, change_id bigint"))
+# The newest change received for each user, kept so that a late older change cannot undo it.
+LATEST_USER_CHANGES = Table("LatestUserChanges", USER_CHANGES.fields)
 
 REFRESH_CUTOFFS = (date(2024, 4, 1), date(2025, 1, 1))
 
@@ -83,55 +82,64 @@ def incremental_view_load(
     return store.read(READ_BATCHES)
 
 
-def _update_users(draft: Draft, source: Source, changes: DataFrame) -> DataFrame:
-    """Apply changes to the user records and the user dimension, and return the records."""
-    if USER_RECORDS in draft:
-        records = draft.read(USER_RECORDS)
-    else:
-        records = source[STAFF_USERS].selectExpr("*", "NULL AS changed_at", "NULL AS change_id")
-    last_export = changes.agg(F.max("export_date")).first()[0]
-    if last_export is None:
-        return records
-    usable = with_clearance(source, changes, "left_semi").select(*USER_RECORDS.columns)
-    draft.replace(USER_RECORDS, latest_rows(records.unionByName(usable), ["user_id"], ["changed_at", "change_id"]))
-    records = draft.read(USER_RECORDS)
-    merge_user_extract(draft, source, records, datetime.combine(last_export + timedelta(days=1), time.min))
-    return records
-
-
-def refresh_workflow(
-    source: Source, store: Store, run_no: int, exported_from: date | None, exported_before: date | None
-) -> None:
-    """One refresh: update the users, then append the new events and those still waiting.
-
-    The users, the facts, the waiting events and the run's number are published together. A run that
-    is recorded as finished is skipped.
+def _last_export(rows: DataFrame) -> date | None:
+    return rows.agg(F.max("export_date")).first()[0]
+
+
+def _current_users(draft: Draft, source: Source) -> DataFrame:
+    """Each user's latest change so far, or else their exported record."""
+    changed = draft.read(LATEST_USER_CHANGES).select(*STAFF_USERS.columns)
+    return source[STAFF_USERS].join(changed, "user_id", "left_anti").unionByName(changed)
+
+
+def _update_users(draft: Draft, source: Source, changes: DataFrame, known_at: datetime) -> None:
+    """Take in the changes whose role exists, and version the users who are now different."""
+    usable = with_clearance(source, changes, "left_semi")
+    latest = latest_rows(draft.read(LATEST_USER_CHANGES).unionByName(usable), ["user_id"], ["changed_at", "change_id"])
+    records = draft.replace(LATEST_USER_CHANGES, latest).rows()
+    merge_user_extract(draft, source, records.select(*STAFF_USERS.columns), known_at)
+
+
+def refresh_workflow(source: Source, store: Store, exported_before: date | None = None) -> None:
+    """One run: take the exports since the last run, update the users, then append new and waiting events.
+
+    The users, the facts, the waiting events and the day reached are published together. A run up to a
+    day that has been reached already is skipped.
     """
     draft = store.draft()
-    if run_no <= draft.notes.get("last_workflow_run", 0):
+    run_no, reached = draft.notes.get("workflow_runs", 0) + 1, draft.notes.get("workflow_exports_reached")
+    exported_from = reached and date.fromisoformat(reached)
+    if exported_from and exported_before and exported_before <= exported_from:
         return
-    delivered = exported_between(source[AUDIT_LOG], exported_from, exported_before)
-    prepare_workflow_dimensions(draft, source, delivered, model.FIRST_LOAD)
-    staff = _update_users(draft, source, exported_between(source[USER_CHANGES], exported_from, exported_before))
-
-    stored = draft.read(model.FACT_AUDIT_LOG).where(span_of(delivered, "log_id", "export_date"))
-    log = unseen_rows(delivered, stored, "log_id").unionByName(draft.read(model.REJECTED_EVENTS).drop("reason"))
-    written = draft.append(model.FACT_AUDIT_LOG, FactLoader(source, draft, staff).screened_events(log, run_no))
+    events = exported_between(source[AUDIT_LOG], exported_from, exported_before)
+    changes = exported_between(source[USER_CHANGES], exported_from, exported_before)
+
+    prepare_workflow_dimensions(draft, source, events, model.FIRST_LOAD)
+    if last_change := _last_export(changes):
+        _update_users(draft, source, changes, datetime.combine(last_change, time.max))
+    stored = exported_between(draft.read(model.FACT_AUDIT_LOG), exported_from, exported_before)
+    log = unseen_rows(events, stored, "log_id").unionByName(draft.read(model.REJECTED_EVENTS).drop("reason"))
+    loader = FactLoader(source, draft, _current_users(draft, source))
+    written = draft.append(model.FACT_AUDIT_LOG, loader.screened_events(log, run_no))
     draft.replace(model.REJECTED_EVENTS, written.refused())
-    draft.commit(last_workflow_run=run_no)
+
+    # Without an end, the last day seen in either feed may be incomplete, so the next run takes it again.
+    day = exported_before or min(filter(None, [last_change, _last_export(events)]), default=exported_from)
+    draft.commit(workflow_runs=run_no, workflow_exports_reached=day and day.isoformat())
 
 
 def incremental_audit_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[date] = REFRESH_CUTOFFS
 ) -> DataFrame:
-    """Refresh the workflow fact run by run, giving each event the clearance that was current when it loaded.
+    """Bring the workflow fact up to date, giving each event the clearance that is current when it loads.
 
-    ``cutoffs`` are the export days on which a new run begins. An event whose user has not arrived yet
-    waits in the quarantine and is tried again in every later run. Stored facts never change.
+    There is one run up to each of the ``cutoffs`` that has not been reached yet, and a last run for all
+    later exports. An event whose user has not arrived waits in the quarantine and is tried again in
+    every later run. Stored facts never change.
     """
     source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
-    for run_no, (exported_from, exported_before) in enumerate(pairwise([None, *cutoffs, None]), start=1):
-        refresh_workflow(source, store, run_no, exported_from, exported_before)
+    for exported_before in [*sorted(cutoffs), None]:
+        refresh_workflow(source, store, exported_before)
     return store.read(model.FACT_AUDIT_LOG).select(
         "log_id", "run_no", "user_id", "article_id", "department_id", "actor_level", "is_escalated"
     )

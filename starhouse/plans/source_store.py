@@ -17,7 +17,7 @@ from starhouse.operators.constraints import (
     value_rules,
 )
 from starhouse.operators.joins import lookup
-from starhouse.operators.rows import union_all
+from starhouse.operators.rows import listed, union_all
 from starhouse.session import concurrently
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
@@ -85,8 +85,8 @@ def load_source_tables(spark: SparkSession, source_dir: str, store_dir: str | No
             ("loaded", release.read(table)),
         )
     )
-    names = F.explode(F.lit([table.name for table in SOURCE_TABLES])).alias("table_name")
-    even_if_empty = spark.range(0, 1, 1, 1).select(names, F.lit("none").alias("outcome"))
+    names = listed(spark, "table_name", [table.name for table in SOURCE_TABLES])
+    even_if_empty = names.withColumn("outcome", F.lit("none"))
     counts = [F.expr(f"count_if(outcome = '{name}') AS {name}_rows") for name in ("received", "rejected", "loaded")]
     return (
         outcomes.unionByName(even_if_empty)

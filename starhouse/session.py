@@ -45,15 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None:
-                if context.master.partition("[")[0] != "local":
-                    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-                folder = tempfile.mkdtemp(prefix="starhouse-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
-            context.setCheckpointDir(folder)
-        return context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            temporary = tempfile.mkdtemp(prefix="starhouse-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
+            folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -136,7 +136,7 @@ def test_a_refresh_that_stops_before_publishing_resumes_with_that_run(spark, awk
     store, commit = Store(spark, warehouse_dir), Draft.commit
 
     def stop_in_second_run(draft, **notes):
-        if notes["last_workflow_run"] == 2:
+        if notes["workflow_runs"] == 2:
             raise OSError("the cluster went away")
         return commit(draft, **notes)
 
@@ -148,5 +148,13 @@ def test_a_refresh_that_stops_before_publishing_resumes_with_that_run(spark, awk
     assert_as_defined(incremental_audit_load(spark, awkward_dir, warehouse_dir), incremental_audit_load, awkward_dir)
     assert first_run < set(rows_of(store.read(model.FACT_AUDIT_LOG)))
     verify_warehouse(store.latest())
-    incremental_audit_load(spark, awkward_dir, warehouse_dir)
     assert store.latest().number == 3
+
+
+def test_a_recurring_refresh_takes_the_rest_of_its_last_day_and_retries_waiting_events(spark, exports, warehouse_dir):
+    refresh = partial(incremental_audit_load, spark, warehouse_dir=warehouse_dir, cutoffs=[])
+    morning = [{"log_id": 1}, {"log_id": 2, "user_id": 7}]
+    assert rows_of(refresh(exports(audit_log=morning)), "log_id", "run_no") == [(1, 1)]
+    evening = exports(audit_log=[*morning, {"log_id": 3}], user_changes=[{"user_id": 7}])
+    for _ in range(2):
+        assert rows_of(refresh(evening), "log_id", "run_no") == [(1, 1), (2, 2), (3, 2)]
