@@ -56,7 +56,9 @@ def _ranked(source: Source, stock: DataFrame) -> DataFrame:
         .where("security_level <= reader_level")
         .withColumn("obscurity", -F.col("popularity"))
     )
-    return Timeline(allowed, ["shelf", "reader_level"], ["obscurity", "article_id"]).sum_before(allowed, place=F.lit(1))
+    ranking = Timeline(allowed, ["shelf", "reader_level"], ["obscurity", "article_id"])
+    # Written out because Spark takes an exploded table to be as small as its input, and might broadcast it.
+    return materialized(ranking.sum_before(allowed, place=F.lit(1)).drop("obscurity", "security_level"))
 
 
 def _tastes(read: DataFrame, stock: DataFrame) -> DataFrame:

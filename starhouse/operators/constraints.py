@@ -100,10 +100,9 @@ def shared_values(rows: DataFrame, column: str, row_id: str) -> DataFrame:
 
     Adds the ``shared_key``, the number of ``sharing_rows`` and the lowest id among them, ``first_id``.
     """
-    key = ["_hash", "shared_key"]
-    keyed = rows.withColumn("shared_key", text_key(column)).withColumn("_hash", F.xxhash64("shared_key"))
-    groups = keyed.groupBy(*key).agg(F.count("*").alias("sharing_rows"), F.min(row_id).alias("first_id"))
-    return lookup(keyed, groups.where("sharing_rows > 1"), key).drop("_hash")
+    keyed = rows.withColumn("shared_key", text_key(column))
+    groups = keyed.groupBy("shared_key").agg(F.count("*").alias("sharing_rows"), F.min(row_id).alias("first_id"))
+    return lookup(keyed, groups.where("sharing_rows > 1"), "shared_key")
 
 
 def _links(rows: DataFrame, table: Table, *kept: str) -> DataFrame:

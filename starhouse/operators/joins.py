@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starhouse.operators.timeline import Timeline
 
@@ -14,20 +15,23 @@ from starhouse.operators.timeline import Timeline
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: str | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a table that has one row per key. The first key must be an integer.
+    """Join ``rows`` to a table that has one row per key.
 
     There is no broadcast hint: Spark broadcasts ``table`` if its size allows, and otherwise
     shuffles both sides and splits the partitions of hot keys. It can only split a join whose sides
     have shuffles of their own, not ones shared with a neighbouring aggregate or join. So each lookup
-    flips its own choice of bits in the key: that pairs the same rows, but matches no other shuffle.
+    scrambles the first key in its own way: that pairs the same rows, but matches no other shuffle.
 
     ``spread_by`` names an integer column by which rows with a null key are spread over the tasks.
     """
     first, *others = [on] if isinstance(on, str) else on
     renamed = {key: f"_found_{key}" for key in (first, *others)}
-    bits = zlib.crc32(repr([*rows.columns, *table.columns]).encode())
-    probe = f"{first} IS NOT NULL AND coalesce({first} ^ {bits}L, {spread_by})" if spread_by else f"{first} ^ {bits}L"
-    matches = [f"{probe} = {renamed[first]} ^ {bits}L", *[f"{key} = {renamed[key]}" for key in others]]
+    seed = zlib.crc32(repr([*rows.columns, *table.columns]).encode())
+    is_text = isinstance(table.schema[first].dataType, StringType)
+    probe, target = (f"{key} || '{seed}'" if is_text else f"{key} ^ {seed}L" for key in (first, renamed[first]))
+    if spread_by:
+        probe = f"{first} IS NOT NULL AND coalesce({probe}, CAST({spread_by} AS {'string' if is_text else 'bigint'}))"
+    matches = [f"{probe} = {target}", *[f"{key} = {renamed[key]}" for key in others]]
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
@@ -57,8 +61,8 @@ def as_of(
     # At equal times the mark lies on the side from which the rows look for it.
     placed = place(marks, mark_time, 1 if forward else -1, "0", "*").withColumnsRenamed(values)
     merged = place(rows, row_time, 0, row_id, "*").unionByName(placed, allowMissingColumns=True)
-    sampled = merged if like is None else place(like, row_time, 0, row_id, *on).unionByName(placed, True)
-    timeline = Timeline(sampled, on, ["_time", "_side", "_tie"])
+    sampled = place(rows if like is None else like, row_time, 0, row_id, *on)
+    timeline = Timeline(sampled.unionByName(placed, allowMissingColumns=True), on, ["_time", "_side", "_tie"])
     nearest = timeline.following if forward else timeline.previous
     found = nearest(merged, **{name: F.col(mark) for name, mark in values.items()})
     return found.where("_side = 0").selectExpr(*rows.columns, *values)
@@ -82,7 +86,11 @@ def totals_within(
     the running totals at the interval's two ends, so points are not repeated for overlapping intervals.
     """
     edges = intervals.selectExpr(
-        on, "struct(*) AS _interval", f"stack(2, {start}, -1, {end}, 1) AS (_time, _sign)", "0 AS _side", "0L AS _tie"
+        on,
+        "struct(*) AS _interval",
+        f"stack(2, {start}, -1, {end}, 1) AS (_time, _sign)",
+        "0 AS _side",
+        "xxhash64(*) AS _tie",
     )
     placed = points.selectExpr("*", f"{point_time} AS _time", "1 AS _side", f"{point_id} AS _tie").select(
         on, "_time", "_side", "_tie", *[amount.alias(f"_own_{name}") for name, amount in amounts.items()]

@@ -14,7 +14,7 @@ from starhouse.operators.rows import row_counts, union_all
 from starhouse.plans import model
 from starhouse.plans.dimensions import LOAD_FINDINGS, first_load, load_findings
 from starhouse.plans.fact_loads import replace_events, replace_reads
-from starhouse.plans.facts import FactLoader, in_calendar
+from starhouse.plans.facts import FactLoader, LogMatcher, in_calendar
 from starhouse.plans.star import DerivedStar, PublishedStar
 from starhouse.reports.readership.summary import READERSHIP_SUMMARY, summarize_readership
 from starhouse.reports.workflow.summary import WORKFLOW_SUMMARY, summarize_workflow
@@ -152,9 +152,9 @@ def gate_violations(source: Source) -> dict[str, DataFrame]:
         .select("member", "measured")
         for rule, (dimension, column) in _WIDTH_RULES.items()
     }
-    loader, only_misdated = FactLoader(source), "reason = 'outside_calendar'"
-    events = loader.refused_events(source[tables.AUDIT_LOG].where(~in_calendar("acted_at")))
-    reads = loader.refused_reads(source[tables.VIEW_LOG].where(~in_calendar("viewed_at")))
+    matcher, only_misdated = LogMatcher(source), "reason = 'outside_calendar'"
+    events = matcher.refused_events(source[tables.AUDIT_LOG].where(~in_calendar("acted_at")))
+    reads = matcher.refused_reads(source[tables.VIEW_LOG].where(~in_calendar("viewed_at")))
     violations["audit_date"] = events.where(only_misdated).select("log_id", "acted_at")
     violations["view_date"] = reads.where(only_misdated).select("view_id", "viewed_at")
     return {
@@ -172,6 +172,7 @@ def warehouse_publish_gate(
     warehouse folder untouched; the violating rows go to a store beside it, ``<folder>_violations``.
     """
     source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source.verify(BUILD_INPUTS)
     by_rule = gate_violations(source)
     found = union_all(rows.withColumn("rule_name", F.lit(rule)) for rule, rows in by_rule.items())
     violations = publish(spark, f"{store.root.path}_violations", GATE_VIOLATIONS, found)

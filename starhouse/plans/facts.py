@@ -69,17 +69,27 @@ def reader_columns() -> dict[str, Column]:
     }
 
 
-class FactLoader:
-    """Turns any part of a log into fact rows and refused rows.
+def _with_event_columns(matched: DataFrame) -> DataFrame:
+    return matched.withColumnRenamed("security_level", "actor_level").withColumns(
+        {
+            "action_key": text_key("action_name"),
+            "date_id": date_key("acted_at"),
+            "month_id": month_key("acted_at"),
+            "process_time": elapsed_seconds("created_at", "acted_at"),
+            "is_escalated": escalation_flag("actor_level", "required_level"),
+        }
+    )
+
 
-    Surrogate keys come from the current versions in ``dimensions``. Without stored dimensions the
-    natural keys stand in for them, which is all that a report on fresh exports needs. ``staff``
-    replaces the exported users by more recent records.
+class LogMatcher:
+    """Matches any part of a log to the master tables, and decides which rows can be loaded.
+
+    It needs no warehouse: natural keys stand in for surrogate keys, which is enough for checks and
+    for reports on fresh exports. ``staff`` replaces the exported users by more recent records.
     """
 
-    def __init__(self, source: Source, dimensions: Release | None = None, staff: DataFrame | None = None):
+    def __init__(self, source: Source, staff: DataFrame | None = None):
         self.source = source
-        self.dimensions = dimensions
         self._staff = staff
 
     def match_events(self, log: DataFrame) -> DataFrame:
@@ -91,19 +101,22 @@ class FactLoader:
         articles = self._keyed(self.source[ARTICLES].select("article_id"), model.DIM_ARTICLE)
         return lookup(log, articles, "article_id", "left")
 
-    def events(self, log: DataFrame) -> DataFrame:
-        """The workflow fact's rows for ``log``, each event once."""
-        return self._with_event_columns(self.match_events(log.distinct()).where(meets_all(event_rules())))
+    def with_users(self, rows: DataFrame, row_id: str, row_time: str) -> DataFrame:
+        """Add ``is_staff``, ``security_level``, ``department_id`` and both keys; all null if unknown.
 
-    def screened_events(self, log: DataFrame, run_no: int = 0) -> DataFrame:
-        """Each event of ``log`` once, as a row of the workflow fact or as a refusal."""
-        rows = screened(self.match_events(log.distinct()), event_rules(), log.columns)
-        return self._with_event_columns(rows).withColumn("run_no", F.lit(run_no))
+        Here a user has one record for all time, so ``row_time`` plays no part.
+        """
+        records = self.source[STAFF_USERS] if self._staff is None else self._staff
+        staff = with_clearance(self.source, records, "left").selectExpr(
+            "user_id", "true AS is_staff", "security_level", "department_id"
+        )
+        staff = self._with_department_key(self._keyed(staff, model.DIM_USER))
+        return lookup(rows, staff, "user_id", "left", spread_by=row_id)
 
-    def screened_reads(self, log: DataFrame) -> DataFrame:
-        """Each read of ``log`` once, as a row of the read fact or as a refusal."""
-        matched = self.with_users(self.match_reads(log.distinct()), "view_id", "viewed_at")
-        return with_read_columns(screened(matched, read_rules(), log.columns)).withColumns(reader_columns())
+    def events(self, log: DataFrame) -> DataFrame:
+        """The events of ``log`` that can be loaded, each once and with the workflow fact's measures."""
+        accepted = self.match_events(log.distinct()).where(meets_all(event_rules()))
+        return self._keyed(_with_event_columns(accepted), model.DIM_ACTION)
 
     def refused_events(self, log: DataFrame) -> DataFrame:
         """The events of ``log`` that cannot be loaded, each once and with a reason."""
@@ -113,35 +126,6 @@ class FactLoader:
         """The reads of ``log`` that cannot be loaded, each once and with a reason."""
         return refused_rows(self.match_reads(log), read_rules()).select(*log.columns, "reason").distinct()
 
-    def with_users(self, rows: DataFrame, row_id: str, row_time: str) -> DataFrame:
-        """Add ``is_staff``, ``security_level``, ``department_id`` and both keys; all null if unknown."""
-        records = self.source[STAFF_USERS] if self._staff is None else self._staff
-        staff = with_clearance(self.source, records, "left").selectExpr(
-            "user_id", "true AS is_staff", "security_level", "department_id"
-        )
-        staff = self._with_department_key(self._keyed(staff, model.DIM_USER))
-        return lookup(rows, staff, "user_id", "left", spread_by=row_id)
-
-    def _with_event_columns(self, matched: DataFrame) -> DataFrame:
-        measured = matched.withColumnRenamed("security_level", "actor_level").withColumns(
-            {
-                "action_key": text_key("action_name"),
-                "date_id": date_key("acted_at"),
-                "month_id": month_key("acted_at"),
-                "process_time": elapsed_seconds("created_at", "acted_at"),
-                "is_escalated": escalation_flag("actor_level", "required_level"),
-            }
-        )
-        if self.dimensions is None:
-            return measured.withColumn("action_sk", F.col("action_key"))
-        return measured.join(self._keys(model.DIM_ACTION), "action_key", "left")
-
-    def _with_department_key(self, staff: DataFrame) -> DataFrame:
-        if self.dimensions is None:
-            known = self.source[DEPARTMENTS].selectExpr("department_id", "department_id AS department_sk")
-            return lookup(staff, known, "department_id", "left")
-        return self._keyed(staff, model.DIM_DEPARTMENT)
-
     def _workflow_articles(self) -> DataFrame:
         articles = self.source[ARTICLES].select(
             "article_id",
@@ -151,20 +135,47 @@ class FactLoader:
             F.col("security_level").alias("required_level"),
             word_count("content_text").alias("article_word_count"),
         )
-        for dimension in (model.DIM_ARTICLE, model.DIM_CATEGORY, model.DIM_TAG):
-            articles = self._keyed(articles, dimension)
-        if self.dimensions is None:
-            return articles.drop("category_id", "category_sk", "tag_id", "tag_sk")
-        return articles.withColumns(
-            {name + "_id": F.expr(f"if({name}_sk IS NULL, NULL, {name}_id)") for name in ("category", "tag")}
-        )
+        return self._keyed(articles, model.DIM_ARTICLE)
+
+    def _with_department_key(self, staff: DataFrame) -> DataFrame:
+        departments = self._keyed(self.source[DEPARTMENTS].select("department_id"), model.DIM_DEPARTMENT)
+        return lookup(staff, departments, "department_id", "left")
 
     def _keyed(self, rows: DataFrame, dimension: Table) -> DataFrame:
         surrogate, natural = model.dimension_keys(dimension)
-        if self.dimensions is None:
-            return rows.withColumn(surrogate, F.col(natural))
-        return lookup(rows, self._keys(dimension), natural, "left")
+        return rows.withColumn(surrogate, F.col(natural))
+
+
+class FactLoader(LogMatcher):
+    """Makes whole fact rows, with surrogate keys from the current versions in stored ``dimensions``."""
+
+    def __init__(self, source: Source, dimensions: Release, staff: DataFrame | None = None):
+        super().__init__(source, staff)
+        self.dimensions = dimensions
+
+    def screened_events(self, log: DataFrame, run_no: int = 0) -> DataFrame:
+        """Each event of ``log`` once, as a row of the workflow fact or as a refusal."""
+        rows = _with_event_columns(screened(self.match_events(log.distinct()), event_rules(), log.columns))
+        return self._keyed(rows, model.DIM_ACTION).withColumn("run_no", F.lit(run_no))
+
+    def screened_reads(self, log: DataFrame) -> DataFrame:
+        """Each read of ``log`` once, as a row of the read fact or as a refusal."""
+        matched = self.with_users(self.match_reads(log.distinct()), "view_id", "viewed_at")
+        return with_read_columns(screened(matched, read_rules(), log.columns)).withColumns(reader_columns())
 
-    def _keys(self, dimension: Table) -> DataFrame:
-        rows = self.dimensions.read(dimension)
-        return (current_rows(rows) if dimension in model.HISTORIES else rows).select(*model.dimension_keys(dimension))
+    def _workflow_articles(self) -> DataFrame:
+        articles = super()._workflow_articles()
+        for dimension in (model.DIM_CATEGORY, model.DIM_TAG):
+            surrogate, natural = model.dimension_keys(dimension)
+            if_known = F.when(F.col(surrogate).isNotNull(), F.col(natural))
+            articles = self._keyed(articles, dimension).withColumn(natural, if_known)
+        return articles
+
+    def _with_department_key(self, staff: DataFrame) -> DataFrame:
+        return self._keyed(staff, model.DIM_DEPARTMENT)
+
+    def _keyed(self, rows: DataFrame, dimension: Table) -> DataFrame:
+        surrogate, natural = model.dimension_keys(dimension)
+        stored = self.dimensions.read(dimension)
+        keys = (current_rows(stored) if dimension in model.HISTORIES else stored).select(surrogate, natural)
+        return lookup(rows, keys, natural, "left")

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from starhouse.functions.dates import moment
 from starhouse.functions.text import word_count
@@ -138,6 +139,27 @@ def word_count_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _earlier_exports(*keys: str) -> WindowSpec:
+    """A window over rows that are one per export day, so no longer than the calendar."""
+    return Window.partitionBy(*keys).orderBy("export_date").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _events_exported_before(log: DataFrame, starts: DataFrame, late: DataFrame) -> DataFrame:
+    """For the period and export day of each late change, the events of that period in earlier exports."""
+    log, period = log.select("log_id", "user_id", "acted_at", "export_date"), starts.columns
+    events = as_of(
+        log.distinct(), starts, ["user_id"], row_time="acted_at", row_id="log_id", mark_time="changed_at", like=log
+    )
+    return (
+        events.where("changed_at IS NOT NULL")
+        .selectExpr(*period, "export_date", "1 AS events")
+        .unionByName(late.selectExpr(*period, "export_date", "0 AS events"))
+        .groupBy(*period, "export_date")
+        .agg(F.sum("events").alias("events"))
+        .withColumn("affected_events", F.zeroifnull(F.sum("events").over(_earlier_exports(*period))))
+    )
+
+
 def late_user_changes(spark: SparkSession, source_dir: str, load_time: datetime = model.FIRST_LOAD) -> DataFrame:
     """Find the user changes that came too late to append to history, and the events they would restate.
 
@@ -145,42 +167,18 @@ def late_user_changes(spark: SparkSession, source_dir: str, load_time: datetime
     of that user in an earlier export. ``affected_events`` were exported before the change and fall
     in the period for which it holds.
     """
-    source = Source(spark, source_dir)
-    feed = source[USER_CHANGES].select("change_id", "user_id", "changed_at", "export_date")
-
-    # Both windows run over export days, of which a user has no more than the calendar does.
-    def earlier_exports(*keys: str):
-        return Window.partitionBy(*keys).orderBy("export_date").rowsBetween(Window.unboundedPreceding, -1)
-
+    source, period = Source(spark, source_dir), ["user_id", "changed_at"]
+    feed = source[USER_CHANGES].select("change_id", *period, "export_date")
     known = (
         feed.groupBy("user_id", "export_date")
         .agg(F.max("changed_at").alias("latest"))
-        .withColumn("known_until", F.greatest(F.max("latest").over(earlier_exports("user_id")), moment(load_time)))
+        .withColumn("known_until", F.greatest(F.max("latest").over(_earlier_exports("user_id")), moment(load_time)))
     )
-    late = materialized(lookup(feed.distinct(), known, ["user_id", "export_date"]).where("changed_at <= known_until"))
+    late = materialized(lookup(feed, known, ["user_id", "export_date"]).where("changed_at <= known_until").distinct())
 
-    period = ["user_id", "changed_at"]
-    periods = Timeline(feed, ["user_id"], ["changed_at"]).following(
-        feed.select(*period).distinct(), holds_until=F.col("changed_at")
-    )
-    log = source[AUDIT_LOG].select("log_id", "user_id", "acted_at", "export_date")
-    events = as_of(
-        log.distinct(),
-        feed.select(*period).distinct(),
-        ["user_id"],
-        row_time="acted_at",
-        row_id="log_id",
-        mark_time="changed_at",
-        like=log,
-    )
-    exported_before = (
-        events.where("changed_at IS NOT NULL")
-        .selectExpr(*period, "export_date", "1 AS events")
-        .unionByName(late.selectExpr(*period, "export_date", "0 AS events"))
-        .groupBy(*period, "export_date")
-        .agg(F.sum("events").alias("events"))
-        .withColumn("affected_events", F.zeroifnull(F.sum("events").over(earlier_exports(*period))))
-    )
-    return lookup(lookup(late, periods, period), exported_before, [*period, "export_date"]).select(
-        "change_id", "user_id", "changed_at", "known_until", "holds_until", "affected_events"
+    change_times = feed.select(*period).distinct()
+    periods = Timeline(feed, ["user_id"], ["changed_at"]).following(change_times, holds_until=F.col("changed_at"))
+    affected = _events_exported_before(source[AUDIT_LOG], change_times, late)
+    return lookup(lookup(late, periods, period), affected, [*period, "export_date"]).select(
+        "change_id", *period, "known_until", "holds_until", "affected_events"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.joins import lookup
 from starhouse.plans import model
 from starhouse.plans.dimensions import members
-from starhouse.plans.facts import FactLoader, in_calendar, with_read_columns
+from starhouse.plans.facts import LogMatcher, in_calendar, with_read_columns
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Release, Store
@@ -87,7 +87,7 @@ class DerivedStar(Star):
         return rows.withColumn(surrogate, F.col(natural))
 
     def events(self) -> DataFrame:
-        return FactLoader(self.source).events(self.source[AUDIT_LOG].drop("export_date"))
+        return LogMatcher(self.source).events(self.source[AUDIT_LOG].drop("export_date"))
 
     def reads(self, *columns: str) -> DataFrame:
         return self._each_once(self.with_article(self.source[VIEW_LOG]), columns)

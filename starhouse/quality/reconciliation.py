@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.constraints import meets_all
 from starhouse.operators.rows import union_all
 from starhouse.plans import model
-from starhouse.plans.facts import FactLoader, event_rules, read_rules
+from starhouse.plans.facts import LogMatcher, event_rules, read_rules
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Store
@@ -18,11 +18,11 @@ from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
 def rejected_events(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine every workflow event and read that a fact load would refuse, with the first reason."""
     source, draft = Source(spark, source_dir), Store(spark, store_dir).draft()
-    loader = FactLoader(source)
+    matcher = LogMatcher(source)
     draft.replace_all(
         {
-            model.REJECTED_EVENTS: loader.refused_events(source[AUDIT_LOG]),
-            model.REJECTED_READS: loader.refused_reads(source[VIEW_LOG]),
+            model.REJECTED_EVENTS: matcher.refused_events(source[AUDIT_LOG]),
+            model.REJECTED_READS: matcher.refused_reads(source[VIEW_LOG]),
         }
     )
     release = draft.commit()
@@ -45,13 +45,13 @@ def rejected_events(spark: SparkSession, source_dir: str, store_dir: str | None
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per log and export day: the rows received, repeated, rejected and loaded, and how late they came."""
     source = Source(spark, source_dir)
-    loader = FactLoader(source)
+    matcher = LogMatcher(source)
 
     def counted(log: Table, *columns: str) -> DataFrame:
         return source[log].groupBy(*log.key, "export_date", *columns).agg(F.count("*").alias("copies"))
 
-    events = loader.match_events(counted(AUDIT_LOG, "acted_at", "article_id", "user_id"))
-    reads = loader.match_reads(counted(VIEW_LOG, "viewed_at", "article_id"))
+    events = matcher.match_events(counted(AUDIT_LOG, "acted_at", "article_id", "user_id"))
+    reads = matcher.match_reads(counted(VIEW_LOG, "viewed_at", "article_id"))
     return union_all(
         rows.withColumn("loaded", meets_all(rules))
         .withColumn("delay_days", F.expr(f"if(loaded, greatest(datediff(export_date, {event_time}), 0), 0)"))
