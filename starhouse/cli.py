@@ -47,14 +47,15 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         value_type = (typing.get_args(hints[name]) or [hints[name]])[0]
         if value_type in _PARSERS:
-            required = parameter.default is inspect.Parameter.empty
+            is_list = typing.get_origin(hints[name]) is Sequence
+            default = " ".join(map(str, parameter.default)) if is_list else parameter.default
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=_PARSERS[value_type],
-                nargs="*" if typing.get_origin(hints[name]) is Sequence else None,
-                required=required,
+                nargs="*" if is_list else None,
+                required=default is parameter.empty,
                 default=argparse.SUPPRESS,
-                help=None if required or parameter.default is None else f"default: {parameter.default}",
+                help=None if default in (None, parameter.empty) else f"default: {default}",
             )
 
 

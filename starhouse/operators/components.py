@@ -1,4 +1,4 @@
-"""Graph algorithms on a table of ``src`` and ``dst`` integer ids.
+"""Components of a graph given as a table of ``src`` and ``dst`` integer ids.
 
 Every step is a join and an aggregate, and the state between steps is written to shared
 storage. Each algorithm runs until it has converged; there is no limit on path length.
@@ -15,8 +15,6 @@ from starhouse.operators.joins import lookup
 from starhouse.operators.rows import union_all
 from starhouse.session import materialized
 
-RANK_STEPS_PER_BLOCK = 12
-
 
 def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of a table of nodes for both ends of each link, as ``src_<column>`` and ``dst_<column>``."""
@@ -25,7 +23,7 @@ def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return links
 
 
-def _through_links(links: DataFrame) -> DataFrame:
+def through_links(links: DataFrame) -> DataFrame:
     """The links that another link leads into and another leads on from. Only those can lie on a cycle."""
     entered = lookup(links, links.selectExpr("dst AS src").distinct(), "src", "left_semi")
     return materialized(lookup(entered, links.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
@@ -110,59 +108,10 @@ def strong_components(links: DataFrame) -> DataFrame:
     links = materialized(links.where("src <> dst").select("src", "dst").distinct())
     settled = [links.limit(0).selectExpr("src AS node", "dst AS label")]
     while True:
-        links = _through_links(links)
+        links = through_links(links)
         if links.isEmpty():
             return _named_by_lowest(union_all(settled)).where("size > 1")
         nodes, is_settled = _lowest_reachable(links), F.expr("lowest.upstream = lowest.downstream")
         settled.append(nodes.where(is_settled).selectExpr("node", "lowest.upstream AS label"))
         undecided = _both_ends(links, nodes.where(~is_settled), "lowest")
         links = materialized(undecided.where("src_lowest = dst_lowest").select("src", "dst"))
-
-
-def _flows(scores: DataFrame, shares: DataFrame) -> DataFrame:
-    """What each link delivers when every node passes on its score."""
-    sent = lookup(shares, scores.withColumnRenamed("node", "src"), "src")
-    return sent.selectExpr("dst AS node", "score * share AS score")
-
-
-def _added(parts: list[DataFrame]) -> DataFrame:
-    return union_all(parts).groupBy("node").agg(F.expr("sum(score) AS score"))
-
-
-def _series(first_term: DataFrame, shares: DataFrame, damping: float, max_rest: float) -> list[DataFrame]:
-    """Partial sums of ``first_term`` passed on again and again, until all that is left is below ``max_rest``."""
-    # A block is the sum of k consecutive terms. Passing it on k times gives the next block.
-    block = first_term
-    for _ in range(RANK_STEPS_PER_BLOCK - 1):
-        block = _added([first_term, _flows(block, shares)])
-    blocks, decay = [materialized(block)], damping**RANK_STEPS_PER_BLOCK
-    while (blocks[-1].agg(F.sum("score")).first()[0] or 0) * decay / (1 - decay) > max_rest:
-        block = blocks[-1]
-        for _ in range(RANK_STEPS_PER_BLOCK):
-            block = _added([_flows(block, shares)])
-        blocks.append(materialized(block))
-    return blocks
-
-
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """Each ``node`` with its ``rank`` and ``in_links``, given one row with a ``weight`` per link.
-
-    Nodes without outgoing links pass their score to all nodes evenly. Since that is also how the
-    undamped share is spread, the ranks are proportional to the series 1 + M1 + M²1 + ..., where M
-    sends a score along the links and damps it. So no step needs a global total, and the series is
-    summed until the rest of it is below ``tolerance`` of the whole.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("The damping factor must be at least 0 and below 1.")
-    totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = materialized(lookup(links, totals, "src").selectExpr("src", "dst", f"{damping}D * weight / total share"))
-    ends = shares.selectExpr("stack(2, src, 0, dst, 1) AS (node, in_links)")
-    nodes = materialized(ends.groupBy("node").agg(F.sum("in_links").alias("in_links")))
-    ones = nodes.selectExpr("node", "1D AS score")
-
-    # Only nodes that both receive and pass on need iterating. The others follow from one last step.
-    first_term = materialized(_added([_flows(ones, shares)]))
-    received = _series(first_term, _through_links(shares), damping, tolerance * nodes.count())
-    scores = materialized(_added([ones, _flows(_added([ones, *received]), shares)]))
-    whole = scores.agg(F.sum("score")).first()[0]
-    return scores.join(nodes, "node").select("node", (F.col("score") / F.lit(whole)).alias("rank"), "in_links")

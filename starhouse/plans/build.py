@@ -115,7 +115,7 @@ def build_warehouse(
 def warehouse_row_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the rows of the nine warehouse tables: those published, or else those a build would load."""
     if warehouse_dir:
-        return _table_counts(Store(spark, warehouse_dir).latest())
+        return _table_counts(Store(spark, warehouse_dir).latest().require(*model.WAREHOUSE_TABLES))
     star = DerivedStar(Source(spark, source_dir))
     contents = {table.name: star.dimension(table) for table in model.DIMENSIONS}
     contents |= {model.FACT_AUDIT_LOG.name: star.events(), model.FACT_ARTICLE_VIEW.name: star.reads("view_id")}

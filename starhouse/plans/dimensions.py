@@ -177,7 +177,7 @@ def _reload(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, dimension: Table, load_time: datetime
 ) -> DataFrame:
     draft = Store(spark, warehouse_dir).draft()
-    load_dimensions(draft, Source(spark, source_dir), [dimension], load_time)
+    load_dimensions(draft, Source(spark, source_dir, strict=True), [dimension], load_time)
     return draft.commit().read(dimension)
 
 

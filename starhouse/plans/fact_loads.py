@@ -48,7 +48,7 @@ def fact_audit_log(
 
     Events of an unknown article, user, role or department, or outside the calendar, are quarantined.
     """
-    source, draft = Source(spark, source_dir), Store(spark, warehouse_dir).draft()
+    source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
     prepare_workflow_dimensions(draft, source, source[AUDIT_LOG], load_time)
     replace_events(draft, FactLoader(source, draft))
     stored = draft.commit().read(model.FACT_AUDIT_LOG)
@@ -62,7 +62,7 @@ def fact_article_view(
 
     Reads of an unknown article, or outside the calendar, are quarantined.
     """
-    source, draft = Source(spark, source_dir), Store(spark, warehouse_dir).draft()
+    source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
     prepare_read_dimensions(draft, source, load_time)
     replace_reads(draft, FactLoader(source, draft))
     return draft.commit().read(model.FACT_ARTICLE_VIEW).drop("reader_id", "viewed_at", "export_date", "month_id")
@@ -108,7 +108,7 @@ def write_partitioned_fact(
     Month folders and date-ordered files do the work of a date index: a range of days opens only the
     folders it covers and skips row groups within them.
     """
-    source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     ensure_read_fact(store, source, model.FIRST_LOAD)
     draft = store.draft()
     if month_id := month_id or max(draft.partitions(model.FACT_ARTICLE_VIEW), default=None):

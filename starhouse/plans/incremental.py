@@ -65,7 +65,7 @@ def incremental_view_load(
     Batches are numbered in rising order. One that is recorded as loaded is skipped, so a stopped
     schedule can simply start over. Reads that come again under a new number are not added twice.
     """
-    source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     draft = store.draft()
     if batch_no > draft.notes.get("last_read_batch", 0):
         prepare_read_dimensions(draft, source, model.FIRST_LOAD)
@@ -137,7 +137,7 @@ def incremental_audit_load(
     later exports. An event whose user has not arrived waits in the quarantine and is tried again in
     every later run. Stored facts never change.
     """
-    source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     for exported_before in [*sorted(cutoffs), None]:
         refresh_workflow(source, store, exported_before)
     return store.read(model.FACT_AUDIT_LOG).select(

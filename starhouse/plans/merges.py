@@ -132,7 +132,7 @@ def scd0_action_insert(spark: SparkSession, source_dir: str, warehouse_dir: str
         ]
         draft.replace(model.DIM_ACTION, literal_rows(spark, model.DIM_ACTION, standard))
     known = draft.read(model.DIM_ACTION)
-    added = add_new_actions(draft, Source(spark, source_dir)[tables.AUDIT_LOG])
+    added = add_new_actions(draft, Source(spark, source_dir, strict=True)[tables.AUDIT_LOG])
     draft.commit()
     return known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
@@ -143,7 +143,7 @@ def scd1_article_merge(spark: SparkSession, source_dir: str, warehouse_dir: str
     Returns the dimension with each article's ``previous_sk`` and its ``outcome``: inserted, updated
     or unchanged.
     """
-    source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     before = _starting_point(store, source, [model.DIM_ARTICLE], model.FIRST_LOAD).read(model.DIM_ARTICLE)
     attributes = model.DIM_ARTICLE.columns[2:]
     rules = required(attributes) | {
@@ -167,7 +167,7 @@ def scd1_article_merge(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 def scd1_category_tag_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Overwrite categories and tags with their latest name and level, and add new ones."""
-    source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     dimensions = [model.DIM_CATEGORY, model.DIM_TAG]
     before = _starting_point(store, source, dimensions, model.FIRST_LOAD)
     draft = store.draft()
@@ -193,7 +193,7 @@ def scd2_user_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
 ) -> DataFrame:
     """Keep the full history of users' names, email and clearance, from the changes after ``load_time``."""
-    source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     _starting_point(store, source, [model.DIM_USER], load_time)
     draft = store.draft()
     merge_user_changes(draft, source, load_time)
@@ -204,7 +204,7 @@ def scd2_department_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
 ) -> DataFrame:
     """Keep the full history of departments' names and levels, from the changes after ``load_time``."""
-    source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     _starting_point(store, source, [model.DIM_DEPARTMENT], load_time)
     draft, feed = store.draft(), _catalog_edits(source, model.DIM_DEPARTMENT)
     _add_versions(draft, model.DIM_DEPARTMENT, feed, required(["new_name", "security_level"]), load_time)
@@ -219,7 +219,7 @@ def scd2_user_snapshot_merge(
     The extract is the source's user table unless one is given. Changed and new users get a version
     that starts at ``load_time``. Users who are missing, or whose role is unknown, keep theirs.
     """
-    source, draft = Source(spark, source_dir), Store(spark, warehouse_dir).draft()
+    source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
     if model.DIM_USER not in draft:
         draft.replace(model.DIM_USER, unknown_member(spark, model.DIM_USER))
     merge_user_extract(draft, source, source[tables.STAFF_USERS] if extract is None else extract, load_time)

@@ -66,7 +66,7 @@ def fact_audit_log_as_of(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
 ) -> DataFrame:
     """Load the workflow fact against user history, so escalation reflects the clearance held at the event."""
-    source, draft = Source(spark, source_dir), Store(spark, warehouse_dir).draft()
+    source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
     prepare_workflow_dimensions(draft, source, source[AUDIT_LOG], load_time)
     merge_user_changes(draft, source, load_time)
     replace_events(draft, PointInTimeLoader(source, draft, load_time, source[AUDIT_LOG]))
@@ -78,7 +78,7 @@ def fact_article_view_as_of(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
 ) -> DataFrame:
     """Load the read fact against user history, so each read has the reader's clearance and department of then."""
-    source, draft = Source(spark, source_dir), Store(spark, warehouse_dir).draft()
+    source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
     prepare_read_dimensions(draft, source, load_time)
     merge_user_changes(draft, source, load_time)
     replace_reads(draft, PointInTimeLoader(source, draft, load_time, source[VIEW_LOG]))
@@ -93,7 +93,7 @@ def rekey_late_readers(
     The feed is merged into the user dimension, and only the months that hold such reads are rewritten.
     Returns the reads that this run repaired.
     """
-    source, store = Source(spark, source_dir), Store(spark, warehouse_dir)
+    source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     ensure_read_fact(store, source, load_time)
     draft = store.draft()
     merge_user_changes(draft, source, load_time)

@@ -71,7 +71,7 @@ def surrogate_keys(
     There is one load for the articles created before each of the ``cutoffs``, and a last one for all.
     Each load keeps the stored keys and continues the count from them.
     """
-    articles, store = Source(spark, source_dir)[ARTICLES], Store(spark, store_dir)
+    articles, store = Source(spark, source_dir, strict=True)[ARTICLES], Store(spark, store_dir)
     loads = [*[articles.where(F.col("created_at") < moment(cutoff)) for cutoff in cutoffs], articles]
     for load_no, delivered in enumerate(loads, start=1):
         draft = store.draft()

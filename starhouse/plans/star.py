@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.dates import date_key, month_key, within_days
 from starhouse.operators.joins import lookup
 from starhouse.plans import model
 from starhouse.plans.dimensions import members
@@ -35,6 +37,10 @@ class Star(ABC):
     def reads(self, *columns: str) -> DataFrame:
         """The given columns of the read fact, out of those that need no reader lookup."""
 
+    @abstractmethod
+    def reads_between(self, first_day: date, last_day: date, *columns: str) -> DataFrame:
+        """Like :meth:`reads`, for an inclusive range of days, and scanning no more than it must."""
+
     def unchecked_reads(self, *columns: str) -> DataFrame:
         """Like :meth:`reads`, but reads of unknown articles may remain.
 
@@ -62,9 +68,7 @@ class PublishedStar(Star):
         self.release = release
 
     def _stored(self, table: Table) -> DataFrame:
-        if table not in self.release:
-            raise LookupError(f"{table.name} is not published in {self.release.store.root.path}.")
-        return self.release.read(table)
+        return self.release.require(table).read(table)
 
     def dimension(self, table: Table) -> DataFrame:
         return self._stored(table)
@@ -75,6 +79,12 @@ class PublishedStar(Star):
     def reads(self, *columns: str) -> DataFrame:
         return self._stored(model.FACT_ARTICLE_VIEW).select(*columns)
 
+    def reads_between(self, first_day: date, last_day: date, *columns: str) -> DataFrame:
+        first, last = F.lit(first_day), F.lit(last_day)
+        in_months = F.col("month_id").between(month_key(first), month_key(last))
+        on_days = F.col("date_id").between(date_key(first), date_key(last))
+        return self._stored(model.FACT_ARTICLE_VIEW).where(in_months & on_days).select(*columns)
+
 
 class DerivedStar(Star):
     """What a first load would store, as views on the exports, with natural keys for surrogate keys."""
@@ -92,6 +102,10 @@ class DerivedStar(Star):
     def reads(self, *columns: str) -> DataFrame:
         return self._each_once(self.with_article(self.source[VIEW_LOG]), columns)
 
+    def reads_between(self, first_day: date, last_day: date, *columns: str) -> DataFrame:
+        log = self.source[VIEW_LOG].where(within_days("viewed_at", first_day, last_day))
+        return self._each_once(self.with_article(log), columns)
+
     def unchecked_reads(self, *columns: str) -> DataFrame:
         return self._each_once(self.source[VIEW_LOG], columns)
 

@@ -24,7 +24,7 @@ def check_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """
     store = Store(spark, warehouse_dir)
     release = store.latest() if warehouse_dir else Build(Source(spark, source_dir), store, model.FIRST_LOAD).run()
-    read, rule_names, faults = cache(release.read), [], []
+    read, rule_names, faults = cache(release.require(*model.WAREHOUSE_TABLES).read), [], []
     for table in model.WAREHOUSE_TABLES:
         breaches = {}
         if limited := {field.name: field for field in table.fields if field.width or field.bounds}:

@@ -27,9 +27,8 @@ NOTIFICATION_COPY = replace(NOTIFICATIONS, name="NotificationCopy")
 
 def source_table(spark: SparkSession, source_dir: str, name: str = "audit_log") -> DataFrame:
     """One source table as delivered, after checking that it has its declared columns and types."""
-    source, table = Source(spark, source_dir), {table.name: table for table in SOURCE_TABLES + CHANGE_FEEDS}[name]
-    source.verify([table])
-    return source[table]
+    declared = {table.name: table for table in SOURCE_TABLES + CHANGE_FEEDS}
+    return Source(spark, source_dir, strict=True)[declared[name]]
 
 
 def articles_per_status(spark: SparkSession, source_dir: str) -> DataFrame:

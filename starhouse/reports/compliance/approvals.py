@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.graph import strong_components
+from starhouse.operators.components import strong_components
 from starhouse.operators.joins import lookup
 from starhouse.operators.timeline import Timeline
 from starhouse.plans.actions import DECISIONS, actions_on_others_articles, logged_actions

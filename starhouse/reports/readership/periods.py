@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import date_key, key_date, month_key, week_key, within_days
+from starhouse.functions.dates import date_key, key_date, month_key, week_key
 from starhouse.functions.measures import integer_mean, sums
 from starhouse.plans import model
 from starhouse.plans.star import open_star
@@ -41,10 +41,8 @@ def readership_by_period(
     On a published warehouse, only the folders of those months are opened.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    in_months = F.col("month_id").between(month_key(F.lit(first_day)), month_key(F.lit(last_day)))
     return (
-        star.reads("viewed_at", "month_id", "date_id", "view_duration")
-        .where(in_months & within_days("viewed_at", first_day, last_day))
+        star.reads_between(first_day, last_day, "date_id", "view_duration")
         .groupBy("date_id")
         .agg(F.count("*").alias("total_views"), F.sum("view_duration").alias("total_duration"))
         .join(star.dimension(model.DIM_DATE), "date_id")

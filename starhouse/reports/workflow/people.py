@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.graph import connected_components, page_rank
+from starhouse.operators.components import connected_components
 from starhouse.operators.joins import lookup
+from starhouse.operators.page_rank import page_rank
 from starhouse.plans.actions import DECISIONS, actions_on_others_articles, logged_actions
 from starhouse.sources.exports import Source
 

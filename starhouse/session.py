@@ -7,13 +7,17 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starhouse.sources.files import Folder
+
 T = TypeVar("T")
 
 # Results depend on none of these; they only make the jobs faster.
@@ -29,6 +33,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _checkpoint_lock = threading.Lock()
+_rows_folder: ContextVar[str | None] = ContextVar("rows_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -75,14 +80,26 @@ def materialized(rows: DataFrame) -> DataFrame:
     columns, and tells Spark the true size when it decides whether to broadcast.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = f"{_rows_folder.get() or checkpoint_root(spark)}/rows-{uuid.uuid4().hex[:12]}"
     write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+@contextmanager
+def temporary_rows(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, what :func:`materialized` has written within it."""
+    with Folder(spark, checkpoint_root(spark)).temporary_subfolder() as folder:
+        token = _rows_folder.set(folder)
+        try:
+            yield
+        finally:
+            _rows_folder.reset(token)
+
+
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that a small table does not idle the cluster."""
-    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        futures = [pool.submit(action) for action in inheriting]
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -23,15 +23,20 @@ class Source:
     The folder holds one ``<table>.parquet`` file or directory per table, or it is a validated
     store written by ``load_source_tables``. Logs are delivered at least once, so a row may come
     again; rows with the same id are identical.
+
+    Spark reads a missing column as null. A ``strict`` source, which every load uses, therefore first
+    verifies each table that it opens.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         if not folder:
             raise ValueError("A source folder is required.")
         store = Store(spark, folder)
         self.spark = spark
         self._folder = store.root
         self._validated = store.latest()
+        self._strict = strict
+        self._verified: set[Table] = set()
         self._opened: dict[Table, DataFrame] = {}
 
     def path(self, table: Table) -> str:
@@ -40,6 +45,8 @@ class Source:
     def __getitem__(self, table: Table) -> DataFrame:
         """Every row as delivered."""
         if table not in self._opened:
+            if self._strict:
+                self.verify([table])
             self._opened[table] = (
                 self._validated.read(table)
                 if table in self._validated
@@ -48,14 +55,12 @@ class Source:
         return self._opened[table]
 
     def verify(self, tables: Iterable[Table]) -> None:
-        """Raise :class:`SchemaError` unless the exports have their declared columns and types.
-
-        Spark reads a missing column as null, so a load calls this before it trusts a delivery.
-        """
-        exported = [table for table in tables if table not in self._validated]
+        """Raise :class:`SchemaError` unless the exports have their declared columns and types."""
+        exported = [table for table in tables if table not in self._validated and table not in self._verified]
         found = concurrently(self.spark, [partial(self._schema_faults, table) for table in exported])
         if faults := [fault for table_faults in found for fault in table_faults]:
             raise SchemaError("; ".join(faults))
+        self._verified.update(exported)
 
     def _schema_faults(self, table: Table) -> list[str]:
         found = dict(self.spark.read.parquet(self.path(table)).dtypes)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,16 @@ class Folder:
         summary = self._system.getContentSummary(path)
         return summary.getFileCount(), summary.getLength(), self._system.getFileStatus(path).getModificationTime()
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it at the end of the block."""
+        path = self / f"temporary-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._new_path(path))
+        try:
+            yield path
+        finally:
+            self._system.delete(self._new_path(path), True)
+
     def read_json(self, name: str) -> dict:
         stream = self._system.open(self._new_path(self / name))
         try:

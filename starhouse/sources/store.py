@@ -98,6 +98,12 @@ class Release:
     def __contains__(self, table: Table) -> bool:
         return table.name in self.folders
 
+    def require(self, *tables: Table) -> Release:
+        """Raise ``LookupError`` unless the tables exist, so that a wrong folder does not pass for an empty one."""
+        if missing := [table.name for table in tables if table not in self]:
+            raise LookupError(f"Not published in {self.store.root.path}: {', '.join(missing)}")
+        return self
+
     def partitions(self, table: Table) -> list[int]:
         """The partition values that hold rows."""
         return sorted({_partition_of(folder) for folder in self.folders.get(table.name, [])})

@@ -62,7 +62,7 @@ def stream_fact_article_view(
     """Load the read fact continuously, exactly once per read, and quarantine the reads that do not fit."""
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        source = Source(spark, source_dir)
+        source = Source(spark, source_dir, strict=True)
         prepare_read_dimensions(draft, source, model.FIRST_LOAD)
         append_reads(draft, source, batch)
 

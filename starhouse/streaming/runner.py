@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import day_of, month_key
 from starhouse.operators.rows import span_of, unseen_rows
 from starhouse.plans import model
-from starhouse.session import materialized
+from starhouse.session import materialized, temporary_rows
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Draft, Release, Store
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
+ANY_AGE = "36500d"  # by default, a file that is moved in a week after it was written would be ignored
 
 
 def arrivals(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
     """The rows of the files that land in ``<landing_dir>/<table>.parquet``, with the declared schema."""
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = spark.readStream.schema(table.ddl).options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=ANY_AGE)
     # As a pattern, the path may be a directory, a single file or not there yet.
     return reader.parquet(f"{landing_dir}/{{{table.name}.parquet}}")
 
@@ -38,7 +39,8 @@ def follow(
 
     def publish_batch(batch: DataFrame, _batch_id: int) -> None:
         draft = store.draft()
-        apply(draft, batch)
+        with temporary_rows(store.spark):
+            apply(draft, batch)
         draft.commit(**{note: progress})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from starhouse.operators.graph import connected_components, page_rank, strong_components
+from starhouse.operators.components import connected_components, strong_components
+from starhouse.operators.page_rank import page_rank
 from tests.support.compare import rows_of
 from tests.support.ranks import exact_ranks
 

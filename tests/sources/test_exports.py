@@ -4,15 +4,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starhouse.plans.build import build_warehouse
+from starhouse.plans.build import build_warehouse, warehouse_row_counts
+from starhouse.plans.dimensions import dim_category
 from starhouse.plans.source_store import load_source_tables
+from starhouse.quality.warehouse_checks import check_warehouse
+from starhouse.reports.workflow.summary import workflow_summary
 from starhouse.sources.exports import SchemaError
 
 
-@pytest.mark.parametrize("load", [load_source_tables, build_warehouse])
+@pytest.mark.parametrize("load", [load_source_tables, build_warehouse, dim_category])
 def test_a_missing_or_mistyped_column_stops_a_load_before_it_writes(spark, exports, warehouse_dir, load):
     folder = exports()
     pq.write_table(pa.table({"category_id": ["one"]}), Path(folder, "categories.parquet"))
     with pytest.raises(SchemaError, match="category_id should be bigint but is string.*category_name .* is missing"):
         load(spark, folder, warehouse_dir)
     assert not Path(warehouse_dir).exists()
+
+
+@pytest.mark.parametrize("job", [workflow_summary, warehouse_row_counts, check_warehouse])
+def test_a_wrong_warehouse_folder_is_not_taken_for_an_empty_warehouse(spark, newsroom_dir, warehouse_dir, job):
+    with pytest.raises(LookupError, match="Not published"):
+        job(spark, newsroom_dir, warehouse_dir)

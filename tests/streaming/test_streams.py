@@ -1,5 +1,6 @@
 """Arrival order, redelivery, restarts and replays do not change what the streaming jobs store."""
 
+import os
 import random
 from pathlib import Path
 
@@ -30,6 +31,8 @@ def land(source_dir: str, landing: Path, logs: list[str], first_half: bool) -> N
         folder = landing / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(rows.take(order[:size] if first_half else order[-size:]), folder / f"{first_half}.parquet")
+        if not first_half:
+            os.utime(folder / f"{first_half}.parquet", (1e9, 1e9))  # written long before it lands
 
 
 @pytest.mark.parametrize("job", LOGS, ids=lambda job: job.__name__)

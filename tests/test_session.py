@@ -1,8 +1,9 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from starhouse.session import checkpoint_root, concurrently, materialized
+from starhouse.session import checkpoint_root, concurrently, materialized, temporary_rows
 
 
 def test_intermediate_rows_go_to_the_configured_checkpoint_folder(spark):
@@ -10,6 +11,17 @@ def test_intermediate_rows_go_to_the_configured_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_temporary_rows_are_removed_and_no_others(spark):
+    def files():
+        return [Path(name.removeprefix("file://")) for name in materialized(spark.range(3)).inputFiles()]
+
+    before = files()
+    with temporary_rows(spark):
+        first, second = concurrently(spark, [files, files])
+    assert all(path.exists() for path in before + files())
+    assert first and not any(path.exists() for path in first + second)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = Mock()
