@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -68,12 +69,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--output", help="a new folder for the result, as Parquet")
+        command.add_argument("--expect-empty", action="store_true", help="exit with an error if the result has rows")
         _add_options(command, job)
 
     options = vars(parser.parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
-    result = job(build_session(), **options)
+    job, output, expect_empty = options.pop("job"), options.pop("output"), options.pop("expect_empty")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starhouse").setLevel(logging.INFO)
+    spark = build_session()
+    result = job(spark, **options)
     if output:
         result.write.parquet(output)
+        result = spark.read.parquet(output)
     else:
         result.show(50, truncate=60)
+    if expect_empty and not result.isEmpty():
+        parser.exit(1, f"{job.__name__} found rows.\n")

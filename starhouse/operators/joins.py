@@ -51,7 +51,7 @@ def as_of(
     With ``forward`` it is the earliest mark at or after its time. A null in a mark leaves that column
     as the previous mark set it, and marks of one key and time must not disagree. Rows and marks are
     sorted into one timeline instead of being paired, so the work is linear even for a key with many
-    of both. ``like`` stands in for ``rows`` when the timeline takes its sample.
+    of both. ``marks`` are read several times; ``like`` stands in for ``rows`` in the timeline's sample.
     """
     values = {name: f"_mark_{name}" for name in marks.columns if name not in on}
 

@@ -21,8 +21,8 @@ def with_surrogate_keys(rows: DataFrame, name: str, order: Sequence[str], start:
     file layout nor a retried task changes them.
     """
     slices = Slices(rows, [], order)
-    if not slices.most_cuts:  # any table with a row gets a cut
-        return rows.limit(0).withColumn(name, F.lit(start).cast("bigint"))
+    if not slices.most_cuts and rows.isEmpty():
+        return rows.withColumn(name, F.lit(start).cast("bigint"))
     sliced = slices.assign(rows)
     sizes = dict(sliced.groupBy(slices.column).count().collect())  # one row per slice
     offsets = list(accumulate((sizes.get(number, 0) for number in range(slices.most_cuts)), initial=start - 1))

@@ -22,10 +22,10 @@ def _task_count(spark: SparkSession) -> int:
 class Slices:
     """Cut points in the ``order`` of each key that holds more than its share of the rows.
 
-    Without keys, the whole table is one sequence. The cuts come from a sample of ``like``, which is
-    scanned once, here. They only spread the work and never affect a result, so any table with the
-    key and order columns and a similar spread of values will do, such as a log before it is cleaned.
-    There are at most ``SLICES_PER_TASK`` cuts for each shuffle task, whatever the size of the table.
+    Without keys, the whole table is one sequence. The cuts come from a fixed-size sample of ``like``,
+    taken here. They only spread the work and never affect a result, so any table with the key and
+    order columns and a similar spread of values will do, such as a log before it is cleaned. There
+    are about ``SLICES_PER_TASK`` cuts for each shuffle task at most, whatever the size of the table.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -35,7 +35,7 @@ class Slices:
         cuts = self._choose_cuts(like)
         chosen = cuts.toArrow()
         self.most_cuts = max(map(len, chosen["_cuts"]), default=0)
-        self._cuts = like.sparkSession.createDataFrame(chosen, cuts.schema) if self.most_cuts else None
+        self._cuts = like.sparkSession.createDataFrame(chosen, cuts.schema) if self.most_cuts else cuts.limit(0)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``column``, the number of cuts at or before each row, and whether its key ``is_cut``.
@@ -59,17 +59,13 @@ class Slices:
     def _choose_cuts(self, like: DataFrame) -> DataFrame:
         """The positions at which to cut, as a sorted array for each key that needs any."""
         sample_size = _task_count(like.sparkSession) * SLICES_PER_TASK * SAMPLES_PER_SLICE
-        # The row with the lowest hash in each hash bucket is a uniform sample that needs no row count.
-        sample = (
-            like.select(self._key_hash().alias("_key"), *self.order)
-            .withColumn("_draw", F.xxhash64("_key", *self.order))
-            .groupBy(F.expr(f"pmod(_draw, {sample_size})"))
-            .agg(*[F.min_by(name, "_draw").alias(name) for name in ("_key", *self.order)])
-        )
+        one_in = max(round(like.count() / sample_size), 1)
+        # Drawing by hash gives the same sample on a retry, and takes the copies of a row as one.
+        sample = like.where(F.pmod(F.xxhash64(*self.keys, *self.order), F.lit(one_in)) == 0)
         fewest = 1 if self.keys else 2
         return (
-            sample.groupBy("_key")
-            .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias("drawn"))
+            sample.groupBy(self._key_hash().alias("_key"))
+            .agg(F.sort_array(F.collect_set(F.struct(*self.order))).alias("drawn"))
             .withColumn("slices", F.expr(f"greatest(size(drawn) div {SAMPLES_PER_SLICE}, {fewest})"))
             .where("slices > 1")
             .selectExpr("_key", "transform(sequence(1, slices - 1), n -> drawn[n * size(drawn) div slices]) AS _cuts")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cache, partial
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.constraints import IntegrityError, integrity_faults
 from starhouse.operators.rows import row_counts, union_all
 from starhouse.plans import model
-from starhouse.plans.dimensions import LOAD_FINDINGS, first_load, load_findings
+from starhouse.plans.dimensions import LOAD_FINDINGS, first_load, load_findings, report_findings
 from starhouse.plans.fact_loads import replace_events, replace_reads
 from starhouse.plans.facts import FactLoader, LogMatcher, in_calendar
 from starhouse.plans.star import DerivedStar, PublishedStar
@@ -24,6 +25,8 @@ from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Release, Store, publish
 
+logger = logging.getLogger(__name__)
+
 BUILD_INPUTS = tuple(
     table for table in tables.SOURCE_TABLES if table not in (tables.ARTICLE_TAGS, tables.NOTIFICATIONS)
 )
@@ -53,9 +56,12 @@ class Build:
         self._loader = FactLoader(source, self.draft)
 
     def load_dimensions(self) -> None:
-        contents = {table: partial(first_load, self.source, table, self.load_time) for table in model.DIMENSIONS}
-        contents[LOAD_FINDINGS] = partial(load_findings, self.source, model.DIMENSIONS)
-        concurrently(self.source.spark, [partial(self._write_once, table, rows) for table, rows in contents.items()])
+        loads = [
+            partial(self._write_once, table, partial(first_load, self.source, table, self.load_time))
+            for table in model.DIMENSIONS
+        ]
+        report = partial(report_findings, self.draft, self.source, model.DIMENSIONS)
+        concurrently(self.source.spark, [*loads, partial(self._once, [LOAD_FINDINGS], report)])
 
     def load_workflow_fact(self) -> None:
         self._once([model.FACT_AUDIT_LOG, model.REJECTED_EVENTS], partial(replace_events, self.draft, self._loader))
@@ -85,6 +91,7 @@ class Build:
         """Take the tables that a step writes from the journal, or else run the step and record them."""
         record = f"_builds/{self.draft.number}-{self.build_id}/{written[0].name}.json"
         if self.store.root.exists(record):
+            logger.info("Keeping %s from an earlier attempt", written[0].name)
             self.draft.folders.update(self.store.root.read_json(record))
         else:
             step()
@@ -175,9 +182,12 @@ def warehouse_publish_gate(
     source.verify(BUILD_INPUTS)
     by_rule = gate_violations(source)
     found = union_all(rows.withColumn("rule_name", F.lit(rule)) for rule, rows in by_rule.items())
-    violations = publish(spark, f"{store.root.path}_violations", GATE_VIOLATIONS, found)
+    report_dir = f"{store.root.path}_violations"
+    violations = publish(spark, report_dir, GATE_VIOLATIONS, found)
     published = violations.isEmpty()
     if published:
         Build(source, store, load_time).run()
+    else:
+        logger.warning("The warehouse was not published. The violating rows are in %s", report_dir)
     counts = violations.agg(*[F.count_if(F.col("rule_name") == rule).alias(rule) for rule in by_rule])
     return counts.unpivot([], list(by_rule), "rule_name", "violations").withColumn("published", F.lit(published))

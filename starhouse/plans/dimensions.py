@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -31,6 +32,8 @@ from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Draft, Store
 
+logger = logging.getLogger(__name__)
+
 # Values that were loaded whole although the model declares less room, and members that were left out.
 LOAD_FINDINGS = Table(
     "LoadFindings",
@@ -126,6 +129,15 @@ def load_findings(source: Source, dimensions: Sequence[Table]) -> DataFrame:
     return union_all(as_declared(rows, LOAD_FINDINGS) for rows in findings)
 
 
+def report_findings(draft: Draft, source: Source, dimensions: Sequence[Table]) -> None:
+    """Replace the stored findings about the dimensions, and log how many there are."""
+    is_about_them = F.col("table_name").isin([dimension.name for dimension in dimensions])
+    findings = draft.read(LOAD_FINDINGS).where(~is_about_them).unionByName(load_findings(source, dimensions))
+    stored = draft.replace(LOAD_FINDINGS, findings.hint("rebalance")).rows().where(is_about_them)
+    for kind in stored.groupBy("table_name", "column_name", "finding").count().collect():
+        logger.warning("%s.%s: %s for %d members; see %s", *kind, LOAD_FINDINGS.name)
+
+
 def load_dimensions(draft: Draft, source: Source, dimensions: Sequence[Table], load_time: datetime) -> None:
     """Replace the dimensions and their findings.
 
@@ -138,11 +150,8 @@ def load_dimensions(draft: Draft, source: Source, dimensions: Sequence[Table], l
     def load(dimension: Table) -> None:
         draft.replace(dimension, first_load(source, dimension, load_time))
 
-    def report() -> None:
-        others = draft.read(LOAD_FINDINGS).where(~F.col("table_name").isin([table.name for table in dimensions]))
-        draft.replace(LOAD_FINDINGS, others.unionByName(load_findings(source, dimensions)).hint("rebalance"))
-
     if dimensions:
+        report = partial(report_findings, draft, source, dimensions)
         concurrently(source.spark, [*[partial(load, dimension) for dimension in dimensions], report])
 
 

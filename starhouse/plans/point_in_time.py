@@ -176,8 +176,9 @@ def late_user_changes(spark: SparkSession, source_dir: str, load_time: datetime
     )
     late = materialized(lookup(feed, known, ["user_id", "export_date"]).where("changed_at <= known_until").distinct())
 
-    change_times = feed.select(*period).distinct()
-    periods = Timeline(feed, ["user_id"], ["changed_at"]).following(change_times, holds_until=F.col("changed_at"))
+    change_times = materialized(feed.select(*period).distinct())
+    timeline = Timeline(change_times, ["user_id"], ["changed_at"])
+    periods = timeline.following(change_times, holds_until=F.col("changed_at"))
     affected = _events_exported_before(source[AUDIT_LOG], change_times, late)
     return lookup(lookup(late, periods, period), affected, [*period, "export_date"]).select(
         "change_id", *period, "known_until", "holds_until", "affected_events"

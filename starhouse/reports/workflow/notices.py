@@ -10,6 +10,7 @@ from starhouse.functions.measures import integer_avg
 from starhouse.functions.text import text_key
 from starhouse.operators.joins import as_of
 from starhouse.plans.actions import DECISIONS, logged_actions
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.tables import NOTIFICATIONS
 
@@ -28,7 +29,7 @@ def missing_notifications(spark: SparkSession, source_dir: str, within_sec: int
     )
     followed = as_of(
         changes.distinct(),
-        notices.distinct(),
+        materialized(notices.distinct()),
         ["article_id", "action_key"],
         row_time="acted_at",
         row_id="log_id",
@@ -46,7 +47,7 @@ def notification_response_times(spark: SparkSession, source_dir: str) -> DataFra
     notices = source[NOTIFICATIONS].where(text_key("notice_type") == "submit").drop("notice_type")
     answered = as_of(
         notices.distinct(),
-        logged_actions(source, "review").select("article_id", "user_id", "acted_at").distinct(),
+        materialized(logged_actions(source, "review").select("article_id", "user_id", "acted_at").distinct()),
         ["article_id", "user_id"],
         row_time="created_at",
         row_id="notification_id",

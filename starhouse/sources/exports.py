@@ -64,6 +64,8 @@ class Source:
 
     def _schema_faults(self, table: Table) -> list[str]:
         found = dict(self.spark.read.parquet(self.path(table)).dtypes)
+        if self.spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "false":
+            found = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in found.items()}
         return [
             f"{table.name}.{field.name} should be {field.type} but is {found.get(field.name, 'missing')}"
             for field in table.fields

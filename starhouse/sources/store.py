@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 import dataclasses
 import itertools
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -26,6 +27,8 @@ from starhouse.session import concurrently, scratch_folder, write_parquet
 from starhouse.sources.files import Folder
 from starhouse.sources.schema import Field, Table
 
+logger = logging.getLogger(__name__)
+
 _SET_ASIDE = -1  # the partition of a write that holds its refused rows, and is never published
 
 
@@ -176,6 +179,7 @@ class Draft(Release):
         """Publish the draft. Raises ``FileExistsError`` if another job has published since it began."""
         contents = {"number": self.number, "folders": dict(self.folders), "notes": {**self.notes, **notes}}
         self.store.root.create_json(_release_file(self.number), contents)
+        logger.info("Published release %d of %s", self.number, self.store.root.path)
         return Release(self.store, **contents)
 
     def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> Written:
@@ -185,6 +189,7 @@ class Draft(Release):
         else:
             folders, refused = self._write_screened(table, rows, Field(REFUSAL, refusal_type))
         self.folders[table.name] = keep + folders
+        logger.info("Wrote %s for release %d", table.name, self.number)
         return Written(folders, partial(self.store.read_folders, table, folders), refused)
 
     def _write_screened(self, table: Table, rows: DataFrame, refusal: Field) -> tuple[list[str], Callable]:

@@ -25,3 +25,9 @@ def test_a_missing_folder_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["workflow_summary"])
     assert "--source-dir" in capsys.readouterr().err
+
+
+def test_a_check_can_stop_a_schedule(newsroom_dir, awkward_dir):
+    cli.main(["check_status_range", "--source-dir", newsroom_dir, "--expect-empty"])
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["check_status_range", "--source-dir", awkward_dir, "--expect-empty"])
