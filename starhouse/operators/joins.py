@@ -71,7 +71,7 @@ def as_of(
 def totals_within(
     intervals: DataFrame,
     points: DataFrame,
-    on: str,
+    on: Sequence[str],
     *,
     start: str,
     end: str,
@@ -86,17 +86,17 @@ def totals_within(
     the running totals at the interval's two ends, so points are not repeated for overlapping intervals.
     """
     edges = intervals.selectExpr(
-        on,
+        *on,
         "struct(*) AS _interval",
         f"stack(2, {start}, -1, {end}, 1) AS (_time, _sign)",
         "0 AS _side",
         "xxhash64(*) AS _tie",
     )
     placed = points.selectExpr("*", f"{point_time} AS _time", "1 AS _side", f"{point_id} AS _tie").select(
-        on, "_time", "_side", "_tie", *[amount.alias(f"_own_{name}") for name, amount in amounts.items()]
+        *on, "_time", "_side", "_tie", *[amount.alias(f"_own_{name}") for name, amount in amounts.items()]
     )
     merged = edges.unionByName(placed, allowMissingColumns=True)
-    timeline = Timeline(merged, [on], ["_time", "_side", "_tie"])
+    timeline = Timeline(merged, on, ["_time", "_side", "_tie"])
     running = timeline.sum_before(merged, **{name: F.col(f"_own_{name}") for name in amounts})
     return (
         timeline.following(running, _next=F.expr("if(_side = 1, _time, NULL)"))

@@ -9,6 +9,7 @@ from starhouse.functions.dates import day_of, hour_start
 from starhouse.functions.measures import integer_mean, sums
 from starhouse.functions.text import text_key
 from starhouse.operators.joins import lookup, totals_within
+from starhouse.operators.rows import union_all, unseen_rows
 from starhouse.plans import model
 from starhouse.plans.fact_loads import prepare_read_dimensions, reads_by_natural_keys
 from starhouse.plans.facts import in_calendar, with_read_columns
@@ -98,28 +99,39 @@ def stream_hourly_readership(
 
 def _near(rows: DataFrame, row_time: str, others: DataFrame, other_time: str, day_shift: int) -> DataFrame:
     """The rows on the day of one of ``others`` for the same article, or ``day_shift`` days from it."""
-    day = f"CAST({other_time} AS date)"
-    days = others.selectExpr("article_id", f"explode(array({day}, {day} + {day_shift})) AS day").distinct()
+    day = day_of(other_time)
+    days = others.select("article_id", F.explode(F.array(day, day + day_shift)).alias("day")).distinct()
     return lookup(rows.withColumn("day", day_of(row_time)), days, ["article_id", "day"], "left_semi").drop("day")
 
 
+def _audience_months(publications: DataFrame) -> list[int]:
+    """The months that hold the first 24 hours of any of the publications."""
+    months = publications.select(F.explode(F.array("month_id", month_partition(day_of("acted_at") + 1))))
+    return [month for (month,) in months.distinct().collect()]
+
+
 def _update_audiences(draft: Draft, batch: DataFrame) -> None:
-    """Count again the audience of each new publication, and of each stored one that a new read may belong to."""
-    publication = ["log_id", "article_id", "acted_at", "month_id"]
+    """Add the batch's reads to all publications, and the earlier reads to the batch's publications.
+
+    So earlier reads are looked at only for a new publication, and only in the months around it.
+    """
+    publication, before = ["log_id", "article_id", "acted_at", "month_id"], draft.store.latest()
     new_reads = append_once(draft, ARRIVED_READS, batch.where("view_id IS NOT NULL"))
-    stored = draft.read(PUBLICATION_AUDIENCE).select(*publication)
-    affected = materialized(
-        _near(stored, "acted_at", new_reads, "viewed_at", -1)
-        .unionByName(batch.where("log_id IS NOT NULL").select(*publication))
-        .distinct()
-        .withColumn("until", F.expr("acted_at + INTERVAL 24 HOURS"))
-    )
-    months = affected.select(F.explode(F.array("month_id", month_partition("until")))).distinct().collect()
-    reads = _near(draft.read(ARRIVED_READS, [month for (month,) in months]), "viewed_at", affected, "acted_at", 1)
-    audiences = totals_within(
-        affected,
-        materialized(reads),
-        "article_id",
+    known = before.read(PUBLICATION_AUDIENCE).select(*publication)
+    arrived = batch.where("log_id IS NOT NULL").select(*publication)
+    fresh = materialized(unseen_rows(arrived, known, "log_id"))
+    affected = materialized(_near(known, "acted_at", new_reads, "viewed_at", -1).unionByName(fresh))
+    old_reads = before.read(ARRIVED_READS, _audience_months(fresh))
+
+    pairings = {"earlier": (fresh, old_reads), "new": (affected, new_reads)}
+    windows, reads = [], []
+    for name, (publications, candidates) in pairings.items():
+        windows.append(publications.selectExpr("*", "acted_at + INTERVAL 24 HOURS AS until", f"'{name}' AS pairing"))
+        reads.append(_near(candidates, "viewed_at", publications, "acted_at", 1).withColumn("pairing", F.lit(name)))
+    gains = totals_within(
+        union_all(windows),
+        materialized(union_all(reads)),
+        ["article_id", "pairing"],
         start="acted_at",
         end="until",
         point_time="viewed_at",
@@ -128,10 +140,11 @@ def _update_audiences(draft: Draft, batch: DataFrame) -> None:
         first="first_viewed_at",
     )
 
-    def recounted(stored: DataFrame) -> DataFrame:
-        return stored.join(affected, "log_id", "left_anti").unionByName(audiences.drop("until"))
+    def with_gains(stored: DataFrame) -> DataFrame:
+        parts = stored.unionByName(gains.drop("until", "pairing")).groupBy(*publication)
+        return parts.agg(*sums("total_views", "anonymous_views"), F.min("first_viewed_at").alias("first_viewed_at"))
 
-    draft.merge(PUBLICATION_AUDIENCE, affected, recounted)
+    draft.merge(PUBLICATION_AUDIENCE, affected, with_gains)
 
 
 def stream_reads_after_publish(

@@ -80,7 +80,7 @@ def test_totals_within_overlapping_intervals(spark, points):
     result = totals_within(
         spark.createDataFrame(intervals, "key bigint, opens int, closes int"),
         spark.createDataFrame(points, SCHEMA),
-        "key",
+        ["key"],
         start="opens",
         end="closes",
         point_time="time",

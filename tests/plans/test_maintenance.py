@@ -13,6 +13,10 @@ from starhouse.plans.build import verify_warehouse
 from starhouse.plans.fact_loads import fact_article_view, reads_by_natural_keys
 from starhouse.plans.incremental import incremental_audit_load, incremental_view_load
 from starhouse.plans.point_in_time import fact_article_view_as_of, fact_audit_log_as_of, rekey_late_readers
+from starhouse.quality.reconciliation import rejected_events
+from starhouse.recipes.tables import append_published_articles, refresh_notification_copy
+from starhouse.reports.readership.estimates import approx_distinct_readers
+from starhouse.reports.readership.periods import daily_article_readership
 from starhouse.sources.store import Draft, Store
 from starhouse.upkeep.folders import compact_warehouse, unused_folders
 from tests.support.compare import assert_as_defined, rows_of, sql_rows
@@ -158,3 +162,18 @@ def test_a_recurring_refresh_takes_the_rest_of_its_last_day_and_retries_waiting_
     evening = exports(audit_log=[*morning, {"log_id": 3}], user_changes=[{"user_id": 7}])
     for _ in range(2):
         assert rows_of(refresh(evening), "log_id", "run_no") == [(1, 1), (2, 2), (3, 2)]
+
+
+@pytest.mark.parametrize("job", [append_published_articles, refresh_notification_copy, rejected_events])
+def test_running_a_stored_job_again_adds_no_rows(spark, awkward_dir, warehouse_dir, job):
+    job(spark, awkward_dir, warehouse_dir)
+    assert_as_defined(job(spark, awkward_dir, warehouse_dir), job, awkward_dir)
+
+
+def test_aggregate_tables_are_replaced_beside_the_fact(spark, awkward_dir, warehouse_dir):
+    fact_article_view(spark, awkward_dir, warehouse_dir)
+    for _ in range(2):
+        daily = daily_article_readership(spark, awkward_dir, warehouse_dir)
+        readers = approx_distinct_readers(spark, awkward_dir, warehouse_dir)
+    assert_as_defined(daily, daily_article_readership, awkward_dir)
+    assert readers.inputFiles() and all("/ReaderSketches/" in name for name in readers.inputFiles())

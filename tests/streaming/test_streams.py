@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,9 +32,11 @@ def land(source_dir: str, landing: Path, logs: list[str], first_half: bool) -> N
         size = rows.num_rows * 6 // 10
         folder = landing / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows.take(order[:size] if first_half else order[-size:]), folder / f"{first_half}.parquet")
+        hidden = folder / f".{first_half}"
+        pq.write_table(rows.take(order[:size] if first_half else order[-size:]), hidden)
         if not first_half:
-            os.utime(folder / f"{first_half}.parquet", (1e9, 1e9))  # written long before it lands
+            os.utime(hidden, (1e9, 1e9))  # written long before it lands
+        hidden.rename(folder / f"{first_half}.parquet")
 
 
 @pytest.mark.parametrize("job", LOGS, ids=lambda job: job.__name__)
@@ -62,3 +66,20 @@ def test_saved_progress_skips_old_files_until_the_warehouse_is_replaced(spark, a
     assert store.latest().number == 1
     store.draft(empty=True).commit()
     assert_as_defined(job(spark, awkward_dir, warehouse_dir), job, awkward_dir)
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, awkward_dir, warehouse_dir, tmp_path):
+    job, store, landing = workflow.stream_escalation_alerts, Store(spark, warehouse_dir), tmp_path / "landing"
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(job, spark, awkward_dir, warehouse_dir, str(landing), every="200 milliseconds")
+        try:
+            for release, first_half in enumerate([True, False], start=1):
+                land(awkward_dir, landing, ["audit_log"], first_half)
+                deadline = time.monotonic() + 120
+                while store.latest().number < release and not running.done() and time.monotonic() < deadline:
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_as_defined(running.result(), job, awkward_dir)
