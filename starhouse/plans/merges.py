@@ -2,6 +2,7 @@
 
 Each gives its dimension a first load if the warehouse lacks it, keeps the surrogate keys that
 facts point at, quarantines the changes it cannot use, and changes nothing when it is run again.
+A feed holds all changes so far, so an edit that arrives late cannot overwrite a newer one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from starhouse.operators.keys import UNKNOWN, next_key
 from starhouse.operators.rows import latest_rows, literal_rows, union_all, with_constants
 from starhouse.plans import model
 from starhouse.plans.actions import ACTION_LEVELS
-from starhouse.plans.dimensions import add_new_actions, ensure_dimensions, unknown_member, with_clearance
+from starhouse.plans.dimensions import add_new_actions, add_new_members, unknown_member, with_clearance
 from starhouse.session import concurrently, materialized
 from starhouse.sources import tables
 from starhouse.sources.exports import Source
@@ -41,12 +42,10 @@ EXTRACT_VERSION = {"created_by": "ETL_Extract_Merge", "change_reason": "Full ext
 
 
 def _starting_point(store: Store, source: Source, dimensions: Sequence[Table], load_time: datetime) -> Release:
-    """The latest release, after publishing a first load of any of the dimensions that it lacks."""
-    draft = store.draft()
-    if all(dimension in draft for dimension in dimensions):
-        return store.latest()
-    ensure_dimensions(draft, source, dimensions, load_time)
-    return draft.commit()
+    """The latest release, after publishing any exported members that the dimensions lack."""
+    latest, draft = store.latest(), store.draft()
+    add_new_members(draft, source, dimensions, load_time)
+    return latest if draft.folders == latest.folders else draft.commit()
 
 
 def _catalog_edits(source: Source, dimension: Table) -> DataFrame:

@@ -10,6 +10,7 @@ from starhouse.plans.dimensions import LOAD_FINDINGS, dim_action, dim_department
 from starhouse.plans.fact_loads import fact_article_view, fact_audit_log, write_partitioned_fact
 from starhouse.plans.facts import FactLoader
 from starhouse.quality.reconciliation import rejected_events
+from starhouse.quality.warehouse_checks import check_warehouse
 from starhouse.sources.exports import Source
 from starhouse.sources.store import Store
 from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
@@ -117,3 +118,18 @@ def test_reloading_a_month_touches_no_other_and_keeps_files_in_date_order(spark,
 
     with pytest.raises(IntegrityError, match="FactArticleView uses the stored keys"):
         dim_user(spark, exports(), warehouse_dir)
+
+
+def test_the_audit_finds_damage_done_after_a_build(spark, exports, warehouse_dir):
+    folder = exports(view_log=[{"user_id": 1}])
+    build.build_warehouse(spark, folder, warehouse_dir)
+    draft = Store(spark, warehouse_dir).draft()
+    draft.replace(model.DIM_ARTICLE, draft.read(model.DIM_ARTICLE).limit(0))
+    draft.append(model.DIM_USER, draft.read(model.DIM_USER).where("user_sk = 1"))
+    draft.commit()
+    assert rows_of(check_warehouse(spark, folder, warehouse_dir).where("violations > 0")) == [
+        ("DimUser.history", 2),
+        ("DimUser.primary_key", 1),
+        ("FactArticleView.article_sk", 1),
+        ("FactAuditLog.article_sk", 1),
+    ]
