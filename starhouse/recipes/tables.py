@@ -16,7 +16,15 @@ from starhouse.plans.staging import insert_rows
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Store, publish
-from starhouse.sources.tables import ARTICLES, AUDIT_LOG, CHANGE_FEEDS, NOTIFICATIONS, SOURCE_TABLES, STAFF_USERS
+from starhouse.sources.tables import (
+    ARTICLES,
+    AUDIT_LOG,
+    CATALOG_CHANGES,
+    CHANGE_FEEDS,
+    NOTIFICATIONS,
+    SOURCE_TABLES,
+    STAFF_USERS,
+)
 
 STATUSES = Table("Statuses", plain_fields("status_code smallint, status string"))
 STATUS_NAMES = ("Draft", "Submitted", "Approved", "Rejected", "Changes requested")  # of codes 0 to 4
@@ -52,9 +60,11 @@ def refresh_notification_copy(spark: SparkSession, source_dir: str, store_dir: s
     return publish(spark, store_dir, NOTIFICATION_COPY, Source(spark, source_dir)[NOTIFICATIONS].distinct())
 
 
-def articles_as_new_drafts(spark: SparkSession, source_dir: str, load_time: datetime = model.FIRST_LOAD) -> DataFrame:
-    """The articles as they would be stored if an insert gave only their id and title."""
-    return with_defaults(Source(spark, source_dir)[ARTICLES].select("article_id", "title"), ARTICLES, load_time)
+def edits_as_article_rows(spark: SparkSession, source_dir: str, load_time: datetime = model.FIRST_LOAD) -> DataFrame:
+    """Each article edit with the defaults for the columns that an edit does not have. Its own nulls stay."""
+    edits = Source(spark, source_dir)[CATALOG_CHANGES].where("article_id IS NOT NULL")
+    supplied = edits.selectExpr("change_id", "article_id", "new_name AS title", "status_code", "security_level")
+    return with_defaults(supplied.distinct(), ARTICLES, load_time)
 
 
 def user_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
