@@ -18,6 +18,7 @@ from starhouse.operators.joins import lookup
 from starhouse.operators.keys import UNKNOWN
 from starhouse.plans import model
 from starhouse.plans.dimensions import with_clearance
+from starhouse.session import materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Release
@@ -94,12 +95,13 @@ class LogMatcher:
 
     def match_events(self, log: DataFrame) -> DataFrame:
         """Every row of a workflow log, with what is known of its article and its user."""
-        return self.with_users(lookup(log, self._workflow_articles(), "article_id", "left"), "log_id", "acted_at")
+        articles = self._finished(self._workflow_articles())
+        return self.with_users(lookup(log, articles, "article_id", "left"), "log_id", "acted_at")
 
     def match_reads(self, log: DataFrame) -> DataFrame:
         """Every row of a read log, with its article's key if the article is known."""
         articles = self._keyed(self.source[ARTICLES].select("article_id"), model.DIM_ARTICLE)
-        return lookup(log, articles, "article_id", "left")
+        return lookup(log, self._finished(articles), "article_id", "left")
 
     def with_users(self, rows: DataFrame, row_id: str, row_time: str) -> DataFrame:
         """Add ``is_staff``, ``security_level``, ``department_id`` and both keys; all null if unknown.
@@ -111,7 +113,7 @@ class LogMatcher:
             "user_id", "true AS is_staff", "security_level", "department_id"
         )
         staff = self._with_department_key(self._keyed(staff, model.DIM_USER))
-        return lookup(rows, staff, "user_id", "left", spread_by=row_id)
+        return lookup(rows, self._finished(staff), "user_id", "left", spread_by=row_id)
 
     def events(self, log: DataFrame) -> DataFrame:
         """The events of ``log`` that can be loaded, each once and with the workflow fact's measures."""
@@ -145,6 +147,10 @@ class LogMatcher:
         surrogate, natural = model.dimension_keys(dimension)
         return rows.withColumn(surrogate, F.col(natural))
 
+    def _finished(self, table: DataFrame) -> DataFrame:
+        """A lookup table in the form in which it meets the log."""
+        return table
+
 
 class FactLoader(LogMatcher):
     """Makes whole fact rows, with surrogate keys from the current versions in stored ``dimensions``."""
@@ -179,3 +185,7 @@ class FactLoader(LogMatcher):
         stored = self.dimensions.read(dimension)
         keys = (current_rows(stored) if dimension in model.HISTORIES else stored).select(surrogate, natural)
         return lookup(rows, keys, natural, "left")
+
+    def _finished(self, table: DataFrame) -> DataFrame:
+        """Written out, or Spark would have to shuffle the log before it could see that the table is small."""
+        return materialized(table)

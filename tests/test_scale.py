@@ -10,7 +10,7 @@ from starhouse.operators.joins import lookup
 from starhouse.operators.slices import Slices
 from starhouse.operators.timeline import Timeline
 from starhouse.plans.fact_loads import fact_article_view, fact_audit_log
-from starhouse.plans.facts import FactLoader
+from starhouse.plans.facts import FactLoader, LogMatcher
 from starhouse.reports.compliance.escalations import escalation_audit_sample
 from starhouse.reports.readership.content import top_articles_by_category
 from starhouse.reports.readership.periods import readership_by_period
@@ -18,7 +18,7 @@ from starhouse.reports.readership.summary import readership_summary
 from starhouse.reports.workflow.summary import workflow_summary
 from starhouse.sources.exports import Source
 from starhouse.sources.store import Store
-from starhouse.sources.tables import AUDIT_LOG
+from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
 
 # Sizes at which a few thousand rows behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -77,14 +77,26 @@ def test_the_plan_stays_small_with_thousands_of_cuts(skewed, settings):
     assert len(chained._jdf.queryExecution().optimizedPlan().toString()) < 100_000
 
 
-def test_article_text_is_counted_before_any_shuffle(spark, newsroom_dir, published, settings):
+def test_article_text_is_counted_before_any_shuffle(spark, newsroom_dir, settings):
     settings(AS_IF_LARGE)
     source = Source(spark, newsroom_dir)
-    plan = plan_of(FactLoader(source, Store(spark, published).latest()).screened_events(source[AUDIT_LOG]))
+    plan = plan_of(LogMatcher(source).events(source[AUDIT_LOG]))
     steps_with_text = [re.search(r"\w+", line)[0] for line in plan.splitlines() if "content_text" in line]
     assert steps_with_text == ["Project", "FileScan"]
 
 
+def test_fact_loads_broadcast_their_lookups_only_while_they_are_small(spark, newsroom_dir, published, settings):
+    source = Source(spark, newsroom_dir)
+    loader = FactLoader(source, Store(spark, published).latest())
+
+    def plans():
+        return [plan_of(loader.screened_events(source[AUDIT_LOG])), plan_of(loader.screened_reads(source[VIEW_LOG]))]
+
+    assert all(plan.count("Exchange hashpartitioning") == 1 for plan in plans())  # the one that drops repeats
+    settings(AS_IF_LARGE)
+    assert not any("Broadcast" in plan or "content_text" in plan for plan in plans())
+
+
 @pytest.mark.parametrize("report", [workflow_summary, readership_summary])
 def test_summaries_read_no_text_and_force_no_broadcast(spark, newsroom_dir, settings, report):
     settings(AS_IF_LARGE)
