@@ -25,7 +25,7 @@ def collaboration_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reviewer_influence(spark: SparkSession, source_dir: str, damping: float = 0.85) -> DataFrame:
-    """Rank the people on whom the workflow depends, by PageRank from authors to those who judge their articles.
+    """Rank the people on whom the workflow depends, by PageRank over who reviews and decides whose articles.
 
     A link weighs as much as the number of articles behind it. ``author_count`` is a user's incoming links.
     """

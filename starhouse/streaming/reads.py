@@ -67,7 +67,7 @@ def stream_fact_article_view(
         prepare_read_dimensions(draft, source, model.FIRST_LOAD)
         append_reads(draft, source, batch)
 
-    stream = arrivals(spark, landing_dir or source_dir, VIEW_LOG)
+    stream = arrivals(spark, VIEW_LOG, landing_dir or source_dir)
     return reads_by_natural_keys(follow(stream, Store(spark, warehouse_dir), "read_fact", load, every))
 
 
@@ -90,7 +90,7 @@ def stream_hourly_readership(
             HOURLY_READERSHIP, gains, lambda stored: stored.unionByName(gains).groupBy(*hour).agg(*sums(*READ_TOTALS))
         )
 
-    stream = with_read_columns(arrivals(spark, landing_dir or source_dir, VIEW_LOG).where(in_calendar("viewed_at")))
+    stream = with_read_columns(arrivals(spark, VIEW_LOG, landing_dir or source_dir).where(in_calendar("viewed_at")))
     stream = stream.drop("user_id", "reader_id", "duration_sec", "date_id")
     figures = follow(stream, Store(spark, warehouse_dir), "hourly_readership", count, every).read(HOURLY_READERSHIP)
     mean = integer_mean("total_duration", "timed_views").alias("avg_duration_sec")
@@ -157,12 +157,12 @@ def stream_reads_after_publish(
     """Measure each publication's audience in its first 24 hours, whichever of the two logs arrives first."""
     landing_dir = landing_dir or source_dir
     publications = (
-        arrivals(spark, landing_dir, AUDIT_LOG)
+        arrivals(spark, AUDIT_LOG, landing_dir)
         .where(text_key("action_name") == "publish")
         .select("log_id", "article_id", "acted_at", month_partition("acted_at").alias("month_id"))
     )
     reads = (
-        arrivals(spark, landing_dir, VIEW_LOG)
+        arrivals(spark, VIEW_LOG, landing_dir)
         .withColumns({"is_anonymous": F.col("user_id").isNull(), "month_id": month_partition("viewed_at")})
         .select(*ARRIVED_READS.columns)
     )

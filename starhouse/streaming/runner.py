@@ -18,7 +18,7 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 ANY_AGE = "36500d"  # by default, a file that is moved in a week after it was written would be ignored
 
 
-def arrivals(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
+def arrivals(spark: SparkSession, table: Table, landing_dir: str) -> DataFrame:
     """The rows of the files that land in ``<landing_dir>/<table>.parquet``, with the declared schema."""
     reader = spark.readStream.schema(table.ddl).options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=ANY_AGE)
     # As a pattern, the path may be a directory, a single file or not there yet.

@@ -64,7 +64,7 @@ def stream_user_history(
     def merge(draft: Draft, batch: DataFrame) -> None:
         _splice(draft, change_entries(Source(spark, source_dir), batch, load_time))
 
-    release = follow(arrivals(spark, landing_dir or source_dir, USER_CHANGES), store, "user_history", merge, every)
+    release = follow(arrivals(spark, USER_CHANGES, landing_dir or source_dir), store, "user_history", merge, every)
     return release.read(CLEARANCE_HISTORY).selectExpr(
         "user_id", "security_level", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )

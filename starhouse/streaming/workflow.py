@@ -53,7 +53,7 @@ def stream_escalation_alerts(
         events = lookup(lookup(batch, articles, "article_id"), actors, "user_id")
         append_once(draft, ESCALATION_ALERTS, events.where(escalation_flag("actor_level", "required_level")), batch)
 
-    stream = arrivals(spark, landing_dir or source_dir, AUDIT_LOG).withColumn("action_key", text_key("action_name"))
+    stream = arrivals(spark, AUDIT_LOG, landing_dir or source_dir).withColumn("action_key", text_key("action_name"))
     release = follow(stream, Store(spark, warehouse_dir), "escalation_alerts", alert, every)
     return release.read(ESCALATION_ALERTS).drop("export_date")
 
@@ -85,7 +85,7 @@ def stream_article_status(
 ) -> DataFrame:
     """Keep every article's workflow status up to date from events that arrive in any order."""
     status = action_status("action_name")
-    stream = arrivals(spark, landing_dir or source_dir, AUDIT_LOG).select(
+    stream = arrivals(spark, AUDIT_LOG, landing_dir or source_dir).select(
         *COUNTED_EVENTS.columns,
         "article_id",
         status.alias("status_code"),

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from starhouse import cli
@@ -31,3 +33,9 @@ def test_a_check_can_stop_a_schedule(newsroom_dir, awkward_dir):
     cli.main(["check_status_range", "--source-dir", newsroom_dir, "--expect-empty"])
     with pytest.raises(SystemExit, match="1"):
         cli.main(["check_status_range", "--source-dir", awkward_dir, "--expect-empty"])
+
+
+def test_every_job_is_a_recipe_or_named_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    jobs = [name for name, job in cli.find_jobs().items() if not job.__module__.startswith("starhouse.recipes")]
+    assert [name for name in jobs if name not in readme] == []
