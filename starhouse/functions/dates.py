@@ -24,9 +24,9 @@ def moment(value: datetime | date) -> Column:
 
 
 def within_days(at: Column | str, first_day: date, last_day: date) -> Column:
-    """Whether ``at`` falls on one of the given days, in a form that reaches the Parquet scan."""
+    """Whether ``at`` falls on one of the given days, in a form that reaches the Parquet scan. Never null."""
     at = _column(at)
-    return (at >= moment(first_day)) & (at < moment(last_day) + F.expr("INTERVAL 1 DAY"))
+    return at.isNotNull() & (at >= moment(first_day)) & (at < moment(last_day) + F.expr("INTERVAL 1 DAY"))
 
 
 def date_key(day: Column | str) -> Column:

@@ -19,7 +19,7 @@ from starhouse.sources.schema import Field, Table
 # A condition must be true or false, never null.
 Rules = dict[str, Column]
 
-REFUSAL = "refusal"
+REFUSAL = "refusal"  # the column by which a store recognises screened rows
 
 
 class IntegrityError(RuntimeError):

@@ -122,11 +122,17 @@ def open_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL on a published warehouse, whose nine tables become views under their own names."""
+    """Run Spark SQL on a published warehouse, whose nine tables become views under their own names.
+
+    Their text compares, groups and sorts ignoring case and trailing spaces, as it does in the reports.
+    For the reports' whole-number mean, write ``sum(x) div count(x)``.
+    """
     release = Store(spark, warehouse_dir).latest()
     for table in model.WAREHOUSE_TABLES:
         if table in release:
-            release.read(table).createOrReplaceTempView(table.name)
+            texts = [field.name for field in table.fields if field.type == "string"]
+            view = release.read(table).withColumns({name: F.collate(name, "UNICODE_CI_RTRIM") for name in texts})
+            view.createOrReplaceTempView(table.name)
         else:
             spark.catalog.dropTempView(table.name)
     return spark.sql(statement)

@@ -133,3 +133,10 @@ def test_the_audit_finds_damage_done_after_a_build(spark, exports, warehouse_dir
         ("FactArticleView.article_sk", 1),
         ("FactAuditLog.article_sk", 1),
     ]
+
+
+def test_a_read_without_a_time_or_an_article_is_quarantined(spark, exports, warehouse_dir):
+    reads = [{"view_id": 1}, {"view_id": 2, "viewed_at": None}, {"view_id": 3, "article_id": None}]
+    assert rows_of(fact_article_view(spark, exports(view_log=reads), warehouse_dir), "view_id") == [(1,)]
+    refused = Store(spark, warehouse_dir).read(model.REJECTED_READS)
+    assert rows_of(refused, "view_id", "reason") == [(2, "outside_calendar"), (3, "unknown_article")]

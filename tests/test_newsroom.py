@@ -89,6 +89,7 @@ def test_facts_through_sql(spark, folders):
            FROM FactArticleView JOIN DimUser USING (user_sk) JOIN DimDepartment USING (department_sk)
            WHERE is_anonymous GROUP BY ALL"""
     ) == [("Anonymous", "Unknown", 11)]
+    assert answer("SELECT department_id FROM DimDepartment WHERE department IN ('PRESS ', 'Fínance')") == [(1,)]
 
 
 def test_calendar_keeps_the_calendar_year_beside_the_iso_week(spark, folders):
