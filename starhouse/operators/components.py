@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import lookup
-from starhouse.operators.rows import union_all
 from starhouse.session import materialized
 
+FIRST_SEARCH_STEPS = 16  # a search that needs more merges what it has found, then goes on with twice as many
 
-def _both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Add ``column`` of a table of nodes for both ends of each link, as ``src_<column>`` and ``dst_<column>``."""
+
+def _both_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the columns of a table of nodes for both ends of each link, as ``src_<column>`` and ``dst_<column>``."""
     for end in ("src", "dst"):
-        links = lookup(links, table.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}"), end)
+        names = [end if name == "node" else f"{end}_{name}" for name in nodes.columns]
+        links = lookup(links, nodes.toDF(*names), end)
     return links
 
 
@@ -29,7 +31,13 @@ def through_links(links: DataFrame) -> DataFrame:
     return materialized(lookup(entered, links.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
 
 
-def _named_by_lowest(labelled: DataFrame) -> DataFrame:
+def _components(merges: list[DataFrame]) -> DataFrame:
+    """Follow each ``node`` through successive tables of the ``label`` it was merged into, and name the groups."""
+    *earlier, labelled = [merge.select("node", "label") for merge in merges]
+    for merge in reversed(earlier):
+        onward = lookup(merge, labelled.toDF("label", "final"), "label", "left")
+        labelled = onward.selectExpr("node", "coalesce(final, label) AS label")
+    labelled = materialized(labelled)
     groups = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labelled, groups, "label").select("node", "component", "size")
 
@@ -48,23 +56,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         merge = materialized(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS label")))
         merges.append(merge)
         links = materialized(
-            _both_ends(links, merge, "label")
+            _both_ends(links, merge)
             .where("src_label <> dst_label")
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
             .distinct()
         )
         if links.isEmpty():
-            break
-
-    labelled = merges.pop()
-    for merge in reversed(merges):
-        onward = lookup(merge, labelled.selectExpr("node AS label", "label AS final"), "label", "left")
-        labelled = onward.selectExpr("node", "coalesce(final, label) AS label")
-    return _named_by_lowest(materialized(labelled))
+            return _components(merges)
 
 
-def _lowest_reachable(links: DataFrame) -> DataFrame:
-    """For each ``node``, the lowest hash among the nodes that reach it and among those that it reaches.
+def _lowest_reachable(links: DataFrame, max_steps: int) -> tuple[DataFrame, bool]:
+    """The lowest hash found ``upstream`` and ``downstream`` of each ``node``, and whether the search is complete.
 
     Hashes spread one link per step. Each node also follows a shortcut to a node further along, whose
     length doubles at each step, so a long path or ring takes logarithmically many steps.
@@ -77,7 +79,7 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
         .agg(F.min("origin").alias("shortcut"))
         .withColumn("label", F.xxhash64("node"))
     )
-    while True:
+    for _ in range(max_steps):
         shortcuts = state.where("shortcut IS NOT NULL").selectExpr("forward", "shortcut AS node", "node AS target")
         routes = arcs.withColumn("jump", F.lit(False)).unionByName(shortcuts.withColumn("jump", F.lit(True)))
         offers = lookup(routes, state, ["node", "forward"]).selectExpr(
@@ -92,26 +94,34 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
                 F.expr("min(label) < min(held) AS changed"),
             )
         )
-        if state.where("changed").isEmpty():
+        if complete := state.where("changed").isEmpty():
             break
-    pair = F.expr("struct(min(if(forward, label, NULL)) AS upstream, min(if(forward, NULL, label)) AS downstream)")
-    return materialized(state.groupBy("node").agg(pair.alias("lowest")))
+    lowest = state.groupBy("node").agg(
+        F.expr("min(label) FILTER (WHERE forward) AS upstream"),
+        F.expr("min(label) FILTER (WHERE NOT forward) AS downstream"),
+    )
+    return lowest, complete
 
 
 def strong_components(links: DataFrame) -> DataFrame:
     """The nodes on directed cycles, each with its strongly connected ``component`` and that one's ``size``.
 
-    A node whose lowest upstream and downstream hashes are the same shares a component with that
-    hash's node. Other nodes can only share one if both hashes agree, so all other links are cut and
-    the search is repeated on what remains.
+    Nodes that find one and the same hash both upstream and downstream share a component, and are merged.
+    Once a search is complete, nodes whose findings differ cannot share one, so the links between them
+    are cut. Both steps shrink the graph, and the search is repeated until no cycle is left.
     """
     links = materialized(links.where("src <> dst").select("src", "dst").distinct())
-    settled = [links.limit(0).selectExpr("src AS node", "dst AS label")]
-    while True:
-        links = through_links(links)
-        if links.isEmpty():
-            return _named_by_lowest(union_all(settled)).where("size > 1")
-        nodes, is_settled = _lowest_reachable(links), F.expr("lowest.upstream = lowest.downstream")
-        settled.append(nodes.where(is_settled).selectExpr("node", "lowest.upstream AS label"))
-        undecided = _both_ends(links, nodes.where(~is_settled), "lowest")
-        links = materialized(undecided.where("src_lowest = dst_lowest").select("src", "dst"))
+    merges, max_steps = [], FIRST_SEARCH_STEPS
+    while not (links := through_links(links)).isEmpty():
+        nodes, complete = _lowest_reachable(links, max_steps)
+        findings = ["upstream", "downstream"]
+        leaders = nodes.where("upstream = downstream").groupBy(*findings).agg(F.min("node").alias("label"))
+        merge = materialized(lookup(nodes, leaders, findings, "left").withColumn("label", F.coalesce("label", "node")))
+        merges.append(merge)
+        between = _both_ends(links, merge).where("src_label <> dst_label")
+        if complete:
+            between = between.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+        else:
+            max_steps *= 2
+        links = materialized(between.selectExpr("src_label AS src", "dst_label AS dst").distinct())
+    return _components(merges or [links.toDF("node", "label")]).where("size > 1")

@@ -24,9 +24,9 @@ def components(links):
 
 @pytest.fixture(scope="module")
 def links():
-    """A long ring, a long path, a chain of small circles, a hub, a random tangle, a self-link and repeats."""
+    """A ring, a path, a two-way chain, a row of small circles, a hub, a random tangle, a self-link and repeats."""
     rng = random.Random(3)
-    ids = iter(rng.sample(range(1, 2**40), 600))
+    ids = iter(rng.sample(range(1, 2**40), 700))
 
     def fresh(count):
         return [next(ids) for _ in range(count)]
@@ -35,6 +35,7 @@ def links():
     return [
         *pairwise(ring + ring[:1]),
         *pairwise(path),
+        *[link for a, b in pairwise(fresh(120)) for link in ((a, b), (b, a))],
         *[link for a, b in pairs for link in ((a, b), (b, a), (a, b))],
         *[(first[0], second[1]) for first, second in pairwise(pairs)],
         *[(spoke, hub) for spoke in fresh(200)],
@@ -53,6 +54,14 @@ def test_strong_components(spark, links):
     assert rows_of(result) == [row for row in components(links) if row[2] > 1]
 
 
+def test_strong_components_of_a_tangle_when_searches_are_cut_short(spark, monkeypatch):
+    monkeypatch.setattr("starhouse.operators.components.FIRST_SEARCH_STEPS", 1)
+    rng = random.Random(11)
+    nearby = [(node, node + rng.randint(-4, 4)) for node in range(400) for _ in range(2)]
+    result = strong_components(spark.createDataFrame(nearby, "src bigint, dst bigint"))
+    assert rows_of(result) == [row for row in components(nearby) if row[2] > 1]
+
+
 def test_page_rank(spark, links):
     weighted = [(src, dst, 1 + (src + dst) % 5) for src, dst in set(links)]
     result = page_rank(spark.createDataFrame(weighted, "src bigint, dst bigint, weight bigint"), damping=0.5)
