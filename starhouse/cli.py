@@ -20,10 +20,10 @@ JOB_PACKAGES = ("plans", "quality", "reports", "streaming", "upkeep", "models",
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name. A job is a public function of a Spark session and a folder."""
     jobs = {}
-    for name in JOB_PACKAGES:
+    for name in packages:
         package = importlib.import_module(f"starhouse.{name}")
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for job in vars(importlib.import_module(module.name)).values():
@@ -60,11 +60,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     """Run one job, and show the start of its result or write all of it."""
-    parser = argparse.ArgumentParser(prog="starhouse", description="Load, maintain and query the news warehouse.")
+    parser = argparse.ArgumentParser(prog="starhouse", description=main.__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

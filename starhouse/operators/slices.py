@@ -5,20 +5,17 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.session import task_count
+
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 
 _column_numbers = itertools.count()
 
 
-def _task_count(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 class Slices:
     """Cut points in the ``order`` of each key that holds more than its share of the rows.
 
@@ -58,7 +55,7 @@ class Slices:
 
     def _choose_cuts(self, like: DataFrame) -> DataFrame:
         """The positions at which to cut, as a sorted array for each key that needs any."""
-        sample_size = _task_count(like.sparkSession) * SLICES_PER_TASK * SAMPLES_PER_SLICE
+        sample_size = task_count(like.sparkSession) * SLICES_PER_TASK * SAMPLES_PER_SLICE
         one_in = max(round(like.count() / sample_size), 1)
         # Drawing by hash gives the same sample on a retry, and takes the copies of a row as one.
         sample = like.where(F.pmod(F.xxhash64(*self.keys, *self.order), F.lit(one_in)) == 0)

@@ -56,12 +56,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
+        self.create(name, json.dumps(content, indent=1).encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         parent, _, leaf = (self / name).rpartition("/")
         target, partial = self._new_path(self / name), self._new_path(f"{parent}/.{leaf}.{uuid.uuid4().hex}")
         stream = self._system.create(partial, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(partial, target):
