@@ -85,10 +85,35 @@ def materialized(rows: DataFrame) -> DataFrame:
     This cuts their lineage like a checkpoint. Being a table, it also lets later steps read single
     columns, and tells Spark the true size when it decides whether to broadcast.
     """
-    spark = rows.sparkSession
-    folder = f"{_rows_folder.get() or checkpoint_root(spark)}/rows-{uuid.uuid4().hex[:12]}"
+    return _written(rows, _new_rows_folder(rows.sparkSession))
+
+
+def materialized_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``compute``, and remove the tables that it materialized on the way."""
+    folder = _new_rows_folder(spark)
+    with temporary_rows(spark):
+        return _written(compute(), folder)
+
+
+def _new_rows_folder(spark: SparkSession) -> str:
+    return f"{_rows_folder.get() or checkpoint_root(spark)}/rows-{uuid.uuid4().hex[:12]}"
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each action as it ends, not at some later collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 @contextmanager

@@ -22,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """A file's path together with its file system."""
+        return self._system.makeQualified(self._new_path(self / name)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._new_path(self / name))
 
