@@ -39,7 +39,10 @@ LONGEST_REMEMBERED_PIECE = 64
 
 
 class _Pieces(dict):
-    """The encodings of short pieces, computed on first use. When it is full, it starts afresh."""
+    """The encodings of short pieces, computed on first use.
+
+    When it is full it forgets the newer half, because common pieces tend to be met early.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
@@ -49,7 +52,8 @@ class _Pieces(dict):
         ids = self._encode(piece)
         if len(piece) <= LONGEST_REMEMBERED_PIECE:
             if len(self) >= REMEMBERED_PIECES:
-                self.clear()
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[piece] = ids
         return ids
 
@@ -136,7 +140,7 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self.pattern.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, self.pattern.findall(text, concurrent=False)))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if one of its ids is null or unknown."""
