@@ -179,7 +179,7 @@ def drop_near_duplicates(
     key, rank = unused_name(docs, "row_key"), unused_name(docs, "row_rank")
     order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
     keepers = grouped.groupBy("group").agg(F.min_by(F.struct("doc_id", "text_hash"), order).alias(key))
-    others = F.to_json(F.struct(*[docs[position] for position, name in enumerate(docs.columns) if name != "text"]))
+    others = F.to_json(F.struct(*[f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]))
     return (
         docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))

@@ -1,8 +1,13 @@
 import random
 
+import duckdb
+import pyarrow as pa
 import pytest
 
+from starhouse.definitions import sql_definition
+from starhouse.llm.jobs import url_verdicts
 from starhouse.llm.url_filter import RuleTrie, judge_urls
+from tests.support.compare import assert_same_rows
 
 RULES = [
     ("net", "/", "block"),
@@ -53,6 +58,13 @@ def test_urls_in_one_block_of_rules_or_several(spark, block_characters):
     assert {row.url: row[1:] for row in judge_urls(pages, rules, block_characters=block_characters).collect()} == URLS
 
 
+def test_the_job_matches_its_definition(spark, corpus_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW pages AS SELECT * FROM '{corpus_dir}/pages.parquet'")
+        expected = pa.table(connection.sql(sql_definition(url_verdicts)))
+    assert_same_rows(url_verdicts(spark, corpus_dir).toArrow(), expected)
+
+
 def test_without_rules_the_default_holds(spark):
     pages = spark.sql("SELECT 'http://a.net/' AS url")
     rules = spark.sql("SELECT '' AS host, '' AS path, '' AS verdict LIMIT 0")
