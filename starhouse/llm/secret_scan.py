@@ -27,6 +27,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 STATES = len(ALPHABET) + 1  # state 0 is the start of a string, or any other character
 UNIFORM_SHARE = 0.05  # of each model's probability, so that no transition alone decides
 
+PLAIN_WORD = r"\b[A-Za-z]{1,30}\b"
+
 # Common words of program identifiers, which the prose of a corpus may lack.
 CODE_WORDS = """
 abstract access account action adapter address all application array async attribute authentication base batch bean
@@ -127,7 +129,7 @@ def labelled_samples(docs: DataFrame, sampled_documents: int = 200, phrases_per_
         return F.when(F.size(vocabulary) > 0, F.transform(F.sequence(F.lit(1), F.lit(phrases_per_document)), phrase))
 
     texts = docs.select(whole_text().alias("text"), F.xxhash64("text").alias("draw"))
-    vocabularies = F.array(all_matches(F.col("text"), r"\b[A-Za-z]+\b"), F.split(F.lit(" ".join(CODE_WORDS)), " "))
+    vocabularies = F.array(all_matches(F.col("text"), PLAIN_WORD), F.split(F.lit(" ".join(CODE_WORDS)), " "))
     drawn = (
         texts.orderBy("draw")
         .limit(sampled_documents)
