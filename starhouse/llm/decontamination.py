@@ -18,7 +18,6 @@ from functools import cached_property
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -27,6 +27,7 @@ from starhouse.session import materialized
 
 WORDS_PER_STEP = 4096
 LEARNING_RATE = 0.01
+LONGEST_LISTED_WORD = 64  # so that the vocabulary, which is broadcast, is bounded in bytes too
 COUNTED_BATCHES = 16  # are merged in Python before their counts go to Spark
 
 # An epoch takes the documents in portions, between these sixteenths. The tasks' weights are averaged after each.
@@ -87,7 +88,8 @@ class Vocabulary:
         """Count every word of the corpus, and list ``size`` of them. A tie goes to the word that sorts first."""
         counts = materialized(word_counts(docs))
         distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        listed = counts.orderBy(F.desc("count"), "word").limit(size).toArrow().to_pydict()
+        short = counts.where(F.length("word") <= LONGEST_LISTED_WORD)
+        listed = short.orderBy(F.desc("count"), "word").limit(size).toArrow().to_pydict()
         return cls(listed["word"], listed["count"], distinct - len(listed["word"]), total - sum(listed["count"]))
 
     def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -46,11 +46,9 @@ def test_matches_against_brute_force(error_percent, alphabet):
         return "".join(generator.choices(alphabet, k=length))
 
     items = [normalised(noise(length)) or "a" for length in (1, 9, 10, 30, 63, 64, 65, 130, 200)]
-    texts = [
-        noise(generator.choice([0, 40])) + with_edits(generator, item, edits, alphabet) + noise(generator.choice([0, 40]))
-        for item in items * 6
-        for edits in [generator.randint(0, 2 + len(item) * error_percent // 45)]
-    ]
+    edit_counts = [(item, generator.randint(0, 2 + len(item) * error_percent // 45)) for item in items * 6]
+    copies = [with_edits(generator, item, edits, alphabet) for item, edits in edit_counts]
+    texts = [noise(generator.choice([0, 40])) + copy + noise(generator.choice([0, 40])) for copy in copies]
     for text, found in zip(texts, Matcher(enumerate(items), error_percent).match(texts)):
         distances = [(number, plain_distance(item, normalised(text))) for number, item in enumerate(items)]
         assert sorted(found) == [pair for pair in distances if pair[1] <= len(items[pair[0]]) * error_percent // 100]

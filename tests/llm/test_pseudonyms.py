@@ -58,7 +58,8 @@ def test_the_network_is_a_keyed_permutation(spark):
     rows = spark.range(3 * 7 * 10).selectExpr("array(id % 3, id div 3 % 7, id div 21) AS plain")
     plain, radices = F.col("plain"), F.lit([3, 7, 10])
     hidden = Cipher(KEY).numbers(plain, radices, "test")
-    others = [Cipher(KEY, inverse=True).numbers(hidden, radices, "test"), Cipher("other").numbers(plain, radices, "test")]
+    undone = Cipher(KEY, inverse=True).numbers(hidden, radices, "test")
+    others = [undone, Cipher("another key").numbers(plain, radices, "test")]
     plain, hidden, restored, otherwise_hidden = zip(*rows.select(plain, hidden, *others).collect())
     assert sorted(hidden) == sorted(plain) and restored == plain
     assert sum(left == right for other in (plain, otherwise_hidden) for left, right in zip(hidden, other)) < 10

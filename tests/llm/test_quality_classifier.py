@@ -20,8 +20,8 @@ def random_network():
 
 @pytest.mark.parametrize("length", [0, 1, quality.STRIDE - 1, quality.STRIDE, quality.STRIDE + 1, 1000])
 def test_every_run_of_bytes_lies_whole_in_a_chunk(length):
-    text, width = np.random.default_rng(length).integers(255, size=length, dtype=np.uint8).tobytes(), quality.FILTER_WIDTH
-    chunks = [chunk.tobytes() for chunk in quality.chunks_of(text)]
+    text = np.random.default_rng(length).integers(255, size=length, dtype=np.uint8).tobytes()
+    chunks, width = [chunk.tobytes() for chunk in quality.chunks_of(text)], quality.FILTER_WIDTH
     assert chunks and all(any(text[start : start + width] in chunk for chunk in chunks) for start in range(length))
 
 
@@ -66,4 +66,5 @@ def test_held_out_accuracy(spark, large_dir):
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean([row["predicted"] == label for row in rows if row["held_out"] and row["quality"] == label]) > 0.97
+        right = [row["predicted"] == label for row in rows if row["held_out"] and row["quality"] == label]
+        assert np.mean(right) > 0.97

@@ -37,7 +37,9 @@ def lowest_reachable(points, labels, max_distance=4):
     return labels
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "A b\tC", "a b c d", "a b c d e", "É\xa0x\x1cy Z " * 9, prose(1, 600)])
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "A b\tC", "a b c d", "a b c d e", "É\xa0x\x1cy Z " * 9, prose(1, 600)], ids=len
+)
 def test_fingerprint(text):
     assert simhash.fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
