@@ -15,7 +15,7 @@ from starhouse.llm.jobs import corpus_quality_network, load_tokenizer, pseudonym
 from starhouse.llm.pseudonyms import pseudonymise
 from starhouse.llm.quality_classifier import keep_good_documents
 from starhouse.llm.simhash import drop_near_duplicates
-from starhouse.session import build_session, materialized
+from starhouse.session import build_session, materialized_alone
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read back."""
-    docs = read_table(spark, "documents", sf_dir)
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to shared storage as Parquet and read back, and is removed once the next is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, "documents", sf_dir)
+        _, stage = STAGES[count - 1]
+        return materialized_alone(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":
