@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ def read_delimited(spark: SparkSession, folder: str, table: Table, line_end: str
         columnNameOfCorruptRecord=MALFORMED,
         enforceSchema=False,
         # The default null marker is empty text, which would turn a pair of quotes into null too.
-        nullValue="\uffff\uffff",
+        # One that is drawn afresh cannot be in a file that was written before.
+        nullValue=uuid.uuid4().hex,
     )
     return reader.csv(folder)
 

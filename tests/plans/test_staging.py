@@ -33,7 +33,7 @@ def test_omitted_columns_take_defaults_and_supplied_nulls_are_refused(spark):
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     marks = ['"', ",", "\\", "\n", "\r", " ", "é", "#", "\x00"]
     mixes = ["".join(mix) for length in range(4) for mix in itertools.product(marks, repeat=length)]
-    bodies = [None, "null", "x" * 2_000_000, *mixes]
+    bodies = [None, "null", "\uffff\uffff", "x" * 2_000_000, *mixes]
     times = itertools.cycle([None, datetime(2024, 3, 31, 2, 30, 0, 1), datetime(1970, 1, 1)])
     rows = [(number, next(times), body) for number, body in enumerate(bodies)]
     write_delimited(spark.createDataFrame(rows, NOTES.ddl), str(tmp_path / "text"))
