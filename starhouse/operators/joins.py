@@ -20,7 +20,10 @@ def lookup(
     There is no broadcast hint: Spark broadcasts ``table`` if its size allows, and otherwise
     shuffles both sides and splits the partitions of hot keys. It can only split a join whose sides
     have shuffles of their own, not ones shared with a neighbouring aggregate or join. So each lookup
-    scrambles the first key in its own way: that pairs the same rows, but matches no other shuffle.
+    also joins on a twin of the first key, scrambled in its own way, which matches no other shuffle. The
+    plain key stays in the condition, so a filter on it reaches the scans of both sides.
+
+    Where the rows of a hot key are narrow and alike, use :func:`starhouse.operators.skew.salted_lookup`.
 
     ``spread_by`` names an integer column by which rows with a null key are spread over the tasks.
     """
@@ -30,8 +33,8 @@ def lookup(
     is_text = isinstance(table.schema[first].dataType, StringType)
     probe, target = (f"{key} || '{seed}'" if is_text else f"{key} ^ {seed}L" for key in (first, renamed[first]))
     if spread_by:
-        probe = f"{first} IS NOT NULL AND coalesce({probe}, CAST({spread_by} AS {'string' if is_text else 'bigint'}))"
-    matches = [f"{probe} = {target}", *[f"{key} = {renamed[key]}" for key in others]]
+        probe = f"coalesce({probe}, CAST({spread_by} AS {'string' if is_text else 'bigint'}))"
+    matches = [f"{probe} = {target}", *[f"{key} = {found}" for key, found in renamed.items()]]
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 

@@ -8,32 +8,45 @@ from pyspark.sql import functions as F
 from starhouse.operators.components import through_links
 from starhouse.operators.joins import lookup
 from starhouse.operators.rows import union_all
-from starhouse.session import materialized
+from starhouse.operators.skew import Salts
+from starhouse.session import materialized, task_count
 
 STEPS_PER_BLOCK = 12  # steps in one plan, before the scores are written and convergence is tested
 
 
-def _flows(scores: DataFrame, shares: DataFrame) -> DataFrame:
-    """What each link delivers when every node passes on its score."""
-    sent = lookup(shares, scores.withColumnRenamed("node", "src"), "src")
-    return sent.selectExpr("dst AS node", "score * share AS score")
+class _Links:
+    """Links that are partitioned by source, so that passing scores along them shuffles only the sums.
+
+    If a source has too many links for one task, they are split and the scores are shuffled to meet them.
+    """
+
+    def __init__(self, shares: DataFrame):
+        self._salts = Salts(shares, "src")
+        self._keys = ["src", *self._salts.columns]
+        dealt = self._salts.dealt(shares, "dst").repartition(task_count(shares.sparkSession), *self._keys)
+        self.rows = dealt.sortWithinPartitions(*self._keys)
+
+    def flows(self, scores: DataFrame) -> DataFrame:
+        """What each link delivers when every node passes on its score."""
+        sent = self.rows.join(self._salts.repeated(scores.withColumnRenamed("node", "src")), self._keys)
+        return sent.selectExpr("dst AS node", "score * share AS score")
 
 
 def _added(parts: list[DataFrame]) -> DataFrame:
     return union_all(parts).groupBy("node").agg(F.expr("sum(score) AS score"))
 
 
-def _series(first_term: DataFrame, shares: DataFrame, damping: float, max_rest: float) -> list[DataFrame]:
+def _series(first_term: DataFrame, links: _Links, damping: float, max_rest: float) -> list[DataFrame]:
     """Partial sums of ``first_term`` passed on again and again, until all that is left is below ``max_rest``."""
     # A block is the sum of k consecutive terms. Passing it on k times gives the next block.
     block = first_term
     for _ in range(STEPS_PER_BLOCK - 1):
-        block = _added([first_term, _flows(block, shares)])
+        block = _added([first_term, links.flows(block)])
     blocks, decay = [materialized(block)], damping**STEPS_PER_BLOCK
     while (blocks[-1].agg(F.sum("score")).first()[0] or 0) * decay / (1 - decay) > max_rest:
         block = blocks[-1]
         for _ in range(STEPS_PER_BLOCK):
-            block = _added([_flows(block, shares)])
+            block = _added([links.flows(block)])
         blocks.append(materialized(block))
     return blocks
 
@@ -55,8 +68,13 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     ones = nodes.selectExpr("node", "1D AS score")
 
     # Only nodes that both receive and pass on need iterating. The others follow from one last step.
-    first_term = materialized(_added([_flows(ones, shares)]))
-    received = _series(first_term, through_links(shares), damping, tolerance * nodes.count())
-    scores = materialized(_added([ones, _flows(_added([ones, *received]), shares)]))
+    outer, inner = _Links(shares), _Links(through_links(shares))
+    first_term = materialized(_added([outer.flows(ones)]))
+    inner.rows.persist().count()  # a lost part of the cache is read again from the written links
+    try:
+        received = _series(first_term, inner, damping, tolerance * nodes.count())
+    finally:
+        inner.rows.unpersist()
+    scores = materialized(_added([ones, outer.flows(_added([ones, *received]))]))
     whole = scores.agg(F.sum("score")).first()[0]
     return scores.join(nodes, "node").select("node", (F.col("score") / F.lit(whole)).alias("rank"), "in_links")

@@ -1,11 +1,14 @@
-"""A many-to-one join that splits hot keys by their number of rows."""
+"""Many-to-one joins that split hot keys by their number of rows.
+
+Adaptive execution judges skew by compressed bytes, and so overlooks a hot key whose rows are narrow and alike.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.session import task_count
@@ -14,19 +17,32 @@ PARTS_PER_TASK = 4
 MOST_PARTS = 4000
 
 
-def _parts_per_key(rows: DataFrame, key: str) -> Column | None:
-    """The number of equal parts that each key's rows fill, or None if no key fills more than one.
+class Salts:
+    """Cuts each value of ``key``, null included, into as many equal parts as its rows in ``like`` fill.
 
-    The table is thought of as ``MOST_PARTS`` parts at most, so fewer keys than that are collected.
+    The rows are counted here. The whole table makes ``MOST_PARTS`` parts at most, so fewer keys than that are
+    collected. ``columns`` names the extra join key, and is empty if no value is hot.
     """
-    parts = min(task_count(rows.sparkSession) * PARTS_PER_TASK, MOST_PARTS)
-    counts = rows.groupBy(key).count().withColumn("parts", F.col("count") * parts / rows.agg(F.count("*")).scalar())
-    hot = {row[key]: math.ceil(row.parts) for row in counts.where("parts > 1 AND count > 1").collect()}
-    if not hot:
-        return None
-    of_nulls = hot.pop(None, 1)
-    listed = F.create_map(*[F.lit(item) for entry in hot.items() for item in entry])[F.col(key)] if hot else F.lit(1)
-    return F.when(F.col(key).isNull(), of_nulls).when(F.col(key).isin(*hot), listed).otherwise(1)
+
+    def __init__(self, like: DataFrame, key: str):
+        all_parts = min(task_count(like.sparkSession) * PARTS_PER_TASK, MOST_PARTS)
+        share = F.col("count") / like.agg(F.count("*")).scalar()
+        counts = like.groupBy(key).count().withColumn("parts", share * all_parts).where("parts > 1 AND count > 1")
+        hot = {row[key]: math.ceil(row.parts) for row in counts.collect()}
+        self.columns = ["_salt"] if hot else []
+        parts = F.when(F.col(key).isNull(), hot.pop(None, 1))
+        if hot:
+            listed = F.create_map(*[F.lit(item) for entry in hot.items() for item in entry])
+            parts = parts.when(F.col(key).isin(*hot), listed[F.col(key)])
+        self._parts = parts.otherwise(1)
+
+    def dealt(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Put each row in one part of its key, by the hash of the column ``spread_by``."""
+        return rows.withColumn("_salt", F.pmod(F.hash(spread_by), self._parts)) if self.columns else rows
+
+    def repeated(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every part of its key."""
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._parts - 1))) if self.columns else table
 
 
 def salted_lookup(
@@ -40,16 +56,9 @@ def salted_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, so that no task gets much more than its share.
 
-    Adaptive execution judges skew by compressed bytes, and so overlooks a hot key whose rows are narrow
-    and alike. Here the first key is counted, at once. The rows of a hot value, null included, are dealt
-    into parts by the column ``spread_by``, and its row of ``table`` is repeated for each part.
-
-    The count only spreads the work, so it may be taken on ``like``, a cheaper table with similar keys.
+    The first key is salted. Its count only spreads the work, so it may be taken on ``like``, a cheaper table
+    with similar keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    parts = _parts_per_key(rows if like is None else like, keys[0])
-    if parts is None:
-        return rows.join(table, keys, how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salts = Salts(rows if like is None else like, keys[0])
+    return salts.dealt(rows, spread_by).join(salts.repeated(table), keys + salts.columns, how).drop(*salts.columns)
