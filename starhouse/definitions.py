@@ -20,5 +20,5 @@ def with_shared_views(statement: str) -> str:
 
 def sql_definition(job: Callable) -> str | None:
     """The job's definition as one statement, or None if its result is an estimate or a model's output."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return with_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None

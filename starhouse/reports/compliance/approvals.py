@@ -9,6 +9,7 @@ from starhouse.operators.components import strong_components
 from starhouse.operators.joins import lookup
 from starhouse.operators.timeline import Timeline
 from starhouse.plans.actions import DECISIONS, actions_on_others_articles, logged_actions
+from starhouse.session import leaves_only_its_result
 from starhouse.sources.exports import Source
 from starhouse.sources.tables import ARTICLES
 
@@ -57,6 +58,7 @@ def published_without_approval(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+@leaves_only_its_result
 def approval_circles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sets of users who approve one another's articles, directly or around a circle of any length."""
     approvals = actions_on_others_articles(Source(spark, source_dir), "approve")

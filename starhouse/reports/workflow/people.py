@@ -9,9 +9,11 @@ from starhouse.operators.components import connected_components
 from starhouse.operators.joins import lookup
 from starhouse.operators.page_rank import page_rank
 from starhouse.plans.actions import DECISIONS, actions_on_others_articles, logged_actions
+from starhouse.session import leaves_only_its_result
 from starhouse.sources.exports import Source
 
 
+@leaves_only_its_result
 def collaboration_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The editorial communities: users connected, directly or through others, by work on the same articles.
 
@@ -24,6 +26,7 @@ def collaboration_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return connected_components(links).toDF("user_id", "group_id", "group_size")
 
 
+@leaves_only_its_result
 def reviewer_influence(spark: SparkSession, source_dir: str, damping: float = 0.85) -> DataFrame:
     """Rank the people on whom the workflow depends, by PageRank over who reviews and decides whose articles.
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.sources.files import Folder
 
 T = TypeVar("T")
+Job = Callable[..., DataFrame]
 
 # Results depend on none of these; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
@@ -127,6 +129,27 @@ def temporary_rows(spark: SparkSession) -> Iterator[None]:
             _rows_folder.reset(token)
 
 
+def leaves_no_rows(job: Job) -> Job:
+    """For a job whose result reads only stored tables: remove its intermediate tables when it returns."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_rows(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
+def leaves_only_its_result(job: Job) -> Job:
+    """For a job with many or large intermediate tables: write its result, and remove the others."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return materialized_alone(spark, lambda: job(spark, *arguments, **options))
+
+    return run
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that a small table does not idle the cluster."""
     if len(actions) < 2:
