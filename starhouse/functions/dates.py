@@ -6,7 +6,8 @@ every session time zone, also across a daylight-saving change.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,19 @@ def moment(value: datetime | date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
+def now() -> datetime:
+    """One reading of the clock, in UTC and without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days. Parquet can skip files by ranges, but not by a long list."""
+    numbers = {day.toordinal() for day in days}
+    firsts, lasts = (sorted(date.fromordinal(day) for day in numbers if day + step not in numbers) for step in (-1, 1))
+    ranges = [f"{column} >= DATE '{first}' AND {column} <= DATE '{last}'" for first, last in zip(firsts, lasts)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def within_days(at: Column | str, first_day: date, last_day: date) -> Column:
     """Whether ``at`` falls on one of the given days, in a form that reaches the Parquet scan. Never null."""
     at = _column(at)

@@ -12,7 +12,7 @@ from starhouse.functions.dates import moment
 from starhouse.functions.text import word_count
 from starhouse.operators.joins import lookup
 from starhouse.plans.star import open_star
-from starhouse.session import materialized
+from starhouse.session import leaves_only_its_result, materialized
 
 LONGEST_READ_SEC = 3600  # longer durations are pages left open, not reading
 LENGTH_BANDS = 96  # three to each doubling of the word count, which covers any text
@@ -34,6 +34,7 @@ def _typical_duration(training: DataFrame) -> Column:
     return F.when(F.col("is_anonymous"), curve(True)).otherwise(curve(False))
 
 
+@leaves_only_its_result
 def predict_read_duration(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, scored_from: date = date(2025, 7, 1)
 ) -> DataFrame:
@@ -44,7 +45,7 @@ def predict_read_duration(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     band = F.floor(3 * F.log2(word_count("content_text"))).cast("int").alias("band")
-    reads = star.with_article(
+    reads = star.reads_with_article(
         star.unchecked_reads("view_id", "article_id", "reader_id", "viewed_at", "view_duration"), band
     ).withColumn("is_anonymous", F.col("reader_id").isNull())
     is_scored = F.col("viewed_at") >= moment(scored_from)

@@ -75,6 +75,26 @@ class History:
         opening = compared.where(~state.eqNullSafe(F.coalesce("_before", "_stored")))
         return self._with_versions(dimension, timeline.following(opening, valid_to=F.col("valid_from")))
 
+    def splice(self, dimension: DataFrame, changes: DataFrame, sequence: str, keep_stored: bool) -> DataFrame:
+        """Like :meth:`merge_changes`, but a change of any date takes its place among the stored versions.
+
+        A version keeps its key as long as one starts at its time. One that no longer differs from the version
+        before it is dropped, unless ``keep_stored``.
+        """
+        start, is_real = [self.key, "valid_from"], F.col(self.key) != UNKNOWN
+        stored = dimension.withColumn(sequence, F.lit(-1)).select(*changes.columns)
+        decisive = self._decisive(changes.union(stored).where(is_real), sequence)
+        entries = materialized(decisive.join(dimension.select(*start, self.surrogate), start, "left"))
+        state, has_key = self._state(entries), F.col(self.surrogate).isNotNull()
+        timeline = Timeline(entries, [self.key], ["valid_from"])
+        opens = ~state.eqNullSafe(F.col("_before")) | (has_key & keep_stored)
+        opening = timeline.previous(entries, _before=state).where(opens)
+        periods = timeline.following(opening, valid_to=F.col("valid_from"))
+        versions = materialized(periods.withColumn("is_current", F.isnull("valid_to")).select(*dimension.columns))
+        first_key = next_key(dimension, self.surrogate)
+        added = with_surrogate_keys(versions.where(~has_key).drop(self.surrogate), self.surrogate, start, first_key)
+        return union_all([dimension.where(~is_real), versions.where(has_key), added])
+
     def backdated(self, dimension: DataFrame, changes: DataFrame, sequence: str) -> DataFrame:
         """The changes that are too old to apply and disagree with the version of their time.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,21 +93,6 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
-def span_of(batch: DataFrame, *columns: str) -> Column:
-    """A filter for the rows that lie within the batch's lowest and highest value of each column.
-
-    A redelivered row is identical to its first delivery, so only such stored rows can be repeats of
-    the batch. The filter reaches the scan, which then skips the files of all other deliveries.
-    """
-    types = dict(batch.dtypes)
-    limits = batch.selectExpr(*[f"CAST(array(min({name}), max({name})) AS array<string>)" for name in columns]).first()
-    ranges = [
-        F.col(name).between(F.lit(low).cast(types[name]), F.lit(high).cast(types[name]))
-        for name, (low, high) in zip(columns, limits)
-    ]
-    return reduce(and_, ranges)
-
-
 def unseen_rows(rows: DataFrame, stored: DataFrame, row_id: str) -> DataFrame:
     """The rows whose id is not stored yet, each once. Both steps share one shuffle."""
     return rows.dropDuplicates([row_id]).join(stored.select(row_id), row_id, "left_anti")

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from starhouse.operators.constraints import IntegrityError, integrity_faults
 from starhouse.operators.rows import row_counts, union_all
 from starhouse.plans import model
-from starhouse.plans.dimensions import LOAD_FINDINGS, first_load, load_findings, report_findings
-from starhouse.plans.fact_loads import replace_events, replace_reads
+from starhouse.plans.dimensions import (
+    LOAD_FINDINGS,
+    first_load,
+    load_findings,
+    note_first_load,
+    record_exports,
+    report_findings,
+)
+from starhouse.plans.fact_loads import replace_fact
 from starhouse.plans.facts import FactLoader, LogMatcher, in_calendar
 from starhouse.plans.star import DerivedStar, PublishedStar
 from starhouse.reports.readership.summary import READERSHIP_SUMMARY, summarize_readership
 from starhouse.reports.workflow.summary import WORKFLOW_SUMMARY, summarize_workflow
-from starhouse.session import concurrently
+from starhouse.session import concurrently, leaves_no_rows
 from starhouse.sources import tables
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
@@ -60,14 +67,19 @@ class Build:
             partial(self._write_once, table, partial(first_load, self.source, table, self.load_time))
             for table in model.DIMENSIONS
         ]
+        loads += [
+            partial(self._once, [companion], partial(record_exports, self.draft, self.source, dimension))
+            for dimension, companion in model.COMPANIONS.items()
+        ]
         report = partial(report_findings, self.draft, self.source, model.DIMENSIONS)
         concurrently(self.source.spark, [*loads, partial(self._once, [LOAD_FINDINGS], report)])
+        note_first_load(self.draft, model.DIMENSIONS, self.load_time)
 
     def load_workflow_fact(self) -> None:
-        self._once([model.FACT_AUDIT_LOG, model.REJECTED_EVENTS], partial(replace_events, self.draft, self._loader))
+        self._load_fact(model.EVENTS)
 
     def load_read_fact(self) -> None:
-        self._once([model.FACT_ARTICLE_VIEW, model.REJECTED_READS], partial(replace_reads, self.draft, self._loader))
+        self._load_fact(model.READS)
 
     def run(self) -> Release:
         """Finish the build and replace the earlier warehouse as a whole."""
@@ -84,6 +96,9 @@ class Build:
         )
         return self.draft.commit(build_id=self.build_id)
 
+    def _load_fact(self, feed: model.Feed) -> None:
+        self._once([feed.fact, feed.quarantine], partial(replace_fact, self.draft, self._loader, feed))
+
     def _write_once(self, table: Table, rows: Callable[[], DataFrame]) -> None:
         self._once([table], lambda: self.draft.replace(table, rows()))
 
@@ -109,6 +124,7 @@ def _table_counts(release: Release) -> DataFrame:
     return row_counts({table.name: release.read(table) for table in model.WAREHOUSE_TABLES})
 
 
+@leaves_no_rows
 def build_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
 ) -> DataFrame:
@@ -131,6 +147,7 @@ def warehouse_row_counts(spark: SparkSession, source_dir: str, warehouse_dir: st
     return counts.withColumn("row_count", F.col("row_count") + has_unknown_member.cast("int"))
 
 
+@leaves_no_rows
 def resume_warehouse_build(
     spark: SparkSession, source_dir: str, warehouse_dir: str, load_time: datetime = model.FIRST_LOAD
 ) -> DataFrame:
@@ -160,8 +177,8 @@ def gate_violations(source: Source) -> dict[str, DataFrame]:
         for rule, (dimension, column) in _WIDTH_RULES.items()
     }
     matcher, only_misdated = LogMatcher(source), "reason = 'outside_calendar'"
-    events = matcher.refused_events(source[tables.AUDIT_LOG].where(~in_calendar("acted_at")))
-    reads = matcher.refused_reads(source[tables.VIEW_LOG].where(~in_calendar("viewed_at")))
+    events = matcher.refused(model.EVENTS, source[tables.AUDIT_LOG].where(~in_calendar("acted_at")))
+    reads = matcher.refused(model.READS, source[tables.VIEW_LOG].where(~in_calendar("viewed_at")))
     violations["audit_date"] = events.where(only_misdated).select("log_id", "acted_at")
     violations["view_date"] = reads.where(only_misdated).select("view_id", "viewed_at")
     return {
@@ -170,6 +187,7 @@ def gate_violations(source: Source) -> dict[str, DataFrame]:
     }
 
 
+@leaves_no_rows
 def warehouse_publish_gate(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import date_key, date_names, date_parts
+from starhouse.functions.dates import date_key, date_names, date_parts, now
 from starhouse.operators.constraints import IntegrityError, oversized_values
 from starhouse.operators.history import new_members
 from starhouse.operators.joins import lookup
@@ -19,6 +19,7 @@ from starhouse.operators.rows import (
     as_declared,
     date_series,
     distinct_members,
+    latest_rows,
     literal_rows,
     union_all,
     with_constants,
@@ -26,11 +27,11 @@ from starhouse.operators.rows import (
 )
 from starhouse.plans import model
 from starhouse.plans.actions import action_level
-from starhouse.session import concurrently, materialized
+from starhouse.session import concurrently, leaves_no_rows, materialized
 from starhouse.sources import tables
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
-from starhouse.sources.store import Draft, Store
+from starhouse.sources.store import Draft, Release, Store
 
 logger = logging.getLogger(__name__)
 
@@ -138,6 +139,37 @@ def report_findings(draft: Draft, source: Source, dimensions: Sequence[Table]) -
         logger.warning("%s.%s: %s for %d members; see %s", *kind, LOAD_FINDINGS.name)
 
 
+def keep_latest(draft: Draft, table: Table, records: DataFrame) -> DataFrame:
+    """Keep each member's latest record, of those stored and those given, and return the table.
+
+    Any change is later than a master row, and of two master rows the given one wins.
+    """
+    given = records.select(*[name for name in table.columns if name in records.columns], F.lit(True).alias("is_given"))
+    both = draft.read(table).unionByName(given, allowMissingColumns=True)
+    return draft.replace(table, latest_rows(both, table.key, ["changed_at", "change_id", "is_given"])).rows()
+
+
+def record_exports(draft: Draft, source: Source, dimension: Table) -> None:
+    """Take the source's master rows into the dimension's companion table, if it has one."""
+    if dimension is model.DIM_USER:
+        users = with_clearance(source, source[tables.STAFF_USERS])
+        keep_latest(draft, model.USER_RECORDS, with_constants(users, model.FIRST_VERSION))
+    elif dimension is model.DIM_ARTICLE:
+        exported = source[tables.ARTICLES].select(*model.ARTICLE_DETAILS.columns)
+        purged = draft.read(model.ARTICLE_DETAILS).join(exported, "article_id", "left_anti")
+        draft.replace(model.ARTICLE_DETAILS, exported.unionByName(purged))
+
+
+def note_first_load(draft: Draft, dimensions: Sequence[Table], load_time: datetime) -> None:
+    for dimension in set(dimensions) & set(model.HISTORIES):
+        draft.notes[f"{dimension.name}_start"] = load_time.isoformat()
+
+
+def history_start(release: Release, dimension: Table) -> datetime:
+    """The time of a Type 2 dimension's first load. The changes up to then are part of its first versions."""
+    return datetime.fromisoformat(release.notes.get(f"{dimension.name}_start", model.FIRST_LOAD.isoformat()))
+
+
 def load_dimensions(draft: Draft, source: Source, dimensions: Sequence[Table], load_time: datetime) -> None:
     """Replace the dimensions and their findings.
 
@@ -150,25 +182,38 @@ def load_dimensions(draft: Draft, source: Source, dimensions: Sequence[Table], l
     def load(dimension: Table) -> None:
         draft.replace(dimension, first_load(source, dimension, load_time))
 
+    def record(dimension: Table) -> None:
+        draft.folders.pop(model.COMPANIONS[dimension].name, None)
+        record_exports(draft, source, dimension)
+
     if dimensions:
-        report = partial(report_findings, draft, source, dimensions)
-        concurrently(source.spark, [*[partial(load, dimension) for dimension in dimensions], report])
+        steps = [partial(load, dimension) for dimension in dimensions]
+        steps += [partial(record, dimension) for dimension in dimensions if dimension in model.COMPANIONS]
+        concurrently(source.spark, [*steps, partial(report_findings, draft, source, dimensions)])
+        note_first_load(draft, dimensions, load_time)
 
 
-def add_new_members(draft: Draft, source: Source, dimensions: Sequence[Table], load_time: datetime) -> None:
+def add_new_members(draft: Draft, source: Source, dimensions: Sequence[Table], load_time: datetime | None) -> None:
     """Make sure that the dimensions exist and know every record of their master tables.
 
-    Existing members are left alone. A master that has not been delivered anew is not read again.
+    New members are valid from ``load_time``. Without one, that is the present for a stored dimension, and the time
+    of the first export for a first load. Existing members are left alone, and a master that has not been
+    delivered anew is not read again.
     """
+    arrival = load_time or now()
     for dimension in dimensions:
         if dimension in _MASTERS:
             note, delivery = f"{dimension.name}_delivery", source.fingerprint(_MASTERS[dimension])
             if dimension in draft and draft.notes.get(note) != delivery:
                 surrogate, natural = model.dimension_keys(dimension)
                 added = new_members(draft.read(dimension), members(source, dimension), natural, surrogate)
-                draft.append(dimension, _as_first_rows(added, dimension, load_time))
+                draft.append(dimension, _as_first_rows(added, dimension, arrival))
+                record_exports(draft, source, dimension)
+            elif dimension in draft and model.COMPANIONS.get(dimension, dimension) not in draft:
+                record_exports(draft, source, dimension)
             draft.notes[note] = delivery
-    load_dimensions(draft, source, [dimension for dimension in dimensions if dimension not in draft], load_time)
+    missing = [dimension for dimension in dimensions if dimension not in draft]
+    load_dimensions(draft, source, missing, load_time or model.FIRST_LOAD)
 
 
 def add_new_actions(draft: Draft, log: DataFrame) -> DataFrame:
@@ -177,6 +222,7 @@ def add_new_actions(draft: Draft, log: DataFrame) -> DataFrame:
     return draft.append(model.DIM_ACTION, added).rows()
 
 
+@leaves_no_rows
 def _reload(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, dimension: Table, load_time: datetime
 ) -> DataFrame:

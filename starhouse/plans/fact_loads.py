@@ -9,40 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import within_days
+from starhouse.operators.keys import UNKNOWN
 from starhouse.plans import model
 from starhouse.plans.dimensions import add_new_actions, add_new_members
-from starhouse.plans.facts import FactLoader
+from starhouse.plans.facts import FactLoader, reader_columns
+from starhouse.session import leaves_no_rows
 from starhouse.sources.exports import Source
 from starhouse.sources.store import Draft, Release, Store
 from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
 
 
-def prepare_workflow_dimensions(draft: Draft, source: Source, log: DataFrame, load_time: datetime) -> None:
+def prepare_workflow_dimensions(draft: Draft, source: Source, log: DataFrame, load_time: datetime | None) -> None:
     """Make sure that the workflow fact's dimensions know the source's members and the actions in ``log``."""
     if model.DIM_ACTION in draft:
         add_new_actions(draft, log)
     add_new_members(draft, source, model.dimensions_of(model.FACT_AUDIT_LOG), load_time)
 
 
-def prepare_read_dimensions(draft: Draft, source: Source, load_time: datetime) -> None:
+def prepare_read_dimensions(draft: Draft, source: Source, load_time: datetime | None) -> None:
     """Make sure that the read fact's dimensions know the source's members."""
     add_new_members(draft, source, model.dimensions_of(model.FACT_ARTICLE_VIEW), load_time)
 
 
-def replace_events(draft: Draft, loader: FactLoader) -> None:
-    """Replace the workflow fact and its quarantine from the whole log."""
-    written = draft.replace(model.FACT_AUDIT_LOG, loader.screened_events(loader.source[AUDIT_LOG]))
-    draft.replace(model.REJECTED_EVENTS, written.refused())
-
-
-def replace_reads(draft: Draft, loader: FactLoader) -> None:
-    """Replace the read fact and its quarantine from the whole log."""
-    written = draft.replace(model.FACT_ARTICLE_VIEW, loader.screened_reads(loader.source[VIEW_LOG]))
-    draft.replace(model.REJECTED_READS, written.refused())
+def replace_fact(draft: Draft, loader: FactLoader, feed: model.Feed) -> None:
+    """Replace a fact and its quarantine from the whole log."""
+    log = loader.source[feed.log]
+    draft.replace_all({feed.fact: loader.fact_rows(feed, log), feed.quarantine: loader.refused(feed, log)})
 
 
+@leaves_no_rows
 def fact_audit_log(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Load the workflow fact: one row per editorial event, with its dimension keys and measures.
 
@@ -50,13 +47,14 @@ def fact_audit_log(
     """
     source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
     prepare_workflow_dimensions(draft, source, source[AUDIT_LOG], load_time)
-    replace_events(draft, FactLoader(source, draft))
+    replace_fact(draft, FactLoader(source, draft), model.EVENTS)
     stored = draft.commit().read(model.FACT_AUDIT_LOG)
     return stored.drop("actor_level", "acted_at", "export_date", "run_no", "month_id")
 
 
+@leaves_no_rows
 def fact_article_view(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Load the read fact: one row per read, with anonymous and unmatched readers as the unknown members.
 
@@ -64,7 +62,7 @@ def fact_article_view(
     """
     source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
     prepare_read_dimensions(draft, source, load_time)
-    replace_reads(draft, FactLoader(source, draft))
+    replace_fact(draft, FactLoader(source, draft), model.READS)
     return draft.commit().read(model.FACT_ARTICLE_VIEW).drop("reader_id", "viewed_at", "export_date", "month_id")
 
 
@@ -82,36 +80,51 @@ def reads_by_natural_keys(release: Release) -> DataFrame:
     )
 
 
-def ensure_read_fact(store: Store, source: Source, load_time: datetime) -> None:
+def ensure_read_fact(store: Store, source: Source, load_time: datetime | None) -> None:
     """Publish a first load of the read fact unless the warehouse already holds one."""
     draft = store.draft()
     if model.FACT_ARTICLE_VIEW not in draft:
         prepare_read_dimensions(draft, source, load_time)
-        replace_reads(draft, FactLoader(source, draft))
+        replace_fact(draft, FactLoader(source, draft), model.READS)
         draft.commit()
 
 
 def reload_read_month(draft: Draft, source: Source, month_id: int) -> None:
-    """Load one month of the read fact again, and of its quarantine. Other months' files stay as they are."""
+    """Load one month of the read fact again, and of its quarantine. Other months' files stay as they are.
+
+    A read whose reader has been identified keeps that version, clearance and department, so a reload undoes
+    neither a repair nor a load against history.
+    """
     year, month = divmod(month_id, 100)
     in_month = within_days("viewed_at", date(year, month, 1), date(year, month, monthrange(year, month)[1]))
-    reads = FactLoader(source, draft).screened_reads(source[VIEW_LOG].where(in_month))
-    refused = draft.replace_partitions(model.FACT_ARTICLE_VIEW, [month_id], reads).refused()
-    draft.replace(model.REJECTED_READS, draft.read(model.REJECTED_READS).where(~in_month).unionByName(refused))
+    loader, log = FactLoader(source, draft), source[VIEW_LOG].where(in_month)
+    identified = draft.read(model.FACT_ARTICLE_VIEW, [month_id]).where(F.col("user_sk") != UNKNOWN)
+    settled = identified.select("view_id", "reader_id", F.struct(*reader_columns()).alias("settled"))
+    reads = loader.fact_rows(model.READS, log).join(settled, ["view_id", "reader_id"], "left")
+    kept = {name: F.coalesce(f"settled.{name}", name) for name in reader_columns()}
+    draft.replace_partitions(model.FACT_ARTICLE_VIEW, [month_id], reads.withColumns(kept))
+    others = draft.read(model.REJECTED_READS).where(~in_month)
+    draft.replace(model.REJECTED_READS, others.unionByName(loader.refused(model.READS, log)))
 
 
+@leaves_no_rows
 def write_partitioned_fact(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, month_id: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    month_id: int | None = None,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Lay out the read fact by month, reload one month (the latest by default) and describe each month.
 
     Month folders and date-ordered files do the work of a date index: a range of days opens only the
-    folders it covers and skips row groups within them.
+    folders it covers, and skips the files of other days within them.
     """
     source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
-    ensure_read_fact(store, source, model.FIRST_LOAD)
+    ensure_read_fact(store, source, load_time)
     draft = store.draft()
     if month_id := month_id or max(draft.partitions(model.FACT_ARTICLE_VIEW), default=None):
+        prepare_read_dimensions(draft, source, load_time)
         reload_read_month(draft, source, month_id)
         draft.commit()
     return (

@@ -6,13 +6,15 @@ two large tables, and article text never reaches a shuffle.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_key, elapsed_seconds, month_key, within_days
 from starhouse.functions.measures import escalation_flag, null_default
 from starhouse.functions.text import text_key, word_count
-from starhouse.operators.constraints import Rules, meets_all, refused_rows, screened
+from starhouse.operators.constraints import Rules, meets_all, refused_rows
 from starhouse.operators.history import current_rows
 from starhouse.operators.joins import lookup
 from starhouse.operators.keys import UNKNOWN
@@ -34,8 +36,8 @@ def event_rules() -> Rules:
     """What a matched workflow event needs in order to be loaded."""
     return {
         "unknown_article": F.expr("article_sk IS NOT NULL"),
-        "unknown_user": F.expr("is_staff IS NOT NULL AND (user_sk IS NOT NULL OR security_level IS NULL)"),
-        "unknown_role": F.expr("security_level IS NOT NULL"),
+        "unknown_user": F.expr("is_staff IS NOT NULL AND (user_sk IS NOT NULL OR actor_level IS NULL)"),
+        "unknown_role": F.expr("actor_level IS NOT NULL"),
         "unknown_department": F.expr("department_sk IS NOT NULL"),
         "outside_calendar": in_calendar("acted_at"),
     }
@@ -62,16 +64,33 @@ def with_read_columns(log: DataFrame) -> DataFrame:
 def reader_columns() -> dict[str, Column]:
     """The read fact's reader columns, with the unknown members wherever the lookup found nothing."""
     return {
-        "user_id": F.expr(f"if(user_sk <> {UNKNOWN}, reader_id, {UNKNOWN})"),
+        "user_id": F.expr(f"if(user_sk <> {UNKNOWN}, user_id, {UNKNOWN})"),
         "department_id": F.expr(f"if(department_sk <> {UNKNOWN}, department_id, {UNKNOWN})"),
         "user_sk": null_default("user_sk", UNKNOWN),
         "department_sk": null_default("department_sk", UNKNOWN),
-        "security_level": null_default("security_level", 0).cast("smallint"),
+        "security_level": null_default("actor_level", 0).cast("smallint"),
     }
 
 
+def stored_articles(release: Release) -> DataFrame:
+    """Every article that has ever been exported, with the export's columns as last merged, and ``article_sk``."""
+    return release.read(model.DIM_ARTICLE).join(release.read(model.ARTICLE_DETAILS), "article_id")
+
+
+def _for_events(articles: DataFrame) -> DataFrame:
+    return articles.select(
+        "article_id",
+        "article_sk",
+        "created_at",
+        "category_id",
+        "tag_id",
+        F.col("security_level").alias("required_level"),
+        word_count("content_text").alias("article_word_count"),
+    )
+
+
 def _with_event_columns(matched: DataFrame) -> DataFrame:
-    return matched.withColumnRenamed("security_level", "actor_level").withColumns(
+    return matched.withColumns(
         {
             "action_key": text_key("action_name"),
             "date_id": date_key("acted_at"),
@@ -86,106 +105,111 @@ class LogMatcher:
     """Matches any part of a log to the master tables, and decides which rows can be loaded.
 
     It needs no warehouse: natural keys stand in for surrogate keys, which is enough for checks and
-    for reports on fresh exports. ``staff`` replaces the exported users by more recent records.
+    for reports on fresh exports.
     """
 
-    def __init__(self, source: Source, staff: DataFrame | None = None):
+    def __init__(self, source: Source):
         self.source = source
-        self._staff = staff
 
     def match_events(self, log: DataFrame) -> DataFrame:
         """Every row of a workflow log, with what is known of its article and its user."""
-        articles = self._finished(self._workflow_articles())
-        return self.with_users(lookup(log, articles, "article_id", "left"), "log_id", "acted_at")
+        return self.with_users(lookup(log, self._event_articles, "article_id", "left"), "log_id", "acted_at")
 
     def match_reads(self, log: DataFrame) -> DataFrame:
         """Every row of a read log, with its article's key if the article is known."""
-        articles = self._keyed(self.source[ARTICLES].select("article_id"), model.DIM_ARTICLE)
-        return lookup(log, self._finished(articles), "article_id", "left")
+        return lookup(log, self._read_articles, "article_id", "left")
 
     def with_users(self, rows: DataFrame, row_id: str, row_time: str) -> DataFrame:
-        """Add ``is_staff``, ``security_level``, ``department_id`` and both keys; all null if unknown.
+        """Add ``is_staff``, ``actor_level``, ``department_id`` and both keys; all null if unknown.
 
         Here a user has one record for all time, so ``row_time`` plays no part.
         """
-        records = self.source[STAFF_USERS] if self._staff is None else self._staff
-        staff = with_clearance(self.source, records, "left").selectExpr(
-            "user_id", "true AS is_staff", "security_level", "department_id"
-        )
-        staff = self._with_department_key(self._keyed(staff, model.DIM_USER))
-        return lookup(rows, self._finished(staff), "user_id", "left", spread_by=row_id)
+        return lookup(rows, self._users, "user_id", "left", spread_by=row_id)
 
     def events(self, log: DataFrame) -> DataFrame:
         """The events of ``log`` that can be loaded, each once and with the workflow fact's measures."""
-        accepted = self.match_events(log.distinct()).where(meets_all(event_rules()))
-        return self._keyed(_with_event_columns(accepted), model.DIM_ACTION)
-
-    def refused_events(self, log: DataFrame) -> DataFrame:
-        """The events of ``log`` that cannot be loaded, each once and with a reason."""
-        return refused_rows(self.match_events(log), event_rules()).select(*log.columns, "reason").distinct()
-
-    def refused_reads(self, log: DataFrame) -> DataFrame:
-        """The reads of ``log`` that cannot be loaded, each once and with a reason."""
-        return refused_rows(self.match_reads(log), read_rules()).select(*log.columns, "reason").distinct()
-
-    def _workflow_articles(self) -> DataFrame:
-        articles = self.source[ARTICLES].select(
-            "article_id",
-            "created_at",
-            "category_id",
-            "tag_id",
-            F.col("security_level").alias("required_level"),
-            word_count("content_text").alias("article_word_count"),
+        return self._keyed(_with_event_columns(self.loadable(model.EVENTS, log.distinct())), model.DIM_ACTION)
+
+    def loadable(self, feed: model.Feed, log: DataFrame) -> DataFrame:
+        """The matched rows of ``log`` that the feed's fact can take."""
+        matched, rules = self._matched(feed, log)
+        return matched.where(meets_all(rules))
+
+    def refused(self, feed: model.Feed, log: DataFrame) -> DataFrame:
+        """The other rows of ``log``, each once and with a reason."""
+        return refused_rows(*self._matched(feed, log)).select(*log.columns, "reason").distinct()
+
+    def _matched(self, feed: model.Feed, log: DataFrame) -> tuple[DataFrame, Rules]:
+        if feed is model.EVENTS:
+            return self.match_events(log), event_rules()
+        return self.match_reads(log), read_rules()
+
+    @cached_property
+    def _event_articles(self) -> DataFrame:
+        return _for_events(self._keyed(self.source[ARTICLES], model.DIM_ARTICLE))
+
+    @cached_property
+    def _read_articles(self) -> DataFrame:
+        return self._keyed(self.source[ARTICLES].select("article_id"), model.DIM_ARTICLE)
+
+    @cached_property
+    def _users(self) -> DataFrame:
+        staff = with_clearance(self.source, self.source[STAFF_USERS], "left").selectExpr(
+            "user_id", "true AS is_staff", "security_level AS actor_level", "department_id"
         )
-        return self._keyed(articles, model.DIM_ARTICLE)
-
-    def _with_department_key(self, staff: DataFrame) -> DataFrame:
         departments = self._keyed(self.source[DEPARTMENTS].select("department_id"), model.DIM_DEPARTMENT)
-        return lookup(staff, departments, "department_id", "left")
+        return lookup(self._keyed(staff, model.DIM_USER), departments, "department_id", "left")
 
     def _keyed(self, rows: DataFrame, dimension: Table) -> DataFrame:
         surrogate, natural = model.dimension_keys(dimension)
         return rows.withColumn(surrogate, F.col(natural))
 
-    def _finished(self, table: DataFrame) -> DataFrame:
-        """A lookup table in the form in which it meets the log."""
-        return table
-
 
 class FactLoader(LogMatcher):
-    """Makes whole fact rows, with surrogate keys from the current versions in stored ``dimensions``."""
+    """Makes whole fact rows from the current state of stored ``dimensions``.
+
+    A row's clearance comes from the very version that it points at, so the two cannot disagree. The lookup
+    tables are written out, or Spark would have to shuffle the log before it could see that they are small.
+    """
 
-    def __init__(self, source: Source, dimensions: Release, staff: DataFrame | None = None):
-        super().__init__(source, staff)
-        self.dimensions = dimensions
+    def __init__(self, source: Source, dimensions: Release, run_no: int = 0):
+        super().__init__(source)
+        self.dimensions, self.run_no = dimensions, run_no
 
-    def screened_events(self, log: DataFrame, run_no: int = 0) -> DataFrame:
-        """Each event of ``log`` once, as a row of the workflow fact or as a refusal."""
-        rows = _with_event_columns(screened(self.match_events(log.distinct()), event_rules(), log.columns))
-        return self._keyed(rows, model.DIM_ACTION).withColumn("run_no", F.lit(run_no))
+    def fact_rows(self, feed: model.Feed, log: DataFrame) -> DataFrame:
+        """The rows of ``log`` that can be loaded, each once, as rows of the feed's fact."""
+        if feed is model.EVENTS:
+            return self.events(log).withColumn("run_no", F.lit(self.run_no))
+        return self.with_readers(with_read_columns(self.loadable(feed, log.distinct())))
 
-    def screened_reads(self, log: DataFrame) -> DataFrame:
-        """Each read of ``log`` once, as a row of the read fact or as a refusal."""
-        matched = self.with_users(self.match_reads(log.distinct()), "view_id", "viewed_at")
-        return with_read_columns(screened(matched, read_rules(), log.columns)).withColumns(reader_columns())
+    def with_readers(self, reads: DataFrame) -> DataFrame:
+        """Give reads, whose ``user_id`` is as logged, the read fact's :func:`reader_columns`."""
+        return self.with_users(reads, "view_id", "viewed_at").withColumns(reader_columns())
 
-    def _workflow_articles(self) -> DataFrame:
-        articles = super()._workflow_articles()
+    @cached_property
+    def _event_articles(self) -> DataFrame:
+        articles = _for_events(stored_articles(self.dimensions))
         for dimension in (model.DIM_CATEGORY, model.DIM_TAG):
             surrogate, natural = model.dimension_keys(dimension)
             if_known = F.when(F.col(surrogate).isNotNull(), F.col(natural))
             articles = self._keyed(articles, dimension).withColumn(natural, if_known)
-        return articles
+        return materialized(articles)
+
+    @cached_property
+    def _read_articles(self) -> DataFrame:
+        return materialized(stored_articles(self.dimensions).select("article_id", "article_sk"))
 
-    def _with_department_key(self, staff: DataFrame) -> DataFrame:
-        return self._keyed(staff, model.DIM_DEPARTMENT)
+    @cached_property
+    def _users(self) -> DataFrame:
+        recorded = self.dimensions.read(model.USER_RECORDS).select("user_id", "department_id")
+        without_role = self.source[STAFF_USERS].select(*recorded.columns).join(recorded, "user_id", "left_anti")
+        staff = recorded.unionByName(without_role).withColumn("is_staff", F.lit(True))
+        versions = current_rows(self.dimensions.read(model.DIM_USER))
+        levels = versions.selectExpr("user_id", "user_sk", "security_level AS actor_level")
+        return materialized(self._keyed(staff.join(levels, "user_id", "left"), model.DIM_DEPARTMENT))
 
     def _keyed(self, rows: DataFrame, dimension: Table) -> DataFrame:
         surrogate, natural = model.dimension_keys(dimension)
         stored = self.dimensions.read(dimension)
         keys = (current_rows(stored) if dimension in model.HISTORIES else stored).select(surrogate, natural)
         return lookup(rows, keys, natural, "left")
-
-    def _finished(self, table: DataFrame) -> DataFrame:
-        """Written out, or Spark would have to shuffle the log before it could see that the table is small."""
-        return materialized(table)

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.rows import latest_rows, span_of, union_all, unseen_rows
+from starhouse.functions.dates import month_key
+from starhouse.operators.constraints import IntegrityError
 from starhouse.plans import model
-from starhouse.plans.dimensions import with_clearance
 from starhouse.plans.fact_loads import prepare_read_dimensions, prepare_workflow_dimensions
 from starhouse.plans.facts import FactLoader
-from starhouse.plans.merges import merge_user_extract
+from starhouse.plans.merges import change_feed, follow_user_changes
+from starhouse.session import concurrently, leaves_no_rows, materialized
 from starhouse.sources.exports import Source
+from starhouse.sources.redelivery import not_yet_stored
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Draft, Store, Written
-from starhouse.sources.tables import AUDIT_LOG, STAFF_USERS, USER_CHANGES, VIEW_LOG
+from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
 
 READ_BATCHES = Table(
     "ReadBatches",
@@ -25,9 +28,6 @@ READ_BATCHES = Table(
     key_size=2,
 )
 
-# The newest change received for each user, kept so that a late older change cannot undo it.
-LATEST_USER_CHANGES = Table("LatestUserChanges", USER_CHANGES.fields)
-
 REFRESH_CUTOFFS = (date(2024, 4, 1), date(2025, 1, 1))
 
 
@@ -38,20 +38,36 @@ def exported_between(rows: DataFrame, exported_from: date | None, exported_befor
     return rows.where(F.col("export_date") < exported_before) if exported_before else rows
 
 
-def append_reads(draft: Draft, source: Source, log: DataFrame) -> Written:
-    """Add the reads of ``log`` that the fact or its quarantine lacks, and return what the fact received.
+def append_new_rows(draft: Draft, loader: FactLoader, feed: model.Feed, log: DataFrame, retry: bool = True) -> Written:
+    """Add the rows of ``log`` that the feed's fact lacks, quarantine those it cannot take, and return the former.
 
-    A late read becomes a new file in its own month; no stored file is rewritten.
+    With ``retry``, the waiting rows that can now be loaded go the same way, and leave the quarantine. A late row
+    becomes a new file in its own month; no stored file of the fact is rewritten.
     """
-    span = span_of(log, "view_id", "export_date")
-    targets = (model.FACT_ARTICLE_VIEW, model.REJECTED_READS)
-    stored = union_all(draft.read(table).where(span).select("view_id") for table in targets)
-    new_reads = FactLoader(source, draft).screened_reads(unseen_rows(log, stored, "view_id"))
-    written = draft.append(model.FACT_ARTICLE_VIEW, new_reads)
-    draft.append(model.REJECTED_READS, written.refused())
-    return written
+    waiting = draft.read(feed.quarantine).select(*log.columns)
+    if retry := retry and feed.quarantine in draft:
+        log = log.union(materialized(loader.loadable(feed, waiting).select(*log.columns)))
+    unseen = not_yet_stored(draft, feed.fact, log.withColumn("month_id", month_key(feed.time)))
+    new_rows = materialized(unseen.select(*log.columns))
+    load = partial(draft.append, feed.fact, loader.fact_rows(feed, new_rows))
+
+    def quarantine() -> None:
+        if retry:
+            draft.replace(feed.quarantine, loader.refused(feed, waiting.union(new_rows)))
+        else:
+            draft.append(feed.quarantine, not_yet_stored(draft, feed.quarantine, loader.refused(feed, new_rows)))
+
+    return concurrently(draft.spark, [load, quarantine])[0]
+
+
+def append_reads(draft: Draft, source: Source, log: DataFrame) -> Written:
+    """Add a batch of reads. Waiting reads are tried again whenever articles have been delivered since."""
+    articles = draft.folders[model.ARTICLE_DETAILS.name]
+    retry, draft.notes["reads_tried_with"] = draft.notes.get("reads_tried_with") != articles, articles
+    return append_new_rows(draft, FactLoader(source, draft), model.READS, log, retry)
 
 
+@leaves_no_rows
 def incremental_view_load(
     spark: SparkSession,
     source_dir: str,
@@ -59,16 +75,18 @@ def incremental_view_load(
     batch_no: int,
     exported_from: date | None = None,
     exported_before: date | None = None,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Add one batch of exported reads to the read fact, and return the log of all batches by month.
 
     Batches are numbered in rising order. One that is recorded as loaded is skipped, so a stopped
     schedule can simply start over. Reads that come again under a new number are not added twice.
+    A read whose article is missing waits in the quarantine, and is added with the batch that brings the article.
     """
     source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     draft = store.draft()
     if batch_no > draft.notes.get("last_read_batch", 0):
-        prepare_read_dimensions(draft, source, model.FIRST_LOAD)
+        prepare_read_dimensions(draft, source, load_time)
         added = append_reads(draft, source, exported_between(source[VIEW_LOG], exported_from, exported_before))
         added_by_month = added.rows().groupBy("month_id").agg(F.count("*").alias("added_rows"))
         stored_by_month = (
@@ -86,21 +104,9 @@ def _last_export(rows: DataFrame) -> date | None:
     return rows.agg(F.max("export_date")).first()[0]
 
 
-def _current_users(draft: Draft, source: Source) -> DataFrame:
-    """Each user's latest change so far, or else their exported record."""
-    changed = draft.read(LATEST_USER_CHANGES).select(*STAFF_USERS.columns)
-    return source[STAFF_USERS].join(changed, "user_id", "left_anti").unionByName(changed)
-
-
-def _update_users(draft: Draft, source: Source, changes: DataFrame, known_at: datetime) -> None:
-    """Take in the changes whose role exists, and version the users who are now different."""
-    usable = with_clearance(source, changes, "left_semi")
-    latest = latest_rows(draft.read(LATEST_USER_CHANGES).unionByName(usable), ["user_id"], ["changed_at", "change_id"])
-    records = draft.replace(LATEST_USER_CHANGES, latest).rows()
-    merge_user_extract(draft, source, records.select(*STAFF_USERS.columns), known_at)
-
-
-def refresh_workflow(source: Source, store: Store, exported_before: date | None = None) -> None:
+def refresh_workflow(
+    source: Source, store: Store, exported_before: date | None = None, load_time: datetime | None = None
+) -> None:
     """One run: take the exports since the last run, update the users, then append new and waiting events.
 
     The users, the facts, the waiting events and the day reached are published together. A run up to a
@@ -112,24 +118,27 @@ def refresh_workflow(source: Source, store: Store, exported_before: date | None
     if exported_from and exported_before and exported_before <= exported_from:
         return
     events = exported_between(source[AUDIT_LOG], exported_from, exported_before)
-    changes = exported_between(source[USER_CHANGES], exported_from, exported_before)
+    changes = exported_between(change_feed(source, model.DIM_USER), exported_from, exported_before)
 
-    prepare_workflow_dimensions(draft, source, events, model.FIRST_LOAD)
+    prepare_workflow_dimensions(draft, source, events, load_time)
     if last_change := _last_export(changes):
-        _update_users(draft, source, changes, datetime.combine(last_change, time.max))
-    stored = exported_between(draft.read(model.FACT_AUDIT_LOG), exported_from, exported_before)
-    log = unseen_rows(events, stored, "log_id").unionByName(draft.read(model.REJECTED_EVENTS).drop("reason"))
-    loader = FactLoader(source, draft, _current_users(draft, source))
-    written = draft.append(model.FACT_AUDIT_LOG, loader.screened_events(log, run_no))
-    draft.replace(model.REJECTED_EVENTS, written.refused())
+        follow_user_changes(draft, changes)
+    added = append_new_rows(draft, FactLoader(source, draft, run_no), model.EVENTS, events).rows()
+    if repeated := added.groupBy("log_id").count().where("count > 1").first():
+        raise IntegrityError(f"Event {repeated.log_id} would be stored more than once.")
 
     # Without an end, the last day seen in either feed may be incomplete, so the next run takes it again.
     day = exported_before or min(filter(None, [last_change, _last_export(events)]), default=exported_from)
     draft.commit(workflow_runs=run_no, workflow_exports_reached=day and day.isoformat())
 
 
+@leaves_no_rows
 def incremental_audit_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[date] = REFRESH_CUTOFFS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Sequence[date] = REFRESH_CUTOFFS,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Bring the workflow fact up to date, giving each event the clearance that is current when it loads.
 
@@ -139,7 +148,7 @@ def incremental_audit_load(
     """
     source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     for exported_before in [*sorted(cutoffs), None]:
-        refresh_workflow(source, store, exported_before)
+        refresh_workflow(source, store, exported_before, load_time)
     return store.read(model.FACT_AUDIT_LOG).select(
         "log_id", "run_no", "user_id", "article_id", "department_id", "actor_level", "is_escalated"
     )

@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import moment
 from starhouse.operators.constraints import IntegrityError, Rules, meets_all, refused_rows, required, within_bounds
-from starhouse.operators.history import overwrite_members
+from starhouse.operators.history import current_rows, overwrite_members
 from starhouse.operators.joins import lookup
 from starhouse.operators.keys import UNKNOWN, next_key
 from starhouse.operators.rows import latest_rows, literal_rows, union_all, with_constants
 from starhouse.plans import model
 from starhouse.plans.actions import ACTION_LEVELS
-from starhouse.plans.dimensions import add_new_actions, add_new_members, unknown_member, with_clearance
-from starhouse.session import concurrently, materialized
+from starhouse.plans.dimensions import (
+    add_new_actions,
+    add_new_members,
+    history_start,
+    keep_latest,
+    unknown_member,
+    with_clearance,
+)
+from starhouse.session import concurrently, leaves_no_rows, materialized
 from starhouse.sources import tables
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
@@ -41,22 +48,43 @@ REJECTED_CHANGES = {
 EXTRACT_VERSION = {"created_by": "ETL_Extract_Merge", "change_reason": "Full extract"}
 
 
-def _starting_point(store: Store, source: Source, dimensions: Sequence[Table], load_time: datetime) -> Release:
+def _starting_point(store: Store, source: Source, dimensions: Sequence[Table], load_time: datetime | None) -> Release:
     """The latest release, after publishing any exported members that the dimensions lack."""
     latest, draft = store.latest(), store.draft()
     add_new_members(draft, source, dimensions, load_time)
     return latest if draft.folders == latest.folders else draft.commit()
 
 
-def _catalog_edits(source: Source, dimension: Table) -> DataFrame:
-    """The feed's edits of one dimension, with the new name also under the dimension's name for it."""
-    _, natural, label = dimension.columns[:3]
-    return source[tables.CATALOG_CHANGES].where(F.col(natural).isNotNull()).withColumn(label, F.col("new_name"))
+def change_feed(source: Source, dimension: Table) -> DataFrame:
+    """The delivered changes of one dimension, with their values also under the dimension's names for them."""
+    if dimension is model.DIM_USER:
+        feed = with_clearance(source, source[tables.USER_CHANGES], "left")
+    else:
+        _, natural, label = dimension.columns[:3]
+        feed = source[tables.CATALOG_CHANGES].where(F.col(natural).isNotNull()).withColumn(label, F.col("new_name"))
+    return feed.withColumn("created_by", F.col("changed_by"))
+
+
+def change_rules(dimension: Table, changes_after: datetime | None = None) -> Rules:
+    """What makes a change usable. One that opens a version must be dated after ``changes_after``, if given."""
+    if dimension is model.DIM_USER:
+        rules = {"unknown_role": F.col("security_level").isNotNull()}
+    elif dimension is model.DIM_ARTICLE:
+        rules = required(dimension.columns[2:]) | {
+            f"out_of_range_{name}": within_bounds(F.col(name), tables.ARTICLES.field(name).bounds)
+            for name in ("status_code", "security_level")
+        }
+    else:
+        rules = required(["new_name", "security_level"])
+    if changes_after and dimension in model.HISTORIES:
+        rules["backdated"] = F.col("changed_at") > moment(changes_after)
+    return rules
 
 
-def _overwrite(draft: Draft, dimension: Table, feed: DataFrame, rules: Rules) -> DataFrame:
+def _overwrite(draft: Draft, source: Source, dimension: Table) -> DataFrame:
     """Apply each member's latest usable edit, and return those edits."""
     surrogate, natural = model.dimension_keys(dimension)
+    feed, rules = change_feed(source, dimension), change_rules(dimension)
     order = ["changed_at", "change_id"]
     usable = feed.where(meets_all(rules)).select(*dimension.columns[1:], *order)
     edits = materialized(latest_rows(usable, [natural], order).drop(*order))
@@ -69,54 +97,95 @@ def _overwrite(draft: Draft, dimension: Table, feed: DataFrame, rules: Rules) ->
     return edits
 
 
-def _replace_history(draft: Draft, dimension: Table, versions: DataFrame) -> None:
+def replace_history(draft: Draft, dimension: Table, versions: DataFrame) -> None:
     """Store a Type 2 dimension, and raise unless every member's versions form one unbroken line."""
     draft.replace(dimension, versions)
     if fault := model.HISTORIES[dimension].faults(draft.read(dimension)).first():
         raise IntegrityError(f"{dimension.name} has a broken history, for example at {fault.asDict()}.")
 
 
-def _add_versions(draft: Draft, dimension: Table, feed: DataFrame, rules: Rules, load_time: datetime) -> None:
+def _as_versions(changes: DataFrame, dimension: Table) -> DataFrame:
+    history = model.HISTORIES[dimension]
+    stamps = ["changed_at AS valid_from", "created_by", "change_reason", "change_id"]
+    return changes.selectExpr(history.key, *history.tracked, *stamps)
+
+
+def _record_changes(draft: Draft, dimension: Table, usable: DataFrame) -> None:
+    if dimension is model.DIM_USER:
+        keep_latest(draft, model.USER_RECORDS, usable)
+
+
+def _add_versions(draft: Draft, source: Source, dimension: Table) -> None:
     """Merge a feed into a Type 2 dimension, and quarantine the changes that are unusable or backdated."""
     history, stored = model.HISTORIES[dimension], draft.read(dimension)
-    rules = rules | {"backdated": F.col("changed_at") > moment(load_time)}
-    changes = feed.where(meets_all(rules)).selectExpr(
-        history.key,
-        *history.tracked,
-        "changed_at AS valid_from",
-        "changed_by AS created_by",
-        "change_reason",
-        "change_id",
-    )
+    feed, rules = change_feed(source, dimension), change_rules(dimension, history_start(draft, dimension))
+    usable = feed.where(meets_all(rules))
+    changes = _as_versions(usable, dimension)
 
     def merge() -> None:
-        _replace_history(draft, dimension, history.merge_changes(stored, changes, "change_id"))
+        replace_history(draft, dimension, history.merge_changes(stored, changes, "change_id"))
 
     def quarantine() -> None:
         too_late = lookup(feed, history.backdated(stored, changes, "change_id"), "change_id", "left_semi")
         refused = refused_rows(feed, rules).unionByName(too_late.withColumn("reason", F.lit("backdated")))
         draft.replace(REJECTED_CHANGES[dimension], refused.distinct())
 
-    concurrently(draft.spark, [merge, quarantine])
+    concurrently(draft.spark, [merge, quarantine, partial(_record_changes, draft, dimension, usable)])
 
 
-def merge_user_changes(draft: Draft, source: Source, load_time: datetime) -> None:
-    """Turn the user changes after ``load_time`` into versions of the user dimension."""
-    feed = with_clearance(source, source[tables.USER_CHANGES], "left")
-    _add_versions(draft, model.DIM_USER, feed, {"unknown_role": F.col("security_level").isNotNull()}, load_time)
+def splice_changes(draft: Draft, source: Source, keep_stored: bool = True) -> None:
+    """Put every usable user and department change in its place in history, however late it has come.
 
+    Unless ``keep_stored``, versions that no longer differ from the one before are dropped, and the caller must
+    point the facts elsewhere.
+    """
 
-def merge_user_extract(draft: Draft, source: Source, extract: DataFrame, load_time: datetime) -> None:
+    def splice(dimension: Table, usable: DataFrame) -> None:
+        history, changes = model.HISTORIES[dimension], _as_versions(usable, dimension)
+        replace_history(draft, dimension, history.splice(draft.read(dimension), changes, "change_id", keep_stored))
+
+    steps = []
+    for dimension in model.HISTORIES:
+        feed, rules = change_feed(source, dimension), change_rules(dimension, history_start(draft, dimension))
+        usable, refused = feed.where(meets_all(rules)), refused_rows(feed, rules).distinct()
+        steps += [
+            partial(splice, dimension, usable),
+            partial(_record_changes, draft, dimension, usable),
+            partial(draft.replace, REJECTED_CHANGES[dimension], refused),
+        ]
+    concurrently(draft.spark, steps)
+
+
+def follow_user_changes(draft: Draft, feed: DataFrame) -> None:
+    """Merge a part of the user feed, so that each user's current version shows their latest change so far.
+
+    Versions are dated by their changes. Only a latest change that is not after the current version's start is
+    dated by its arrival instead.
+    """
+    stored, usable = draft.read(model.DIM_USER), feed.where(meets_all(change_rules(model.DIM_USER)))
+    latest = keep_latest(draft, model.USER_RECORDS, usable).join(usable.select("user_id").distinct(), "user_id")
+    starts = current_rows(stored).selectExpr("user_id", "valid_from AS since")
+    arrival = "greatest(CAST(export_date AS timestamp_ntz), since + INTERVAL 1 MICROSECOND)"
+    start = F.expr(f"if(changed_at <= since, {arrival}, changed_at)")
+    dated = latest.join(starts, "user_id", "left").withColumn("changed_at", start)
+    timely = usable.where(F.col("changed_at") > moment(history_start(draft, model.DIM_USER)))
+    changes = materialized(union_all(_as_versions(rows, model.DIM_USER) for rows in (timely, dated)))
+    replace_history(draft, model.DIM_USER, model.USER_HISTORY.merge_changes(stored, changes, "change_id"))
+
+
+def _merge_user_extract(draft: Draft, source: Source, extract: DataFrame, load_time: datetime) -> None:
     """Version the users whose row in a full extract differs from their current version."""
-    snapshot = with_constants(with_clearance(source, extract), EXTRACT_VERSION)
+    snapshot = with_constants(with_clearance(source, extract), {**EXTRACT_VERSION, "changed_at": load_time})
     versions = model.USER_HISTORY.merge_snapshot(draft.read(model.DIM_USER), snapshot, load_time)
-    _replace_history(draft, model.DIM_USER, versions)
+    replace_history(draft, model.DIM_USER, versions)
+    keep_latest(draft, model.USER_RECORDS, snapshot)
 
 
 def _real_members(release: Release, dimension: Table) -> DataFrame:
     return release.read(dimension).where(F.col(dimension.key[0]) != UNKNOWN)
 
 
+@leaves_no_rows
 def scd0_action_insert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add newly logged actions to the action dimension, and never alter an existing member.
 
@@ -143,14 +212,10 @@ def scd1_article_merge(spark: SparkSession, source_dir: str, warehouse_dir: str
     or unchanged.
     """
     source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
-    before = _starting_point(store, source, [model.DIM_ARTICLE], model.FIRST_LOAD).read(model.DIM_ARTICLE)
+    before = _starting_point(store, source, [model.DIM_ARTICLE], None).read(model.DIM_ARTICLE)
     attributes = model.DIM_ARTICLE.columns[2:]
-    rules = required(attributes) | {
-        f"out_of_range_{name}": within_bounds(F.col(name), tables.ARTICLES.field(name).bounds)
-        for name in ("status_code", "security_level")
-    }
     draft = store.draft()
-    edits = _overwrite(draft, model.DIM_ARTICLE, _catalog_edits(source, model.DIM_ARTICLE), rules)
+    edits = _overwrite(draft, source, model.DIM_ARTICLE)
     after = draft.commit().read(model.DIM_ARTICLE)
 
     altered = edits.join(before, ["article_id", *attributes], "left_anti").selectExpr("article_id", "true AS altered")
@@ -164,16 +229,17 @@ def scd1_article_merge(spark: SparkSession, source_dir: str, warehouse_dir: str
     )
 
 
+@leaves_no_rows
 def scd1_category_tag_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Overwrite categories and tags with their latest name and level, and add new ones."""
     source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     dimensions = [model.DIM_CATEGORY, model.DIM_TAG]
-    before = _starting_point(store, source, dimensions, model.FIRST_LOAD)
+    before = _starting_point(store, source, dimensions, None)
     draft = store.draft()
 
     def merge(dimension: Table) -> DataFrame:
         surrogate, natural, label = dimension.columns[:3]
-        _overwrite(draft, dimension, _catalog_edits(source, dimension), required(["new_name", "security_level"]))
+        _overwrite(draft, source, dimension)
         return draft.read(dimension).selectExpr(
             f"'{label}' AS dimension_name",
             f"{natural} AS member_id",
@@ -188,28 +254,31 @@ def scd1_category_tag_merge(spark: SparkSession, source_dir: str, warehouse_dir:
     return union_all(merged)
 
 
+@leaves_no_rows
 def scd2_user_merge(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
-    """Keep the full history of users' names, email and clearance, from the changes after ``load_time``."""
+    """Keep the full history of users' names, email and clearance, from the changes since the first load."""
     source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     _starting_point(store, source, [model.DIM_USER], load_time)
     draft = store.draft()
-    merge_user_changes(draft, source, load_time)
+    _add_versions(draft, source, model.DIM_USER)
     return _real_members(draft.commit(), model.DIM_USER)
 
 
+@leaves_no_rows
 def scd2_department_merge(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
-    """Keep the full history of departments' names and levels, from the changes after ``load_time``."""
+    """Keep the full history of departments' names and levels, from the changes since the first load."""
     source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     _starting_point(store, source, [model.DIM_DEPARTMENT], load_time)
-    draft, feed = store.draft(), _catalog_edits(source, model.DIM_DEPARTMENT)
-    _add_versions(draft, model.DIM_DEPARTMENT, feed, required(["new_name", "security_level"]), load_time)
+    draft = store.draft()
+    _add_versions(draft, source, model.DIM_DEPARTMENT)
     return _real_members(draft.commit(), model.DIM_DEPARTMENT)
 
 
+@leaves_no_rows
 def scd2_user_snapshot_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str, load_time: datetime, extract: DataFrame | None = None
 ) -> DataFrame:
@@ -221,5 +290,5 @@ def scd2_user_snapshot_merge(
     source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
     if model.DIM_USER not in draft:
         draft.replace(model.DIM_USER, unknown_member(spark, model.DIM_USER))
-    merge_user_extract(draft, source, source[tables.STAFF_USERS] if extract is None else extract, load_time)
+    _merge_user_extract(draft, source, source[tables.STAFF_USERS] if extract is None else extract, load_time)
     return _real_members(draft.commit(), model.DIM_USER).drop(*EXTRACT_VERSION)

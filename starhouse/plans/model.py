@@ -1,18 +1,19 @@
 """The star schema: seven dimensions and two facts, and the constants that define them."""
 
 from datetime import date, datetime
+from typing import NamedTuple
 
 from starhouse.operators.history import History
 from starhouse.operators.keys import UNKNOWN
-from starhouse.sources.schema import Default, Field, Table
-from starhouse.sources.tables import AUDIT_LOG, LEVEL_BOUNDS, VIEW_LOG
+from starhouse.sources.schema import Default, Field, Table, plain_fields
+from starhouse.sources.tables import ARTICLES, AUDIT_LOG, LEVEL_BOUNDS, VIEW_LOG
 
-FIRST_LOAD = datetime(2024, 1, 1)  # the time at which the master tables were exported
+FIRST_LOAD = datetime(2024, 1, 1)  # the time at which the master tables were first exported
 CALENDAR_START, CALENDAR_END = date(2020, 1, 1), date(2030, 12, 31)
 
 _LEVEL = Field("security_level", "smallint", bounds=LEVEL_BOUNDS, default=1)
 _CLEARANCE = Field("security_level", "smallint", bounds=LEVEL_BOUNDS, default=0)
-_VERSIONING = (
+VERSIONING = (
     Field("valid_from", "timestamp_ntz", default=Default.LOAD_TIME),
     Field("valid_to", "timestamp_ntz", nullable=True),
     Field("is_current", "boolean", default=True),
@@ -67,13 +68,13 @@ DIM_USER = Table(
         Field("last_name", "string", width=50),
         Field("email", "string", width=100),
         _CLEARANCE,
-        *_VERSIONING,
+        *VERSIONING,
     ),
 )
 
 DIM_DEPARTMENT = Table(
     "DimDepartment",
-    (Field("department_sk"), Field("department_id"), Field("department", "string", width=30), _LEVEL, *_VERSIONING),
+    (Field("department_sk"), Field("department_id"), Field("department", "string", width=30), _LEVEL, *VERSIONING),
 )
 
 # Both facts keep the event's own time and export day beside the model's columns. Reports need the
@@ -106,7 +107,7 @@ FACT_AUDIT_LOG = Table(
         Field("month_id", "int"),
     ),
     partition_by="month_id",
-    sort_by=("date_id",),
+    sort_by=("date_id", "article_sk"),
 )
 
 FACT_ARTICLE_VIEW = Table(
@@ -129,7 +130,7 @@ FACT_ARTICLE_VIEW = Table(
         Field("month_id", "int"),
     ),
     partition_by="month_id",
-    sort_by=("date_id",),
+    sort_by=("date_id", "article_sk"),
 )
 
 DIMENSIONS = (DIM_DATE, DIM_ACTION, DIM_CATEGORY, DIM_TAG, DIM_ARTICLE, DIM_USER, DIM_DEPARTMENT)
@@ -139,6 +140,37 @@ WAREHOUSE_TABLES = (*DIMENSIONS, *FACTS)
 REJECTED_EVENTS = AUDIT_LOG.quarantine("RejectedAuditLog")
 REJECTED_READS = VIEW_LOG.quarantine("RejectedViewLog")
 
+
+class Feed(NamedTuple):
+    """A log and its fact. Every row that has been delivered is either in the fact or waiting in the quarantine."""
+
+    log: Table
+    time: str
+    fact: Table
+    quarantine: Table
+
+
+EVENTS = Feed(AUDIT_LOG, "acted_at", FACT_AUDIT_LOG, REJECTED_EVENTS)
+READS = Feed(VIEW_LOG, "viewed_at", FACT_ARTICLE_VIEW, REJECTED_READS)
+FEEDS = (EVENTS, READS)
+
+# The change that a record comes from. Its time and id are null for a row of a master table.
+CHANGE_STAMP = plain_fields(
+    "changed_at timestamp_ntz, change_id bigint, created_by string, change_reason string, export_date date"
+)
+
+# Two dimensions have a companion with what loads and reports need beyond the model's columns. A member stays
+# in it when the source purges its record.
+
+USER_RECORDS = Table("UserRecords", (*DIM_USER.fields[1:6], Field("department_id"), *CHANGE_STAMP))
+
+ARTICLE_DETAILS = Table(
+    "ArticleDetails",
+    (Field("article_id"), *[field for field in ARTICLES.fields if field.name not in DIM_ARTICLE.columns]),
+)
+
+COMPANIONS = {DIM_USER: USER_RECORDS, DIM_ARTICLE: ARTICLE_DETAILS}
+
 USER_HISTORY = History("user_id", "user_sk", ("first_name", "last_name", "email", "security_level"))
 DEPARTMENT_HISTORY = History("department_id", "department_sk", ("department", "security_level"))
 HISTORIES = {DIM_USER: USER_HISTORY, DIM_DEPARTMENT: DEPARTMENT_HISTORY}

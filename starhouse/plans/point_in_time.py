@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,39 +19,59 @@ from starhouse.operators.rows import latest_rows
 from starhouse.operators.timeline import Timeline
 from starhouse.plans import model
 from starhouse.plans.clearances import clearance_history
+from starhouse.plans.dimensions import history_start
 from starhouse.plans.fact_loads import (
     ensure_read_fact,
     prepare_read_dimensions,
     prepare_workflow_dimensions,
     reads_by_natural_keys,
-    replace_events,
-    replace_reads,
+    replace_fact,
 )
 from starhouse.plans.facts import FactLoader, reader_columns
-from starhouse.plans.merges import merge_user_changes
-from starhouse.session import materialized
+from starhouse.plans.merges import splice_changes
+from starhouse.plans.star import PublishedStar
+from starhouse.reports.workflow.summary import summarize_workflow
+from starhouse.session import concurrently, leaves_no_rows, materialized
 from starhouse.sources.exports import Source
-from starhouse.sources.store import Release, Store
-from starhouse.sources.tables import ARTICLES, AUDIT_LOG, CATALOG_CHANGES, USER_CHANGES, VIEW_LOG
+from starhouse.sources.store import Draft, Release, Store
+from starhouse.sources.tables import ARTICLES, AUDIT_LOG, CATALOG_CHANGES, DEPARTMENTS, USER_CHANGES
 
 
 class PointInTimeLoader(FactLoader):
-    """A loader that gives each event the user version, clearance and department of its own time.
+    """A loader that gives each event the user version, clearance and department version of its own time.
 
-    The user dimension supplies the version. It does not track departments, so clearance and department
-    come from the user's history. The first of each also holds before its own time. ``like`` is the raw
-    log, on which the spread of events over users is cheap to sample.
+    The user dimension does not track departments, so a user's department comes from their exported record and
+    changes. The first version of a member also holds before its own time. ``like`` is the raw log, on which the
+    spread of events over users is cheap to sample.
     """
 
-    def __init__(self, source: Source, dimensions: Release, load_time: datetime, like: DataFrame):
+    def __init__(self, source: Source, dimensions: Release, like: DataFrame):
         super().__init__(source, dimensions)
-        versions = dimensions.read(model.DIM_USER).selectExpr("user_id", "valid_from", "user_sk", "true AS is_staff")
-        postings = self._with_department_key(clearance_history(source, load_time).drop("change_id"))
-        marks = versions.unionByName(postings.fillna(UNKNOWN, ["department_sk"]), allowMissingColumns=True)
-        self._marks = materialized(open_ended(marks, "user_id"))
+        start = history_start(dimensions, model.DIM_USER)
+        versions = dimensions.read(model.DIM_USER).selectExpr(
+            "user_id", "valid_from", "user_sk", "true AS is_staff", "security_level AS actor_level"
+        )
+        postings = clearance_history(source, start).select("user_id", "valid_from", "department_id")
+        purged = dimensions.read(model.USER_RECORDS).join(postings, "user_id", "left_anti")
+        postings = postings.union(purged.select("user_id", moment(start), "department_id"))
+        marks = open_ended(versions, "user_id").unionByName(open_ended(postings, "user_id"), allowMissingColumns=True)
+        periods = open_ended(dimensions.read(model.DIM_DEPARTMENT), "department_id").selectExpr(
+            "department_sk", "department_id AS _department", "valid_from AS _from", "valid_to AS _until"
+        )
+        self._marks, self._periods = concurrently(source.spark, [partial(materialized, t) for t in (marks, periods)])
         self._like = like.where("user_id IS NOT NULL")
 
     def with_users(self, rows: DataFrame, row_id: str, row_time: str) -> DataFrame:
+        """A department that has no version keeps its id, and gets the unknown member's key."""
+        return self._as_things_stood(rows, row_id, row_time, self._periods)
+
+    def with_readers(self, reads: DataFrame) -> DataFrame:
+        """A reader's department counts only if the master table has it."""
+        exported = self.source[DEPARTMENTS].selectExpr("department_id AS _department")
+        periods = self._periods.join(exported, "_department", "left_semi")
+        return self._as_things_stood(reads, "view_id", "viewed_at", periods).withColumns(reader_columns())
+
+    def _as_things_stood(self, rows: DataFrame, row_id: str, row_time: str, periods: DataFrame) -> DataFrame:
         signed_in = as_of(
             rows.where("user_id IS NOT NULL"),
             self._marks,
@@ -59,50 +81,80 @@ class PointInTimeLoader(FactLoader):
             mark_time="valid_from",
             like=self._like,
         )
-        return signed_in.drop("valid_from").unionByName(rows.where("user_id IS NULL"), allowMissingColumns=True)
+        holds = f"department_id = _department AND _from <= {row_time} AND (_until IS NULL OR {row_time} < _until)"
+        return (
+            signed_in.join(periods, F.expr(holds), "left")
+            .withColumn("department_sk", F.coalesce("department_sk", F.when(F.isnotnull("department_id"), UNKNOWN)))
+            .drop("valid_from", "_department", "_from", "_until")
+            .unionByName(rows.where("user_id IS NULL"), allowMissingColumns=True)
+        )
+
+
+def load_as_of(draft: Draft, source: Source, feeds: Sequence[model.Feed], load_time: datetime | None) -> Release:
+    """Bring both histories up to date, replace the facts of ``feeds`` against them, and publish."""
+    if model.EVENTS in feeds:
+        prepare_workflow_dimensions(draft, source, source[AUDIT_LOG], load_time)
+    else:
+        prepare_read_dimensions(draft, source, load_time)
+    splice_changes(draft, source)
+
+    def load(feed: model.Feed) -> None:
+        replace_fact(draft, PointInTimeLoader(source, draft, source[feed.log]), feed)
 
+    concurrently(draft.spark, [partial(load, feed) for feed in feeds])
+    return draft.commit()
 
+
+@leaves_no_rows
 def fact_audit_log_as_of(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
-    """Load the workflow fact against user history, so escalation reflects the clearance held at the event."""
+    """Load the workflow fact against history, so escalation reflects the clearance held at the event."""
     source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
-    prepare_workflow_dimensions(draft, source, source[AUDIT_LOG], load_time)
-    merge_user_changes(draft, source, load_time)
-    replace_events(draft, PointInTimeLoader(source, draft, load_time, source[AUDIT_LOG]))
-    stored = draft.commit().read(model.FACT_AUDIT_LOG)
+    stored = load_as_of(draft, source, [model.EVENTS], load_time).read(model.FACT_AUDIT_LOG)
     return stored.select("log_id", "user_id", "article_id", "date_id", "actor_level", "department_id", "is_escalated")
 
 
+@leaves_no_rows
 def fact_article_view_as_of(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
-    """Load the read fact against user history, so each read has the reader's clearance and department of then."""
+    """Load the read fact against history, so each read has the reader's clearance and department of then."""
+    source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
+    return reads_by_natural_keys(load_as_of(draft, source, [model.READS], load_time))
+
+
+@leaves_no_rows
+def workflow_summary_as_of(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
+) -> DataFrame:
+    """Load the workflow fact against history, and summarise it under the department names of each event's time.
+
+    A rename never moves earlier events. Events of a department that has no version are left out.
+    """
     source, draft = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir).draft()
-    prepare_read_dimensions(draft, source, load_time)
-    merge_user_changes(draft, source, load_time)
-    replace_reads(draft, PointInTimeLoader(source, draft, load_time, source[VIEW_LOG]))
-    return reads_by_natural_keys(draft.commit())
+    return summarize_workflow(PublishedStar(source, load_as_of(draft, source, [model.EVENTS], load_time)))
 
 
+@leaves_no_rows
 def rekey_late_readers(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Repair stored reads that point at the unknown user, once their reader has arrived in the change feed.
 
-    The feed is merged into the user dimension, and only the months that hold such reads are rewritten.
+    The feeds are merged into both histories, and only the months that hold such reads are rewritten.
     Returns the reads that this run repaired.
     """
     source, store = Source(spark, source_dir, strict=True), Store(spark, warehouse_dir)
     ensure_read_fact(store, source, load_time)
     draft = store.draft()
-    merge_user_changes(draft, source, load_time)
+    splice_changes(draft, source)
 
     fact, is_stranded = model.FACT_ARTICLE_VIEW, F.expr(f"user_sk = {UNKNOWN} AND NOT is_anonymous")
     stranded = materialized(draft.read(fact).where(is_stranded).drop(*reader_columns()))
     stranded = stranded.withColumn("user_id", F.col("reader_id"))
-    matched = PointInTimeLoader(source, draft, load_time, stranded).with_users(stranded, "view_id", "viewed_at")
-    repaired = materialized(matched.where("user_sk IS NOT NULL").withColumns(reader_columns()))
+    matched = PointInTimeLoader(source, draft, stranded).with_readers(stranded)
+    repaired = materialized(matched.where(F.col("user_sk") != UNKNOWN))
 
     def unrepaired(stored: DataFrame) -> DataFrame:
         return stored.where(~is_stranded).union(stored.where(is_stranded).join(repaired, "view_id", "left_anti"))

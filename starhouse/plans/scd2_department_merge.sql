@@ -1,22 +1,5 @@
-WITH
-states AS (
-    SELECT department_id, department_name AS department, 1::SMALLINT AS security_level,
-           TIMESTAMP '2024-01-01' AS valid_from, 'ETL_Initial_Load' AS created_by, 'Initial load' AS change_reason
-    FROM departments
-    UNION ALL
-    SELECT department_id, new_name, security_level, changed_at, changed_by, change_reason
-    FROM catalog_changes
-    WHERE changed_at > TIMESTAMP '2024-01-01'
-      AND department_id IS NOT NULL AND new_name IS NOT NULL AND security_level IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY department_id, changed_at ORDER BY change_id DESC) = 1
-),
-versions AS (
-    SELECT *, (lower(rtrim(department, ' ')), security_level) AS tracked
-    FROM states
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY department_id ORDER BY valid_from)
-)
 SELECT row_number() OVER (ORDER BY valid_from > TIMESTAMP '2024-01-01', department_id, valid_from) AS department_sk,
        department_id, department, security_level, valid_from,
        lead(valid_from) OVER (PARTITION BY department_id ORDER BY valid_from) AS valid_to,
        valid_to IS NULL AS is_current, created_by, change_reason
-FROM versions
+FROM department_versions

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_key, month_key, within_days
 from starhouse.operators.joins import lookup
+from starhouse.operators.skew import salted_lookup
 from starhouse.plans import model
 from starhouse.plans.dimensions import members
-from starhouse.plans.facts import LogMatcher, in_calendar, with_read_columns
+from starhouse.plans.facts import LogMatcher, in_calendar, stored_articles, with_read_columns
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Release, Store
@@ -20,7 +21,7 @@ from starhouse.sources.tables import ARTICLES, AUDIT_LOG, VIEW_LOG
 
 
 class Star(ABC):
-    """The facts and dimensions, and the source for the attributes that the model does not keep."""
+    """The facts and dimensions, and the source for the tables that the model does not keep."""
 
     def __init__(self, source: Source):
         self.source = source
@@ -29,6 +30,14 @@ class Star(ABC):
     def dimension(self, table: Table) -> DataFrame:
         """A dimension, to be joined to the facts by its surrogate key."""
 
+    @abstractmethod
+    def articles(self) -> DataFrame:
+        """Every article that the facts can name, with the columns of the source's table."""
+
+    @abstractmethod
+    def rough(self, feed: model.Feed) -> DataFrame:
+        """A cheap stand-in for a fact, on which to measure how its rows spread over keys and time."""
+
     @abstractmethod
     def events(self) -> DataFrame:
         """The workflow fact."""
@@ -56,8 +65,16 @@ class Star(ABC):
 
     def with_article(self, rows: DataFrame, *attributes: Column | str) -> DataFrame:
         """Keep the rows whose ``article_id`` exists, and add attributes, given as columns or in SQL."""
+        return lookup(rows, self._article_attributes(attributes), "article_id")
+
+    def reads_with_article(self, reads: DataFrame, *attributes: Column | str) -> DataFrame:
+        """Like :meth:`with_article`, for single reads. Those of a popular article are dealt out by ``view_id``."""
+        articles = self._article_attributes(attributes)
+        return salted_lookup(reads, articles, "article_id", spread_by="view_id", like=self.rough(model.READS))
+
+    def _article_attributes(self, attributes: tuple[Column | str, ...]) -> DataFrame:
         columns = [F.expr(attribute) if isinstance(attribute, str) else attribute for attribute in attributes]
-        return lookup(rows, self.source[ARTICLES].select("article_id", *columns), "article_id")
+        return self.articles().select("article_id", *columns)
 
 
 class PublishedStar(Star):
@@ -73,6 +90,12 @@ class PublishedStar(Star):
     def dimension(self, table: Table) -> DataFrame:
         return self._stored(table)
 
+    def articles(self) -> DataFrame:
+        return stored_articles(self.release.require(model.DIM_ARTICLE, model.ARTICLE_DETAILS)).select(*ARTICLES.columns)
+
+    def rough(self, feed: model.Feed) -> DataFrame:
+        return self._stored(feed.fact)
+
     def events(self) -> DataFrame:
         return self._stored(model.FACT_AUDIT_LOG)
 
@@ -96,6 +119,12 @@ class DerivedStar(Star):
         surrogate, natural = model.dimension_keys(table)
         return rows.withColumn(surrogate, F.col(natural))
 
+    def articles(self) -> DataFrame:
+        return self.source[ARTICLES]
+
+    def rough(self, feed: model.Feed) -> DataFrame:
+        return with_read_columns(self.source[VIEW_LOG]) if feed is model.READS else self.source[feed.log]
+
     def events(self) -> DataFrame:
         return LogMatcher(self.source).events(self.source[AUDIT_LOG].drop("export_date"))
 

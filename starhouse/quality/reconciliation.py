@@ -14,31 +14,29 @@ from starhouse.sources.schema import Table
 from starhouse.sources.store import Store
 from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
 
+# What a check of the exports finds. The rows that wait for a warehouse's loads are kept apart from it.
+UNLOADABLE_ROWS = {
+    model.EVENTS: AUDIT_LOG.quarantine("UnloadableAuditLog"),
+    model.READS: VIEW_LOG.quarantine("UnloadableViewLog"),
+}
+
 
 def rejected_events(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Quarantine every workflow event and read that a fact load would refuse, with the first reason."""
+    """Quarantine every workflow event and read that a first fact load would refuse, with the first reason."""
     source, draft = Source(spark, source_dir), Store(spark, store_dir).draft()
     matcher = LogMatcher(source)
-    draft.replace_all(
-        {
-            model.REJECTED_EVENTS: matcher.refused_events(source[AUDIT_LOG]),
-            model.REJECTED_READS: matcher.refused_reads(source[VIEW_LOG]),
-        }
-    )
+    draft.replace_all({table: matcher.refused(feed, source[feed.log]) for feed, table in UNLOADABLE_ROWS.items()})
     release = draft.commit()
     return union_all(
-        release.read(quarantine).selectExpr(
-            f"'{log.name}' AS source_table",
-            f"{log.key[0]} AS event_id",
-            f"{event_time} AS event_at",
+        release.read(table).selectExpr(
+            f"'{feed.log.name}' AS source_table",
+            f"{feed.log.key[0]} AS event_id",
+            f"{feed.time} AS event_at",
             "article_id",
             "user_id",
             "reason",
         )
-        for log, quarantine, event_time in (
-            (AUDIT_LOG, model.REJECTED_EVENTS, "acted_at"),
-            (VIEW_LOG, model.REJECTED_READS, "viewed_at"),
-        )
+        for feed, table in UNLOADABLE_ROWS.items()
     )
 
 

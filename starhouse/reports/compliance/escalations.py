@@ -12,9 +12,10 @@ from starhouse.operators.joins import as_of, lookup
 from starhouse.plans import model
 from starhouse.plans.actions import action_level
 from starhouse.plans.clearances import change_entries, decisive_entries
+from starhouse.plans.dimensions import with_clearance
 from starhouse.plans.star import open_star
 from starhouse.session import materialized
-from starhouse.sources.tables import AUDIT_LOG, USER_CHANGES
+from starhouse.sources.tables import DEPARTMENTS, STAFF_USERS, USER_CHANGES
 
 
 def compliance_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,20 +50,26 @@ def action_level_violations(spark: SparkSession, source_dir: str, warehouse_dir:
 def escalation_restatement(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_time: datetime = model.FIRST_LOAD
 ) -> DataFrame:
-    """Per month, how the escalation flags change when clearance at event time replaces that at load time."""
+    """Per month, how the escalation flags change when clearance at event time replaces that at load time.
+
+    Both flags are worked out from the exported users, so the way in which a warehouse was loaded plays no part.
+    """
     star = open_star(spark, source_dir, warehouse_dir)
     changes = decisive_entries(change_entries(star.source, star.source[USER_CHANGES], load_time))
+    staff = lookup(star.source[STAFF_USERS], star.source[DEPARTMENTS], "department_id", "left_semi")
+    exported = with_clearance(star.source, staff).selectExpr("user_id", "security_level AS actor_level")
     events = as_of(
-        star.events().select("log_id", "user_id", "article_id", "acted_at", "month_id", "actor_level", "is_escalated"),
+        lookup(star.events().select("log_id", "user_id", "article_id", "acted_at", "month_id"), exported, "user_id"),
         materialized(changes.select("user_id", "valid_from", "security_level")),
         ["user_id"],
         row_time="acted_at",
         row_id="log_id",
         mark_time="valid_from",
-        like=star.source[AUDIT_LOG],
+        like=star.rough(model.EVENTS),
     )
     return (
         star.with_article(events, "security_level AS required_level")
+        .withColumn("is_escalated", escalation_flag("actor_level", "required_level"))
         .withColumn("level_then", F.coalesce("security_level", "actor_level"))
         .withColumn("was_escalated", escalation_flag("level_then", "required_level"))
         .groupBy("month_id")

@@ -10,8 +10,9 @@ from starhouse.functions.measures import null_default, sums
 from starhouse.operators.joins import lookup
 from starhouse.operators.keys import UNKNOWN
 from starhouse.operators.timeline import Timeline
+from starhouse.plans import model
 from starhouse.plans.star import open_star
-from starhouse.sources.tables import DEPARTMENTS, STAFF_USERS, VIEW_LOG
+from starhouse.sources.tables import DEPARTMENTS, STAFF_USERS
 
 
 def department_readership_matrix(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def department_readership_matrix(spark: SparkSession, source_dir: str, warehouse
         "user_id AS reader_id", "department_id AS reader_department_id"
     )
     owners = departments.selectExpr("department_id", "department_id AS owner")
-    reads = star.with_article(star.unchecked_reads("article_id", "reader_id"), "department_id")
+    reads = star.reads_with_article(star.unchecked_reads("view_id", "article_id", "reader_id"), "department_id")
     per_reader = (
         lookup(reads, owners, "department_id", "left")
         .groupBy("reader_id", null_default("owner", UNKNOWN).alias("owner_department_id"))
@@ -51,8 +52,7 @@ def reading_sessions(
     """Group each signed-in reader's reads into visits, which end at a pause of more than ``max_pause_sec``."""
     star = open_star(spark, source_dir, warehouse_dir)
     signed_in = "reader_id IS NOT NULL"
-    log = star.source[VIEW_LOG].withColumnRenamed("user_id", "reader_id").where(signed_in)
-    timeline = Timeline(log, ["reader_id"], ["viewed_at", "view_id"])
+    timeline = Timeline(star.rough(model.READS).where(signed_in), ["reader_id"], ["viewed_at", "view_id"])
     reads = star.reads("view_id", "reader_id", "viewed_at", "article_id", "view_duration").where(signed_in)
     continues = F.col("viewed_at") <= F.col("read_before") + F.make_dt_interval(secs=F.lit(max_pause_sec))
     paused = timeline.previous(reads, read_before=F.col("viewed_at")).withColumn(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.joins import lookup
 from starhouse.plans.star import open_star
 from starhouse.reports.readership.summary import read_totals
-from starhouse.sources.tables import ARTICLE_TAGS, ARTICLES, TOPIC_TAGS
+from starhouse.sources.tables import ARTICLE_TAGS, TOPIC_TAGS
 
 
 def top_articles_by_category(
@@ -35,7 +35,7 @@ def tag_readership(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     ``weighted_views`` shares each article's reads among its tags, so that no read counts twice.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    tags, main_tags = star.source[TOPIC_TAGS], star.source[ARTICLES].select("article_id", "tag_id")
+    tags, main_tags = star.source[TOPIC_TAGS], star.articles().select("article_id", "tag_id")
     pairs = lookup(main_tags.unionByName(star.with_article(star.source[ARTICLE_TAGS])), tags, "tag_id", "left_semi")
     per_tag = (
         pairs.groupBy("article_id")
@@ -66,7 +66,7 @@ def article_drill_across(spark: SparkSession, source_dir: str, warehouse_dir: st
     reads = star.unchecked_reads("article_id", "is_anonymous", "view_duration")
     counts = ["event_count", "escalated_events", "total_views", "anonymous_views"]
     return (
-        star.source[ARTICLES]
+        star.articles()
         .join(effort, "article_id", "left")
         .join(reads.groupBy("article_id").agg(*read_totals()), "article_id", "left")
         .fillna(0, counts)
@@ -85,8 +85,9 @@ def readership_decay(spark: SparkSession, source_dir: str, warehouse_dir: str |
     star = open_star(spark, source_dir, warehouse_dir)
     category = Window.partitionBy("category_id")  # one row per day of age
     so_far, in_all = F.sum("total_views").over(category.orderBy("age_days")), F.sum("total_views").over(category)
+    reads = star.unchecked_reads("view_id", "article_id", "viewed_at")
     return (
-        star.with_article(star.unchecked_reads("article_id", "viewed_at"), "category_id", "published_at")
+        star.reads_with_article(reads, "category_id", "published_at")
         .where("published_at <= viewed_at")
         .groupBy("category_id", F.expr("extract(DAY FROM viewed_at - published_at) AS age_days"))
         .agg(F.count("*").alias("total_views"), F.count_distinct("article_id").alias("article_count"))

@@ -37,9 +37,9 @@ def approx_distinct_readers(spark: SparkSession, source_dir: str, warehouse_dir:
     One HyperLogLog sketch per category and month is stored. Totals merge those, not the fact.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    reads = star.unchecked_reads("article_id", "month_id", "reader_id").where("reader_id IS NOT NULL")
+    reads = star.unchecked_reads("view_id", "article_id", "month_id", "reader_id").where("reader_id IS NOT NULL")
     sketches = (
-        star.with_article(reads, "category_id")
+        star.reads_with_article(reads, "category_id")
         .groupBy("category_id", "month_id")
         .agg(F.count("*").alias("signed_in_views"), F.hll_sketch_agg("reader_id", SKETCH_BITS).alias("readers"))
     )
@@ -49,10 +49,11 @@ def approx_distinct_readers(spark: SparkSession, source_dir: str, warehouse_dir:
 def approx_duration_quantiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate the median and tail reading times per category, for anonymous and signed-in readers."""
     star = open_star(spark, source_dir, warehouse_dir)
-    timed = star.unchecked_reads("article_id", "is_anonymous", "view_duration").where("view_duration IS NOT NULL")
+    reads = star.unchecked_reads("view_id", "article_id", "is_anonymous", "view_duration")
+    timed = reads.where("view_duration IS NOT NULL")
     estimates = F.percentile_approx("view_duration", list(DURATION_QUANTILES.values()), QUANTILE_ACCURACY)
     quantiles = [estimates[number].alias(name) for number, name in enumerate(DURATION_QUANTILES)]
-    groups = star.with_article(timed, "category_id").groupBy("category_id", "is_anonymous")
+    groups = star.reads_with_article(timed, "category_id").groupBy("category_id", "is_anonymous")
     return groups.agg(F.count("*").alias("timed_views"), *quantiles)
 
 

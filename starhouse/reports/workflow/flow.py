@@ -15,7 +15,7 @@ from starhouse.plans.actions import DECISIONS, logged_actions
 from starhouse.plans.star import open_star
 from starhouse.session import materialized
 from starhouse.sources.exports import Source
-from starhouse.sources.tables import ARTICLES, AUDIT_LOG
+from starhouse.sources.tables import ARTICLES
 
 FUNNEL_STAGES = {"submitted": "submit", "reviewed": "review", "approved": "approve", "published": "publish"}
 
@@ -24,7 +24,7 @@ def workflow_bottlenecks(spark: SparkSession, source_dir: str, warehouse_dir: st
     """Mean and longest wait before each action, since the article's previous event or its creation."""
     star = open_star(spark, source_dir, warehouse_dir)
     second = whole_seconds("acted_at")
-    timeline = Timeline(star.source[AUDIT_LOG].withColumn("second", second), ["article_id"], ["second", "log_id"])
+    timeline = Timeline(star.rough(model.EVENTS).withColumn("second", second), ["article_id"], ["second", "log_id"])
     return (
         timeline.previous(star.events().withColumn("second", second), time_before=F.col("process_time"))
         .withColumn("wait", F.expr("process_time - coalesce(time_before, 0)"))

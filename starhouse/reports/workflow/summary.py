@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.measures import integer_mean, sums
 from starhouse.functions.text import label_order, text_key
+from starhouse.operators.keys import UNKNOWN
 from starhouse.plans import model
 from starhouse.plans.star import Star, open_star
 from starhouse.sources.schema import Table, plain_fields
@@ -39,6 +40,7 @@ def summarize_workflow(star: Star) -> DataFrame:
     """The fact is reduced by its keys first, so labels are joined and compared once per group."""
     return (
         star.events()
+        .where(F.col("department_sk") != UNKNOWN)
         .groupBy("department_sk", "action_sk")
         .agg(*_partial_totals())
         .join(star.dimension(model.DIM_DEPARTMENT).select("department_sk", "department"), "department_sk")

@@ -60,6 +60,30 @@ user_periods AS (
     FROM user_history
     WINDOW by_time AS (PARTITION BY user_id ORDER BY valid_from)
 ),
+-- Each department's exported row, and the usable changes that alter its name or level.
+department_versions AS (
+    SELECT *, lower(rtrim(department, ' ')) AS department_key
+    FROM (
+        SELECT department_id, department_name AS department, 1::SMALLINT AS security_level,
+               TIMESTAMP '2024-01-01' AS valid_from, 'ETL_Initial_Load' AS created_by, 'Initial load' AS change_reason
+        FROM departments
+        UNION ALL
+        SELECT department_id, new_name, security_level, changed_at, changed_by, change_reason
+        FROM catalog_changes
+        WHERE changed_at > TIMESTAMP '2024-01-01'
+          AND department_id IS NOT NULL AND new_name IS NOT NULL AND security_level IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY department_id, changed_at ORDER BY change_id DESC) = 1
+    )
+    QUALIFY (department_key, security_level)
+        IS DISTINCT FROM lag((department_key, security_level)) OVER (PARTITION BY department_id ORDER BY valid_from)
+),
+department_periods AS (
+    SELECT department_id, department, department_key,
+           if(row_number() OVER by_time = 1, TIMESTAMP '-infinity', valid_from) AS holds_from,
+           lead(valid_from, 1, TIMESTAMP 'infinity') OVER by_time AS holds_until
+    FROM department_versions
+    WINDOW by_time AS (PARTITION BY department_id ORDER BY valid_from)
+),
 calendar AS (
     SELECT day::DATE AS day, strftime(day, '%Y%m%d')::INT AS date_id
     FROM generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY) AS days(day)

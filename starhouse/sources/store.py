@@ -13,7 +13,6 @@ import dataclasses
 import itertools
 import logging
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -30,13 +29,14 @@ from starhouse.sources.schema import Field, Table
 logger = logging.getLogger(__name__)
 
 _SET_ASIDE = -1  # the partition of a write that holds its refused rows, and is never published
+MERGED = "-merged"  # ends the name of a load that took the place of other folders
 
 
 def _release_file(number: int) -> str:
     return f"_releases/{number:010d}.json"
 
 
-def _partition_of(folder: str) -> int:
+def partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
@@ -109,14 +109,14 @@ class Release:
 
     def partitions(self, table: Table) -> list[int]:
         """The partition values that hold rows."""
-        return sorted({_partition_of(folder) for folder in self.folders.get(table.name, [])})
+        return sorted({partition_of(folder) for folder in self.folders.get(table.name, [])})
 
     def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table, or only the given partitions. A table that was never written is empty."""
         folders = self.folders.get(table.name, [])
         if partitions is not None:
             wanted = set(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+            folders = [folder for folder in folders if partition_of(folder) in wanted]
         return self.store.read_folders(table, folders)
 
 
@@ -130,7 +130,7 @@ class Written:
 
     @property
     def partitions(self) -> list[int]:
-        return sorted(map(_partition_of, self.folders))
+        return sorted(map(partition_of, self.folders))
 
 
 class Draft(Release):
@@ -155,7 +155,7 @@ class Draft(Release):
     def replace_partitions(self, table: Table, partitions: Iterable[int], rows: DataFrame) -> Written:
         """Make ``rows`` the contents of the given partitions. The files of the others are not touched."""
         replaced = set(partitions)
-        others = [folder for folder in self.folders.get(table.name, []) if _partition_of(folder) not in replaced]
+        others = [folder for folder in self.folders.get(table.name, []) if partition_of(folder) not in replaced]
         written = self._write(table, rows, keep=others)
         if stray := set(written.partitions) - replaced:
             raise ValueError(f"Rows for {table.name} fall in partitions that are not being replaced: {stray}")
@@ -166,14 +166,12 @@ class Draft(Release):
         if touched := [row[0] for row in changes.select(table.partition_by).distinct().collect()]:
             self.replace_partitions(table, touched, update(self.read(table, touched)))
 
-    def compact(self, table: Table, max_folders: int) -> None:
-        """Rewrite each partition, or an unpartitioned table, that appends have spread over too many folders."""
-        folders = self.folders.get(table.name, [])
-        if not table.partition_by:
-            if len(folders) > max_folders:
-                self.replace(table, self.read(table))
-        elif spread := [value for value, count in Counter(map(_partition_of, folders)).items() if count > max_folders]:
-            self.replace_partitions(table, spread, self.read(table, spread))
+    def replace_folders(self, table: Table, folders: list[str], rows: DataFrame) -> Written:
+        """Put ``rows`` in place of some of the table's folders. They are written as they are partitioned."""
+        replaced = set(folders)
+        written = self._write_as_dealt(table, as_declared(rows, table), table.partition_by, MERGED)
+        self.folders[table.name] = [folder for folder in self.folders[table.name] if folder not in replaced] + written
+        return Written(written, partial(self.store.read_folders, table, written))
 
     def commit(self, **notes: object) -> Release:
         """Publish the draft. Raises ``FileExistsError`` if another job has published since it began."""
@@ -197,7 +195,7 @@ class Draft(Release):
         partition = F.expr(f"if({REFUSAL} IS NULL, {table.partition_by or 0}, {_SET_ASIDE})")
         rows = as_declared(rows, dataclasses.replace(table, fields=(*table.fields, refusal)))
         folders = self._write_files(table, rows.withColumn(column, partition), column)
-        aside = [folder for folder in folders if _partition_of(folder) == _SET_ASIDE]
+        aside = [folder for folder in folders if partition_of(folder) == _SET_ASIDE]
 
         def refused() -> DataFrame:
             return self.store.read_folders(Table(table.name, (refusal,)), aside).select(f"{REFUSAL}.*")
@@ -205,11 +203,17 @@ class Draft(Release):
         return [folder for folder in folders if folder not in aside], refused
 
     def _write_files(self, table: Table, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = f"{table.name}/load={self.number}-{uuid.uuid4().hex[:12]}"
-        partition = [partition_by] if partition_by else []
-        if table.partition_by:
+        if table.partition_by and table.sort_by:
+            # Each file gets one stretch of the order, so a reader can skip the others. The key splits hot values.
+            rows = rows.repartitionByRange(table.partition_by, *table.sort_by, *table.key)
+        elif table.partition_by:
             # Unlike a repartition, a rebalance spreads a large partition over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
+        return self._write_as_dealt(table, rows, partition_by)
+
+    def _write_as_dealt(self, table: Table, rows: DataFrame, partition_by: str | None, mark: str = "") -> list[str]:
+        folder = f"{table.name}/load={self.number}-{uuid.uuid4().hex[:12]}{mark}"
+        partition = [partition_by] if partition_by else []
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partition, *table.sort_by)
         write_parquet(rows, self.store.root / folder, partition)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import day_of, hour_start
@@ -10,7 +10,6 @@ from starhouse.functions.measures import integer_mean, sums
 from starhouse.functions.text import text_key
 from starhouse.operators.joins import lookup, totals_within
 from starhouse.operators.rows import union_all, unseen_rows
-from starhouse.plans import model
 from starhouse.plans.fact_loads import prepare_read_dimensions, reads_by_natural_keys
 from starhouse.plans.facts import in_calendar, with_read_columns
 from starhouse.plans.incremental import append_reads
@@ -20,9 +19,9 @@ from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Draft, Store
 from starhouse.sources.tables import ARTICLES, AUDIT_LOG, VIEW_LOG
-from starhouse.streaming.runner import append_once, arrivals, first_deliveries, follow, month_partition
+from starhouse.streaming.runner import append_once, arrivals, first_deliveries, follow, id_ledger, month_partition
 
-COUNTED_READS = Table("CountedReads", plain_fields("view_id bigint, export_date date"), sort_by=("export_date",))
+COUNTED_READS = id_ledger("CountedReads", "view_id")
 
 HOURLY_READERSHIP = Table(
     "HourlyReadership",
@@ -59,12 +58,16 @@ def stream_fact_article_view(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     every: str | None = None,
+    load_time: datetime | None = None,
 ) -> DataFrame:
-    """Load the read fact continuously, exactly once per read, and quarantine the reads that do not fit."""
+    """Load the read fact continuously, exactly once per read, and quarantine the reads that do not fit.
+
+    A read whose article is missing is loaded with the first batch after the article has arrived.
+    """
 
     def load(draft: Draft, batch: DataFrame) -> None:
         source = Source(spark, source_dir, strict=True)
-        prepare_read_dimensions(draft, source, model.FIRST_LOAD)
+        prepare_read_dimensions(draft, source, load_time)
         append_reads(draft, source, batch)
 
     stream = arrivals(spark, VIEW_LOG, landing_dir or source_dir)
@@ -104,24 +107,25 @@ def _near(rows: DataFrame, row_time: str, others: DataFrame, other_time: str, da
     return lookup(rows.withColumn("day", day_of(row_time)), days, ["article_id", "day"], "left_semi").drop("day")
 
 
-def _audience_months(publications: DataFrame) -> list[int]:
-    """The months that hold the first 24 hours of any of the publications."""
-    months = publications.select(F.explode(F.array("month_id", month_partition(day_of("acted_at") + 1))))
+def _months_near(rows: DataFrame, time: Column | str, day_shift: int) -> list[int]:
+    """The months of the rows, and of the days ``day_shift`` from them."""
+    months = rows.select(F.explode(F.array("month_id", month_partition(day_of(time) + day_shift))))
     return [month for (month,) in months.distinct().collect()]
 
 
 def _update_audiences(draft: Draft, batch: DataFrame) -> None:
     """Add the batch's reads to all publications, and the earlier reads to the batch's publications.
 
-    So earlier reads are looked at only for a new publication, and only in the months around it.
+    So stored reads and publications are looked at only in the months around the batch's own rows.
     """
     publication, before = ["log_id", "article_id", "acted_at", "month_id"], draft.store.latest()
     new_reads = append_once(draft, ARRIVED_READS, batch.where("view_id IS NOT NULL"))
-    known = before.read(PUBLICATION_AUDIENCE).select(*publication)
+    months = _months_near(batch, F.coalesce("viewed_at", "acted_at"), -1)
+    known = before.read(PUBLICATION_AUDIENCE, months).select(*publication)
     arrived = batch.where("log_id IS NOT NULL").select(*publication)
     fresh = materialized(unseen_rows(arrived, known, "log_id"))
     affected = materialized(_near(known, "acted_at", new_reads, "viewed_at", -1).unionByName(fresh))
-    old_reads = before.read(ARRIVED_READS, _audience_months(fresh))
+    old_reads = before.read(ARRIVED_READS, _months_near(fresh, "acted_at", 1))
 
     pairings = {"earlier": (fresh, old_reads), "new": (affected, new_reads)}
     windows, reads = [], []

@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import day_of, month_key
-from starhouse.operators.rows import span_of, unseen_rows
+from starhouse.functions.dates import date_key, day_of, month_key
 from starhouse.plans import model
 from starhouse.session import materialized, temporary_rows
-from starhouse.sources.schema import Table
+from starhouse.sources.redelivery import not_yet_stored
+from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import Draft, Release, Store
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -49,24 +49,19 @@ def follow(
     return store.latest()
 
 
-def _unseen(draft: Draft, table: Table, rows: DataFrame, delivery: DataFrame) -> DataFrame:
-    (row_id,) = table.key
-    return unseen_rows(rows, draft.read(table).where(span_of(delivery, row_id, "export_date")), row_id)
-
-
 def append_once(draft: Draft, table: Table, rows: DataFrame, delivery: DataFrame | None = None) -> DataFrame:
-    """Append the log rows whose id the table lacks, each once, and return them.
+    """Append the log rows that are :func:`not_yet_stored`, and return them."""
+    return draft.append(table, not_yet_stored(draft, table, rows.select(*table.columns), delivery)).rows()
 
-    The table keeps each row's ``export_date``. ``delivery`` is the batch that ``rows`` derive from,
-    if that is cheaper to scan.
-    """
-    new_rows = _unseen(draft, table, rows.select(*table.columns), rows if delivery is None else delivery)
-    return draft.append(table, new_rows).rows()
+
+def id_ledger(name: str, row_id: str) -> Table:
+    """A table of the ids that a stream has counted, with a folder for each export day."""
+    return Table(name, plain_fields(f"{row_id} bigint, export_date date, export_day int"), partition_by="export_day")
 
 
 def first_deliveries(draft: Draft, ledger: Table, batch: DataFrame) -> DataFrame:
     """The rows of a batch that have not come before. Their ids and export days go into the ``ledger``."""
-    new_rows = materialized(_unseen(draft, ledger, batch, batch))
+    new_rows = materialized(not_yet_stored(draft, ledger, batch.withColumn("export_day", date_key("export_date"))))
     draft.append(ledger, new_rows)
     return new_rows
 
@@ -74,8 +69,3 @@ def first_deliveries(draft: Draft, ledger: Table, batch: DataFrame) -> DataFrame
 def month_partition(at: Column | str) -> Column:
     """The month of ``at``. Wrong clocks share the calendar's first and last month, so folders stay few."""
     return month_key(F.least(F.greatest(day_of(at), F.lit(model.CALENDAR_START)), F.lit(model.CALENDAR_END)))
-
-
-def id_partition(member_id: str) -> Column:
-    """One of 1,024 partitions. Neighbouring ids share one, so a batch about recent members rewrites few."""
-    return F.expr(f"CAST(pmod({member_id} >> 20, 1024) AS int)")

@@ -11,11 +11,12 @@ from starhouse.operators.joins import lookup
 from starhouse.plans import model
 from starhouse.plans.clearances import change_entries, clearance_versions, decisive_entries, first_entries
 from starhouse.session import materialized
+from starhouse.sources.compaction import fold_recent
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
-from starhouse.sources.store import Draft, Store
+from starhouse.sources.store import Draft, Release, Store
 from starhouse.sources.tables import USER_CHANGES
-from starhouse.streaming.runner import arrivals, follow, id_partition
+from starhouse.streaming.runner import arrivals, follow
 
 # Entries that change no level are kept too, because a late change before them can make them matter.
 CLEARANCE_ENTRIES = Table(
@@ -25,24 +26,41 @@ CLEARANCE_ENTRIES = Table(
     partition_by="id_range",
 )
 
+# Each batch appends the whole history of the users it names. Read it through clearance_histories.
 CLEARANCE_HISTORY = Table(
     "ClearanceHistory",
     plain_fields(
-        "user_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, security_level smallint, id_range int"
+        "user_id bigint, release_no int, valid_from timestamp_ntz, valid_to timestamp_ntz, security_level smallint"
     ),
-    key_size=2,
-    partition_by="id_range",
+    key_size=3,
 )
 
 
+def _with_id_range(entries: DataFrame) -> DataFrame:
+    """One of 1,024 partitions. Neighbouring ids share one, so a batch about recent users reads few."""
+    return entries.withColumn("id_range", F.expr("CAST(pmod(user_id >> 16, 1024) AS int)"))
+
+
+def _newest_histories(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("user_id").agg(F.max("release_no").alias("release_no"))
+    return lookup(rows, newest, newest.columns, "left_semi")
+
+
+def clearance_histories(release: Release) -> DataFrame:
+    """Each user's clearance versions as the stream has stored them."""
+    return _newest_histories(release.read(CLEARANCE_HISTORY)).selectExpr(
+        "user_id", "security_level", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
+    )
+
+
 def _splice(draft: Draft, entries: DataFrame) -> None:
     """Record new entries, and work out again the history of the users they are about."""
-    added = draft.append(CLEARANCE_ENTRIES, entries.withColumn("id_range", id_partition("user_id")))
-    users, ranges = added.rows().select("user_id").distinct(), added.partitions
-    theirs = lookup(draft.read(CLEARANCE_ENTRIES, ranges), users, "user_id", "left_semi")
-    rebuilt = clearance_versions(materialized(decisive_entries(theirs))).select(*CLEARANCE_HISTORY.columns)
-    others = lookup(draft.read(CLEARANCE_HISTORY, ranges), users, "user_id", "left_anti")
-    draft.replace_partitions(CLEARANCE_HISTORY, ranges, others.unionByName(rebuilt))
+    added = draft.append(CLEARANCE_ENTRIES, _with_id_range(entries))
+    users = added.rows().select("user_id").distinct()
+    theirs = lookup(draft.read(CLEARANCE_ENTRIES, added.partitions), users, "user_id", "left_semi")
+    rebuilt = clearance_versions(materialized(decisive_entries(theirs)))
+    draft.append(CLEARANCE_HISTORY, rebuilt.withColumn("release_no", F.lit(draft.number)))
+    fold_recent(draft, CLEARANCE_HISTORY, _newest_histories)
 
 
 def stream_user_history(
@@ -57,14 +75,13 @@ def stream_user_history(
     store = Store(spark, warehouse_dir)
     draft = store.draft()
     if CLEARANCE_HISTORY not in draft:
-        first = first_entries(Source(spark, source_dir), load_time).withColumn("id_range", id_partition("user_id"))
-        draft.replace_all({CLEARANCE_ENTRIES: first, CLEARANCE_HISTORY: first.withColumn("valid_to", F.lit(None))})
+        first = first_entries(Source(spark, source_dir), load_time)
+        versions = first.withColumns({"valid_to": F.lit(None), "release_no": F.lit(draft.number)})
+        draft.replace_all({CLEARANCE_ENTRIES: _with_id_range(first), CLEARANCE_HISTORY: versions})
         draft.commit()
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         _splice(draft, change_entries(Source(spark, source_dir), batch, load_time))
 
     release = follow(arrivals(spark, USER_CHANGES, landing_dir or source_dir), store, "user_history", merge, every)
-    return release.read(CLEARANCE_HISTORY).selectExpr(
-        "user_id", "security_level", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
-    )
+    return clearance_histories(release)

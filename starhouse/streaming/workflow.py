@@ -8,32 +8,34 @@ from pyspark.sql import functions as F
 from starhouse.functions.measures import escalation_flag, null_default, sums
 from starhouse.functions.text import text_key
 from starhouse.operators.joins import lookup
+from starhouse.operators.rows import as_declared
 from starhouse.plans.actions import INITIAL_STATUS, action_status
 from starhouse.plans.dimensions import with_clearance
-from starhouse.session import materialized
+from starhouse.sources.compaction import fold_recent
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
-from starhouse.sources.store import Draft, Store
+from starhouse.sources.store import Draft, Release, Store
 from starhouse.sources.tables import ARTICLES, AUDIT_LOG, STAFF_USERS
-from starhouse.streaming.runner import append_once, arrivals, first_deliveries, follow, id_partition
+from starhouse.streaming.runner import append_once, arrivals, first_deliveries, follow, id_ledger, month_partition
 
 ESCALATION_ALERTS = Table(
     "EscalationAlerts",
     plain_fields(
         "log_id bigint, acted_at timestamp_ntz, user_id bigint, article_id bigint, action_key string,"
-        "actor_level smallint, required_level smallint, export_date date"
+        "actor_level smallint, required_level smallint, export_date date, export_month int"
     ),
+    partition_by="export_month",
 )
 
-COUNTED_EVENTS = Table("CountedEvents", plain_fields("log_id bigint, export_date date"), sort_by=("export_date",))
+COUNTED_EVENTS = id_ledger("CountedEvents", "log_id")
 
+# Each batch appends a partial status for the articles it names. Read it through article_statuses.
 ARTICLE_STATUS = Table(
     "ArticleStatus",
     plain_fields(
         "article_id bigint, status_code smallint, status_since timestamp_ntz, is_published boolean,"
-        "event_count bigint, last_acted_at timestamp_ntz, status_log_id bigint, id_range int"
+        "event_count bigint, last_acted_at timestamp_ntz, status_log_id bigint"
     ),
-    partition_by="id_range",
 )
 
 
@@ -53,15 +55,17 @@ def stream_escalation_alerts(
         events = lookup(lookup(batch, articles, "article_id"), actors, "user_id")
         append_once(draft, ESCALATION_ALERTS, events.where(escalation_flag("actor_level", "required_level")), batch)
 
-    stream = arrivals(spark, AUDIT_LOG, landing_dir or source_dir).withColumn("action_key", text_key("action_name"))
+    stream = arrivals(spark, AUDIT_LOG, landing_dir or source_dir).withColumns(
+        {"action_key": text_key("action_name"), "export_month": month_partition("export_date")}
+    )
     release = follow(stream, Store(spark, warehouse_dir), "escalation_alerts", alert, every)
-    return release.read(ESCALATION_ALERTS).drop("export_date")
+    return release.read(ESCALATION_ALERTS).drop("export_date", "export_month")
 
 
 def _combine_statuses(rows: DataFrame) -> DataFrame:
     """Reduce partial statuses to one per article. The order in which they are combined does not matter."""
     position = F.when(F.col("status_since").isNotNull(), F.struct("status_since", "status_log_id"))
-    return rows.groupBy("article_id", "id_range").agg(
+    return rows.groupBy("article_id").agg(
         null_default(F.max_by("status_code", position), INITIAL_STATUS).alias("status_code"),
         F.max("status_since").alias("status_since"),
         F.max_by("status_log_id", position).alias("status_log_id"),
@@ -72,8 +76,13 @@ def _combine_statuses(rows: DataFrame) -> DataFrame:
 
 
 def _update_statuses(draft: Draft, batch: DataFrame) -> None:
-    gains = materialized(_combine_statuses(first_deliveries(draft, COUNTED_EVENTS, batch)))
-    draft.merge(ARTICLE_STATUS, gains, lambda stored: _combine_statuses(stored.unionByName(gains)))
+    draft.append(ARTICLE_STATUS, _combine_statuses(first_deliveries(draft, COUNTED_EVENTS, batch)))
+    fold_recent(draft, ARTICLE_STATUS, _combine_statuses)
+
+
+def article_statuses(release: Release) -> DataFrame:
+    """Each article's status as the stream has stored it."""
+    return as_declared(_combine_statuses(release.read(ARTICLE_STATUS)), ARTICLE_STATUS).drop("status_log_id")
 
 
 def stream_article_status(
@@ -86,7 +95,8 @@ def stream_article_status(
     """Keep every article's workflow status up to date from events that arrive in any order."""
     status = action_status("action_name")
     stream = arrivals(spark, AUDIT_LOG, landing_dir or source_dir).select(
-        *COUNTED_EVENTS.columns,
+        "log_id",
+        "export_date",
         "article_id",
         status.alias("status_code"),
         F.when(status.isNotNull(), F.col("acted_at")).alias("status_since"),
@@ -94,7 +104,5 @@ def stream_article_status(
         (text_key("action_name") == "publish").alias("is_published"),
         F.lit(1).alias("event_count"),
         F.col("acted_at").alias("last_acted_at"),
-        id_partition("article_id").alias("id_range"),
     )
-    release = follow(stream, Store(spark, warehouse_dir), "article_status", _update_statuses, every)
-    return release.read(ARTICLE_STATUS).drop("status_log_id", "id_range")
+    return article_statuses(follow(stream, Store(spark, warehouse_dir), "article_status", _update_statuses, every))

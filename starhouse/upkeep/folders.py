@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starhouse.operators.rows import union_all
 from starhouse.plans import model
 from starhouse.plans.incremental import READ_BATCHES
+from starhouse.plans.merges import REJECTED_CHANGES
+from starhouse.plans.restatement import RESTATED_ROWS
 from starhouse.session import concurrently
-from starhouse.sources.store import Store
+from starhouse.sources.compaction import TARGET_FILE_BYTES, compact, files_by_partition
+from starhouse.sources.schema import Table
+from starhouse.sources.store import Release, Store
 from starhouse.streaming.reads import ARRIVED_READS, COUNTED_READS
 from starhouse.streaming.users import CLEARANCE_ENTRIES
 from starhouse.streaming.workflow import COUNTED_EVENTS, ESCALATION_ALERTS
 
 APPENDED_TABLES = (
     *model.WAREHOUSE_TABLES,
+    *REJECTED_CHANGES.values(),
     model.REJECTED_READS,
+    RESTATED_ROWS,
     READ_BATCHES,
     ARRIVED_READS,
     COUNTED_READS,
@@ -26,18 +34,35 @@ APPENDED_TABLES = (
 )
 
 
-def compact_warehouse(spark: SparkSession, warehouse_dir: str, max_folders: int = 16) -> DataFrame:
-    """Merge the small files of incremental and streaming loads, and count each table's folders.
+def _files_of_month(release: Release, fact: Table) -> Column:
+    counts = {month: sum(files.count for files in found) for month, found in files_by_partition(release, fact).items()}
+    entries = ", ".join(f"{month}, {count}" for month, count in counts.items())
+    return F.expr(f"CAST(map({entries}) AS map<int, bigint>)[month_id]")
 
-    Only the months or tables that are spread over more than ``max_folders`` are rewritten. No row changes.
+
+def compact_warehouse(spark: SparkSession, warehouse_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the small files of incremental and streaming loads, and describe each month of both facts.
+
+    Only months and tables with several files below half of ``target_bytes`` are rewritten. The merged files are
+    verified to hold the same rows, and are published together. The progress that loads have saved stays valid.
     """
     store = Store(spark, warehouse_dir)
     before, draft = store.latest(), store.draft()
-    stored = [table for table in APPENDED_TABLES if table in draft]
-    concurrently(spark, [partial(draft.compact, table, max_folders) for table in stored])
+    if not before.number:
+        raise LookupError(f"Nothing is published in {warehouse_dir}.")
+    concurrently(spark, [partial(compact, draft, table, target_bytes) for table in APPENDED_TABLES if table in draft])
     after = draft.commit() if draft.folders != before.folders else before
-    counts = [(table.name, len(before.folders[table.name]), len(after.folders[table.name])) for table in stored]
-    return spark.createDataFrame(counts, "table_name string, folders_before int, folders_after int")
+    return union_all(
+        after.read(fact)
+        .groupBy(F.lit(fact.name).alias("fact_name"), "month_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("article_sk").alias("article_count"),
+            F.sum(measure).alias("measure_sum"),
+        )
+        .withColumns({"files_before": _files_of_month(before, fact), "files_after": _files_of_month(after, fact)})
+        for fact, measure in ((model.FACT_AUDIT_LOG, "process_time"), (model.FACT_ARTICLE_VIEW, "view_duration"))
+    )
 
 
 def unused_folders(spark: SparkSession, warehouse_dir: str, kept_releases: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from starhouse.operators.constraints import IntegrityError
 from starhouse.plans import build, model
 from starhouse.plans.dimensions import LOAD_FINDINGS, dim_action, dim_department, dim_user
-from starhouse.plans.fact_loads import fact_article_view, fact_audit_log, write_partitioned_fact
+from starhouse.plans.fact_loads import fact_article_view, fact_audit_log, replace_fact, write_partitioned_fact
 from starhouse.plans.facts import FactLoader
 from starhouse.quality.reconciliation import rejected_events
 from starhouse.quality.warehouse_checks import check_warehouse
@@ -24,13 +24,15 @@ def files_in(folder):
 def test_a_stopped_build_publishes_nothing_and_resumes_from_its_finished_tables(
     spark, awkward_dir, warehouse_dir, monkeypatch
 ):
-    def stop_midway(draft, loader):
-        draft.replace(model.FACT_ARTICLE_VIEW, loader.screened_reads(loader.source[VIEW_LOG].limit(50)))
+    def stop_midway(draft, loader, feed):
+        if feed is model.EVENTS:
+            return replace_fact(draft, loader, feed)
+        draft.replace(feed.fact, loader.fact_rows(feed, loader.source[VIEW_LOG].limit(50)))
         raise OSError("the cluster went away")
 
     store = Store(spark, warehouse_dir)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(build, "replace_reads", stop_midway)
+        patch.setattr(build, "replace_fact", stop_midway)
         build.build_warehouse(spark, awkward_dir, warehouse_dir)
     assert store.latest().number == 0
 
@@ -66,14 +68,14 @@ def test_an_earlier_warehouse_outlives_refusals_until_a_rebuild_replaces_it(
     violations = Store(spark, f"{warehouse_dir}_violations").read(build.GATE_VIOLATIONS)
     assert ("action_width", "a" * 21, "21") in rows_of(violations)
 
-    screened_reads = FactLoader.screened_reads
+    with_readers = FactLoader.with_readers
 
-    def doubled_and_astray(loader, log):
-        rows = screened_reads(loader, log)
+    def doubled_and_astray(loader, reads):
+        rows = with_readers(loader, reads)
         return rows.union(rows.withColumn("article_sk", rows.article_sk + 1000))
 
     with monkeypatch.context() as patch, pytest.raises(IntegrityError, match="article_sk: 1 .*primary_key: 1 "):
-        patch.setattr(FactLoader, "screened_reads", doubled_and_astray)
+        patch.setattr(FactLoader, "with_readers", doubled_and_astray)
         build.build_warehouse(spark, exports(), warehouse_dir)
     assert store.latest().number == 1
 
@@ -140,3 +142,14 @@ def test_a_read_without_a_time_or_an_article_is_quarantined(spark, exports, ware
     assert rows_of(fact_article_view(spark, exports(view_log=reads), warehouse_dir), "view_id") == [(1,)]
     refused = Store(spark, warehouse_dir).read(model.REJECTED_READS)
     assert rows_of(refused, "view_id", "reason") == [(2, "outside_calendar"), (3, "unknown_article")]
+
+
+def test_a_facts_files_hold_only_its_own_rows_and_columns_and_few_days_each(spark, exports, warehouse_dir, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    reads = [{"view_id": number, "viewed_at": datetime(2024, 3, 1 + number % 31)} for number in range(1, 3000)]
+    fact_article_view(spark, exports(view_log=[*reads, {"view_id": 9999, "article_id": 9}]), warehouse_dir)
+    files = [pq.ParquetFile(path).read() for path in Path(warehouse_dir, "FactArticleView").rglob("*.parquet")]
+    assert sum(map(len, files)) == len(reads)
+    assert all(rows.column_names == model.FACT_ARTICLE_VIEW.columns[:-1] for rows in files)
+    days = [rows["date_id"].to_pylist() for rows in files]
+    assert len(files) == 8 and sum(min(own) <= 20240315 <= max(own) for own in days) <= 2

@@ -113,7 +113,8 @@ def test_overlapping_read_batches_add_up_to_a_full_load_and_can_be_compacted(spa
     refused = sql_rows(awkward_dir, "SELECT view_id FROM view_log EXCEPT SELECT view_id FROM reads")
     assert rows_of(store.read(model.REJECTED_READS), "view_id") == sorted(refused)
 
-    compact_warehouse(spark, warehouse_dir, max_folders=1)
+    months = compact_warehouse(spark, warehouse_dir).collect()
+    assert {month.files_after for month in months} == {1} and max(month.files_before for month in months) == 2
     release = store.latest()
     assert len(release.folders["FactArticleView"]) == len(release.partitions(model.FACT_ARTICLE_VIEW))
     assert rows_of(reads_by_natural_keys(release)) == full_load
@@ -121,6 +122,10 @@ def test_overlapping_read_batches_add_up_to_a_full_load_and_can_be_compacted(spa
     used = {Path(warehouse_dir, folder) for folders in release.folders.values() for folder in folders}
     assert {file.parent for file in Path(warehouse_dir).rglob("*.parquet")} - used == unused
 
+    compact_warehouse(spark, warehouse_dir)
+    assert store.latest().number == release.number
+    assert rows_of(load(3)) == batches and rows_of(reads_by_natural_keys(store.latest())) == full_load
+
 
 def test_a_later_batch_brings_its_new_articles_and_users(spark, exports, warehouse_dir):
     first = {"articles": [{"article_id": 5}], "view_log": [{"view_id": 1, "article_id": 5}]}

@@ -6,19 +6,24 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.operators import page_rank
 from starhouse.operators.joins import lookup
+from starhouse.operators.skew import salted_lookup
 from starhouse.operators.slices import Slices
 from starhouse.operators.timeline import Timeline
+from starhouse.plans import model, star
 from starhouse.plans.fact_loads import fact_article_view, fact_audit_log
 from starhouse.plans.facts import FactLoader, LogMatcher
 from starhouse.reports.compliance.escalations import escalation_audit_sample
+from starhouse.reports.readership.audience import department_readership_matrix
 from starhouse.reports.readership.content import top_articles_by_category
+from starhouse.reports.readership.estimates import approx_distinct_readers, approx_duration_quantiles
 from starhouse.reports.readership.periods import readership_by_period
 from starhouse.reports.readership.summary import readership_summary
 from starhouse.reports.workflow.summary import workflow_summary
 from starhouse.sources.exports import Source
 from starhouse.sources.store import Store
-from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
+from starhouse.sources.tables import ARTICLES, AUDIT_LOG, VIEW_LOG
 
 # Sizes at which a few thousand rows behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -63,6 +68,52 @@ def test_null_keys_are_spread_over_the_tasks(spark, settings):
     assert sum(row.found for row in tasks.collect()) == 800
 
 
+def largest_task(rows) -> int:
+    return max(task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_salting_splits_a_hot_key_and_nulls_and_changes_no_row(spark, skewed, settings):
+    settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    rows = skewed.withColumn("key", F.when(F.col("id") % 3 != 1, F.col("key")))
+    table = spark.range(900).selectExpr("id AS key", "-id AS label")
+    salted = salted_lookup(rows, table, "key", "left", spread_by="id")
+    assert salted.toArrow().sort_by("id") == rows.join(table, "key", "left").toArrow().sort_by("id")
+    assert largest_task(salted) < 60_000 / 4
+
+
+@pytest.mark.parametrize("report", [department_readership_matrix, approx_distinct_readers, approx_duration_quantiles])
+def test_a_popular_articles_reads_are_spread_however_alike_they_are(spark, exports, settings, monkeypatch, report):
+    def recording(*arguments, **options):
+        joins.append(salted_lookup(*arguments, **options))
+        return joins[-1]
+
+    settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    joins, articles = [], [{"article_id": number} for number in range(1, 200)]
+    reads = [{"view_id": n, "article_id": 1 + n % 2 * (n % 199), "user_id": 1, "duration_sec": 1} for n in range(8000)]
+    monkeypatch.setattr(star, "salted_lookup", recording)
+    report(spark, exports(articles=articles, view_log=reads))
+    (joined,) = joins
+    assert largest_task(joined) < 8000 / 4
+
+
+def test_a_filter_on_a_looked_up_key_reaches_the_scan_of_the_log(spark, newsroom_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    source = Source(spark, newsroom_dir)
+    one_article = source[ARTICLES].where("article_id = 7").select("article_id")
+    plan = plan_of(lookup(source[VIEW_LOG], one_article, "article_id"))
+    assert re.search(r"view_log[^\n]*PushedFilters: [^\n]*EqualTo\(article_id,7\)", plan)
+
+
+def test_a_page_rank_step_needs_one_shuffle(spark, settings):
+    settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    links = page_rank._Links(spark.range(999).selectExpr("id AS src", "(id + 1) % 999 AS dst", "0.5D AS share"))
+    scores, shuffles = spark.range(999).selectExpr("id AS node", "1D AS score"), []
+    for _ in range(4):
+        scores = page_rank._added([links.flows(scores)])
+        shuffles.append(plan_of(scores).count("- Exchange hashpartitioning"))
+    assert shuffles[3] - shuffles[1] == 2
+
+
 def test_a_hot_key_is_cut_into_small_slices_and_other_keys_are_not(skewed):
     slices = Slices(skewed, ["key"], ["time", "id"])
     sizes = slices.assign(skewed).groupBy("key", slices.column).count()
@@ -90,7 +141,7 @@ def test_fact_loads_broadcast_their_lookups_only_while_they_are_small(spark, new
     loader = FactLoader(source, Store(spark, published).latest())
 
     def plans():
-        return [plan_of(loader.screened_events(source[AUDIT_LOG])), plan_of(loader.screened_reads(source[VIEW_LOG]))]
+        return [plan_of(loader.fact_rows(feed, source[feed.log])) for feed in model.FEEDS]
 
     assert all(plan.count("Exchange hashpartitioning") == 1 for plan in plans())  # the one that drops repeats
     settings(AS_IF_LARGE)
