@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _commonest(counts: DataFrame, size: int) -> DataFrame:
+    """The lowest count that makes the list is found first, or every partition would send its own ``size`` words.
+
+    The histogram has one row per distinct count, and n words have about the square root of 2n of those at most.
+    """
+    histogram = sorted(counts.groupBy(F.col("count").alias("uses")).count().collect(), reverse=True)
+    so_far = accumulate(words for _, words in histogram)
+    lowest = next((uses for (uses, _), words in zip(histogram, so_far) if words >= size), 0)
+    return counts.where(F.col("count") >= lowest).orderBy(F.desc("count"), "word").limit(size)
+
+
 class Vocabulary:
     """The commonest ``words``, in falling order of their ``counts``, and one entry that stands for all others.
 
@@ -88,8 +99,7 @@ class Vocabulary:
         """Count every word of the corpus, and list ``size`` of them. A tie goes to the word that sorts first."""
         counts = materialized(word_counts(docs))
         distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        short = counts.where(F.length("word") <= LONGEST_LISTED_WORD)
-        listed = short.orderBy(F.desc("count"), "word").limit(size).toArrow().to_pydict()
+        listed = _commonest(counts.where(F.length("word") <= LONGEST_LISTED_WORD), size).toArrow().to_pydict()
         return cls(listed["word"], listed["count"], distinct - len(listed["word"]), total - sum(listed["count"]))
 
     def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

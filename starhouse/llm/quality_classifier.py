@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.expressions import unused_name, whole_text
+from starhouse.llm.sampling import bounded_sample
 from starhouse.llm.tasks import Columns, computed, with_computed
 from starhouse.llm.training import Adam, Weights
 
@@ -142,7 +143,7 @@ def train_quality_network(
 
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
     mean_labels = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    drawn = mean_labels.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_documents)
+    drawn = bounded_sample(mean_labels, F.xxhash64("doc_id", F.lit(seed)), max_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     cut = with_computed(labelled, whole_text().cast("binary"), chunk_batch, "chunks binary").drop("text")
     sample = cut.orderBy("doc_id", "chunks").limit(max_documents).toArrow()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.expressions import all_matches, let, located_matches, whole_text
+from starhouse.llm.sampling import bounded_sample
 
 # The known shapes: a value assigned to a telling name, a cloud access key id, and a long hexadecimal number.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -131,8 +132,7 @@ def labelled_samples(docs: DataFrame, sampled_documents: int = 200, phrases_per_
     texts = docs.select(whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     vocabularies = F.array(all_matches(F.col("text"), PLAIN_WORD), F.split(F.lit(" ".join(CODE_WORDS)), " "))
     drawn = (
-        texts.orderBy("draw")
-        .limit(sampled_documents)
+        bounded_sample(texts, F.col("draw"), sampled_documents)
         .select("draw", F.explode(vocabularies).alias("vocabulary"))
         .select(F.explode(phrases(F.col("vocabulary"))).alias("words"))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.expressions import unused_name, whole_text
+from starhouse.llm.sampling import thinned
 from starhouse.llm.tasks import Columns, map_batches, with_computed
 from starhouse.llm.vantage_trees import BITS, Bound, Index, VantageTree, forest_bounds
 from starhouse.llm.words import shingle_hashes
@@ -58,8 +59,7 @@ def _points(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
 def _fit_shards(distinct: DataFrame, forest: Sequence[Sequence[Bound]], shard_size: int) -> list[VantageTree]:
     count = distinct.count()
     wanted = min(math.ceil(max(count, 1) / shard_size) * SAMPLES_PER_SHARD, MOST_SAMPLES)
-    drawn = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(count // wanted, 1))) == 0)
-    sample = np.sort(_points(drawn.toArrow()))
+    sample = np.sort(_points(thinned(distinct, F.xxhash64("fingerprint"), count // wanted).toArrow()))
     return [VantageTree(sample, bounds, SAMPLES_PER_SHARD) for bounds in forest]
 
 

@@ -60,6 +60,11 @@ def test_every_word_is_counted(spark, settings):
     assert dict(word_counts(documents(spark, texts)).collect()) == expected
 
 
+def test_the_vocabulary_lists_the_commonest_words_and_counts_all_others(spark):
+    vocabulary = Vocabulary.of(documents(spark, ["d d d c c b b a", f"{'x' * 99} " * 5]), size=2)
+    assert vocabulary.words.to_pylist() == ["d", "b"] and vocabulary.symbol_counts.sum() == 13 + 1
+
+
 def test_held_out_words_are_predicted_from_both_sides(spark):
     model = train_language_model(documents(spark, [paired_words(seed) for seed in range(6000)]))
     unseen = paired_words(-1)
