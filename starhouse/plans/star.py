@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_key, month_key, within_days
+from starhouse.functions.measures import sums
 from starhouse.operators.joins import lookup
 from starhouse.operators.skew import salted_lookup
 from starhouse.plans import model
@@ -20,6 +21,10 @@ from starhouse.sources.store import Release, Store
 from starhouse.sources.tables import ARTICLES, AUDIT_LOG, VIEW_LOG
 
 
+def _totals(reads: DataFrame, *groups: str) -> DataFrame:
+    return reads.groupBy(*groups).agg(F.count("*").alias("total_views"), F.sum("view_duration").alias("total_duration"))
+
+
 class Star(ABC):
     """The facts and dimensions, and the source for the tables that the model does not keep."""
 
@@ -47,8 +52,8 @@ class Star(ABC):
         """The given columns of the read fact, out of those that need no reader lookup."""
 
     @abstractmethod
-    def reads_between(self, first_day: date, last_day: date, *columns: str) -> DataFrame:
-        """Like :meth:`reads`, for an inclusive range of days, and scanning no more than it must."""
+    def daily_reads(self, first_day: date, last_day: date) -> DataFrame:
+        """``total_views`` and ``total_duration`` per ``date_id`` in an inclusive range, which limits the scan."""
 
     def unchecked_reads(self, *columns: str) -> DataFrame:
         """Like :meth:`reads`, but reads of unknown articles may remain.
@@ -102,11 +107,11 @@ class PublishedStar(Star):
     def reads(self, *columns: str) -> DataFrame:
         return self._stored(model.FACT_ARTICLE_VIEW).select(*columns)
 
-    def reads_between(self, first_day: date, last_day: date, *columns: str) -> DataFrame:
+    def daily_reads(self, first_day: date, last_day: date) -> DataFrame:
         first, last = F.lit(first_day), F.lit(last_day)
         in_months = F.col("month_id").between(month_key(first), month_key(last))
         on_days = F.col("date_id").between(date_key(first), date_key(last))
-        return self._stored(model.FACT_ARTICLE_VIEW).where(in_months & on_days).select(*columns)
+        return _totals(self._stored(model.FACT_ARTICLE_VIEW).where(in_months & on_days), "date_id")
 
 
 class DerivedStar(Star):
@@ -131,9 +136,10 @@ class DerivedStar(Star):
     def reads(self, *columns: str) -> DataFrame:
         return self._each_once(self.with_article(self.source[VIEW_LOG]), columns)
 
-    def reads_between(self, first_day: date, last_day: date, *columns: str) -> DataFrame:
+    def daily_reads(self, first_day: date, last_day: date) -> DataFrame:
         log = self.source[VIEW_LOG].where(within_days("viewed_at", first_day, last_day))
-        return self._each_once(self.with_article(log), columns)
+        per_article = _totals(self._each_once(log, ("article_id", "date_id", "view_duration")), "article_id", "date_id")
+        return self.with_article(per_article).groupBy("date_id").agg(*sums("total_views", "total_duration"))
 
     def unchecked_reads(self, *columns: str) -> DataFrame:
         return self._each_once(self.source[VIEW_LOG], columns)

@@ -42,9 +42,7 @@ def readership_by_period(
     """
     star = open_star(spark, source_dir, warehouse_dir)
     return (
-        star.reads_between(first_day, last_day, "date_id", "view_duration")
-        .groupBy("date_id")
-        .agg(F.count("*").alias("total_views"), F.sum("view_duration").alias("total_duration"))
+        star.daily_reads(first_day, last_day)
         .join(star.dimension(model.DIM_DATE), "date_id")
         .groupBy("year", "month", "month_name")
         .agg(*sums("total_views", "total_duration"))
