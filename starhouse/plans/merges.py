@@ -175,7 +175,8 @@ def follow_user_changes(draft: Draft, feed: DataFrame) -> None:
 
 def _merge_user_extract(draft: Draft, source: Source, extract: DataFrame, load_time: datetime) -> None:
     """Version the users whose row in a full extract differs from their current version."""
-    snapshot = with_constants(with_clearance(source, extract), {**EXTRACT_VERSION, "changed_at": load_time})
+    stamp = {**EXTRACT_VERSION, "changed_at": load_time, "change_id": 0}
+    snapshot = with_constants(with_clearance(source, extract), stamp)
     versions = model.USER_HISTORY.merge_snapshot(draft.read(model.DIM_USER), snapshot, load_time)
     replace_history(draft, model.DIM_USER, versions)
     keep_latest(draft, model.USER_RECORDS, snapshot)

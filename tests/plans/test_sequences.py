@@ -9,7 +9,7 @@ from starhouse.plans import model
 from starhouse.plans.build import build_warehouse
 from starhouse.plans.fact_loads import fact_article_view, fact_audit_log, write_partitioned_fact
 from starhouse.plans.incremental import incremental_audit_load, incremental_view_load
-from starhouse.plans.merges import REJECTED_CHANGES, scd1_article_merge, scd2_user_merge
+from starhouse.plans.merges import REJECTED_CHANGES, scd1_article_merge, scd2_user_merge, scd2_user_snapshot_merge
 from starhouse.plans.point_in_time import fact_audit_log_as_of, rekey_late_readers, workflow_summary_as_of
 from starhouse.quality.reconciliation import rejected_events
 from starhouse.reports.compliance.escalations import escalation_restatement
@@ -57,6 +57,13 @@ def test_refreshes_agree_with_a_check_and_a_merge_in_the_same_folder(spark, expo
     assert rows_of(store.read(REJECTED_CHANGES[model.DIM_USER]), "change_id", "reason") == [(4, "backdated")]
 
 
+def test_a_change_that_is_older_than_a_merged_extract_opens_no_version(spark, exports, warehouse_dir):
+    folder = exports(security_roles=ROLES, user_changes=[{"role_id": 4}])
+    versions = rows_of(scd2_user_snapshot_merge(spark, folder, warehouse_dir, datetime(2025, 1, 1)), "user_sk")
+    assert rows_of(incremental_audit_load(spark, folder, warehouse_dir, cutoffs=[]), "actor_level") == [(1,)]
+    assert rows_of(Store(spark, warehouse_dir).read(model.DIM_USER).where("user_sk > 0"), "user_sk") == versions
+
+
 def test_loads_after_a_merge_take_clearance_and_department_from_one_state(spark, exports, warehouse_dir):
     folder = exports(
         security_roles=ROLES,
