@@ -18,7 +18,7 @@ from starhouse.operators.constraints import (
 )
 from starhouse.operators.joins import lookup
 from starhouse.operators.rows import listed, union_all
-from starhouse.session import concurrently
+from starhouse.session import concurrently, leaves_no_rows
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Draft, Store
@@ -58,6 +58,7 @@ def _load_table(draft: Draft, table: Table, rows: DataFrame, has_repeats: bool)
         _refuse_conflicts(draft, table)
 
 
+@leaves_no_rows
 def load_source_tables(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Copy the ten exports into a store, quarantining rows that break a constraint, and count the outcome.
 

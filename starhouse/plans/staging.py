@@ -12,6 +12,7 @@ from starhouse.functions.dates import moment
 from starhouse.operators.constraints import null_rules, screened
 from starhouse.operators.keys import new_keys
 from starhouse.operators.rows import with_defaults
+from starhouse.session import leaves_no_rows
 from starhouse.sources.delimited import MALFORMED, conversion_rules, read_delimited
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Field, Table, plain_fields
@@ -63,6 +64,7 @@ def typed_text_ingest(
     return draft.commit().read(table)
 
 
+@leaves_no_rows
 def surrogate_keys(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, cutoffs: Sequence[date] = KEY_LOAD_CUTOFFS
 ) -> DataFrame:

@@ -45,9 +45,9 @@ def reads_before_publication(spark: SparkSession, source_dir: str, warehouse_dir
     ``outsider_views`` are early reads by signed-in users who neither wrote nor worked on the article.
     """
     star = open_star(spark, source_dir, warehouse_dir)
-    reads = star.unchecked_reads("article_id", "reader_id", "viewed_at")
+    reads = star.unchecked_reads("view_id", "article_id", "reader_id", "viewed_at")
     early = (
-        star.with_article(reads, "published_at", "user_id AS author_id")
+        star.reads_with_article(reads, "published_at", "user_id AS author_id")
         .where("published_at IS NULL OR published_at > viewed_at")
         .groupBy("article_id", "published_at", "author_id", "reader_id")
         .agg(F.count("*").alias("views"), F.min("viewed_at").alias("viewed_at"))
