@@ -20,7 +20,7 @@ from starhouse.operators.joins import lookup
 from starhouse.operators.keys import UNKNOWN
 from starhouse.plans import model
 from starhouse.plans.dimensions import with_clearance
-from starhouse.session import materialized
+from starhouse.session import concurrently, materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Release
@@ -169,7 +169,8 @@ class FactLoader(LogMatcher):
     """Makes whole fact rows from the current state of stored ``dimensions``.
 
     A row's clearance comes from the very version that it points at, so the two cannot disagree. The lookup
-    tables are written out, or Spark would have to shuffle the log before it could see that they are small.
+    tables are written out, side by side and once, or Spark would have to shuffle the log before it could see
+    that they are small.
     """
 
     def __init__(self, source: Source, dimensions: Release, run_no: int = 0):
@@ -179,7 +180,9 @@ class FactLoader(LogMatcher):
     def fact_rows(self, feed: model.Feed, log: DataFrame) -> DataFrame:
         """The rows of ``log`` that can be loaded, each once, as rows of the feed's fact."""
         if feed is model.EVENTS:
+            concurrently(self.source.spark, [lambda: self._event_articles, lambda: self._users])
             return self.events(log).withColumn("run_no", F.lit(self.run_no))
+        concurrently(self.source.spark, [lambda: self._read_articles, lambda: self._users])
         return self.with_readers(with_read_columns(self.loadable(feed, log.distinct())))
 
     def with_readers(self, reads: DataFrame) -> DataFrame:

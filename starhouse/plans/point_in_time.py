@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,19 +47,25 @@ class PointInTimeLoader(FactLoader):
 
     def __init__(self, source: Source, dimensions: Release, like: DataFrame):
         super().__init__(source, dimensions)
-        start = history_start(dimensions, model.DIM_USER)
-        versions = dimensions.read(model.DIM_USER).selectExpr(
+        self._like = like.where("user_id IS NOT NULL")
+
+    @cached_property
+    def _users(self) -> DataFrame:
+        """A mark wherever a user's version or department changes."""
+        start = history_start(self.dimensions, model.DIM_USER)
+        versions = self.dimensions.read(model.DIM_USER).selectExpr(
             "user_id", "valid_from", "user_sk", "true AS is_staff", "security_level AS actor_level"
         )
-        postings = clearance_history(source, start).select("user_id", "valid_from", "department_id")
-        purged = dimensions.read(model.USER_RECORDS).join(postings, "user_id", "left_anti")
-        postings = postings.union(purged.select("user_id", moment(start), "department_id"))
-        marks = open_ended(versions, "user_id").unionByName(open_ended(postings, "user_id"), allowMissingColumns=True)
-        periods = open_ended(dimensions.read(model.DIM_DEPARTMENT), "department_id").selectExpr(
-            "department_sk", "department_id AS _department", "valid_from AS _from", "valid_to AS _until"
-        )
-        self._marks, self._periods = concurrently(source.spark, [partial(materialized, t) for t in (marks, periods)])
-        self._like = like.where("user_id IS NOT NULL")
+        postings = clearance_history(self.source, start).select("user_id", "valid_from", "department_id")
+        purged = self.dimensions.read(model.USER_RECORDS).join(postings, "user_id", "left_anti")
+        postings = open_ended(postings.union(purged.select("user_id", moment(start), "department_id")), "user_id")
+        return materialized(open_ended(versions, "user_id").unionByName(postings, allowMissingColumns=True))
+
+    @cached_property
+    def _periods(self) -> DataFrame:
+        versions = open_ended(self.dimensions.read(model.DIM_DEPARTMENT), "department_id")
+        periods = versions.select("department_sk", "department_id", "valid_from", "valid_to")
+        return materialized(periods.toDF("department_sk", "_department", "_from", "_until"))
 
     def with_users(self, rows: DataFrame, row_id: str, row_time: str) -> DataFrame:
         """A department that has no version keeps its id, and gets the unknown member's key."""
@@ -74,7 +80,7 @@ class PointInTimeLoader(FactLoader):
     def _as_things_stood(self, rows: DataFrame, row_id: str, row_time: str, periods: DataFrame) -> DataFrame:
         signed_in = as_of(
             rows.where("user_id IS NOT NULL"),
-            self._marks,
+            self._users,
             ["user_id"],
             row_time=row_time,
             row_id=row_id,
