@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.compact_windows import Intervals, compact_windows, compare_spans, passage_digests, rehashed
 from starhouse.llm.expressions import unused_name, whole_text
+from starhouse.llm.sampling import thinned
 from starhouse.llm.tasks import Columns, map_batches, with_computed
 from starhouse.llm.words import WORD, shingle_hashes
 from starhouse.operators.skew import salted_lookup
@@ -76,33 +77,28 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return map_batches(texts, generate, "min_hash long, doc_id long, variant int, start int, stop int")
 
 
-def _hot_hashes(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The min-hashes that many documents of a sample hold. They only spread the work."""
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count() // SAMPLED_DOCUMENTS, 1))) == 0)
-    counts = _windows(sample, search).groupBy("min_hash").count().where(F.col("count") >= SAMPLED_HOLDERS_OF_HOT_HASH)
+def _hot_hashes(sample: DataFrame) -> DataFrame:
+    """The min-hashes that many windows of a sample have. They only spread the work."""
+    counts = sample.groupBy("min_hash").count().where(F.col("count") >= SAMPLED_HOLDERS_OF_HOT_HASH)
     hottest = counts.orderBy(F.desc("count"), "min_hash").limit(MOST_HOT_HASHES)
     return materialized(hottest.select("min_hash", F.lit(True).alias("hot")))
 
 
-def _ties(texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _ties(windows: DataFrame, sample: DataFrame) -> DataFrame:
     """The windows whose min-hash another document has too, each with the earliest such window as ``source``.
 
-    The windows are the bulk of the data, and are shuffled once. Those of a hot hash are dealt out by document,
-    and learn their source from a second, small aggregate.
+    The windows are the bulk of the data, and are shuffled once, before anything is added to them. Those of a hot
+    hash are dealt out by document, and learn their source from a second, small aggregate.
     """
-    flagged = _windows(texts, search).join(F.broadcast(_hot_hashes(texts, search)), "min_hash", "left")
-    alike = Window.partitionBy("min_hash", F.when(F.col("hot"), F.col("doc_id")))
-    place, holder = F.struct(*DOCUMENT, "start", "stop"), F.xxhash64(*DOCUMENT)
-    kept = materialized(
-        flagged.select(
-            "*",
-            F.min(place).over(alike).alias("source"),
-            (F.min(holder).over(alike) != F.max(holder).over(alike)).alias("shared"),
-        ).where("shared OR hot")
-    )
-    hot = kept.where("hot").drop("source")
+    flagged = windows.join(F.broadcast(_hot_hashes(sample)), "min_hash", "left")
+    salted = flagged.select(*windows.columns, F.when(F.col("hot"), F.col("doc_id")).alias("salt"))
+    alike = Window.partitionBy("min_hash", "salt")
+    place, holder, is_hot = F.struct(*DOCUMENT, "start", "stop"), F.xxhash64(*DOCUMENT), F.isnotnull("salt")
+    findings = {"source": F.min(place).over(alike), "shared": F.min(holder).over(alike) != F.max(holder).over(alike)}
+    kept = materialized(salted.repartition("min_hash", "salt").withColumns(findings).where(F.col("shared") | is_hot))
+    hot = kept.where(is_hot).drop("source")
     sources = hot.groupBy("min_hash").agg(F.when(F.min(holder) != F.max(holder), F.min(place)).alias("source"))
-    return kept.where("hot IS NULL").unionByName(hot.join(F.broadcast(sources.dropna()), "min_hash"))
+    return kept.where(~is_hot).unionByName(hot.join(F.broadcast(sources.dropna()), "min_hash"))
 
 
 def _source_spans(spans: Intervals, ties: Intervals, sources: Intervals, width: int) -> Intervals:
@@ -204,20 +200,22 @@ def _verified(candidates: DataFrame, search: PassageSearch) -> DataFrame:
         return list(zip(*[_verify(candidate, search) for candidate in batch.to_pylist()]))
 
     repeat = "struct<start: int, stop: int, source_start: int, source_stop: int, similarity: double>"
-    fields = f"repeats array<{repeat}>, open_starts array<long>, open_digests array<long>"
+    fields = f"repeats array<{repeat}>, open_starts array<int>, open_digests array<long>"
     checked = with_computed(candidates, F.struct("span", "source_span", "start", "source_start"), verify_batch, fields)
     return materialized(checked.select(*DOCUMENT, *SOURCE, "repeats", "open_starts", "open_digests"))
 
 
-def _matched_by_digest(verified: DataFrame, search: PassageSearch) -> DataFrame:
-    """The repeats among the passages that verification left open."""
-    entries = verified.select(*DOCUMENT, F.inline(F.arrays_zip("open_starts", "open_digests")))
-    passages = entries.selectExpr(*DOCUMENT, "CAST(open_starts AS int) AS start", "open_digests AS digest")
-    holder = F.xxhash64(*DOCUMENT)
-    earliest = F.when(F.min(holder) != F.max(holder), F.min(F.struct(*DOCUMENT, "start")))
-    sources = passages.groupBy("digest").agg(earliest.alias("source")).dropna().select("digest", "source.*")
+def _open_passages(verified: DataFrame) -> DataFrame:
+    """Each passage that verification left open as a window by itself, with its digest in place of a min-hash."""
+    entries = verified.select(*DOCUMENT, F.inline(F.arrays_zip("open_digests", "open_starts")))
+    return entries.toDF(*DOCUMENT, "min_hash", "start").withColumn("stop", F.col("start") + 1)
+
+
+def _joined_up(ties: DataFrame, search: PassageSearch) -> DataFrame:
+    """One repeat for each run of open passages that are tied to consecutive ones in another document."""
     matched = (
-        salted_lookup(passages, sources.toDF("digest", *SOURCE, "source_start"), "digest", spread_by="doc_id")
+        ties.select(*DOCUMENT, "start", "source.doc_id", "source.variant", "source.start")
+        .toDF(*DOCUMENT, "start", *SOURCE, "source_start")
         .where("doc_id <> source_id OR variant <> source_variant")
         .withColumn("shift", F.col("source_start") - F.col("start"))
     )
@@ -240,9 +238,12 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.hash("text").alias("variant"), whole_text().cast("binary").alias("text")
     )
+    sampled = partial(thinned, draw=F.xxhash64("doc_id"), one_in=texts.count() // SAMPLED_DOCUMENTS)
     with short_lived_shuffles(docs.sparkSession):
-        verified = _verified(_with_shingles(_candidates(_ties(texts, search), search), texts, search), search)
-    return verified.select(*DOCUMENT, *SOURCE, F.inline("repeats")).unionByName(_matched_by_digest(verified, search))
+        ties = _ties(_windows(texts, search), _windows(sampled(texts), search))
+        verified = _verified(_with_shingles(_candidates(ties, search), texts, search), search)
+        by_digest = _ties(_open_passages(verified), _open_passages(sampled(verified)))
+    return verified.select(*DOCUMENT, *SOURCE, F.inline("repeats")).unionByName(_joined_up(by_digest, search))
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
