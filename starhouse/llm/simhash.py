@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.expressions import unused_name, whole_text
@@ -167,6 +167,11 @@ def near_duplicates(
     return salted_lookup(grouped, lowest, "group", spread_by="doc_id").select("doc_id", "fingerprint", "component_id")
 
 
+def _row_key(text_hash: Column) -> Column:
+    """Names a row even if its id is null or shared. A struct would be cast for the join, which costs a shuffle."""
+    return F.concat_ws(":", "doc_id", text_hash)
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
@@ -178,10 +183,10 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance, shard_size)
     key, rank = unused_name(docs, "row_key"), unused_name(docs, "row_rank")
     order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
-    keepers = grouped.groupBy("group").agg(F.min_by(F.struct("doc_id", "text_hash"), order).alias(key))
+    keepers = grouped.groupBy("group").agg(F.min_by(_row_key(F.col("text_hash")), order).alias(key))
     others = F.to_json(F.struct(*[f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]))
     return (
-        docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        docs.withColumn(key, _row_key(F.xxhash64("text")))
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(rank) == 1)
         .join(keepers, key, "left_semi")

@@ -9,6 +9,7 @@ import xxhash
 from starhouse.llm import simhash
 from starhouse.llm.jobs import near_duplicate_groups
 from starhouse.llm.vantage_trees import Index, VantageTree, forest_bounds
+from starhouse.session import materialized
 from tests.llm.corpus import documents, prose, split_words
 from tests.support.compare import rows_of
 
@@ -91,3 +92,10 @@ def test_null_ids_repeated_rows_and_wordless_texts(spark):
     assert groups == [(None, None), (None, 5), (5, 5), (5, 5), (5, 5), (7, 7), (8, 7)]
     kept = rows_of(simhash.drop_near_duplicates(docs))
     assert kept == [(None, second), *sorted([(5, first), (5, third)]), (7, None)]
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = simhash.drop_near_duplicates(materialized(documents(spark, ["one", "two"])))
+    plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
