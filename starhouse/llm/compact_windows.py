@@ -87,6 +87,20 @@ class Intervals(NamedTuple):
         turned = Intervals(others.line, others.stop, others.start)
         return Intervals(*map(np.concatenate, zip(self, turned))).overlaps(1)
 
+    def hold_a_start_of(self, others: Intervals) -> np.ndarray:
+        """For each of these, whether one of ``others``, which are in order, starts inside it."""
+        (starts, stops), (points, _) = self.on_one_line(), others.on_one_line()
+        return np.searchsorted(points, stops) > np.searchsorted(points, starts)
+
+    def overlapping_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of every two intervals that overlap. The second starts no earlier than the first."""
+        starts, stops = self.on_one_line()
+        order = np.argsort(starts, kind="stable")
+        following = np.arange(1, len(order) + 1)
+        counts = np.searchsorted(starts[order], stops[order]) - following
+        partners = np.arange(counts.sum()) + np.repeat(following - (np.cumsum(counts) - counts), counts)
+        return np.repeat(order, counts), order[partners]
+
 
 def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])

@@ -5,12 +5,15 @@
 2. Each window is tied to the earliest window with its min-hash, its *source*. Windows are never paired with
    one another, so a passage that a million documents share makes a million ties.
 3. An interval join finds the spans where enough hash functions tie a document to the same source.
-4. Each such span is verified against the source's shingles.
-5. A document that holds only a fragment of a passage can draw that passage's ties to itself. So passages
+4. In a large corpus, most shingles are first held by some unrelated document. So where two overlapping windows
+   have different sources, their overlap becomes a *joint* window, and is tied to the earliest with both hashes.
+5. Each span from the last two steps is verified against the source's shingles.
+6. A document that holds only a fragment of a passage can still draw that passage's ties to itself. So passages
    whose ties disagree, or lead to no identical passage, are also matched by a digest of all their shingles.
 
 Every verbatim repeat is found. A near repeat is found with the probability that ``min_agreeing`` hash functions
-agree on it, if its source is the earliest holder of their shingles: over 99% at the defaults' threshold.
+agree on it, which is over 99% at the defaults' threshold, unless for every two of those some earlier and less
+similar passage has both.
 
 A document is named by its ``doc_id`` and a hash of its text, its ``variant``, and is earlier if they are lower.
 """
@@ -18,7 +21,7 @@ A document is named by its ``doc_id`` and a hash of its text, its ``variant``, a
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,6 +44,14 @@ MOST_HOT_HASHES = 50_000
 
 STORED_SHINGLE = np.dtype("<u4")
 DOCUMENT, SOURCE = ["doc_id", "variant"], ["source_id", "source_variant"]
+FROM_ANOTHER_DOCUMENT = "doc_id <> source_id OR variant <> source_variant"
+
+# A span of shingles that may repeat a span of its source. Only one that is ``fully_tied``, which means that all hash
+# functions tie some passage of it, can hold a verbatim repeat.
+SPAN_FIELDS = (
+    "doc_id long, variant int, start int, stop int, "
+    "source_id long, source_variant int, source_start int, source_stop int, fully_tied boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -114,19 +125,24 @@ def _source_spans(spans: Intervals, ties: Intervals, sources: Intervals, width:
 
 
 def _join_intervals(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[Columns]:
-    """Turn each document's ties, sorted by source, into spans of shingles. Contested spans have no source."""
+    """Turn each document's ties, sorted by source, into three kinds of rows.
+
+    They are spans with a source, contested spans without one, and joint windows, which alone have a ``min_hash``.
+    """
     reach = search.width - 1
     for batch in batches:
         row = batch["ties"].value_parent_indices().to_numpy()
         doc_id, variant = (batch[name].to_numpy() for name in DOCUMENT)
-        source_id, source_variant, source_start, source_stop, start, stop, _ = (
+        source_id, source_variant, source_start, source_stop, start, stop, min_hash = (
             field.to_numpy() for field in batch["ties"].flatten().flatten()
         )
         # Each pair of a document and a source is a line of its own.
         opens_line = np.append(True, (np.diff(np.stack([row, source_id, source_variant])) != 0).any(axis=0))
         first_tie, line = np.flatnonzero(opens_line), np.cumsum(opens_line) - 1
         ties, sources = Intervals(line, start, stop), Intervals(line, source_start, source_stop)
+        in_document = Intervals(row, start, stop)
         foreign = (source_id != doc_id[row]) | (source_variant != variant[row])
+        unanimous = ties.where(foreign | (source_start == start)).overlaps(search.hash_functions)
 
         agreed = ties.where(foreign).overlaps(search.min_agreeing)
         spans = agreed._replace(stop=agreed.stop + reach).overlaps(1)
@@ -134,22 +150,57 @@ def _join_intervals(batches: Iterator[pa.RecordBatch], search: PassageSearch) ->
         yield (
             *(doc_id[row[tie]], variant[row[tie]], spans.start, spans.stop),
             *(source_id[tie], source_variant[tie], found.start, found.stop),
+            *(spans.hold_a_start_of(unanimous), pa.nulls(len(tie))),
         )
 
-        unanimous = ties.where(foreign | (source_start == start)).overlaps(search.hash_functions)
-        all_tied = Intervals(row, start, stop).overlaps(search.hash_functions)
+        all_tied = in_document.overlaps(search.hash_functions)
         contested = all_tied.without(unanimous._replace(line=row[first_tie[unanimous.line]]))
-        no_source = [pa.nulls(len(contested.line))] * 4
-        yield doc_id[contested.line], variant[contested.line], contested.start, contested.stop + reach, *no_source
+        nulls = pa.nulls(len(contested.line))
+        yield (
+            *(doc_id[contested.line], variant[contested.line], contested.start, contested.stop + reach),
+            *[nulls] * 4,
+            *(np.ones(len(nulls), bool), nulls),
+        )
+
+        pairs = np.stack(in_document.overlapping_pairs())
+        one, other = pairs[:, line[pairs[0]] != line[pairs[1]]]
+        yield (
+            *(doc_id[row[one]], variant[row[one]], start[other], np.minimum(stop[one], stop[other])),
+            *[pa.nulls(len(one))] * 5,
+            min_hash[one] ^ min_hash[other],
+        )
 
 
-def _candidates(ties: DataFrame, search: PassageSearch) -> DataFrame:
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    """Make one span of those that overlap and have the same source, so that nothing is verified twice."""
+    in_order = Window.partitionBy(*DOCUMENT, *SOURCE).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*DOCUMENT, *SOURCE, "run")
+        .agg(
+            *[F.min(name).alias(name) for name in ("start", "source_start")],
+            *[F.max(name).alias(name) for name in ("stop", "source_stop", "fully_tied")],
+        )
+        .drop("run")
+    )
+
+
+def _candidates(ties: DataFrame, sampled: Callable[[DataFrame], DataFrame], search: PassageSearch) -> DataFrame:
+    """The spans to verify, from the interval join and from the ties of its joint windows."""
     source = [F.col("source")[name].alias(f"source_{name}") for name in (*DOCUMENT, "start", "stop")]
     listed = F.sort_array(F.collect_set(F.struct(*source, "start", "stop", "min_hash")))
     per_document = ties.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed.alias("ties"))
-    fields = "doc_id long, variant int, start int, stop int, source_id long, source_variant int"
     join = partial(_join_intervals, search=search)
-    return materialized(map_batches(per_document, join, f"{fields}, source_start int, source_stop int"))
+    joined = materialized(map_batches(per_document, join, f"{SPAN_FIELDS}, min_hash long"))
+
+    spans = joined.where("min_hash IS NULL").drop("min_hash")
+    joint = joined.where("min_hash IS NOT NULL").select("min_hash", *DOCUMENT, "start", "stop")
+    reach = search.width - 1
+    tied = _ties(joint, sampled(joint)).select(*DOCUMENT, "start", "stop", "source.*", F.lit(False))
+    widened = tied.toDF(*spans.columns).withColumns({name: F.col(name) + reach for name in ("stop", "source_stop")})
+    return materialized(_merged_spans(spans.union(widened.where(FROM_ANOTHER_DOCUMENT))))
 
 
 def _with_shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -173,7 +224,7 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearc
 
 
 def _verify(candidate: dict, search: PassageSearch) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """A span's repeats, in words, and the starts and digests of its passages that found no identical one."""
+    """A span's repeats, in words, and the starts and digests of its passages that may be verbatim in another source."""
     span, start = np.frombuffer(candidate["span"], STORED_SHINGLE), candidate["start"]
     digests = passage_digests(span, search.width).view(np.int64)
     if candidate["source_span"] is None:
@@ -192,7 +243,8 @@ def _verify(candidate: dict, search: PassageSearch) -> tuple[list[tuple], np.nda
         for run in np.split(alike, np.flatnonzero(apart) + 1)
         if len(run)
     ]
-    return repeats, start + np.flatnonzero(~identical), digests[~identical]
+    still_open = np.flatnonzero(~identical & candidate["fully_tied"])
+    return repeats, start + still_open, digests[still_open]
 
 
 def _verified(candidates: DataFrame, search: PassageSearch) -> DataFrame:
@@ -201,7 +253,8 @@ def _verified(candidates: DataFrame, search: PassageSearch) -> DataFrame:
 
     repeat = "struct<start: int, stop: int, source_start: int, source_stop: int, similarity: double>"
     fields = f"repeats array<{repeat}>, open_starts array<int>, open_digests array<long>"
-    checked = with_computed(candidates, F.struct("span", "source_span", "start", "source_start"), verify_batch, fields)
+    candidate = F.struct("span", "source_span", "start", "source_start", "fully_tied")
+    checked = with_computed(candidates, candidate, verify_batch, fields)
     return materialized(checked.select(*DOCUMENT, *SOURCE, "repeats", "open_starts", "open_digests"))
 
 
@@ -216,7 +269,7 @@ def _joined_up(ties: DataFrame, search: PassageSearch) -> DataFrame:
     matched = (
         ties.select(*DOCUMENT, "start", "source.doc_id", "source.variant", "source.start")
         .toDF(*DOCUMENT, "start", *SOURCE, "source_start")
-        .where("doc_id <> source_id OR variant <> source_variant")
+        .where(FROM_ANOTHER_DOCUMENT)
         .withColumn("shift", F.col("source_start") - F.col("start"))
     )
     in_order = Window.partitionBy(*DOCUMENT, *SOURCE, "shift").orderBy("start")
@@ -241,7 +294,7 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     sampled = partial(thinned, draw=F.xxhash64("doc_id"), one_in=texts.count() // SAMPLED_DOCUMENTS)
     with short_lived_shuffles(docs.sparkSession):
         ties = _ties(_windows(texts, search), _windows(sampled(texts), search))
-        verified = _verified(_with_shingles(_candidates(ties, search), texts, search), search)
+        verified = _verified(_with_shingles(_candidates(ties, sampled, search), texts, search), search)
         by_digest = _ties(_open_passages(verified), _open_passages(sampled(verified)))
     return verified.select(*DOCUMENT, *SOURCE, F.inline("repeats")).unionByName(_joined_up(by_digest, search))
 

@@ -59,6 +59,17 @@ def test_interval_arithmetic():
     assert listed(intervals.overlaps(2)) == [[0, 3, 5]]
     assert listed(intervals.overlaps(1).without(intervals.overlaps(2))) == [[0, 0, 3], [0, 5, 9], [1, 4, 6]]
     assert listed(intervals.overlaps(3).overlaps(1)) == []
+    assert intervals.hold_a_start_of(intervals.overlaps(2)).tolist() == [True, True, False, False]
+
+
+@pytest.mark.parametrize("count", [0, 1, 200])
+def test_overlapping_pairs_against_brute_force(count):
+    line, start, length = np.random.default_rng(count).integers([0, 0, 1], [3, 100, 9], (count, 3)).T
+    stop = start + length
+    one, other = Intervals(line, start, stop).overlapping_pairs()
+    overlap = (line[:, None] == line) & (start[:, None] < stop) & (stop[:, None] > start)
+    assert sorted(map(sorted, zip(one, other))) == np.argwhere(np.triu(overlap, 1)).tolist()
+    assert (start[one] <= start[other]).all()
 
 
 def test_generated_documents_against_brute_force(spark, corpus_dir):
@@ -72,6 +83,19 @@ def test_no_verbatim_repeat_is_lost_when_every_shingle_is_common(spark):
     assert_complete_and_sound(spark, texts, PassageSearch(min_words=12, shingle_words=3, similarity=1.0))
 
 
+def test_near_repeats_are_found_when_unrelated_documents_held_each_shingle_first(spark):
+    originals = [[f"text{number}word{at}" for at in range(120)] for number in range(20)]
+    copies = [["changed" if at in (35, 85) else word for at, word in enumerate(own)] for own in originals]
+    unrelated = [own[at : at + 5] * 10 for own in originals for at in range(116)]
+    texts = [" ".join(own) for own in [*unrelated, *originals, *copies]]
+    repeats = repeated_passages(documents(spark, texts)).collect()
+    assert {(repeat.doc_id, repeat.source_id) for repeat in repeats} == {
+        (copy, copy - len(copies)) for copy in range(len(texts) - len(copies), len(texts))
+    }
+    found = {(repeat.doc_id, word) for repeat in repeats for word in range(repeat.start, repeat.stop)}
+    assert len(found) >= 0.99 * 120 * len(copies)
+
+
 def test_removal(spark):
     shared, edited, short = words(1, 50), words(2, 120), words(3, 48)
     near_copy = ["changed" if at in (35, 85) else word for at, word in enumerate(edited)]
