@@ -3,7 +3,7 @@
 Documents are first reduced to their distinct fingerprints, so exact copies cost nothing. The top of each
 vantage-point tree is fitted on a sample, and its leaves are the shards. A fingerprint is stored in the shard
 where it lies, and is sent as a query to the shards whose boundary it overlaps. Each shard grows the rest of
-its tree and finds the exact pairs. The sample only spreads the work; it never changes a result.
+its tree and finds the exact pairs. The sample and the number of trees only spread the work; neither changes a result.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ MAX_DISTANCE = 4
 SHARD_SIZE = 10_000
 
 SAMPLES_PER_SHARD = 32
-MOST_SAMPLES = 1 << 20  # beyond this the shards grow, and not the sample or the broadcast trees
+MOST_SAMPLES = 3 << 20  # in all trees together; beyond this the shards grow, and not the sample or the broadcast
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -58,7 +58,7 @@ def _points(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def _fit_shards(distinct: DataFrame, forest: Sequence[Sequence[Bound]], shard_size: int) -> list[VantageTree]:
     count = distinct.count()
-    wanted = min(math.ceil(max(count, 1) / shard_size) * SAMPLES_PER_SHARD, MOST_SAMPLES)
+    wanted = min(math.ceil(max(count, 1) / shard_size) * SAMPLES_PER_SHARD, MOST_SAMPLES // len(forest))
     sample = np.sort(_points(thinned(distinct, F.xxhash64("fingerprint"), count // wanted).toArrow()))
     return [VantageTree(sample, bounds, SAMPLES_PER_SHARD) for bounds in forest]
 
@@ -122,8 +122,9 @@ def _search_shards(batches: Iterator[pa.RecordBatch], forest: Sequence[Sequence[
                 yield _spanning_links(np.concatenate([members, queries]), pairs)
 
 
-def _links(fingerprints: DataFrame, forest: Sequence[Sequence[Bound]], shard_size: int) -> DataFrame:
+def _links(fingerprints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     distinct = materialized(fingerprints.select("fingerprint").dropna().distinct())
+    forest = forest_bounds(max_distance, distinct.count())
     trees = distinct.sparkSession.sparkContext.broadcast(_fit_shards(distinct, forest, shard_size))
     route = partial(_route, trees=trees)
     routed = map_batches(distinct, route, "tree int, shard int, is_query boolean, fingerprint long")
@@ -139,7 +140,7 @@ def fingerprint_groups(
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
 
     def groups() -> DataFrame:
-        links = _links(fingerprints, forest_bounds(max_distance), shard_size)
+        links = _links(fingerprints, max_distance, shard_size)
         return connected_components(links).selectExpr("node AS fingerprint", "component AS group")
 
     return materialized_alone(fingerprints.sparkSession, groups)

@@ -5,18 +5,23 @@ that lie within a radius of each other differ by no more than that in their dist
 skips every branch that lies further from the query's own distance.
 
 Over all 64 bits that prunes little, because unrelated fingerprints all lie about 32 bits apart. A node may
-therefore measure within a block of the bits, for which a much smaller radius holds.
+therefore measure within some blocks of the bits, for which a much smaller radius holds. A forest has a tree for
+enough choices of blocks that no pair escapes. Every forest finds the same pairs, but a larger one prunes more.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 BITS = 64
 VANTAGES_TRIED = 3
+LEAF_SIZE = 128
+AFFORDABLE_VISITS = 200  # leaves for each query; beyond this, more trees are worth their shuffle
 
 
 class Bound(NamedTuple):
@@ -28,17 +33,45 @@ class Bound(NamedTuple):
     def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.bitwise_count((left ^ right) & np.uint64(self.mask)).view(np.int8)
 
+    def expected_visits(self, count: int) -> float:
+        """About how many leaves a query visits in a tree over ``count`` unrelated fingerprints.
 
-def forest_bounds(max_distance: int) -> list[tuple[Bound, Bound]]:
-    """For each tree of a forest, the bound on its own block of bits and the bound on all bits.
+        At each level, the queries near the median take both branches. And no tree can prune the points in the ball.
+        """
+        bits, leaves = self.mask.bit_count(), max(count / LEAF_SIZE, 1)
+        near_median = min(2 * self.radius * math.comb(bits, bits // 2) / 2**bits, 1)
+        in_ball = sum(math.comb(bits, distance) for distance in range(self.radius + 1)) / 2**bits
+        return max(leaves ** math.log2(1 + near_median), leaves * in_ball)
+
+
+def _blocks(count: int) -> list[int]:
+    return [2**high - 2**low for low, high in pairwise(BITS * block // count for block in range(count + 1))]
 
-    Each block allows one differing bit, and the last perhaps none. A pair that breaks the bounds of all
-    blocks differs in more than ``max_distance`` bits, so every pair that is sought belongs to some tree.
+
+def _covers(max_distance: int) -> Iterator[list[Bound]]:
+    """Ever longer lists of bounds, such that a pair within ``max_distance`` meets some bound in each list.
+
+    In the first, each block allows one differing bit, and the last perhaps none; a pair that breaks them all differs
+    in too many. The others take every way to leave out ``max_distance`` blocks, and allow no difference in the rest.
     """
     radii = [min(1, max_distance - spent) for spent in range(0, max_distance + 1, 2)]
-    edges = [BITS * block // len(radii) for block in range(len(radii) + 1)]
-    overall = Bound(2**BITS - 1, max_distance)
-    return [(Bound(2**high - 2**low, radius), overall) for low, high, radius in zip(edges, edges[1:], radii)]
+    yield list(map(Bound, _blocks(len(radii)), radii))
+    for count in range(max_distance + 1, BITS + 1):
+        if math.comb(count, max_distance) > AFFORDABLE_VISITS:
+            return
+        yield [Bound(sum(kept), 0) for kept in combinations(_blocks(count), count - max_distance)]
+
+
+def forest_bounds(max_distance: int, count: int = 0) -> list[tuple[Bound, Bound]]:
+    """For each tree of a forest, the bound on its own blocks of bits and the bound on all bits.
+
+    It is the smallest forest in which a search among ``count`` fingerprints is affordable, or else the quickest.
+    """
+
+    def effort(cover: list[Bound]) -> float:
+        return max(sum(bound.expected_visits(count) for bound in cover), AFFORDABLE_VISITS)
+
+    return [(bound, Bound(2**BITS - 1, max_distance)) for bound in min(_covers(max_distance), key=effort)]
 
 
 class _Split(NamedTuple):
@@ -107,12 +140,11 @@ class VantageTree:
 class Index:
     """A tree over distinct ``points`` that finds exactly the pairs within all of ``bounds``."""
 
-    LEAF_SIZE = 128
     QUERIES_AT_ONCE = 4096
 
     def __init__(self, points: np.ndarray, bounds: Sequence[Bound]):
         self._points, self._bounds = points, bounds
-        self._tree = VantageTree(points, bounds, self.LEAF_SIZE)
+        self._tree = VantageTree(points, bounds, LEAF_SIZE)
 
     def pairs(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of queries and of their partners among the points, a bounded number at a time."""

@@ -8,7 +8,7 @@ import xxhash
 
 from starhouse.llm import simhash
 from starhouse.llm.jobs import near_duplicate_groups
-from starhouse.llm.vantage_trees import Index, VantageTree, forest_bounds
+from starhouse.llm.vantage_trees import AFFORDABLE_VISITS, LEAF_SIZE, Index, VantageTree, forest_bounds
 from starhouse.session import materialized
 from tests.llm.corpus import documents, prose, split_words
 from tests.support.compare import rows_of
@@ -46,9 +46,10 @@ def test_fingerprint(text):
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 3, 4, 7])
-def test_the_forest_finds_exactly_the_close_pairs(max_distance):
+@pytest.mark.parametrize("planned_for", [0, 10**9])
+def test_the_forest_finds_exactly_the_close_pairs(max_distance, planned_for):
     points, found = clustered_points(max_distance, 2000), set()
-    for bounds in forest_bounds(max_distance):
+    for bounds in forest_bounds(max_distance, planned_for):
         for left, right in Index(points, bounds).pairs(points):
             found |= set(zip(left.tolist(), right.tolist()))
     assert found == set(map(tuple, np.argwhere(np.bitwise_count(points[:, None] ^ points) <= max_distance).tolist()))
@@ -60,7 +61,23 @@ def test_triangle_bounds_prune_nearly_all_leaves():
     assert sum(len(tree.leaves[leaf]) * len(visitors) for leaf, visitors in tree.visits(points)) < 0.05 * 50_000**2
 
 
-def test_groups_over_many_shards_and_batches_match_brute_force(spark, settings):
+@pytest.mark.parametrize("planned_for", [0, 10**9])
+def test_the_expected_number_of_visits_is_about_right(planned_for):
+    points = np.unique(np.random.default_rng(1).integers(2**64, size=50_000, dtype=np.uint64))
+    bounds = forest_bounds(4, planned_for)[0]
+    visits = sum(len(visitors) for _, visitors in VantageTree(points, bounds, LEAF_SIZE).visits(points))
+    assert visits / len(points) == pytest.approx(bounds[0].expected_visits(len(points)), rel=0.5)
+
+
+@pytest.mark.parametrize(("count", "trees"), [(10**6, 3), (10**7, 5), (10**9, 15), (10**11, 35)])
+def test_the_forest_grows_so_that_a_query_stays_affordable(count, trees):
+    forest = forest_bounds(4, count)
+    assert len(forest) == trees and sum(own.expected_visits(count) for own, _ in forest) <= AFFORDABLE_VISITS
+
+
+@pytest.mark.parametrize("planned_for", [0, 10**9])
+def test_groups_over_many_shards_and_batches_match_brute_force(spark, settings, monkeypatch, planned_for):
+    monkeypatch.setattr(simhash, "forest_bounds", lambda max_distance, _: forest_bounds(max_distance, planned_for))
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "170"})
     points = clustered_points(9, 2400)
     signed = points.view(np.int64)
