@@ -26,6 +26,19 @@ DIGIT, ALPHANUMERIC = "[0-9]", "[A-Za-z0-9]"
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)  # their product is the number of days from 1900 to 2099
 
+# The runs of characters that replace one another in an address, in order: digits, Latin, Greek, Cyrillic, Hebrew and
+# Arabic. Scripts that are written without spaces are left out, since the sentence before an address would change too.
+ALPHABETS = "0-9 A-Z a-z À-Ö Ø-Þ à-ö ø-þ Ā-ſ Α-Ρ Σ-Ω α-ρ σ-ω А-Я а-я \u05d0-\u05ea \u0621-\u063a \u0641-\u064a".split()
+
+# The countries whose IBANs fill their last group of four, by the number of groups after the check digits.
+IBAN_GROUPS = {
+    3: "BE",
+    4: "AT BA EE KZ LT LU XK",
+    5: "AD CZ ES MD PK RO SA SE SK TN VG",
+    6: "AL AZ BY CY DO GT HU LB PL SV",
+    7: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Cipher:
@@ -168,20 +181,25 @@ def _date(value: Column, cipher: Cipher) -> Column:
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
-    """Before the @, letters become letters of the same case and digits become digits. The domain stays."""
-    name = F.substring_index(value, "@", 1)
+    """Before the @, each character of the ``ALPHABETS`` becomes another of its own run. The domain stays."""
+    name, replaceable = F.substring_index(value, "@", 1), f"[{''.join(ALPHABETS)}]"
+    firsts, lasts = (F.lit([ord(run[end]) for run in ALPHABETS]) for end in (0, -1))
+
+    def first_of_run(code: Column) -> Column:
+        return F.array_max(F.filter(firsts, lambda first: first <= code))
+
+    def length_of_run(code: Column) -> Column:
+        return F.array_min(F.filter(lasts, lambda last: last >= code)) - first_of_run(code) + 1
 
-    def first_of_class(code: Column) -> Column:
-        return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
+    def written(code: Column, offset: Column) -> Column:
+        return F.decode(F.unhex(F.format_string("%04x", first_of_run(code) + offset)), "UTF-16BE")
 
     def rewrite(codes: Column) -> Column:
-        offsets = F.transform(codes, lambda code: code - first_of_class(code))
-        radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
-        changed = cipher.numbers(offsets, radices, "email")
-        characters = F.zip_with(codes, changed, lambda code, offset: F.char(first_of_class(code) + offset))
-        return F.overlay(value, substitute(name, ALPHANUMERIC, characters), 1)
+        offsets = F.transform(codes, lambda code: code - first_of_run(code))
+        changed = cipher.numbers(offsets, F.transform(codes, length_of_run), "email")
+        return F.overlay(value, substitute(name, replaceable, F.zip_with(codes, changed, written)), 1)
 
-    return let(F.transform(all_matches(name, ALPHANUMERIC), lambda character: F.ascii(character)), rewrite)
+    return let(F.transform(all_matches(name, replaceable), lambda character: F.ascii(character)), rewrite)
 
 
 def _number(pattern: str) -> str:
@@ -189,10 +207,42 @@ def _number(pattern: str) -> str:
     return rf"(?=[\d+(])(?<!\d\.)(?:{pattern})(?!\d|\.\d|(?!T\d\d:)[A-Za-z])"
 
 
+def _email_pattern() -> str:
+    """A name that starts inside a word has the standard's 64 characters at most, which keeps the search linear."""
+    sign = r"[\p{L}\d._%+-]"
+    name = rf"(?<![\p{{L}}._%+-]){sign}++|(?<=\p{{L}}){sign}{{1,64}}+"
+    return f"(?:{name})" + r"@(?:[\p{L}\d-]++\.){1,16}\p{L}{2,}+"
+
+
+def _iban_pattern() -> str:
+    """Where the last group is full, only the country tells that an amount or a word after it is no further group."""
+    group = r"(?: [A-Z\d]{4})"
+    full = [rf"(?<=(?:{'|'.join(names.split())})\d\d){group}{{{count}}}" for count, names in IBAN_GROUPS.items()]
+    accounts = [r"[A-Z\d]{11,30}", *full, group + r"{2,7}(?: \d{1,3})?"]
+    return rf"[A-Z]{{2}}\d\d(?:{'|'.join(accounts)})(?![A-Za-z\d])"
+
+
+IP_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
+SOCIAL_SECURITY_NUMBER = r"\d{3}-\d{2}-\d{4}"
+DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
+
+
+def _phone_pattern() -> str:
+    """An international number ends before the group with a 16th digit and, once it has eight, before another value."""
+
+    def last_digits(count: int) -> str:
+        return "[ .()-]{0,2}".join([r"\d"] * count)
+
+    north_american = r"(?:\+\d[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+    another_value = f"(?<={last_digits(8)}) (?:{DATE}|{IP_ADDRESS}|{SOCIAL_SECURITY_NUMBER}|{north_american})"
+    groups = rf"(?:(?!{another_value})[ .-]\d{{1,8}}){{1,5}}(?<!{last_digits(16)})"
+    return north_american + r"|\+\d{8,15}|\+\d{1,3}(?: ?\(\d{1,4}\))?" + groups
+
+
 class Kind(NamedTuple):
     """``rewrite`` gives the pseudonym of a match of ``pattern``, or null if it is not valid.
 
-    A pattern asks only where digits and letters stand, so a pseudonym is found again just where its value was.
+    A pattern asks nothing that a pseudonym changes, so a pseudonym is found again just where its value was.
     """
 
     pattern: str
@@ -200,19 +250,13 @@ class Kind(NamedTuple):
 
 
 KINDS = {
-    "email": Kind(r"(?<![._%+-])[\p{L}\d._%+-]++@(?:[\p{L}\d-]++\.){1,16}\p{L}{2,}+", _email),
-    "iban": Kind(r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)(?![A-Za-z\d])", _iban),
+    "email": Kind(_email_pattern(), _email),
+    "iban": Kind(_iban_pattern(), _iban),
     "card": Kind(_number(r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _card),
-    "ip": Kind(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    "ssn": Kind(_number(r"\d{3}-\d{2}-\d{4}"), _social_security_number),
-    "date": Kind(_number(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"), _date),
-    "phone": Kind(
-        _number(
-            r"(?:\+\d[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
-            r"|\+\d{8,15}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]\d{1,8}){1,5}"
-        ),
-        _phone,
-    ),
+    "ip": Kind(_number(IP_ADDRESS), _ip_address),
+    "ssn": Kind(_number(SOCIAL_SECURITY_NUMBER), _social_security_number),
+    "date": Kind(_number(DATE), _date),
+    "phone": Kind(_number(_phone_pattern()), _phone),
 }
 
 

@@ -18,7 +18,7 @@ VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "(202) 555 0143", "+44 20 7946 0958"],
     "date": ["1984-02-29", "1984/02/29", "29.02.1984", "02/29/1984", "1900-01-01", "2099-12-31"],
-    "email": ["jo.doe42@mail.example.com", "Jo.Doe42@mail.example.com", "renée+news@example.org"],
+    "email": ["jo.doe42@mail.example.com", "Jo.Doe42@mail.example.com", "renée+news@example.org", "Иван@example.org"],
     "ip": ["192.0.2.17", "203.0.113.255"],
     "ssn": ["123-45-6789", "899-99-9999", "667-01-0001"],
     "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
@@ -34,7 +34,9 @@ def digits_of(value):
 
 
 def shape(text):
-    return re.sub("[0-9]", "9", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", text)))
+    for run in ("0-9", "A-Z", "a-z", "à-ö", "А-Я", "а-я"):
+        text = re.sub(f"[{run}]", run[0], text)
+    return text
 
 
 def passes_luhn(value):
@@ -98,6 +100,29 @@ def test_the_key_restores_neighbouring_values(spark):
     assert by_id(restore(documents(spark, [row.text for row in hidden]), KEY), "text") == texts
 
 
+def test_a_value_does_not_swallow_what_follows_it(spark):
+    pairs = [
+        ("+44 20 7946 0958", "2020-01-02"),
+        ("+44 20 7946 0958", "192.0.2.17"),
+        ("+44 20 7946 0958", "123-45-6789"),
+        ("+44 20 7946 0958", "202-555-0143"),
+        ("+44 20 7946 0958", "4111 1111 1111 1111"),
+        ("ES91 2100 0418 4502 0005 1332", "100 EUR"),
+        ("BE68 5390 0754 7034", "2020-01-02"),
+    ]
+    texts = [separator.join(pair) for separator in (" ", "\n") for pair in pairs]
+    hidden = by_id(pseudonymise(documents(spark, texts), KEY), "text")
+    assert hidden[: len(pairs)] == [text.replace("\n", " ") for text in hidden[len(pairs) :]]
+    assert not any(text.startswith(first) for text, (first, _) in zip(hidden, pairs))
+    assert by_id(restore(documents(spark, hidden), KEY), "text") == texts
+
+
+def test_an_address_is_found_after_a_very_long_word_and_inside_unspaced_text(spark):
+    before = ["é" * 300_000 + " ", "请联系"]
+    hidden = by_id(pseudonymise(documents(spark, [f"{text}jo.doe42@example.org" for text in before]), KEY), "text")
+    assert all(new.startswith(old) and "jo.doe42" not in new for old, new in zip(before, hidden))
+
+
 def test_only_the_chosen_kinds_change(spark):
     docs = documents(spark, ["2020-01-02 192.0.2.17"])
     (text,) = by_id(pseudonymise(docs, KEY, ["ip"]), "text")
