@@ -98,7 +98,8 @@ def _waiting_spells(source: Source) -> DataFrame:
         )
         .where("waits AND starts_on < ends_on")
     )
-    owned = lookup(spells, source[ARTICLES].select("article_id", "department_id"), "article_id")
+    # With one spell a day at most no article is hot, so the join can share the window's shuffle.
+    owned = spells.join(source[ARTICLES].select("article_id", "department_id"), "article_id")
     return owned.groupBy("department_id", "submitted_on", "starts_on", "ends_on").agg(F.count("*").alias("articles"))
 
 
