@@ -81,8 +81,8 @@ def change_rules(dimension: Table, changes_after: datetime | None = None) -> Rul
     return rules
 
 
-def _overwrite(draft: Draft, source: Source, dimension: Table) -> DataFrame:
-    """Apply each member's latest usable edit, and return those edits."""
+def _overwrite(draft: Draft, source: Source, dimension: Table) -> None:
+    """Apply each member's latest usable edit."""
     surrogate, natural = model.dimension_keys(dimension)
     feed, rules = change_feed(source, dimension), change_rules(dimension)
     order = ["changed_at", "change_id"]
@@ -94,7 +94,6 @@ def _overwrite(draft: Draft, source: Source, dimension: Table) -> DataFrame:
             REJECTED_CHANGES[dimension]: refused_rows(feed, rules).distinct(),
         }
     )
-    return edits
 
 
 def replace_history(draft: Draft, dimension: Table, versions: DataFrame) -> None:
@@ -206,6 +205,7 @@ def scd0_action_insert(spark: SparkSession, source_dir: str, warehouse_dir: str
     return known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
+@leaves_no_rows
 def scd1_article_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Overwrite articles with their latest complete and valid edit, and add new ones.
 
@@ -216,12 +216,13 @@ def scd1_article_merge(spark: SparkSession, source_dir: str, warehouse_dir: str
     before = _starting_point(store, source, [model.DIM_ARTICLE], None).read(model.DIM_ARTICLE)
     attributes = model.DIM_ARTICLE.columns[2:]
     draft = store.draft()
-    edits = _overwrite(draft, source, model.DIM_ARTICLE)
+    _overwrite(draft, source, model.DIM_ARTICLE)
     after = draft.commit().read(model.DIM_ARTICLE)
 
-    altered = edits.join(before, ["article_id", *attributes], "left_anti").selectExpr("article_id", "true AS altered")
-    annotated = after.join(before.selectExpr("article_id", "article_sk AS previous_sk"), "article_id", "left")
-    return annotated.join(altered, "article_id", "left").selectExpr(
+    digest = F.xxhash64(*attributes)  # so that the earlier texts are not shuffled
+    previous = before.select("article_id", F.col("article_sk").alias("previous_sk"), digest.alias("previous_digest"))
+    annotated = after.join(previous, "article_id", "left").withColumn("altered", digest != F.col("previous_digest"))
+    return annotated.selectExpr(
         "article_sk",
         "previous_sk",
         "article_id",

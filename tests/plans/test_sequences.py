@@ -4,6 +4,9 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pytest
+
+from starhouse.cli import find_jobs
 from starhouse.functions.dates import now
 from starhouse.plans import model
 from starhouse.plans.build import build_warehouse
@@ -135,3 +138,14 @@ def test_a_build_leaves_no_intermediate_tables(spark, exports, warehouse_dir):
     before = set(scratch.rglob("rows-*"))
     assert build_warehouse(spark, exports(), warehouse_dir).count() == 9
     assert set(scratch.rglob("rows-*")) == before
+
+
+@pytest.mark.parametrize(
+    ("job", "result_tables"), [("scd1_article_merge", 0), ("missing_notifications", 1), ("recommend_articles", 1)]
+)
+def test_a_job_leaves_no_table_but_its_result(spark, newsroom_dir, job, result_tables):
+    scratch = Path(checkpoint_root(spark))
+    before = set(scratch.rglob("rows-*"))
+    result = find_jobs()[job](spark, newsroom_dir)
+    left = [spark.read.parquet(str(folder)).columns for folder in set(scratch.rglob("rows-*")) - before]
+    assert left == [result.toArrow().column_names] * result_tables
