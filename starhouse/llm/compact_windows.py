@@ -6,6 +6,7 @@ the position of its first. All intervals are half-open.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,35 @@ def rehashed(values: np.ndarray, seed: int) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def _word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of the texts, end to end and with A-Z lowered, and how many words each text has.
+
+    A word is read in pieces of eight bytes, and each piece is mixed with its distance from the word's end.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    starts, stops = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+    pieces = (stops - starts + 7) // 8
+    first_piece = np.cumsum(pieces) - pieces
+    places = np.repeat(starts - 8 * first_piece, pieces) + 8 * np.arange(pieces.sum())
+    to_end = (np.repeat(stops, pieces) - places).view(np.uint64)
+    contents = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))[places] << (64 - 8 * np.minimum(to_end, 8))
+    hashes = np.add.reduceat(rehashed(rehashed(contents, 0) + to_end, 0), first_piece)
+    return hashes, np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
+
+
+def shingles_of(texts: Sequence[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``shingle_words`` consecutive words of each text, end to end, and how many each text has."""
+    words, counts = _word_hashes(texts)
+    hashes = words.copy()
+    for offset in range(1, shingle_words):
+        hashes *= np.uint64(SCATTER)
+        hashes[:-offset] += words[offset:]
+    words_left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))
+    return hashes[words_left >= shingle_words], np.maximum(counts - shingle_words + 1, 0)
+
+
 class Windows(NamedTuple):
     """The passages of ``text`` from ``start`` until ``stop`` all have the same ``min_hash``."""
 

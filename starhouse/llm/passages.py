@@ -21,7 +21,7 @@ A document is named by its ``doc_id`` and a hash of its text, its ``variant``, a
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,11 +30,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.compact_windows import Intervals, compact_windows, compare_spans, passage_digests, rehashed
+from starhouse.llm.compact_windows import (
+    Intervals,
+    compact_windows,
+    compare_spans,
+    passage_digests,
+    rehashed,
+    shingles_of,
+)
 from starhouse.llm.expressions import unused_name, whole_text
 from starhouse.llm.sampling import thinned
 from starhouse.llm.tasks import Columns, map_batches, with_computed
-from starhouse.llm.words import WORD, shingle_hashes
+from starhouse.llm.words import WORD
 from starhouse.operators.skew import salted_lookup
 from starhouse.session import materialized, materialized_alone, short_lived_shuffles
 
@@ -79,8 +86,7 @@ class PassageSearch:
 def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            each = [shingle_hashes(text, search.shingle_words) for text in batch["text"].to_pylist()]
-            shingles, lengths = np.concatenate(each), np.array([len(hashes) for hashes in each])
+            shingles, lengths = shingles_of(batch["text"].to_pylist(), search.shingle_words)
             for seed in range(search.hash_functions):
                 text, min_hash, start, stop = compact_windows(rehashed(shingles, seed), lengths, search.width)
                 yield min_hash.view(np.int64), batch["doc_id"].take(text), batch["variant"].take(text), start, stop
@@ -207,8 +213,8 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearc
     """Add the shingles of each candidate's ``span`` and ``source_span``. A much-copied source is hashed once."""
 
     def hash_batch(batch: pa.Array) -> Columns:
-        each = (shingle_hashes(text, search.shingle_words) for text in batch.to_pylist())
-        return [[hashes.astype(STORED_SHINGLE).tobytes() for hashes in each]]
+        hashes, lengths = shingles_of(batch.to_pylist(), search.shingle_words)
+        return [[own.tobytes() for own in np.split(hashes.astype(STORED_SHINGLE), np.cumsum(lengths)[:-1])]]
 
     def cut(start: str, stop: str) -> Column:
         size = STORED_SHINGLE.itemsize
@@ -223,16 +229,27 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearc
     return sourced.join(shingles, DOCUMENT).withColumn("span", cut("start", "stop")).drop("shingles")
 
 
-def _verify(candidate: dict, search: PassageSearch) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """A span's repeats, in words, and the starts and digests of its passages that may be verbatim in another source."""
-    span, start = np.frombuffer(candidate["span"], STORED_SHINGLE), candidate["start"]
-    digests = passage_digests(span, search.width).view(np.int64)
-    if candidate["source_span"] is None:
-        return [], start + np.arange(len(digests)), digests
-    source = np.frombuffer(candidate["source_span"], STORED_SHINGLE)
+def _verify(candidate: dict, search: PassageSearch) -> tuple[list[tuple], Sequence[int], Sequence[int]]:
+    """A span's repeats, in words, and the starts and digests of its passages that may be verbatim in another source.
+
+    Most spans either equal their source or share too little with it for any passage, and need no closer look.
+    """
+    span, source = (np.frombuffer(candidate[name] or b"", STORED_SHINGLE) for name in ("span", "source_span"))
+    start, source_start = candidate["start"], candidate["source_start"]
+
+    def left_open(passages: np.ndarray) -> tuple[Sequence[int], Sequence[int]]:
+        if not candidate["fully_tied"]:
+            return [], []
+        return start + passages, passage_digests(span, search.width).view(np.int64)[passages]
+
+    if candidate["span"] == candidate["source_span"]:
+        words = len(span) + search.shingle_words - 1
+        return [(start, start + words, source_start, source_start + words, 1.0)], [], []
+    if sum(map(set(source.tolist()).__contains__, span.tolist())) < search.similarity * search.width:
+        return [], *left_open(np.arange(len(span) - search.width + 1))
     partner, similarity, identical = compare_spans(span, source, search.width, search.similarity)
     alike = np.flatnonzero(similarity >= search.similarity)
-    source_starts = candidate["source_start"] + partner
+    source_starts = source_start + partner
     apart = (np.diff(alike) > search.min_words) | (np.abs(np.diff(partner[alike])) > search.min_words)
     repeats = [
         (
@@ -243,8 +260,7 @@ def _verify(candidate: dict, search: PassageSearch) -> tuple[list[tuple], np.nda
         for run in np.split(alike, np.flatnonzero(apart) + 1)
         if len(run)
     ]
-    still_open = np.flatnonzero(~identical & candidate["fully_tied"])
-    return repeats, start + still_open, digests[still_open]
+    return repeats, *left_open(np.flatnonzero(~identical))
 
 
 def _verified(candidates: DataFrame, search: PassageSearch) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from starhouse.llm.compact_windows import Intervals, compact_windows, rehashed
+from starhouse.llm.compact_windows import Intervals, compact_windows, rehashed, shingles_of
 from starhouse.llm.passages import PassageSearch, remove_repeated_passages, repeated_passages
 from tests.llm.corpus import documents, split_words, words
 from tests.support.compare import rows_of
@@ -38,6 +38,18 @@ def assert_complete_and_sound(spark, texts, search):
         assert len(own & shingles(source, search.shingle_words)) >= search.similarity * len(own)
 
 
+@pytest.mark.parametrize(("count", "width"), [(0, 5), (400, 1), (400, 3)])
+def test_shingles_share_a_hash_only_if_their_words_are_equal(count, width):
+    generator, pieces = random.Random(width), ["a", "A", "é", "\0", "\x1c", "abcdefgh", "1234567", *" \t\n\v\f\r"]
+    texts = ["", " ", *("".join(generator.choices(pieces, k=generator.randint(0, 60))) for _ in range(count))]
+    each = [text.encode().lower().split() for text in texts]
+    expected = [[tuple(own[at : at + width]) for at in range(len(own) - width + 1)] for own in each]
+    hashes, lengths = shingles_of([text.encode() for text in texts], width)
+    assert lengths.tolist() == list(map(len, expected))
+    plain = [shingle for own in expected for shingle in own]
+    assert len(set(plain)) == len(set(hashes)) == len(set(zip(plain, hashes, strict=True)))
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 10**9])
 def test_each_passage_lies_in_one_window_with_its_min_hash(distinct):
     lengths, width = np.array([0, 200, 9, 10, 11, 3000]), 10
