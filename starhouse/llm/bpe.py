@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -32,12 +33,32 @@ from starhouse.llm.tasks import Columns, with_computed
 # The usual split of byte-level vocabularies: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that have become letters or digits since Unicode 16, whose tables tiktoken splits by. The regex
+# package knows them, so they are hidden from it behind a code point that will never be assigned.
+NEWER_CODE_POINTS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6
+187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+UNASSIGNED = "\uffff"
+
 PACKED_ID = np.dtype("<u4")
 REMEMBERED_PAIRS = 1 << 18
 REMEMBERED_PIECES = 1 << 19
 LONGEST_REMEMBERED_PIECE = 64
 
 
+def _any_of(ranges: Sequence[str]) -> re.Pattern:
+    """Matches a character in one of the ascending, hexadecimal ``ranges``. One comparison rules out all below them."""
+    spelled = "".join("-".join(chr(int(end, 16)) for end in ends.split("-")) for ends in ranges)
+    return re.compile(f"[{spelled[0]}-{spelled[-1]}](?<=[{spelled}])")
+
+
+_NEWER_CHARACTER = _any_of(NEWER_CODE_POINTS)
+
+
 class _Pieces(dict):
     """The encodings of short pieces, computed on first use.
 
@@ -138,9 +159,15 @@ class Tokenizer:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER_CHARACTER.search(text):
+            return self.pattern.findall(text, concurrent=False)
+        masked = _NEWER_CHARACTER.sub(UNASSIGNED, text)
+        return [text[piece.start() : piece.end()] for piece in self.pattern.finditer(masked)]
+
     def encode(self, text: str) -> bytes:
         """The ids of one text, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self.pattern.findall(text, concurrent=False)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if one of its ids is null or unknown."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from starhouse.llm.expressions import all_matches, let, located_matches, substitute, whole_text, with_fields
 
 FEISTEL_STEPS = 10
+LONGEST_WALK = 64  # each step of a walk ends it more often than not
 
 DIGIT, ALPHANUMERIC = "[0-9]", "[A-Za-z0-9]"
+LONGEST_CARD, GROUPED_CARD, CARD_GROUP = 19, 16, 4  # in digits
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)  # their product is the number of days from 1900 to 2099
 
@@ -75,6 +78,15 @@ class Cipher:
         return self.numbers(digits, F.array_repeat(F.lit(10), F.size(digits)), tweak)
 
 
+def _walked(start: Column, permuted: Callable[[Column], Column], misread: Callable[[Column], Column]) -> Column:
+    """Permute, and go on while the result would be ``misread``. Such cycle walking permutes the other values."""
+
+    def advance(current: Column, step: Column) -> Column:
+        return F.when((step == 1) | misread(current), permuted(current)).otherwise(current)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(LONGEST_WALK)), start, advance)
+
+
 def _digits(value: Column) -> Column:
     return all_matches(value, DIGIT).cast("array<long>")
 
@@ -89,17 +101,40 @@ def _luhn_check_digit(payload: Column) -> Column:
     return F.pmod(-F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + term), F.lit(10))
 
 
+def _card_length(digits: Column) -> Column:
+    return F.when(F.size(digits) > LONGEST_CARD, GROUPED_CARD).otherwise(F.size(digits))
+
+
+def _digits_before_card(digits: Column) -> Column:
+    """How many digits, in whole groups, precede the first number that passes Luhn's check. Null if none does."""
+    length = _card_length(digits)
+
+    def passes(skipped: Column) -> Column:
+        return _luhn_check_digit(F.slice(digits, skipped + 1, length - 1)) == digits[skipped + length - 1]
+
+    return F.array_min(F.filter(F.sequence(F.lit(0), F.size(digits) - length, F.lit(CARD_GROUP)), passes))
+
+
 def _card(value: Column, cipher: Cipher) -> Column:
-    """Valid by Luhn's check. The first digit, which names the network, stays, and the check digit is renewed."""
+    """Valid by Luhn's check. The first digit, which names the network, stays, and the check digit is renewed.
 
-    def rewrite(digits: Column) -> Column:
-        count = F.size(digits)
-        payload = F.concat(F.slice(digits, 1, 1), cipher.digits(F.slice(digits, 2, count - 2), "card"))
-        checked = let(payload, lambda new: F.array_append(new, _luhn_check_digit(new)))
-        valid = _luhn_check_digit(F.slice(digits, 1, count - 1)) == digits[count - 1]
-        return F.when(valid, _with_digits(value, checked))
+    Among five to seven groups of four digits, the card is the first four that pass. It gets its usual pseudonym,
+    unless four earlier groups would then pass.
+    """
 
-    return let(_digits(value), rewrite)
+    def rewrite(digits: Column, skipped: Column) -> Column:
+        length = _card_length(digits)
+
+        def permuted(row: Column) -> Column:
+            account = cipher.digits(F.slice(row, skipped + 2, length - 2), "card")
+            payload = F.concat(F.slice(row, skipped + 1, 1), account)
+            card = let(payload, lambda new: F.array_append(new, _luhn_check_digit(new)))
+            return F.concat(F.slice(row, 1, skipped), card, F.slice(row, skipped + length + 1, F.size(row)))
+
+        changed = _walked(digits, permuted, lambda row: (skipped > 0) & (_digits_before_card(row) < skipped))
+        return F.when(skipped.isNotNull(), _with_digits(value, changed))
+
+    return let(_digits(value), lambda digits: let(_digits_before_card(digits), partial(rewrite, digits)))
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
@@ -157,27 +192,36 @@ def _iban(value: Column, cipher: Cipher) -> Column:
 
 
 def _date(value: Column, cipher: Cipher) -> Column:
-    """Valid as a day from 1900 to 2099. The same day gets the same pseudonym in every layout."""
+    """Valid as a day from 1900 to 2099. The same day gets the same pseudonym in every layout but one.
+
+    Between slashes the month comes first, unless the first number is above 12. Such a date gets a pseudonym whose day
+    is above 12 too, so that it is read the same way; that is its usual one three times in five.
+    """
     outer, inner = DAY_RADICES
+    day_first = r"^(?:1[3-9]|[23]\d)/"
     # Each layout, as a replacement that takes its three numbers to year, month and day, and one that takes them back.
     layouts = {
         r"^\d{4}-": ("$1-$2-$3", "$1-$2-$3"),
         r"^\d{4}/": ("$1-$2-$3", "$1/$2/$3"),
         r"^\d{2}\.": ("$3-$2-$1", "$3.$2.$1"),
+        day_first: ("$3-$2-$1", "$3/$2/$1"),
         r"^\d{2}/": ("$3-$1-$2", "$2/$3/$1"),
     }
     orders = F.coalesce(*[F.when(value.rlike(start), F.lit(list(both))) for start, both in layouts.items()])
-    numbers = F.lit(r"(\d+)\D(\d+)\D(\d+)")
+    numbers, first_day = F.lit(r"(\d+)\D(\d+)\D(\d+)"), F.lit(FIRST_DAY)
 
-    def written(new: Column) -> Column:
-        day = F.date_add(F.lit(FIRST_DAY), (new[0] * inner + new[1]).cast("int"))
-        return F.regexp_replace(day.cast("string"), numbers, orders[1])
+    def permuted(days: Column) -> Column:
+        changed = cipher.numbers(F.array(F.floor(days / inner), days % inner), F.lit([outer, inner]), "date")
+        return let(changed, lambda new: (new[0] * inner + new[1]).cast("int"))
+
+    def misread(days: Column) -> Column:
+        return (F.dayofmonth(F.date_add(first_day, days)) <= 12) & value.rlike(day_first)
 
     def rewrite(days: Column) -> Column:
-        changed = cipher.numbers(F.array(F.floor(days / inner), days % inner), F.lit([outer, inner]), "date")
-        return F.when(days.between(0, outer * inner - 1), let(changed, written))
+        day = F.date_add(first_day, _walked(days, permuted, misread))
+        return F.when(days.between(0, outer * inner - 1), F.regexp_replace(day.cast("string"), numbers, orders[1]))
 
-    return let(F.datediff(F.regexp_replace(value, numbers, orders[0]).try_cast("date"), F.lit(FIRST_DAY)), rewrite)
+    return let(F.datediff(F.regexp_replace(value, numbers, orders[0]).try_cast("date"), first_day), rewrite)
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -222,6 +266,13 @@ def _iban_pattern() -> str:
     return rf"[A-Z]{{2}}\d\d(?:{'|'.join(accounts)})(?![A-Za-z\d])"
 
 
+def _card_pattern() -> str:
+    """Spaced groups take in up to three more that end their run, since a year or a code may stand before a card."""
+    further_groups = r"(?: \d{4}(?![-/]?\d|@)){1,3}(?! \d{4})"
+    spaced = rf"\d{{4}}(?: \d{{4}}){{3}}(?:{further_groups})?"
+    return "|".join([r"\d{13,19}", spaced, r"\d{4}(?:-\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"])
+
+
 IP_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 SOCIAL_SECURITY_NUMBER = r"\d{3}-\d{2}-\d{4}"
 DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
@@ -252,7 +303,7 @@ class Kind(NamedTuple):
 KINDS = {
     "email": Kind(_email_pattern(), _email),
     "iban": Kind(_iban_pattern(), _iban),
-    "card": Kind(_number(r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _card),
+    "card": Kind(_number(_card_pattern()), _card),
     "ip": Kind(_number(IP_ADDRESS), _ip_address),
     "ssn": Kind(_number(SOCIAL_SECURITY_NUMBER), _social_security_number),
     "date": Kind(_number(DATE), _date),

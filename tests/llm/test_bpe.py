@@ -1,10 +1,13 @@
 import hashlib
 import random
 import struct
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,11 +35,17 @@ def ids_of(tokenizer, text):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab the.'s\n-=é0", max_size=200))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab the.'s\n-=é0", max_size=200))
 def test_any_text_is_encoded_as_by_tiktoken(tokenizer, expected_ids, text):
     assert ids_of(tokenizer, text) == expected_ids(text)
 
 
+def test_recently_assigned_letters_and_digits_split_as_in_tiktoken(tokenizer, expected_ids):
+    unassigned = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(sign) == "Cn")
+    texts = [f"{sign}'s" for sign in regex.findall(r"[\p{L}\p{N}]", unassigned)]
+    assert [text for text in texts if ids_of(tokenizer, text) != expected_ids(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unreachable_tokens_and_disordered_ranks(seed):
     generator = random.Random(seed)

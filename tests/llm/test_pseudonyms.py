@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -117,6 +117,30 @@ def test_a_value_does_not_swallow_what_follows_it(spark):
     assert by_id(restore(documents(spark, hidden), KEY), "text") == texts
 
 
+def hidden_and_restorable(spark, texts):
+    hidden = by_id(pseudonymise(documents(spark, texts), KEY), "text")
+    assert by_id(restore(documents(spark, hidden), KEY), "text") == texts
+    return hidden
+
+
+def test_a_card_is_found_among_other_groups_of_four_digits(spark, pseudonyms):
+    card, usual = VALUES["card"][1], pseudonyms["card"][1]
+    leads = [f"{year} " * count for year in range(1990, 2030) for count in (1, 2, 3)]
+    texts = [f"{card} {card}", f"{card} 2024 0131", f"{card} 1984-02-29", *[lead + card for lead in leads]]
+    twice, followed, dated, *preceded = hidden_and_restorable(spark, texts)
+    assert [twice, followed, dated] == [f"{usual} {rest}" for rest in (usual, "2024 0131", pseudonyms["date"][0])]
+    assert not any(card in text for text in preceded)
+    assert sum(text == lead + usual for text, lead in zip(preceded, leads)) > len(leads) / 2
+
+
+def test_a_date_that_can_only_begin_with_its_day_gets_another_such_date(spark):
+    days = [day for step in range(200) if (day := date(1984, 1, 13) + timedelta(7 * step)).day > 12]
+    hidden = hidden_and_restorable(spark, [f"{day:%d/%m/%Y} {day}" for day in days])
+    for old, (slashed, dashed) in zip(days, map(str.split, hidden)):
+        new, usual = datetime.strptime(slashed, "%d/%m/%Y").date(), date.fromisoformat(dashed)
+        assert new != old and new.day > 12 and (new == usual) == (usual.day > 12)
+
+
 def test_an_address_is_found_after_a_very_long_word_and_inside_unspaced_text(spark):
     before = ["é" * 300_000 + " ", "请联系"]
     hidden = by_id(pseudonymise(documents(spark, [f"{text}jo.doe42@example.org" for text in before]), KEY), "text")
