@@ -24,6 +24,7 @@ def lookup(
     plain key stays in the condition, so a filter on it reaches the scans of both sides.
 
     Where the rows of a hot key are narrow and alike, use :func:`starhouse.operators.skew.salted_lookup`.
+    Where no key can be hot, use a plain join, which can reuse a partitioning.
 
     ``spread_by`` names an integer column by which rows with a null key are spread over the tasks.
     """

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import moment
 from starhouse.operators.constraints import IntegrityError, Rules, meets_all, refused_rows, required, within_bounds
 from starhouse.operators.history import current_rows, overwrite_members
-from starhouse.operators.joins import lookup
 from starhouse.operators.keys import UNKNOWN, next_key
 from starhouse.operators.rows import latest_rows, literal_rows, union_all, with_constants
 from starhouse.plans import model
@@ -125,7 +124,7 @@ def _add_versions(draft: Draft, source: Source, dimension: Table) -> None:
         replace_history(draft, dimension, history.merge_changes(stored, changes, "change_id"))
 
     def quarantine() -> None:
-        too_late = lookup(feed, history.backdated(stored, changes, "change_id"), "change_id", "left_semi")
+        too_late = feed.join(history.backdated(stored, changes, "change_id"), "change_id", "left_semi")
         refused = refused_rows(feed, rules).unionByName(too_late.withColumn("reason", F.lit("backdated")))
         draft.replace(REJECTED_CHANGES[dimension], refused.distinct())
 

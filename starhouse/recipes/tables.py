@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import moment
-from starhouse.operators.joins import lookup
 from starhouse.operators.rows import as_declared, literal_rows, union_all, with_defaults
 from starhouse.plans import model
 from starhouse.plans.staging import insert_rows
@@ -43,7 +42,7 @@ def articles_per_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of articles in each status, named from a table of constants."""
     names = [{"status_code": code, "status": name} for code, name in enumerate(STATUS_NAMES)]
     counts = Source(spark, source_dir)[ARTICLES].groupBy("status_code").agg(F.count("*").alias("article_count"))
-    return lookup(counts, literal_rows(spark, STATUSES, names), "status_code", "left")
+    return counts.join(literal_rows(spark, STATUSES, names), "status_code", "left")
 
 
 def append_published_articles(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

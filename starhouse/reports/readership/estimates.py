@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import sums
-from starhouse.operators.joins import lookup
 from starhouse.plans.star import open_star
 from starhouse.sources.schema import Table, plain_fields
 from starhouse.sources.store import publish
@@ -70,5 +69,5 @@ def approx_most_read_articles(
         "month_id", "article_id", "total_views AS approx_views"
     )
     totals = counts.groupBy("month_id").agg(F.sum("approx_views").alias("month_views"))
-    with_totals = lookup(counts, F.broadcast(totals), "month_id")  # one row per calendar month
+    with_totals = counts.join(F.broadcast(totals), "month_id")  # one row per calendar month
     return with_totals.where(F.col("approx_views") * 100 >= F.col("month_views") * min_percent)

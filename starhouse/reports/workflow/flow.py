@@ -75,7 +75,7 @@ def workflow_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         for stage, rows in reached.items()
     )
     return (
-        lookup(passes, articles, "article_id")
+        passes.join(articles, "article_id")
         .unionByName(articles.withColumn("stage", F.lit("article_count")))
         .groupBy("category_id")
         .agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in ("article_count", *FUNNEL_STAGES)])
