@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm import bpe, decontamination, quality_classifier, simhash
-from starhouse.llm.language_model import train_language_model, with_pseudo_likelihood
+from starhouse.llm.language_model import with_own_pseudo_likelihood
 from starhouse.llm.line_rules import apply_quality_rules
 from starhouse.llm.passages import PassageSearch, remove_repeated_passages
 from starhouse.llm.pseudonyms import pseudonymise
@@ -172,5 +172,4 @@ def url_verdicts(
 
 def language_model_scores(spark: SparkSession, corpus_dir: str, epochs: int = 1) -> DataFrame:
     """Train a masked language model on all documents, and give each its pseudo-likelihood."""
-    docs = _texts(spark, corpus_dir)
-    return with_pseudo_likelihood(docs, train_language_model(docs, epochs=epochs)).drop("text")
+    return with_own_pseudo_likelihood(_texts(spark, corpus_dir), epochs=epochs).drop("text")

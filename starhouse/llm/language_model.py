@@ -3,11 +3,15 @@
 Every word is predicted from its neighbours on both sides, and a document's score is the sum of those
 log-probabilities. The network predicts a word's *symbol*. A frequent word is a symbol by itself; rarer words
 share one with others of like frequency, and divide its probability by their counts in the corpus.
+
+Every word keeps its own count. The commonest are broadcast, and all others are looked up by a join, so the size of
+the broadcast changes no word's symbol or share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -16,19 +20,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.expressions import whole_text
+from starhouse.llm.expressions import unused_name, whole_text
 from starhouse.llm.tasks import Columns, map_batches, with_computed
 from starhouse.llm.training import Adam, Weights
-from starhouse.llm.window_network import SYMBOLS, Prediction, contexts_of, initial_weights
-from starhouse.session import materialized
+from starhouse.llm.window_network import SYMBOLS, Prediction, contexts_of, initial_weights, restricted
+from starhouse.operators.skew import salted_lookup
+from starhouse.session import materialized, materialized_alone, short_lived_shuffles, temporary_rows
 
 WORDS_PER_STEP = 4096
 LEARNING_RATE = 0.01
+OWN_SYMBOLS = SYMBOLS * 7 // 8
+BANDS = SYMBOLS - OWN_SYMBOLS
+LISTED_WORDS = 100_000
 LONGEST_LISTED_WORD = 64  # so that the vocabulary, which is broadcast, is bounded in bytes too
 COUNTED_BATCHES = 16  # are merged in Python before their counts go to Spark
+SAMPLE_ONE_IN = 64  # of the documents, to find the unlisted words whose join must be spread
 
 # An epoch takes the documents in portions, between these sixteenths. The tasks' weights are averaged after each.
 # The first are small, because tasks that start from untrained weights drift apart the most.
@@ -76,36 +85,54 @@ def _commonest(counts: DataFrame, size: int) -> DataFrame:
 
 
 class Vocabulary:
-    """The commonest ``words``, in falling order of their ``counts``, and one entry that stands for all others.
+    """The commonest ``words``, in falling order of their ``counts``, and the ``table`` of all words' counts.
 
-    Those number ``other_words`` and occur ``other_count`` times. They share that entry's probability equally, with
-    one another and with one word that has never been seen.
+    ``unlisted`` tells how many other words have each count. A word's band and share follow from its count, so there
+    is one entry for each listed word, one for each count of the others, and a last one for a word never seen. That
+    one lies in the rarest band, and weighs half as much as a word seen once.
     """
 
-    def __init__(self, words: Sequence[str], counts: Sequence[int], other_words: int, other_count: int):
-        self.words = pa.array(words, pa.string())
-        counts = np.array([*counts, other_count + 1], np.float64)
-        alone, bands = SYMBOLS * 7 // 8, SYMBOLS // 8 - 1
-        rare = counts[alone:-1]
-        self.symbols = np.arange(len(counts)).clip(max=alone).astype(np.int16)
-        self.symbols[alone:-1] += ((np.cumsum(rare) - rare) * bands // max(rare.sum(), 1)).astype(np.int16)
-        self.symbols[-1] = SYMBOLS - 1
-        self.symbol_counts = np.bincount(self.symbols, counts, SYMBOLS)
-        self.log_shares = np.log(counts / self.symbol_counts[self.symbols])
-        self.log_shares[-1] -= np.log(other_words + 1)
+    def __init__(
+        self, words: Sequence[str], counts: Sequence[int], unlisted: Mapping[int, int], table: DataFrame | None = None
+    ):
+        self.words, self.table = pa.array(words, pa.string()), table
+        self.unlisted_counts = np.array(sorted(unlisted, reverse=True), np.int64)
+        counts = np.array([*counts, *self.unlisted_counts, 0.5], np.float64)
+        uses = counts * [*[1] * len(words), *map(unlisted.get, self.unlisted_counts.tolist()), 1]
+        alone = min(OWN_SYMBOLS, len(words))
+        _, level = np.unique(-counts[alone:-1], return_inverse=True)
+        rare = np.bincount(level, uses[alone:-1])
+        bands = ((np.cumsum(rare) - rare) * BANDS // max(rare.sum(), 1))[level]
+        self.symbols = np.r_[:alone, OWN_SYMBOLS + bands, OWN_SYMBOLS + bands.max(initial=0)].astype(np.int16)
+        self.symbol_counts = np.bincount(self.symbols, np.ceil(uses), SYMBOLS)
+        self.log_shares = np.log(counts / np.bincount(self.symbols, uses)[self.symbols])
+
+    def __getstate__(self) -> dict:
+        """The table stays in Spark when the rest is broadcast."""
+        return self.__dict__ | {"table": None}
 
     @classmethod
     def of(cls, docs: DataFrame, size: int) -> Vocabulary:
         """Count every word of the corpus, and list ``size`` of them. A tie goes to the word that sorts first."""
         counts = materialized(word_counts(docs))
-        distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+        histogram = Counter(dict(counts.groupBy(F.col("count").alias("uses")).count().collect()))
         listed = _commonest(counts.where(F.length("word") <= LONGEST_LISTED_WORD), size).toArrow().to_pydict()
-        return cls(listed["word"], listed["count"], distinct - len(listed["word"]), total - sum(listed["count"]))
+        return cls(listed["word"], listed["count"], histogram - Counter(listed["count"]), counts)
+
+    def entries(self, texts: pa.Array, looked_up: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each word of the texts, end to end, and how many words each text has.
 
-    def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The entry of each word of the texts, end to end, and how many words each text has."""
+        ``looked_up`` holds, for each text, the counts of its unlisted words in order, with zero for one never seen.
+        """
         words, lengths = _words(texts)
-        return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy(), lengths
+        entries = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy().astype(np.int64)
+        if len(self.unlisted_counts):
+            unlisted = np.flatnonzero(entries == len(self.words))
+            counts = np.zeros(0) if looked_up is None else looked_up.flatten().to_numpy()
+            if len(counts) != len(unlisted):
+                raise ValueError("Each word that the vocabulary does not list needs its count from the table.")
+            entries[unlisted] += np.searchsorted(-self.unlisted_counts, -counts)
+        return entries, lengths
 
 
 @dataclass(frozen=True)
@@ -113,24 +140,61 @@ class LanguageModel:
     vocabulary: Vocabulary
     weights: Weights
 
-    def log_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def log_probabilities(self, texts: pa.Array, looked_up: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Of each word of the texts given its neighbours, end to end, and how many words each text has."""
-        entries, lengths = self.vocabulary.entries(texts)
+        entries, lengths = self.vocabulary.entries(texts, looked_up)
         symbols, found = self.vocabulary.symbols[entries], self.vocabulary.log_shares[entries]
-        contexts = contexts_of(symbols, lengths)
+        contexts, weights = contexts_of(symbols, lengths), restricted(self.weights, self.vocabulary.symbol_counts > 0)
         for start in range(0, len(symbols), WORDS_PER_STEP):
             some = slice(start, start + WORDS_PER_STEP)
-            found[some] += Prediction(self.weights, contexts[some], symbols[some]).log_probabilities()
+            found[some] += Prediction(weights, contexts[some], symbols[some]).log_probabilities()
         return found, lengths
 
 
-def _train_partition(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, start: Weights) -> Iterator[Columns]:
+def _with_counts(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, str]:
+    """Add a struct of each ``text`` and the counts ``looked_up`` for its unlisted words, and return its name too."""
+    name = unused_name(docs, "counted")
+
+    def counted(looked_up: Column) -> Column:
+        return F.struct(whole_text().alias("text"), looked_up.alias("looked_up"))
+
+    if not len(vocabulary.unlisted_counts):
+        return docs.withColumn(name, counted(F.array().cast("array<long>"))), name
+
+    listed = docs.sparkSession.sparkContext.broadcast(vocabulary.words)
+    # The id, where there is one, keeps the copies of a text from meeting in one task.
+    key, variant = F.xxhash64("text", *{"doc_id"}.intersection(docs.columns)), F.hash("text")
+
+    def unlisted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words, lengths = _words(batch["text"])
+            at, ends = np.flatnonzero(pc.invert(pc.is_in(words, listed.value))), np.cumsum(lengths)
+            text = np.searchsorted(ends, at, side="right")
+            yield batch["key"].take(text), batch["variant"].take(text), at - (ends - lengths)[text], words.take(at)
+
+    def look_up() -> DataFrame:
+        texts = docs.select(key.alias("key"), variant.alias("variant"), whole_text().alias("text"))
+        asked = materialized(map_batches(texts, unlisted_words, "key long, variant int, place int, word string"))
+        sample = asked.where(F.col("key") % SAMPLE_ONE_IN == 0)
+        answered = salted_lookup(asked, vocabulary.table, "word", "left", spread_by="key", like=sample)
+        in_order = F.sort_array(F.collect_set(F.struct("place", F.coalesce("count", F.lit(0)).alias("count"))))
+        return answered.repartition("key").groupBy("key", "variant").agg(in_order["count"].alias("looked_up"))
+
+    with short_lived_shuffles(docs.sparkSession):
+        counts = materialized_alone(docs.sparkSession, look_up).select(F.struct("*").alias(name))
+    found = F.col(name)
+    # Small counts pack so well that Spark would take them for a table that it can broadcast.
+    joined = docs.join(counts.hint("merge"), (found["key"] == key) & (found["variant"] == variant), "left")
+    return joined.withColumn(name, counted(found["looked_up"])), name
+
+
+def _train_partition(batches: Iterator[pa.RecordBatch], start: Weights) -> Iterator[Columns]:
     """Train a copy of the weights on every word of a partition, and yield them with the number of words."""
     weights = Weights(start.shapes, start.vector.copy())
     optimiser, seen = Adam(weights), 0
     for batch in batches:
-        entries, lengths = vocabulary.value.entries(batch["text"])
-        symbols = vocabulary.value.symbols[entries]
+        symbols = np.frombuffer(b"".join(batch["symbols"].to_pylist()), np.int16)
+        lengths = pc.binary_length(batch["symbols"]).to_numpy() // symbols.itemsize
         contexts, steps = contexts_of(symbols, lengths), -(-len(symbols) // WORDS_PER_STEP)
         for step in range(steps):  # each takes words from all over the batch, not from a few documents
             prediction = Prediction(weights, contexts[step::steps], symbols[step::steps])
@@ -140,30 +204,52 @@ def _train_partition(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, s
         yield np.arange(len(weights.vector)), weights.vector, np.full(len(weights.vector), seen)
 
 
-def _train_portion(texts: DataFrame, vocabulary: Broadcast, weights: Weights) -> Weights:
-    train = partial(_train_partition, vocabulary=vocabulary, start=weights)
-    trained = map_batches(texts, train, "place int, weight double, words long")
+def _train_portion(texts: DataFrame, weights: Weights) -> Weights:
+    trained = map_batches(texts, partial(_train_partition, start=weights), "place int, weight double, words long")
     means = trained.groupBy("place").agg(F.expr("CAST(sum(weight * words) / sum(words) AS float) AS weight")).toArrow()
     return Weights(weights.shapes, means.sort_by("place")["weight"].to_numpy().copy()) if means.num_rows else weights
 
 
+def _trained(docs: DataFrame, counted: str, vocabulary: Vocabulary, epochs: int, seed: int) -> LanguageModel:
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode_batch(batch: pa.Array) -> Columns:
+        entries, lengths = shared.value.entries(*batch.flatten())
+        return [[own.tobytes() for own in np.split(shared.value.symbols[entries], np.cumsum(lengths)[:-1])]]
+
+    texts = docs.select(F.xxhash64("text").alias("digest"), counted)
+    weights = initial_weights(vocabulary.symbol_counts, seed)
+    with temporary_rows(docs.sparkSession), short_lived_shuffles(docs.sparkSession):
+        encoded = materialized(with_computed(texts, F.col(counted), encode_batch, "symbols binary").drop(counted))
+        for epoch in range(epochs):
+            draw = F.pmod(F.xxhash64("digest", F.lit(seed), F.lit(epoch)), F.lit(PORTION_EDGES[-1]))
+            for low, high in pairwise(PORTION_EDGES):
+                weights = _train_portion(encoded.where(draw.isin(*range(low, high))).select("symbols"), weights)
+    return LanguageModel(vocabulary, weights)
+
+
+def _scored(docs: DataFrame, counted: str, model: LanguageModel) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score_batch(batch: pa.Array) -> Columns:
+        each, lengths = shared.value.log_probabilities(*batch.flatten())
+        return lengths, np.bincount(np.repeat(np.arange(len(batch)), lengths), each, len(batch))
+
+    scored = with_computed(docs, F.col(counted), score_batch, "n_tokens long, log_likelihood double").drop(counted)
+    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
+
 def train_language_model(
-    docs: DataFrame, *, vocabulary_size: int = 100_000, epochs: int = 1, seed: int = 0
+    docs: DataFrame, *, vocabulary_size: int = LISTED_WORDS, epochs: int = 1, seed: int = 0
 ) -> LanguageModel:
     """Count and train on every word of every text. Null and empty texts add nothing, and repeated rows count again.
 
     Each task trains its own copy of the weights, and Spark averages the copies. So the model is the same for the
-    same partitioning, and differs slightly for another. Only the vocabulary and the averages are collected.
+    same partitioning, and differs slightly for another. Only the averages and the ``vocabulary_size`` commonest
+    words are collected, which always include those that are symbols by themselves.
     """
-    vocabulary = Vocabulary.of(docs, vocabulary_size)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    weights = initial_weights(vocabulary.symbol_counts, seed)
-    for epoch in range(epochs):
-        draw = F.pmod(F.xxhash64("text", F.lit(seed), F.lit(epoch)), F.lit(PORTION_EDGES[-1]))
-        for low, high in pairwise(PORTION_EDGES):
-            portion = docs.where(draw.isin(*range(low, high))).select(whole_text().alias("text"))
-            weights = _train_portion(portion, shared, weights)
-    return LanguageModel(vocabulary, weights)
+    vocabulary = Vocabulary.of(docs, max(vocabulary_size, OWN_SYMBOLS))
+    return _trained(*_with_counts(docs, vocabulary), vocabulary, epochs, seed)
 
 
 def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -172,11 +258,11 @@ def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text without words, or a null one, has a log-likelihood of zero and a null perplexity. Every row is scored by
     itself, so repeated rows stay; other columns pass through unless replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return _scored(*_with_counts(docs, model.vocabulary), model)
 
-    def score_batch(texts: pa.Array) -> Columns:
-        each, lengths = shared.value.log_probabilities(texts)
-        return lengths, np.bincount(np.repeat(np.arange(len(texts)), lengths), each, len(texts))
 
-    scored = with_computed(docs, whole_text(), score_batch, "n_tokens long, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+def with_own_pseudo_likelihood(docs: DataFrame, *, epochs: int = 1, seed: int = 0) -> DataFrame:
+    """:func:`with_pseudo_likelihood` under a model trained on the same documents, whose words are looked up once."""
+    vocabulary = Vocabulary.of(docs, LISTED_WORDS)
+    counted = _with_counts(docs, vocabulary)
+    return _scored(*counted, _trained(*counted, vocabulary, epochs, seed))

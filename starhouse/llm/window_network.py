@@ -51,6 +51,14 @@ def initial_weights(symbol_counts: np.ndarray, seed: int) -> Weights:
     return weights
 
 
+def restricted(weights: Weights, used: np.ndarray) -> Weights:
+    """A copy of the weights that gives all probability to the ``used`` symbols."""
+    weights, used = Weights(weights.shapes, weights.vector.copy()), used.reshape(CLASSES, MEMBERS, 1)
+    weights["class_bias"][~used.any(axis=1)] = -np.inf
+    weights["member_bias"][~used] = -np.inf
+    return weights
+
+
 class _Softmax(NamedTuple):
     probabilities: np.ndarray
     right: np.ndarray  # the flat index of the right answer in each column

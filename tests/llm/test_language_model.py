@@ -15,7 +15,7 @@ from starhouse.llm.language_model import (
     word_counts,
 )
 from starhouse.llm.training import Weights
-from tests.llm.corpus import documents, prose, split_words
+from tests.llm.corpus import by_id, documents, prose, split_words
 from tests.llm.gradients import assert_gradients
 
 
@@ -47,9 +47,10 @@ def test_gradients():
 
 def test_the_probabilities_of_all_words_in_one_place_add_up_to_one():
     listed = [f"w{rank}" for rank in range(3000)]
-    vocabulary = Vocabulary(listed, [9000 // (rank + 1) for rank in range(3000)], other_words=2, other_count=4)
+    vocabulary = Vocabulary(listed, [9000 // (rank + 1) for rank in range(3000)], unlisted={3: 1, 1: 1})
     texts = pa.array([f"w1 {word} w7" for word in [*listed, "other", "another", "unseen"]])
-    each, _ = LanguageModel(vocabulary, random_weights()).log_probabilities(texts)
+    looked_up = pa.array([*[[]] * len(listed), [3], [1], [0]])
+    each, _ = LanguageModel(vocabulary, random_weights()).log_probabilities(texts, looked_up)
     assert np.exp(each[1::3]).sum() == pytest.approx(1)
 
 
@@ -65,6 +66,29 @@ def test_the_vocabulary_lists_the_commonest_words_and_counts_all_others(spark):
     assert vocabulary.words.to_pylist() == ["d", "b"] and vocabulary.symbol_counts.sum() == 13 + 1
 
 
+def test_unlisted_words_keep_their_own_counts(spark):
+    common, long_word = " ".join(f"w{number}" for number in range(1000)), "x" * 99
+    rare = " ".join(f"r{number}" for number in range(1000))
+    corpus = documents(spark, [*[common] * 5, rare, "thrice thrice thrice once", f"{long_word} " * 7])
+    model = train_language_model(corpus, vocabulary_size=1000, epochs=0)
+    scored = with_pseudo_likelihood(documents(spark, ["once", "thrice", long_word, "unseen"]), model)
+    chances = np.exp(by_id(scored, "log_likelihood"))
+    assert chances / chances[0] == pytest.approx([1, 3, 7, 0.5], rel=1e-3)
+
+
+def test_the_number_of_listed_words_changes_no_score(spark):
+    texts = [prose(seed, 300) for seed in range(30)]
+    corpus = documents(spark, texts)
+    docs = documents(spark, [*texts, prose(-1, 300), None, texts[0]], [*range(32), 0])
+    few, every = (Vocabulary.of(corpus, size) for size in (900, 100_000))
+    assert len(every.words) > 3 * len(few.words)
+    joined, broadcast = (
+        by_id(with_pseudo_likelihood(docs, LanguageModel(vocabulary, random_weights())), "log_likelihood")
+        for vocabulary in (few, every)
+    )
+    assert joined == pytest.approx(broadcast, rel=1e-9)
+
+
 def test_held_out_words_are_predicted_from_both_sides(spark):
     model = train_language_model(documents(spark, [paired_words(seed) for seed in range(6000)]))
     unseen = paired_words(-1)
