@@ -154,6 +154,12 @@ def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
+def may_repeat(shared: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """For each passage, whether its first and last shingles, and a ``threshold`` share of all, are ``shared``."""
+    framed = shared[: len(shared) - width + 1] & shared[width - 1 :]
+    return framed & (_moving_sums(shared, width) >= threshold * width)
+
+
 class Comparison(NamedTuple):
     """For each passage of a span: the ``partner`` passage it was held against, and their Jaccard ``similarity``."""
 
@@ -172,9 +178,7 @@ def compare_spans(span: np.ndarray, source: np.ndarray, width: int, threshold: f
     identical = partner >= 0
     similarity = identical.astype(np.float64)
     anchors = _first_positions(span, source)
-    shared = anchors >= 0
-    framed = shared[: len(partner)] & shared[width - 1 :]
-    doubtful = np.flatnonzero(~identical & framed & (_moving_sums(shared, width) >= threshold * width))
+    doubtful = np.flatnonzero(~identical & may_repeat(anchors >= 0, width, threshold))
     partner[doubtful] = np.minimum(anchors[doubtful], len(source) - width)
     for first in range(0, len(doubtful), PASSAGES_AT_ONCE):
         some = doubtful[first : first + PASSAGES_AT_ONCE]

@@ -10,10 +10,11 @@
 5. Each span from the last two steps is verified against the source's shingles.
 6. A document that holds only a fragment of a passage can still draw that passage's ties to itself. So passages
    whose ties disagree, or lead to no identical passage, are also matched by a digest of all their shingles.
+7. A passage that is still not known to repeat is held against the other earlier holders of its min-hashes, one
+   after another, until it verifies or none is left. Only holders that cannot verify are skipped.
 
 Every verbatim repeat is found. A near repeat is found with the probability that ``min_agreeing`` hash functions
-agree on it, which is over 99% at the defaults' threshold, unless for every two of those some earlier and less
-similar passage has both.
+agree on it, which is over 99% at the defaults' threshold. It must begin and end with shingles of its source.
 
 A document is named by its ``doc_id`` and a hash of its text, its ``variant``, and is earlier if they are lower.
 """
@@ -24,21 +25,27 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.compact_windows import (
+    Comparison,
     Intervals,
     compact_windows,
     compare_spans,
+    may_repeat,
     passage_digests,
     rehashed,
     shingles_of,
 )
 from starhouse.llm.expressions import unused_name, whole_text
+from starhouse.llm.holders import Holders, within
 from starhouse.llm.sampling import thinned
 from starhouse.llm.tasks import Columns, map_batches, with_computed
 from starhouse.llm.words import WORD
@@ -59,6 +66,7 @@ SPAN_FIELDS = (
     "doc_id long, variant int, start int, stop int, "
     "source_id long, source_variant int, source_start int, source_stop int, fully_tied boolean"
 )
+REPEAT_FIELDS = "start int, stop int, source_start int, source_stop int, similarity double"
 
 
 @dataclass(frozen=True)
@@ -209,24 +217,44 @@ def _candidates(ties: DataFrame, sampled: Callable[[DataFrame], DataFrame], sear
     return materialized(_merged_spans(spans.union(widened.where(FROM_ANOTHER_DOCUMENT))))
 
 
-def _with_shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Add the shingles of each candidate's ``span`` and ``source_span``. A much-copied source is hashed once."""
+def _shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``shingles`` of each document that a candidate names. A much-copied source is hashed once."""
 
     def hash_batch(batch: pa.Array) -> Columns:
         hashes, lengths = shingles_of(batch.to_pylist(), search.shingle_words)
         return [[own.tobytes() for own in np.split(hashes.astype(STORED_SHINGLE), np.cumsum(lengths)[:-1])]]
 
-    def cut(start: str, stop: str) -> Column:
-        size = STORED_SHINGLE.itemsize
-        return F.substring("shingles", F.col(start) * size + 1, (F.col(stop) - F.col(start)) * size)
-
     named = candidates.select(*DOCUMENT).union(candidates.select(*SOURCE).dropna()).distinct()
     involved = texts.join(named, DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
-    shingles = materialized(with_computed(involved, F.col("text"), hash_batch, "shingles binary").drop("text"))
+    return materialized(with_computed(involved, F.col("text"), hash_batch, "shingles binary").drop("text"))
+
+
+def _span(start: str, stop: str, reach: int = 0) -> Column:
+    size = STORED_SHINGLE.itemsize
+    return F.substring("shingles", F.col(start) * size + 1, (F.col(stop) - F.col(start) + reach) * size)
+
+
+def _with_shingles(candidates: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Add the shingles of each candidate's ``span`` and ``source_span``."""
     of_sources = shingles.toDF(*SOURCE, "shingles")
     sourced = salted_lookup(candidates, of_sources, SOURCE, "left", spread_by="doc_id")
-    sourced = sourced.withColumn("source_span", cut("source_start", "source_stop")).drop("shingles")
-    return sourced.join(shingles, DOCUMENT).withColumn("span", cut("start", "stop")).drop("shingles")
+    sourced = sourced.withColumn("source_span", _span("source_start", "source_stop")).drop("shingles")
+    return sourced.join(shingles, DOCUMENT).withColumn("span", _span("start", "stop")).drop("shingles")
+
+
+def _runs(alike: np.ndarray, compared: Comparison, start: int, source_start: int, search: PassageSearch) -> list[tuple]:
+    """One repeat, in words, for each run of the verified passages ``alike``."""
+    source_starts = source_start + compared.partner
+    apart = (np.diff(alike) > search.min_words) | (np.abs(np.diff(source_starts[alike])) > search.min_words)
+    return [
+        (
+            *(start + run[0], start + run[-1] + search.min_words),
+            *(source_starts[run].min(), source_starts[run].max() + search.min_words),
+            compared.similarity[run].min(),
+        )
+        for run in np.split(alike, np.flatnonzero(apart) + 1)
+        if len(run)
+    ]
 
 
 def _verify(candidate: dict, search: PassageSearch) -> tuple[list[tuple], Sequence[int], Sequence[int]]:
@@ -247,20 +275,9 @@ def _verify(candidate: dict, search: PassageSearch) -> tuple[list[tuple], Sequen
         return [(start, start + words, source_start, source_start + words, 1.0)], [], []
     if sum(map(set(source.tolist()).__contains__, span.tolist())) < search.similarity * search.width:
         return [], *left_open(np.arange(len(span) - search.width + 1))
-    partner, similarity, identical = compare_spans(span, source, search.width, search.similarity)
-    alike = np.flatnonzero(similarity >= search.similarity)
-    source_starts = source_start + partner
-    apart = (np.diff(alike) > search.min_words) | (np.abs(np.diff(partner[alike])) > search.min_words)
-    repeats = [
-        (
-            *(start + run[0], start + run[-1] + search.min_words),
-            *(source_starts[run].min(), source_starts[run].max() + search.min_words),
-            similarity[run].min(),
-        )
-        for run in np.split(alike, np.flatnonzero(apart) + 1)
-        if len(run)
-    ]
-    return repeats, *left_open(np.flatnonzero(~identical))
+    compared = compare_spans(span, source, search.width, search.similarity)
+    alike = np.flatnonzero(compared.similarity >= search.similarity)
+    return _runs(alike, compared, start, source_start, search), *left_open(np.flatnonzero(~compared.identical))
 
 
 def _verified(candidates: DataFrame, search: PassageSearch) -> DataFrame:
@@ -303,6 +320,85 @@ def _joined_up(ties: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _first_held(held: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each document, the ``novel`` shingles that it is the first to have in a passage of enough windows."""
+
+    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            each = []
+            for row in batch.to_pylist():
+                own = np.frombuffer(row["shingles"], "<i4")
+                agreeing = within(row["windows"], len(own) - search.width + 1, search.min_agreeing)
+                each.append(own[np.convolve(agreeing, np.ones(search.width)) > 0])
+            text = np.repeat(np.arange(len(each)), list(map(len, each)))
+            yield np.concatenate(each), batch["doc_id"].take(text), batch["variant"].take(text)
+
+    shingles = map_batches(held, generate, "shingle int, doc_id long, variant int")
+    firsts = shingles.groupBy("shingle").agg(F.min(F.struct(*DOCUMENT)).alias("first")).select("shingle", "first.*")
+    return firsts.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list("shingle").alias("novel"))
+
+
+def _unsettled(held: DataFrame, repeats: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows with ``passages`` that the repeats do not cover, although earlier documents have enough of them.
+
+    This keeps a common line, or the edge of a common passage, from being tried against all of its holders.
+    """
+
+    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            own = np.frombuffer(row["shingles"], "<i4")
+            covered = sliding_window_view(within(row["covered"], len(own) + search.shingle_words - 1), search.min_words)
+            wanted = may_repeat(~np.isin(own, row["novel"] or []), search.width, search.similarity) & ~covered.all(1)
+            wanted &= within(row["windows"], len(wanted), search.min_agreeing)
+            found = []
+            for min_hash, start, stop in map(dict.values, row["windows"] if wanted.any() else []):
+                if passages := np.flatnonzero(wanted[start:stop]).tolist():
+                    span = own[start : stop + search.width - 1].tobytes()
+                    found.append((min_hash, row["doc_id"], row["variant"], start, span, passages))
+            if found:
+                yield list(zip(*found))
+
+    ranges = repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "stop")).alias("covered"))
+    known = held.join(materialized(_first_held(held, search)), DOCUMENT, "left").join(ranges, DOCUMENT, "left")
+    fields = "min_hash long, doc_id long, variant int, start int, span binary, passages array<int>"
+    return materialized(map_batches(known, generate, fields))
+
+
+def _try_holders(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[Columns]:
+    """The rows come in order of hash and document. Those with ``passages`` seek a source among those without."""
+    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("min_hash")):
+        holders = Holders(search.width, search.similarity)
+        for row in rows:
+            span, document = np.frombuffer(row["span"], STORED_SHINGLE), (row["doc_id"], row["variant"])
+            if row["passages"] is None:
+                holders.add((*document, row["start"]), span)
+                continue
+            for (*source, source_start), alike, compared in holders.matches(span, row["passages"]):
+                runs = _runs(alike, compared, row["start"], source_start, search)
+                yield list(zip(*[(*document, *source, *run) for run in runs]))
+
+
+def _with_later_sources(repeats: DataFrame, ties: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the repeats of any but the earliest holder of a hash. Of identical holders, only the first is tried."""
+    untried = ties.where(F.struct(*DOCUMENT, "start", "stop") != F.col("source"))
+    holder = F.xxhash64(*DOCUMENT)
+    crowded = untried.groupBy("min_hash").agg((F.min(holder) != F.max(holder)).alias("several")).where("several")
+    listed = F.collect_set(F.struct("min_hash", "start", "stop")).alias("windows")
+    windows = untried.join(crowded, "min_hash", "left_semi").repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed)
+    held = materialized(windows.join(shingles, DOCUMENT))
+    unsettled = _unsettled(held, repeats, search)
+    if unsettled.isEmpty():
+        return repeats
+
+    sought = held.select(*DOCUMENT, F.inline("windows")).join(unsettled.select("min_hash"), "min_hash", "left_semi")
+    spans = sought.join(shingles, DOCUMENT).withColumn("span", _span("start", "stop", search.width - 1))
+    distinct = spans.groupBy("min_hash", "span").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
+    both = unsettled.unionByName(distinct.select("min_hash", "span", "first.*"), allowMissingColumns=True)
+    in_order = both.repartition("min_hash").sortWithinPartitions("min_hash", *DOCUMENT, F.isnull("passages"), "start")
+    fields = f"doc_id long, variant int, source_id long, source_variant int, {REPEAT_FIELDS}"
+    return repeats.unionByName(materialized(map_batches(in_order, partial(_try_holders, search=search), fields)))
+
+
 def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.hash("text").alias("variant"), whole_text().cast("binary").alias("text")
@@ -310,9 +406,12 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     sampled = partial(thinned, draw=F.xxhash64("doc_id"), one_in=texts.count() // SAMPLED_DOCUMENTS)
     with short_lived_shuffles(docs.sparkSession):
         ties = _ties(_windows(texts, search), _windows(sampled(texts), search))
-        verified = _verified(_with_shingles(_candidates(ties, sampled, search), texts, search), search)
+        candidates = _candidates(ties, sampled, search)
+        shingles = _shingles(candidates, texts, search)
+        verified = _verified(_with_shingles(candidates, shingles), search)
         by_digest = _ties(_open_passages(verified), _open_passages(sampled(verified)))
-    return verified.select(*DOCUMENT, *SOURCE, F.inline("repeats")).unionByName(_joined_up(by_digest, search))
+        repeats = verified.select(*DOCUMENT, *SOURCE, F.inline("repeats")).unionByName(_joined_up(by_digest, search))
+        return _with_later_sources(materialized(repeats), ties, shingles, search)
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:

@@ -108,6 +108,23 @@ def test_near_repeats_are_found_when_unrelated_documents_held_each_shingle_first
     assert len(found) >= 0.99 * 120 * len(copies)
 
 
+def test_variants_of_templates_against_brute_force(spark):
+    """In each made-up family, a variant differs from the one before it in the given words."""
+    texts, similar = [], set()
+    for family in range(150):
+        own, earlier = [f"family{family}word{at}" for at in range(50)], {}
+        for step, edits in enumerate([(), (7, 14), (), (21,), (28, 35), (42,)]):
+            own = [f"{word}edit{step}" if at in edits else word for at, word in enumerate(own)]
+            mine = shingles(own, 5)
+            similar |= {(len(texts), at) for at, old in earlier.items() if len(mine & old) >= 0.8 * len(mine | old)}
+            earlier[len(texts)] = mine
+            texts.append(" ".join(own))
+    pairs = {(repeat.doc_id, repeat.source_id) for repeat in repeated_passages(documents(spark, texts)).collect()}
+    assert pairs <= similar
+    found, expected = ({doc_id for doc_id, at in some if texts[doc_id] != texts[at]} for some in (pairs, similar))
+    assert len(expected) == 300 and len(found) >= 0.99 * len(expected)
+
+
 def test_removal(spark):
     shared, edited, short = words(1, 50), words(2, 120), words(3, 48)
     near_copy = ["changed" if at in (35, 85) else word for at, word in enumerate(edited)]
