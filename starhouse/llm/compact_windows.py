@@ -89,6 +89,35 @@ def compact_windows(hashes: np.ndarray, lengths: np.ndarray, width: int) -> Wind
     return Windows(*map(np.concatenate, zip(*levels)))
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it. The first does."""
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
+    return differs
+
+
+class Groups:
+    """The runs of equal keys. Each method answers for a row's whole group, once for each row."""
+
+    def __init__(self, keys: np.ndarray):
+        opens = changes(keys)
+        self._firsts, self._group = np.flatnonzero(opens), np.cumsum(opens) - 1
+
+    def any(self, flags: np.ndarray) -> np.ndarray:
+        return np.logical_or.reduceat(flags, self._firsts)[self._group]
+
+    def lowest(self, columns: Sequence[np.ndarray], among: np.ndarray | bool = True) -> list[np.ndarray]:
+        """The values of the first row in the order of ``columns``, out of those ``among``."""
+        found = []
+        for column in columns:
+            eligible = np.where(among, column, np.iinfo(column.dtype).max)
+            found.append(np.minimum.reduceat(eligible, self._firsts)[self._group])
+            among = among & (column == found[-1])
+        return found
+
+
 class Intervals(NamedTuple):
     """Intervals on several lines, such as one line for each text."""
 
@@ -117,6 +146,11 @@ class Intervals(NamedTuple):
         turned = Intervals(others.line, others.stop, others.start)
         return Intervals(*map(np.concatenate, zip(self, turned))).overlaps(1)
 
+    def cover(self, offsets: np.ndarray, depth: int = 1) -> np.ndarray:
+        """Whether at least ``depth`` of these cover each position, with the lines laid between ``offsets``."""
+        opened, closed = (np.bincount(offsets[self.line] + edge, minlength=offsets[-1] + 1) for edge in self[1:])
+        return np.cumsum(opened - closed)[:-1] >= depth
+
     def hold_a_start_of(self, others: Intervals) -> np.ndarray:
         """For each of these, whether one of ``others``, which are in order, starts inside it."""
         (starts, stops), (points, _) = self.on_one_line(), others.on_one_line()
@@ -154,6 +188,12 @@ def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
+def jaccard(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The similarity of the sets in each pair of rows."""
+    either = _distinct_per_row(np.hstack([own, other]))
+    return (_distinct_per_row(own) + _distinct_per_row(other) - either) / either
+
+
 def may_repeat(shared: np.ndarray, width: int, threshold: float) -> np.ndarray:
     """For each passage, whether its first and last shingles, and a ``threshold`` share of all, are ``shared``."""
     framed = shared[: len(shared) - width + 1] & shared[width - 1 :]
@@ -183,6 +223,5 @@ def compare_spans(span: np.ndarray, source: np.ndarray, width: int, threshold: f
     for first in range(0, len(doubtful), PASSAGES_AT_ONCE):
         some = doubtful[first : first + PASSAGES_AT_ONCE]
         own, other = sliding_window_view(span, width)[some], sliding_window_view(source, width)[partner[some]]
-        either = _distinct_per_row(np.hstack([own, other]))
-        similarity[some] = (_distinct_per_row(own) + _distinct_per_row(other) - either) / either
+        similarity[some] = jaccard(own, other)
     return Comparison(partner, similarity, identical)

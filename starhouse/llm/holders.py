@@ -3,54 +3,150 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
-from heapq import merge
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
-from starhouse.llm.compact_windows import Comparison, compare_spans
+from starhouse.llm.compact_windows import Comparison, changes, compare_spans, jaccard
 
+TRIED_WITHOUT_INDEX = 64
+CELLS_AT_ONCE = 2**18
+ROUNDING = 1e-9
 
-def within(ranges: list[dict] | None, length: int, depth: int = 1) -> np.ndarray:
-    """Whether each position lies in at least ``depth`` of the ranges."""
-    covering = np.zeros(length, np.int32)
-    for found in ranges or []:
-        covering[found["start"] : found["stop"]] += 1
-    return covering >= depth
+Match = tuple[int, np.ndarray, Comparison]
 
 
 class Holders:
-    """The spans that share one min-hash, earliest first, indexed by their shingles."""
-
-    def __init__(self, width: int, threshold: float):
-        self._width, self._threshold = width, threshold
-        self._spans: list[tuple[tuple, np.ndarray]] = []
-        self._holding: dict[int, list[int]] = defaultdict(list)
-
-    def add(self, place: tuple, span: np.ndarray) -> None:
-        for shingle in set(span.tolist()):
-            self._holding[shingle].append(len(self._spans))
-        self._spans.append((place, span))
-
-    def _possible(self, passage: np.ndarray) -> Iterator[int]:
-        """A source holds both ends of a passage, and cannot lack all of its rarest shingles."""
-        lists = [self._holding.get(shingle, []) for shingle in passage.tolist()]
-        rarest = sorted(lists, key=len)[: self._width - math.ceil(self._threshold * self._width) + 1]
-        return merge(*min(lists[:1], lists[-1:], rarest, key=lambda some: sum(map(len, some))))
-
-    def matches(self, span: np.ndarray, passages: list[int]) -> Iterator[tuple[tuple, np.ndarray, Comparison]]:
-        """Try holders until each passage verifies or none is left. Yield each source with the passages it settles."""
-        left, tried = set(passages), set()
+    """The spans that share one min-hash, numbered from the earliest. Only the ``sought`` shingles are indexed.
+
+    Two bounds rule out holders before any is compared, and neither rules out one that would verify. The index
+    passes those that have one of a passage's rarest shingles. Of these, a count passes those that have enough of
+    its shingles in the place where they would be compared.
+    """
+
+    def __init__(self, spans: Sequence[np.ndarray], sought: np.ndarray, width: int, threshold: float):
+        self._spans, self._width, self._threshold = spans, width, threshold
+        sought = np.sort(sought)
+        self._sought = sought[changes(sought)]
+        self._lengths = np.array(list(map(len, spans)), np.int32)
+        filled, shingles = np.arange(self._lengths.max()) < self._lengths[:, None], np.concatenate(spans)
+        padded = np.zeros(filled.shape, shingles.dtype)
+        padded[filled] = shingles
+        self._shingles = padded.copy()
+        padded[:, ::-1].sort()
+        self._repeats = ((padded[:, 1:] == padded[:, :-1]) & filled[:, 1:]).sum(axis=1)
+
+        # Each shingle is coded by its place among the sought ones. One further code stands for all others.
+        codes, other = self._sought.searchsorted(shingles), len(self._sought)
+        codes[self._sought.take(codes, mode="clip") != shingles] = other
+        self._codes = np.full(filled.shape, other, np.int32)
+        self._codes[filled] = codes
+        self._slots = np.full(other + 1, -1)
+        self._first_holder = np.full(other + 1, len(spans))
+        np.minimum.at(self._first_holder, codes, np.repeat(np.arange(len(spans)), self._lengths))
+        self._most_repeats = np.maximum.accumulate(self._repeats).tolist()
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """A sorted key for each code and holder of it, and the holder's number."""
+        number, at = np.nonzero(self._codes < len(self._sought))
+        keys = np.sort(self._codes[number, at].astype(np.int64) * len(self._spans) + number)
+        keys = keys[changes(keys)]
+        return keys, keys % len(self._spans)
+
+    def _fewest_shared(self, repeats: np.ndarray | int) -> np.ndarray | float:
+        """How many shingles two similar passages share, if ``repeats`` of theirs come a second time."""
+        return self._threshold * (2 * self._width - repeats) / (1 + self._threshold) - ROUNDING
+
+    def _possible(self, codes: np.ndarray, passages: np.ndarray, needed: float, count: int) -> np.ndarray:
+        """Mark among the first ``count``. A source holds both ends of a passage, and one of its rarest shingles."""
+        keys, numbers = self._index
+        firsts, ends = (keys.searchsorted(codes * len(self._spans) + edge) for edge in (0, count))
+        sizes = (ends - firsts)[passages[:, None] + np.arange(self._width)]
+        rarest = np.argsort(sizes, kind="stable")[:, : self._width - math.ceil(needed) + 1]
+        choice = np.argmin([sizes[:, 0], sizes[:, -1], np.take_along_axis(sizes, rarest, 1).sum(axis=1)], axis=0)
+        probed = passages[:, None] + np.choose(choice[:, None], [0, self._width - 1, rarest])
+        marks = np.zeros(count, bool)
+        for first, end in set(zip(firsts[probed].ravel().tolist(), ends[probed].ravel().tolist())):
+            marks[numbers[first:end]] = True
+        return marks
+
+    def _plausible(self, codes: np.ndarray, passages: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """For each passage and holder, whether they share enough shingles where they would be compared."""
+        width, longest = self._width, self._codes.shape[1]
+        self._slots[codes] = np.arange(len(codes))
+        places = np.full((len(codes) + 1, len(numbers)), -1, np.min_scalar_type(-longest - 1))
+        places[self._slots[self._codes[numbers]], np.arange(len(numbers))[:, None]] = np.arange(longest)
+        places = places[self._slots[codes][passages[:, None] + np.arange(width)]]
+        self._slots[codes] = -1
+
+        partner = np.minimum(places[:, :1], self._lengths[numbers] - width).astype(places.dtype)
+        anywhere = (places >= 0).sum(axis=1, dtype=places.dtype)
+        in_partner = ((places >= partner) & (places < partner + width)).sum(axis=1, dtype=places.dtype)
+        repeats, own_repeats = self._repeats[numbers], len(codes) - len(set(codes.tolist()))
+        enough = np.where(repeats, anywhere, in_partner) >= self._fewest_shared(repeats + own_repeats)
+        enough &= (anywhere >= self._threshold * width) & (places[:, 0] >= 0) & (places[:, -1] >= 0)
+
+        # Counts say little where shingles come twice, so those pairs are measured.
+        row, column = np.nonzero(enough & (repeats + own_repeats > 0))
+        if len(row):
+            own, holder = self._sought[codes[passages[row, None] + np.arange(width)]], numbers[column]
+            start = np.minimum((self._shingles[holder] == own[:, :1]).argmax(axis=1), self._lengths[holder] - width)
+            other = self._shingles[holder[:, None], start[:, None] + np.arange(width)]
+            enough[row, column] = jaccard(own, other) >= self._threshold
+        return enough | (anywhere == width)
+
+    def _settling(self, span: np.ndarray, codes: np.ndarray, left: set[int], numbers: np.ndarray) -> Iterator[Match]:
+        """Try holders in order, and take the passages that each one settles out of ``left``."""
+        while left and len(numbers):
+            passages = np.array(sorted(left))
+            at_once = CELLS_AT_ONCE // (len(passages) * self._width) + 1
+            some, numbers = numbers[:at_once], numbers[at_once:]
+            plausible = self._plausible(codes, passages, some)
+            while plausible.any():
+                at = plausible.any(axis=0).argmax()
+                compared = compare_spans(span, self._spans[some[at]], self._width, self._threshold)
+                alike = plausible[:, at] & (compared.similarity[passages] >= self._threshold)
+                plausible[alike] = plausible[:, at] = False
+                if alike.any():
+                    left.difference_update(passages[alike].tolist())
+                    yield int(some[at]), passages[alike], compared
+
+    def _earliest(self, span: np.ndarray, codes: np.ndarray, passages: list[int], count: int) -> dict[int, int]:
+        """The first holder that verifies each passage, if any does. Ever longer stretches of them are searched."""
+        width, loose, repeats = self._width, self._threshold * self._width, len(codes) - len(set(codes.tolist()))
+        tight = max(self._fewest_shared(repeats), loose)
+        needed = max(self._fewest_shared(repeats + self._most_repeats[count - 1]), loose)
+        held = (self._first_holder[codes] < count).tobytes()
+        left = {at for at in passages if held[at] and held[at + width - 1] and held.count(1, at, at + width) >= needed}
+        found, start, stop = {}, 0, min(TRIED_WITHOUT_INDEX, count)
+        while left and start < count:
+            numbers = np.arange(start, stop)
+            if start:
+                still = np.array(list(left))
+                marks = self._possible(codes, still, tight, stop)
+                if self._repeats[start:stop].any():
+                    marks |= self._possible(codes, still, loose, stop) & (self._repeats[:stop] > 0)
+                numbers = numbers[marks[start:]]
+            for number, alike, _ in self._settling(span, codes, left, numbers):
+                found |= dict.fromkeys(alike.tolist(), number)
+            start, stop = stop, min(16 * stop, count)
+        return found
+
+    def matches(self, span: np.ndarray, passages: list[int], count: int) -> Iterator[Match]:
+        """Yield the number of each source among the first ``count`` holders, with the passages that it settles.
+
+        The passages take turns in naming holders, and a holder settles all that it can, so neighbours share a source.
+        """
+        codes = self._sought.searchsorted(span)
+        earliest = self._earliest(span, codes, passages, count)
+        left, untried = set(earliest), np.ones(count, bool)
         for passage in passages:
-            for number in self._possible(span[passage : passage + self._width]):
-                if passage not in left:
-                    break
-                if number in tried:
-                    continue
-                tried.add(number)
-                place, source = self._spans[number]
-                compared = compare_spans(span, source, self._width, self._threshold)
-                if alike := left.intersection(np.flatnonzero(compared.similarity >= self._threshold).tolist()):
-                    left -= alike
-                    yield place, np.array(sorted(alike)), compared
+            if left and (passage in left or passage not in earliest):
+                until = earliest.get(passage, count - 1) + 1
+                untried[: min(map(earliest.get, left))] = False
+                marks = self._possible(codes, np.array([passage]), self._threshold * self._width, until)
+                numbers = np.flatnonzero(marks & untried[:until])
+                untried[numbers] = False
+                yield from self._settling(span, codes, left, numbers)

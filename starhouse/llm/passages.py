@@ -22,21 +22,21 @@ A document is named by its ``doc_id`` and a hash of its text, its ``variant``, a
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.compact_windows import (
     Comparison,
+    Groups,
     Intervals,
+    changes,
     compact_windows,
     compare_spans,
     may_repeat,
@@ -45,9 +45,9 @@ from starhouse.llm.compact_windows import (
     shingles_of,
 )
 from starhouse.llm.expressions import unused_name, whole_text
-from starhouse.llm.holders import Holders, within
+from starhouse.llm.holders import Holders
 from starhouse.llm.sampling import thinned
-from starhouse.llm.tasks import Columns, map_batches, with_computed
+from starhouse.llm.tasks import Columns, map_batches, map_buckets, whole_groups, with_computed
 from starhouse.llm.words import WORD
 from starhouse.operators.skew import salted_lookup
 from starhouse.session import materialized, materialized_alone, short_lived_shuffles
@@ -55,17 +55,24 @@ from starhouse.session import materialized, materialized_alone, short_lived_shuf
 SAMPLED_DOCUMENTS = 4000
 SAMPLED_HOLDERS_OF_HOT_HASH = 4
 MOST_HOT_HASHES = 50_000
+HASH_ENDING = 2**19 - 1  # the bits by which most hashes are seen at once not to be hot
 
 STORED_SHINGLE = np.dtype("<u4")
+HELD_SHINGLE = np.dtype([("shingle", STORED_SHINGLE), ("doc_id", "<i8"), ("variant", "<i4")])
+WINDOW = np.dtype(
+    [("min_hash", "<i8"), ("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("stop", "<i4"), ("hot", "?")]
+)
 DOCUMENT, SOURCE = ["doc_id", "variant"], ["source_id", "source_variant"]
+PLACE, SOURCE_PLACE = [*DOCUMENT, "start", "stop"], [*SOURCE, "source_start", "source_stop"]
 FROM_ANOTHER_DOCUMENT = "doc_id <> source_id OR variant <> source_variant"
 
-# A span of shingles that may repeat a span of its source. Only one that is ``fully_tied``, which means that all hash
-# functions tie some passage of it, can hold a verbatim repeat.
-SPAN_FIELDS = (
+TIE_FIELDS = (
     "doc_id long, variant int, start int, stop int, "
-    "source_id long, source_variant int, source_start int, source_stop int, fully_tied boolean"
+    "source_id long, source_variant int, source_start int, source_stop int"
 )
+# A span of shingles that may repeat a span of its source. Only one that is ``fully_tied``, which means that all hash
+# functions tie some passage of it, can hold a verbatim repeat.
+SPAN_FIELDS = f"{TIE_FIELDS}, fully_tied boolean"
 REPEAT_FIELDS = "start int, stop int, source_start int, source_stop int, similarity double"
 
 
@@ -91,39 +98,87 @@ class PassageSearch:
         return self.min_words - self.shingle_words + 1
 
 
-def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            shingles, lengths = shingles_of(batch["text"].to_pylist(), search.shingle_words)
-            for seed in range(search.hash_functions):
-                text, min_hash, start, stop = compact_windows(rehashed(shingles, seed), lengths, search.width)
-                yield min_hash.view(np.int64), batch["doc_id"].take(text), batch["variant"].take(text), start, stop
+@dataclass(frozen=True)
+class _Sample:
+    """About one document in ``one_in``. It only serves to size and spread the work."""
+
+    one_in: int
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return thinned(rows, draw=F.xxhash64("doc_id"), one_in=self.one_in)
+
+    def estimate(self, drawn: DataFrame, amount: Column) -> int:
+        """The total of ``amount`` in the whole table."""
+        return int(drawn.agg(F.sum(amount)).first()[0] or 0) * max(self.one_in, 1)
 
-    return map_batches(texts, generate, "min_hash long, doc_id long, variant int, start int, stop int")
+
+def _text_windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[Columns]:
+    for batch in batches:
+        shingles, lengths = shingles_of(batch["text"].to_pylist(), search.shingle_words)
+        for seed in range(search.hash_functions):
+            text, min_hash, start, stop = compact_windows(rehashed(shingles, seed), lengths, search.width)
+            yield min_hash.view(np.int64), *[batch[name].to_numpy()[text] for name in DOCUMENT], start, stop
+
+
+def _rows_of(lists: pa.ListArray) -> np.ndarray:
+    """The row of each element of the lists."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _stored_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    return ([batch[name].to_numpy() for name in ("min_hash", *PLACE)] for batch in batches)
 
 
-def _hot_hashes(sample: DataFrame) -> DataFrame:
+def _hot_hashes(counts: DataFrame) -> np.ndarray:
     """The min-hashes that many windows of a sample have. They only spread the work."""
-    counts = sample.groupBy("min_hash").count().where(F.col("count") >= SAMPLED_HOLDERS_OF_HOT_HASH)
-    hottest = counts.orderBy(F.desc("count"), "min_hash").limit(MOST_HOT_HASHES)
-    return materialized(hottest.select("min_hash", F.lit(True).alias("hot")))
+    frequent = counts.where(F.col("count") >= SAMPLED_HOLDERS_OF_HOT_HASH)
+    hottest = frequent.orderBy(F.desc("count"), "min_hash").limit(MOST_HOT_HASHES)
+    return np.array(sorted(row.min_hash for row in hottest.collect()), np.int64)
 
 
-def _ties(windows: DataFrame, sample: DataFrame) -> DataFrame:
-    """The windows whose min-hash another document has too, each with the earliest such window as ``source``.
+def _differ(these: Sequence[np.ndarray], those: Sequence[np.ndarray]) -> np.ndarray:
+    return np.any([one != other for one, other in zip(these, those, strict=True)], axis=0)
 
-    The windows are the bulk of the data, and are shuffled once, before anything is added to them. Those of a hot
-    hash are dealt out by document, and learn their source from a second, small aggregate.
+
+def _tie_to_earliest(windows: np.ndarray) -> Columns:
+    """Give windows the earliest one of their hash. Drop those that no other document can share."""
+    windows = windows.take(np.argsort(windows["min_hash"]))
+    min_hash, *place, hot = (np.ascontiguousarray(windows[name]) for name in WINDOW.names)
+    alike, document = Groups(min_hash), place[:2]
+    source = alike.lowest(place)
+    later = _differ(place, source)
+    crowded = alike.any(later & _differ(document, alike.lowest(document, later)))
+    kept = np.flatnonzero(hot | alike.any(_differ(document, source[:2])))
+    return [column[kept] for column in (min_hash, *place, *source, hot, crowded)]
+
+
+def _ties(rows: DataFrame, windows_of: Callable[..., Iterator[Columns]], sample: _Sample) -> DataFrame:
+    """The windows whose min-hash another document has too, each with the place of the earliest such window.
+
+    The windows are the bulk of the data, and are shuffled once, before anything is added to them. Those of a ``hot``
+    hash are dealt out by document, and learn their source from a second, small aggregate. Any other hash is marked
+    as ``crowded`` if several documents hold it even without its earliest window.
     """
-    flagged = windows.join(F.broadcast(_hot_hashes(sample)), "min_hash", "left")
-    salted = flagged.select(*windows.columns, F.when(F.col("hot"), F.col("doc_id")).alias("salt"))
-    alike = Window.partitionBy("min_hash", "salt")
-    place, holder, is_hot = F.struct(*DOCUMENT, "start", "stop"), F.xxhash64(*DOCUMENT), F.isnotnull("salt")
-    findings = {"source": F.min(place).over(alike), "shared": F.min(holder).over(alike) != F.max(holder).over(alike)}
-    kept = materialized(salted.repartition("min_hash", "salt").withColumns(findings).where(F.col("shared") | is_hot))
-    hot = kept.where(is_hot).drop("source")
-    sources = hot.groupBy("min_hash").agg(F.when(F.min(holder) != F.max(holder), F.min(place)).alias("source"))
-    return kept.where(~is_hot).unionByName(hot.join(F.broadcast(sources.dropna()), "min_hash"))
+    drawn = map_batches(sample.of(rows), windows_of, "min_hash long, doc_id long, variant int, start int, stop int")
+    counts = materialized(drawn.groupBy("min_hash").count())
+    hot_hashes, expected = _hot_hashes(counts), sample.estimate(counts, F.col("count"))
+
+    def salted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Columns]]:
+        ends_hot = np.zeros(HASH_ENDING + 1, bool)
+        ends_hot[hot_hashes & HASH_ENDING] = True
+        for min_hash, doc_id, *others in windows_of(batches):
+            is_hot = ends_hot[min_hash & HASH_ENDING]
+            likely = min_hash[is_hot]
+            is_hot[np.flatnonzero(is_hot)] = hot_hashes.take(hot_hashes.searchsorted(likely), mode="clip") == likely
+            yield rehashed(min_hash ^ doc_id * is_hot, 0), (min_hash, doc_id, *others, is_hot)
+
+    fields = f"min_hash long, {TIE_FIELDS}, hot boolean, crowded boolean"
+    kept = materialized(map_buckets(rows, salted, WINDOW, expected, _tie_to_earliest, fields))
+    hot, holder = kept.where("hot").drop(*SOURCE_PLACE), F.xxhash64(*DOCUMENT)
+    earliest = F.when(F.min(holder) != F.max(holder), F.min(F.struct(*PLACE))).alias("source")
+    sources = hot.groupBy("min_hash").agg(earliest).dropna().select("min_hash", "source.*")
+    sources = materialized(sources.toDF("min_hash", *SOURCE_PLACE))
+    return kept.where("NOT hot").unionByName(hot.join(F.broadcast(sources), "min_hash"))
 
 
 def _source_spans(spans: Intervals, ties: Intervals, sources: Intervals, width: int) -> Intervals:
@@ -139,19 +194,22 @@ def _source_spans(spans: Intervals, ties: Intervals, sources: Intervals, width:
 
 
 def _join_intervals(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[Columns]:
-    """Turn each document's ties, sorted by source, into three kinds of rows.
+    """Turn the ties, sorted by ``doc_id``, into three kinds of rows.
 
     They are spans with a source, contested spans without one, and joint windows, which alone have a ``min_hash``.
     """
     reach = search.width - 1
-    for batch in batches:
-        row = batch["ties"].value_parent_indices().to_numpy()
-        doc_id, variant = (batch[name].to_numpy() for name in DOCUMENT)
-        source_id, source_variant, source_start, source_stop, start, stop, min_hash = (
-            field.to_numpy() for field in batch["ties"].flatten().flatten()
+    for batch in whole_groups(batches, "doc_id"):
+        columns = [batch[name].to_numpy() for name in (*DOCUMENT, *SOURCE_PLACE, "start", "stop", "min_hash")]
+        order = np.lexsort(columns[::-1])
+        distinct = order[changes(*[column[order] for column in columns])]
+        *document, source_id, source_variant, source_start, source_stop, start, stop, min_hash = (
+            column[distinct] for column in columns
         )
+        opens_row = changes(*document)
+        row, (doc_id, variant) = np.cumsum(opens_row) - 1, (column[opens_row] for column in document)
         # Each pair of a document and a source is a line of its own.
-        opens_line = np.append(True, (np.diff(np.stack([row, source_id, source_variant])) != 0).any(axis=0))
+        opens_line = changes(row, source_id, source_variant)
         first_tie, line = np.flatnonzero(opens_line), np.cumsum(opens_line) - 1
         ties, sources = Intervals(line, start, stop), Intervals(line, source_start, source_stop)
         in_document = Intervals(row, start, stop)
@@ -201,20 +259,18 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(ties: DataFrame, sampled: Callable[[DataFrame], DataFrame], search: PassageSearch) -> DataFrame:
+def _candidates(ties: DataFrame, sample: _Sample, search: PassageSearch) -> DataFrame:
     """The spans to verify, from the interval join and from the ties of its joint windows."""
-    source = [F.col("source")[name].alias(f"source_{name}") for name in (*DOCUMENT, "start", "stop")]
-    listed = F.sort_array(F.collect_set(F.struct(*source, "start", "stop", "min_hash")))
-    per_document = ties.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed.alias("ties"))
+    per_document = ties.select(*PLACE, *SOURCE_PLACE, "min_hash").repartition(*DOCUMENT).sortWithinPartitions("doc_id")
     join = partial(_join_intervals, search=search)
     joined = materialized(map_batches(per_document, join, f"{SPAN_FIELDS}, min_hash long"))
 
     spans = joined.where("min_hash IS NULL").drop("min_hash")
     joint = joined.where("min_hash IS NOT NULL").select("min_hash", *DOCUMENT, "start", "stop")
     reach = search.width - 1
-    tied = _ties(joint, sampled(joint)).select(*DOCUMENT, "start", "stop", "source.*", F.lit(False))
+    tied = _ties(joint, _stored_windows, sample).select(*PLACE, *SOURCE_PLACE, F.lit(False))
     widened = tied.toDF(*spans.columns).withColumns({name: F.col(name) + reach for name in ("stop", "source_stop")})
-    return materialized(_merged_spans(spans.union(widened.where(FROM_ANOTHER_DOCUMENT))))
+    return _merged_spans(spans.union(widened.where(FROM_ANOTHER_DOCUMENT)))
 
 
 def _shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -257,51 +313,65 @@ def _runs(alike: np.ndarray, compared: Comparison, start: int, source_start: int
     ]
 
 
-def _verify(candidate: dict, search: PassageSearch) -> tuple[list[tuple], Sequence[int], Sequence[int]]:
-    """A span's repeats, in words, and the starts and digests of its passages that may be verbatim in another source.
+def _end_to_end(each: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all rows as one array, and the offsets between which each row's lie."""
+    return np.frombuffer(b"".join(each), STORED_SHINGLE), np.cumsum([0, *map(len, each)]) // STORED_SHINGLE.itemsize
 
-    Most spans either equal their source or share too little with it for any passage, and need no closer look.
-    """
-    span, source = (np.frombuffer(candidate[name] or b"", STORED_SHINGLE) for name in ("span", "source_span"))
-    start, source_start = candidate["start"], candidate["source_start"]
 
-    def left_open(passages: np.ndarray) -> tuple[Sequence[int], Sequence[int]]:
-        if not candidate["fully_tied"]:
-            return [], []
-        return start + passages, passage_digests(span, search.width).view(np.int64)[passages]
+def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    ordered = np.sort(np.append(others, np.iinfo(np.int64).max))
+    return ordered[ordered.searchsorted(keys)] == keys
 
-    if candidate["span"] == candidate["source_span"]:
-        words = len(span) + search.shingle_words - 1
-        return [(start, start + words, source_start, source_start + words, 1.0)], [], []
-    if sum(map(set(source.tolist()).__contains__, span.tolist())) < search.similarity * search.width:
-        return [], *left_open(np.arange(len(span) - search.width + 1))
-    compared = compare_spans(span, source, search.width, search.similarity)
-    alike = np.flatnonzero(compared.similarity >= search.similarity)
-    return _runs(alike, compared, start, source_start, search), *left_open(np.flatnonzero(~compared.identical))
 
+def _verify(candidates: pa.StructArray, search: PassageSearch) -> Columns:
+    """Each span's repeats, in words, and the starts and digests of its passages that may be verbatim in another source.
 
-def _verified(candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    def verify_batch(batch: pa.Array) -> Columns:
-        return list(zip(*[_verify(candidate, search) for candidate in batch.to_pylist()]))
+    Most spans either equal their source or share too little with it for any passage, and need no closer look.
+    """
+    spans, sources, starts, source_starts, fully_tied = (field.to_pylist() for field in candidates.flatten())
+    equal = [span == source for span, source in zip(spans, sources)]
+    (own, offsets), (theirs, source_offsets) = (
+        _end_to_end([b"" if same else span or b"" for span, same in zip(each, equal)]) for each in (spans, sources)
+    )
+    row, source_row = (np.repeat(np.arange(len(spans)), np.diff(edges)) for edges in (offsets, source_offsets))
+    inside = np.flatnonzero(offsets[row + 1] - np.arange(len(row)) >= search.width)
+    shared = _is_among(row << 32 | own, source_row << 32 | theirs)
+    repeats, is_open = [[] for _ in spans], np.array(fully_tied, bool)[row]
+    for at in np.flatnonzero(equal).tolist():
+        words = len(spans[at]) // STORED_SHINGLE.itemsize + search.shingle_words - 1
+        repeats[at] = [(starts[at], starts[at] + words, source_starts[at], source_starts[at] + words, 1.0)]
+    for at in set(row[inside[may_repeat(shared, search.width, search.similarity)[inside]]].tolist()):
+        span, source = own[offsets[at] : offsets[at + 1]], theirs[source_offsets[at] : source_offsets[at + 1]]
+        compared = compare_spans(span, source, search.width, search.similarity)
+        if len(alike := np.flatnonzero(compared.similarity >= search.similarity)):
+            repeats[at] = _runs(alike, compared, starts[at], source_starts[at], search)
+            is_open[offsets[at] + np.flatnonzero(compared.identical)] = False
+    left = inside[is_open[inside]]
+    edges, shifts = pa.array(left.searchsorted(offsets), pa.int32()), np.array(starts, np.int64) - offsets[:-1]
+    lists = (left + shifts[row[left]]).astype(np.int32), passage_digests(own, search.width).view(np.int64)[left]
+    return repeats, *[pa.ListArray.from_arrays(edges, values) for values in lists]
 
+
+def _verified(candidates: DataFrame, search: PassageSearch) -> DataFrame:
     repeat = "struct<start: int, stop: int, source_start: int, source_stop: int, similarity: double>"
     fields = f"repeats array<{repeat}>, open_starts array<int>, open_digests array<long>"
     candidate = F.struct("span", "source_span", "start", "source_start", "fully_tied")
-    checked = with_computed(candidates, candidate, verify_batch, fields)
+    checked = with_computed(candidates, candidate, partial(_verify, search=search), fields)
     return materialized(checked.select(*DOCUMENT, *SOURCE, "repeats", "open_starts", "open_digests"))
 
 
-def _open_passages(verified: DataFrame) -> DataFrame:
+def _open_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each passage that verification left open as a window by itself, with its digest in place of a min-hash."""
-    entries = verified.select(*DOCUMENT, F.inline(F.arrays_zip("open_digests", "open_starts")))
-    return entries.toDF(*DOCUMENT, "min_hash", "start").withColumn("stop", F.col("start") + 1)
+    for batch in batches:
+        row = _rows_of(batch["open_starts"])
+        digest, start = (batch[name].flatten().to_numpy() for name in ("open_digests", "open_starts"))
+        yield digest, *[batch[name].to_numpy()[row] for name in DOCUMENT], start, start + 1
 
 
 def _joined_up(ties: DataFrame, search: PassageSearch) -> DataFrame:
     """One repeat for each run of open passages that are tied to consecutive ones in another document."""
     matched = (
-        ties.select(*DOCUMENT, "start", "source.doc_id", "source.variant", "source.start")
-        .toDF(*DOCUMENT, "start", *SOURCE, "source_start")
+        ties.select(*DOCUMENT, "start", *SOURCE, "source_start")
         .where(FROM_ANOTHER_DOCUMENT)
         .withColumn("shift", F.col("source_start") - F.col("start"))
     )
@@ -320,77 +390,113 @@ def _joined_up(ties: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _first_held(held: DataFrame, search: PassageSearch) -> DataFrame:
+def _listed(ranges: pa.ListArray) -> Intervals:
+    """Lists of ranges as intervals, with one line for each row."""
+    return Intervals(_rows_of(ranges), *[ranges.flatten().field(name).to_numpy() for name in ("start", "stop")])
+
+
+def _shingles_in(passages: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position and the row of each shingle that lies in one of the marked passages."""
+    begun = np.cumsum(np.append(np.zeros(width, bool), passages), dtype=np.int32)
+    positions = np.flatnonzero(begun[width:] > begun[:-width])
+    return positions, np.searchsorted(offsets, positions, "right") - 1
+
+
+def _first_held(held: DataFrame, expected: int, search: PassageSearch) -> DataFrame:
     """For each document, the ``novel`` shingles that it is the first to have in a passage of enough windows."""
 
-    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Columns]]:
         for batch in batches:
-            each = []
-            for row in batch.to_pylist():
-                own = np.frombuffer(row["shingles"], "<i4")
-                agreeing = within(row["windows"], len(own) - search.width + 1, search.min_agreeing)
-                each.append(own[np.convolve(agreeing, np.ones(search.width)) > 0])
-            text = np.repeat(np.arange(len(each)), list(map(len, each)))
-            yield np.concatenate(each), batch["doc_id"].take(text), batch["variant"].take(text)
-
-    shingles = map_batches(held, generate, "shingle int, doc_id long, variant int")
-    firsts = shingles.groupBy("shingle").agg(F.min(F.struct(*DOCUMENT)).alias("first")).select("shingle", "first.*")
+            own, offsets = _end_to_end(batch["shingles"].to_pylist())
+            at, row = _shingles_in(_listed(batch["windows"]).cover(offsets, search.min_agreeing), offsets, search.width)
+            yield own[at], (own[at], *[batch[name].to_numpy()[row] for name in DOCUMENT])
+
+    def earliest(records: np.ndarray) -> Columns:
+        records = records.take(np.argsort(records["shingle"]))
+        shingle, *document = (records[name] for name in HELD_SHINGLE.names)
+        opens = changes(shingle)
+        return [column[opens] for column in (shingle.view("<i4"), *Groups(shingle).lowest(document))]
+
+    firsts = map_buckets(held, generate, HELD_SHINGLE, expected, earliest, "shingle int, doc_id long, variant int")
     return firsts.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list("shingle").alias("novel"))
 
 
-def _unsettled(held: DataFrame, repeats: DataFrame, search: PassageSearch) -> DataFrame:
+def _unsettled(held: DataFrame, novel: DataFrame, repeats: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows with ``passages`` that the repeats do not cover, although earlier documents have enough of them.
 
     This keeps a common line, or the edge of a common passage, from being tried against all of its holders.
     """
 
+    def wanted_passages(batch: pa.RecordBatch, own: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        covered = _listed(batch["covered"]).overlaps(1)
+        wanted = _listed(batch["windows"]).cover(offsets, search.min_agreeing)
+        wanted &= ~covered._replace(stop=covered.stop - search.min_words + 1).cover(offsets)
+        at, row = _shingles_in(wanted, offsets, search.width)
+        firsts = _rows_of(batch["novel"]) << 32 | batch["novel"].flatten().to_numpy().view(STORED_SHINGLE)
+        known = np.zeros(len(own), bool)
+        known[at] = ~_is_among(row << 32 | own[at], firsts)
+        possible = may_repeat(known, search.width, search.similarity)
+        return np.flatnonzero(wanted[: len(possible)] & possible)
+
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            own = np.frombuffer(row["shingles"], "<i4")
-            covered = sliding_window_view(within(row["covered"], len(own) + search.shingle_words - 1), search.min_words)
-            wanted = may_repeat(~np.isin(own, row["novel"] or []), search.width, search.similarity) & ~covered.all(1)
-            wanted &= within(row["windows"], len(wanted), search.min_agreeing)
-            found = []
-            for min_hash, start, stop in map(dict.values, row["windows"] if wanted.any() else []):
-                if passages := np.flatnonzero(wanted[start:stop]).tolist():
-                    span = own[start : stop + search.width - 1].tobytes()
-                    found.append((min_hash, row["doc_id"], row["variant"], start, span, passages))
-            if found:
-                yield list(zip(*found))
+        for batch in batches:
+            (own, offsets), windows = _end_to_end(batch["shingles"].to_pylist()), _listed(batch["windows"])
+            wanted = wanted_passages(batch, own, offsets)
+            starts, stops = offsets[windows.line] + windows.start, offsets[windows.line] + windows.stop
+            firsts, ends = wanted.searchsorted(starts), wanted.searchsorted(stops)
+            found = np.flatnonzero(ends > firsts)
+            yield (
+                batch["windows"].flatten().field("min_hash").take(found),
+                *[batch[name].take(windows.line[found]) for name in DOCUMENT],
+                windows.start[found],
+                [own[starts[at] : stops[at] + search.width - 1].tobytes() for at in found],
+                [(wanted[firsts[at] : ends[at]] - starts[at]).tolist() for at in found],
+            )
 
     ranges = repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "stop")).alias("covered"))
-    known = held.join(materialized(_first_held(held, search)), DOCUMENT, "left").join(ranges, DOCUMENT, "left")
+    known = held.join(novel, DOCUMENT, "left").join(ranges, DOCUMENT, "left")
     fields = "min_hash long, doc_id long, variant int, start int, span binary, passages array<int>"
     return materialized(map_batches(known, generate, fields))
 
 
 def _try_holders(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[Columns]:
     """The rows come in order of hash and document. Those with ``passages`` seek a source among those without."""
-    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("min_hash")):
-        holders = Holders(search.width, search.similarity)
-        for row in rows:
-            span, document = np.frombuffer(row["span"], STORED_SHINGLE), (row["doc_id"], row["variant"])
-            if row["passages"] is None:
-                holders.add((*document, row["start"]), span)
+    for batch in whole_groups(batches, "min_hash"):
+        spans = [np.frombuffer(span, STORED_SHINGLE) for span in batch["span"].to_pylist()]
+        doc_id, variant, start, passages = (batch[name].to_pylist() for name in (*DOCUMENT, "start", "passages"))
+        found, edges = [], [*np.flatnonzero(changes(batch["min_hash"].to_numpy())), len(batch)]
+        for rows in map(range, edges, edges[1:]):
+            holding = [row for row in rows if passages[row] is None]
+            seeking = [row for row in rows if passages[row] is not None and row > holding[0]]
+            if not seeking:
                 continue
-            for (*source, source_start), alike, compared in holders.matches(span, row["passages"]):
-                runs = _runs(alike, compared, row["start"], source_start, search)
-                yield list(zip(*[(*document, *source, *run) for run in runs]))
+            sought = np.concatenate([spans[row] for row in seeking])
+            holders = Holders([spans[row] for row in holding], sought, search.width, search.similarity)
+            for row in seeking:
+                for number, alike, compared in holders.matches(spans[row], passages[row], bisect(holding, row)):
+                    source = holding[number]
+                    runs = _runs(alike, compared, start[row], start[source], search)
+                    found += [(doc_id[row], variant[row], doc_id[source], variant[source], *run) for run in runs]
+        if found:
+            yield list(zip(*found))
 
 
 def _with_later_sources(repeats: DataFrame, ties: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
     """Add the repeats of any but the earliest holder of a hash. Of identical holders, only the first is tried."""
-    untried = ties.where(F.struct(*DOCUMENT, "start", "stop") != F.col("source"))
-    holder = F.xxhash64(*DOCUMENT)
-    crowded = untried.groupBy("min_hash").agg((F.min(holder) != F.max(holder)).alias("several")).where("several")
+    untried, holder = ties.where(F.struct(*PLACE) != F.struct(*SOURCE_PLACE)), F.xxhash64(*DOCUMENT)
+    hot = untried.where("hot")
+    several = hot.groupBy("min_hash").agg((F.min(holder) != F.max(holder)).alias("several")).where("several")
+    crowded = untried.where("crowded AND NOT hot").unionByName(hot.join(F.broadcast(several), "min_hash", "left_semi"))
     listed = F.collect_set(F.struct("min_hash", "start", "stop")).alias("windows")
-    windows = untried.join(crowded, "min_hash", "left_semi").repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed)
-    held = materialized(windows.join(shingles, DOCUMENT))
-    unsettled = _unsettled(held, repeats, search)
+    windows = materialized(crowded.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed))
+    held = windows.join(shingles, DOCUMENT)
+    # A hash function has a window for about every half of a passage.
+    expected = (windows.agg(F.sum(F.size("windows"))).first()[0] or 0) * search.width // (2 * search.min_agreeing)
+    unsettled = _unsettled(held, materialized(_first_held(held, expected, search)), repeats, search)
     if unsettled.isEmpty():
         return repeats
 
-    sought = held.select(*DOCUMENT, F.inline("windows")).join(unsettled.select("min_hash"), "min_hash", "left_semi")
+    sought = windows.select(*DOCUMENT, F.inline("windows")).join(unsettled.select("min_hash"), "min_hash", "left_semi")
     spans = sought.join(shingles, DOCUMENT).withColumn("span", _span("start", "stop", search.width - 1))
     distinct = spans.groupBy("min_hash", "span").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
     both = unsettled.unionByName(distinct.select("min_hash", "span", "first.*"), allowMissingColumns=True)
@@ -403,15 +509,18 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.hash("text").alias("variant"), whole_text().cast("binary").alias("text")
     )
-    sampled = partial(thinned, draw=F.xxhash64("doc_id"), one_in=texts.count() // SAMPLED_DOCUMENTS)
-    with short_lived_shuffles(docs.sparkSession):
-        ties = _ties(_windows(texts, search), _windows(sampled(texts), search))
-        candidates = _candidates(ties, sampled, search)
-        shingles = _shingles(candidates, texts, search)
+    sample = _Sample(texts.count() // SAMPLED_DOCUMENTS)
+
+    def of_earliest_sources() -> DataFrame:
         verified = _verified(_with_shingles(candidates, shingles), search)
-        by_digest = _ties(_open_passages(verified), _open_passages(sampled(verified)))
-        repeats = verified.select(*DOCUMENT, *SOURCE, F.inline("repeats")).unionByName(_joined_up(by_digest, search))
-        return _with_later_sources(materialized(repeats), ties, shingles, search)
+        by_digest = _ties(verified.select(*DOCUMENT, "open_digests", "open_starts"), _open_passages, sample)
+        return verified.select(*DOCUMENT, *SOURCE, F.inline("repeats")).unionByName(_joined_up(by_digest, search))
+
+    with short_lived_shuffles(spark := docs.sparkSession):
+        ties = _ties(texts, partial(_text_windows, search=search), sample)
+        candidates = materialized_alone(spark, partial(_candidates, ties, sample, search))
+        shingles = _shingles(candidates, texts, search)
+        return _with_later_sources(materialized_alone(spark, of_earliest_sources), ties, shingles, search)
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:

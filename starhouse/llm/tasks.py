@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starhouse.llm.expressions import with_fields
-from starhouse.session import scratch_folder
+from starhouse.session import scratch_folder, task_count
 from starhouse.sources.files import Folder
 
 # Spark's own batches are sized for short rows. These apply where the session has no value of its own.
@@ -24,6 +25,10 @@ TEXT_BATCH_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+RECORDS_AT_ONCE = 200_000
+BUCKETS_PER_TASK = 8
+FEWEST_IN_BUCKET = 50_000
+
 Columns = Sequence[Sequence]
 
 _shipping_lock = threading.Lock()
@@ -83,6 +88,63 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (_as_batch(columns, schema) for columns in generate(batches)), fields)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by an integer ``key`` anew, so that no value of it lies in two of them."""
+    pending = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last := keys.searchsorted(keys[-1]):
+            yield pa.concat_batches([*pending, batch[:last]])
+            pending = []
+        pending.append(batch[last:])
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def map_buckets(
+    rows: DataFrame,
+    generate: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, Columns]]],
+    record: np.dtype,
+    expected: int,
+    reduce: Callable[[np.ndarray], Columns],
+    fields: str,
+) -> DataFrame:
+    """Shuffle about ``expected`` small records by a hash, and ``reduce`` them some whole buckets at a time.
+
+    ``generate`` yields the hashes and the columns of the records. Those of a bucket travel many to a row, since
+    Spark spends far more on a row than on its few bytes. More records make more buckets, of bounded size.
+    """
+    tasks = max(task_count(rows.sparkSession), expected // (RECORDS_AT_ONCE * BUCKETS_PER_TASK))
+    bucket_count = min(tasks * BUCKETS_PER_TASK, expected // FEWEST_IN_BUCKET + 1)
+
+    def parcels(pending: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
+        buckets, records = map(np.concatenate, zip(*pending))
+        content, sizes = records.take(np.argsort(buckets, kind="stable")).tobytes(), np.bincount(buckets)
+        edges = [0, *np.cumsum(sizes[sizes > 0] * record.itemsize).tolist()]
+        return np.flatnonzero(sizes), [content[start:stop] for start, stop in zip(edges, edges[1:])]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        pending, count = [], 0
+        for hashes, columns in generate(batches):
+            records = np.empty(len(hashes), record)
+            for name, column in zip(record.names, columns, strict=True):
+                records[name] = column
+            buckets = (hashes % bucket_count).astype(np.min_scalar_type(bucket_count))
+            pending.append((buckets, records.view(f"V{record.itemsize}")))
+            if (count := count + len(hashes)) >= RECORDS_AT_ONCE:
+                yield parcels(pending)
+                pending, count = [], 0
+        if count:
+            yield parcels(pending)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in whole_groups(batches, "bucket"):
+            yield reduce(np.frombuffer(b"".join(batch["records"].to_pylist()), record))
+
+    packed = map_batches(rows, pack, "bucket int, records binary")
+    return map_batches(packed.repartition(tasks, "bucket").sortWithinPartitions("bucket"), unpack, fields)
+
+
 def bounded_blocks(table: DataFrame, size: Column, limit: int) -> Iterator[list[Row]]:
     """Collect the distinct rows of a side table one block at a time, in one block at least.
 

@@ -2,10 +2,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starhouse.llm.compact_windows import Intervals, compact_windows, rehashed, shingles_of
+from starhouse.llm import holders, passages
+from starhouse.llm.compact_windows import Intervals, compact_windows, compare_spans, rehashed, shingles_of
 from starhouse.llm.passages import PassageSearch, remove_repeated_passages, repeated_passages
 from tests.llm.corpus import documents, split_words, words
 from tests.support.compare import rows_of
@@ -125,6 +127,48 @@ def test_variants_of_templates_against_brute_force(spark):
     assert len(expected) == 300 and len(found) >= 0.99 * len(expected)
 
 
+def search_among(spans, search):
+    """Let each span seek all its passages in those before it, and return the words that are found to repeat."""
+    rows = [
+        {"min_hash": 1, "doc_id": doc_id, "variant": 0, "start": 0, "span": span.tobytes(), "passages": sought}
+        for doc_id, span in enumerate(spans)
+        for sought in (list(range(len(span) - search.width + 1)), None)
+    ]
+    found = passages._try_holders(iter(pa.Table.from_pylist(rows).to_batches(70)), search)
+    return {(row[0], word) for columns in found for row in zip(*columns) for word in range(row[4], row[5])}
+
+
+def test_a_large_family_of_near_misses_is_not_compared_pair_by_pair(monkeypatch):
+    def counting(*arguments):
+        comparisons.append(arguments)
+        return compare_spans(*arguments)
+
+    comparisons, edits = [], 1000 + np.arange(300 * 7).reshape(-1, 7)
+    family = [np.r_[:20, edit, 27:46].astype("<u4") for edit in [*edits, [*edits[200, :2], *range(100, 105)]]]
+    monkeypatch.setattr(holders, "compare_spans", counting)
+    assert search_among(family, PassageSearch()) == {(300, word) for word in range(50)}
+    assert len(comparisons) <= 2
+
+
+@pytest.mark.parametrize(("similarity", "distinct"), [(0.8, 10**6), (0.8, 40), (0.6, 25), (1.0, 6)])
+def test_the_search_among_holders_against_brute_force(similarity, distinct):
+    search, generator = PassageSearch(14, 3, similarity), np.random.default_rng(distinct)
+    spans = [generator.integers(distinct, size=22).astype("<u4")]
+    while len(spans) < 150:
+        parent, at = spans[generator.integers(len(spans))], generator.integers(20)
+        edit = generator.integers(distinct, size=generator.integers(4)).astype("<u4")
+        if search.width <= len(span := np.r_[parent[:at], edit, parent[at + generator.integers(4) :]]) < 24:
+            spans.append(span)
+    expected = {
+        (doc_id, passage + word)
+        for doc_id, span in enumerate(spans)
+        for source in spans[:doc_id]
+        for passage in np.flatnonzero(compare_spans(span, source, search.width, similarity).similarity >= similarity)
+        for word in range(search.min_words)
+    }
+    assert expected and search_among(spans, search) == expected
+
+
 def test_removal(spark):
     shared, edited, short = words(1, 50), words(2, 120), words(3, 48)
     near_copy = ["changed" if at in (35, 85) else word for at, word in enumerate(edited)]
