@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starhouse.operators.timeline import Timeline
+from starhouse.session import materialized
 
 
 def lookup(
@@ -39,6 +40,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
+def missing_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of ``key`` that ``table`` lacks.
+
+    They are usually few enough to be broadcast where the table is not, which spares the rows a shuffle.
+    """
+    named, known = rows.selectExpr(key, "false AS known"), table.selectExpr(key, "true AS known")
+    keys = named.union(known).groupBy(key).agg(F.bool_or("known").alias("known"))
+    return materialized(keys.where(f"{key} IS NOT NULL AND NOT known").select(key))
+
+
 def as_of(
     rows: DataFrame,
     marks: DataFrame,

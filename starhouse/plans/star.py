@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_key, month_key, within_days
 from starhouse.functions.measures import sums
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import lookup, missing_keys
 from starhouse.operators.skew import salted_lookup
 from starhouse.plans import model
 from starhouse.plans.dimensions import members
 from starhouse.plans.facts import LogMatcher, in_calendar, stored_articles, with_read_columns
+from starhouse.session import tasks_for
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Release, Store
@@ -63,6 +65,15 @@ class Star(ABC):
         """
         return self.reads(*columns)
 
+    @cached_property
+    def read_tasks(self) -> int:
+        """The number of tasks for a step that holds up to one row for each read."""
+        return tasks_for(self.rough(model.READS))
+
+    def dealt(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Partition rows that grow with the reads, for an aggregate, a window or a join on ``keys``."""
+        return rows.repartition(self.read_tasks, *keys)
+
     def article_views(self, *columns: str) -> DataFrame:
         """``total_views`` per ``article_id`` and the given columns. Unknown articles may remain here too."""
         groups = ["article_id", *columns]
@@ -134,7 +145,9 @@ class DerivedStar(Star):
         return LogMatcher(self.source).events(self.source[AUDIT_LOG].drop("export_date"))
 
     def reads(self, *columns: str) -> DataFrame:
-        return self._each_once(self.with_article(self.source[VIEW_LOG]), columns)
+        log = self.source[VIEW_LOG].where("article_id IS NOT NULL")
+        unknown = missing_keys(log, self.articles(), "article_id")
+        return self._each_once(lookup(log, unknown, "article_id", "left_anti"), columns)
 
     def daily_reads(self, first_day: date, last_day: date) -> DataFrame:
         log = self.source[VIEW_LOG].where(within_days("viewed_at", first_day, last_day))
@@ -144,10 +157,9 @@ class DerivedStar(Star):
     def unchecked_reads(self, *columns: str) -> DataFrame:
         return self._each_once(self.source[VIEW_LOG], columns)
 
-    @staticmethod
-    def _each_once(log: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    def _each_once(self, log: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         dated = with_read_columns(log.where(in_calendar("viewed_at"))).withColumn("article_sk", F.col("article_id"))
-        return dated.select(*dict.fromkeys(("view_id", *columns))).distinct().select(*columns)
+        return self.dealt(dated.select(*dict.fromkeys(("view_id", *columns))), "view_id").distinct().select(*columns)
 
 
 def open_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Star:

@@ -77,7 +77,8 @@ def readership_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str |
         overall = F.when(F.col(day).isNotNull(), 0)
         return {"week": week_key(day), "month": month_key(day), "quarter": quarter, "year": F.year(day), "all": overall}
 
-    reads = open_star(spark, source_dir, warehouse_dir).reads("date_id", "article_id", "reader_id", "view_duration")
+    star = open_star(spark, source_dir, warehouse_dir)
+    reads = star.reads("date_id", "article_id", "reader_id", "view_duration")
     day, current, earlier = key_date("date_id"), periods("start"), periods("start_before")
     member_history = Window.partitionBy("is_article", "member").orderBy("start")  # one row per part of a week
     newcomers = [
@@ -87,9 +88,11 @@ def readership_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str |
     parts = (
         reads.withColumn("start", F.greatest(F.trunc(day, "week"), F.trunc(day, "month")))
         .selectExpr("start", "view_duration", "stack(2, true, article_id, false, reader_id) AS (is_article, member)")
+        .transform(star.dealt, "start", "is_article", "member")
         .withColumn("is_anonymous", F.col("member").isNull())
         .groupBy("start", "is_article", "member")
         .agg(*read_totals())
+        .transform(star.dealt, "is_article", "member")
         .withColumn("start_before", F.lag("start").over(member_history))
         .groupBy("start", "is_article")
         .agg(*sums(*READ_TOTALS), *newcomers)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -34,6 +35,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROWS_PER_TASK = 1_000_000
+
 _checkpoint_lock = threading.Lock()
 _rows_folder: ContextVar[str | None] = ContextVar("rows_folder", default=None)
 
@@ -50,6 +53,20 @@ def task_count(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fewest_tasks(spark: SparkSession) -> int:
+    """The number of tasks of a shuffle that can run at once."""
+    return min(task_count(spark), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks over which to deal as many rows as these, which should be cheap to count.
+
+    Adaptive execution never splits an aggregate or a sort, and sizes tasks by compressed bytes, which for narrow
+    rows are a small part of the memory that they take.
+    """
+    return max(fewest_tasks(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder inside ``spark.checkpoint.dir``.
 
