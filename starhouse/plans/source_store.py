@@ -16,24 +16,25 @@ from starhouse.operators.constraints import (
     shared_values,
     value_rules,
 )
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import lookup, missing_keys
 from starhouse.operators.rows import listed, union_all
-from starhouse.session import concurrently, leaves_no_rows
+from starhouse.session import concurrently, leaves_no_rows, tasks_for
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
 from starhouse.sources.store import Draft, Store
 from starhouse.sources.tables import SOURCE_TABLES
 
 
-def _with_relation_rules(rows: DataFrame, table: Table, loaded: Draft) -> tuple[DataFrame, Rules]:
+def _with_relation_rules(rows: DataFrame, export: DataFrame, table: Table, loaded: Draft) -> tuple[DataFrame, Rules]:
     """Add what the foreign-key and uniqueness rules need to know. Only loaded parents count."""
     delivered, rules = rows, {}
     for field in table.fields:
         mark = f"_{field.name}_mark"
         if field.parent:
-            parents = loaded.read(field.parent).selectExpr(f"{field.parent.key[0]} AS {field.name}", f"true AS {mark}")
-            rows = lookup(rows, parents, field.name, "left", spread_by=table.key[0] if field.nullable else None)
-            rules[f"unknown_{field.name}"] = F.expr(f"{field.name} IS NULL OR {mark} IS NOT NULL")
+            parents = loaded.read(field.parent).selectExpr(f"{field.parent.key[0]} AS {field.name}")
+            unknown = missing_keys(export, parents, field.name).withColumn(mark, F.lit(True))
+            rows = lookup(rows, unknown, field.name, "left", spread_by=table.key[0] if field.nullable else None)
+            rules[f"unknown_{field.name}"] = F.expr(f"{mark} IS NULL")
         if field.unique:
             (key,) = table.key
             later_holders = shared_values(delivered, field.name, key).where(f"{key} > first_id")
@@ -50,8 +51,9 @@ def _refuse_conflicts(draft: Draft, table: Table) -> None:
     draft.append(table.quarantine(), written.refused())
 
 
-def _load_table(draft: Draft, table: Table, rows: DataFrame, has_repeats: bool) -> None:
-    rows, relation_rules = _with_relation_rules(rows.distinct() if has_repeats else rows, table, draft)
+def _load_table(draft: Draft, table: Table, export: DataFrame, has_repeats: bool) -> None:
+    rows = export.repartition(tasks_for(export), *export.columns).distinct() if has_repeats else export
+    rows, relation_rules = _with_relation_rules(rows, export, table, draft)
     written = draft.replace(table, screened(rows, value_rules(table) | relation_rules, table.columns))
     draft.replace(table.quarantine(), written.refused())
     if has_repeats and has_repeated_keys(written.rows(), table.key):

@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 
 from starhouse import session
+from starhouse.plans.source_store import load_source_tables
 from starhouse.reports.readership import periods
+from starhouse.sources import store
 
 READS = 2000
 TASKS = 20
@@ -37,3 +39,21 @@ def test_the_rollup_takes_more_tasks_for_more_reads(spark, long_log):
     rollup = periods.readership_rollup(spark, long_log)
     assert tasks_by(rollup, "view_id") == tasks_by(rollup, "member") == {TASKS}
     assert rollup.where("period_kind = 'all'").first()[2:5] == (READS - 2, 1, 1)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows last written to each table of a store, by its name."""
+
+    def recording(rows, folder, *options):
+        tables[folder.split("/")[-2]] = rows
+        session.write_parquet(rows, folder, *options)
+
+    tables = {}
+    monkeypatch.setattr(store, "write_parquet", recording)
+    return tables
+
+
+def test_a_log_is_validated_in_one_shuffle_that_grows_with_it(spark, long_log, written):
+    assert load_source_tables(spark, long_log).where("table_name = 'view_log'").first()[1:] == (READS, 1, 1, READS - 2)
+    assert tasks_by(written["view_log"], "view_id") == tasks_by(written["view_log"], "article_id") == {TASKS}
