@@ -77,6 +77,10 @@ def stored_articles(release: Release) -> DataFrame:
     return release.read(model.DIM_ARTICLE).join(release.read(model.ARTICLE_DETAILS), "article_id")
 
 
+def _with_word_count(articles: DataFrame) -> DataFrame:
+    return articles.withColumn("article_word_count", word_count("content_text"))
+
+
 def _for_events(articles: DataFrame) -> DataFrame:
     return articles.select(
         "article_id",
@@ -85,7 +89,7 @@ def _for_events(articles: DataFrame) -> DataFrame:
         "category_id",
         "tag_id",
         F.col("security_level").alias("required_level"),
-        word_count("content_text").alias("article_word_count"),
+        "article_word_count",
     )
 
 
@@ -128,7 +132,10 @@ class LogMatcher:
 
     def events(self, log: DataFrame) -> DataFrame:
         """The events of ``log`` that can be loaded, each once and with the workflow fact's measures."""
-        return self._keyed(_with_event_columns(self.loadable(model.EVENTS, log.distinct())), model.DIM_ACTION)
+        return self._measured_events(log.distinct())
+
+    def _measured_events(self, log: DataFrame) -> DataFrame:
+        return self._keyed(_with_event_columns(self.loadable(model.EVENTS, log)), model.DIM_ACTION)
 
     def loadable(self, feed: model.Feed, log: DataFrame) -> DataFrame:
         """The matched rows of ``log`` that the feed's fact can take."""
@@ -146,7 +153,7 @@ class LogMatcher:
 
     @cached_property
     def _event_articles(self) -> DataFrame:
-        return _for_events(self._keyed(self.source[ARTICLES], model.DIM_ARTICLE))
+        return _for_events(self._keyed(_with_word_count(self.source[ARTICLES]), model.DIM_ARTICLE))
 
     @cached_property
     def _read_articles(self) -> DataFrame:
@@ -177,13 +184,18 @@ class FactLoader(LogMatcher):
         super().__init__(source)
         self.dimensions, self.run_no = dimensions, run_no
 
-    def fact_rows(self, feed: model.Feed, log: DataFrame) -> DataFrame:
-        """The rows of ``log`` that can be loaded, each once, as rows of the feed's fact."""
+    def fact_rows(self, feed: model.Feed, log: DataFrame, is_distinct: bool = False) -> DataFrame:
+        """The rows of ``log`` that can be loaded, each once, as rows of the feed's fact.
+
+        A log that ``is_distinct`` already is spared the shuffle that drops repeats.
+        """
+        if not is_distinct:
+            log = log.distinct()
         if feed is model.EVENTS:
             concurrently(self.source.spark, [lambda: self._event_articles, lambda: self._users])
-            return self.events(log).withColumn("run_no", F.lit(self.run_no))
+            return self._measured_events(log).withColumn("run_no", F.lit(self.run_no))
         concurrently(self.source.spark, [lambda: self._read_articles, lambda: self._users])
-        return self.with_readers(with_read_columns(self.loadable(feed, log.distinct())))
+        return self.with_readers(with_read_columns(self.loadable(feed, log)))
 
     def with_readers(self, reads: DataFrame) -> DataFrame:
         """Give reads, whose ``user_id`` is as logged, the read fact's :func:`reader_columns`."""
@@ -191,7 +203,8 @@ class FactLoader(LogMatcher):
 
     @cached_property
     def _event_articles(self) -> DataFrame:
-        articles = _for_events(stored_articles(self.dimensions))
+        counted = _with_word_count(self.dimensions.read(model.DIM_ARTICLE))
+        articles = _for_events(counted.join(self.dimensions.read(model.ARTICLE_DETAILS), "article_id"))
         for dimension in (model.DIM_CATEGORY, model.DIM_TAG):
             surrogate, natural = model.dimension_keys(dimension)
             if_known = F.when(F.col(surrogate).isNotNull(), F.col(natural))

@@ -19,7 +19,7 @@ from starhouse.session import concurrently, leaves_no_rows, materialized
 from starhouse.sources.exports import Source
 from starhouse.sources.redelivery import not_yet_stored
 from starhouse.sources.schema import Table, plain_fields
-from starhouse.sources.store import Draft, Store, Written
+from starhouse.sources.store import Draft, Store, Written, sorting_tasks
 from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
 
 READ_BATCHES = Table(
@@ -45,11 +45,13 @@ def append_new_rows(draft: Draft, loader: FactLoader, feed: model.Feed, log: Dat
     becomes a new file in its own month; no stored file of the fact is rewritten.
     """
     waiting = draft.read(feed.quarantine).select(*log.columns)
+    tasks = sorting_tasks(log)
     if retry := retry and feed.quarantine in draft:
         log = log.union(materialized(loader.loadable(feed, waiting).select(*log.columns)))
-    unseen = not_yet_stored(draft, feed.fact, log.withColumn("month_id", month_key(feed.time)))
+    unseen = not_yet_stored(draft, feed.fact, log.withColumn("month_id", month_key(feed.time)), tasks=tasks)
     new_rows = materialized(unseen.select(*log.columns))
-    load = partial(draft.append, feed.fact, loader.fact_rows(feed, new_rows))
+    fact_rows = loader.fact_rows(feed, new_rows, is_distinct=True)
+    load = partial(draft.append, feed.fact, fact_rows, sorting_tasks(new_rows))
 
     def quarantine() -> None:
         if retry:

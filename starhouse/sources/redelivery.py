@@ -11,14 +11,19 @@ from starhouse.sources.schema import Table
 from starhouse.sources.store import Release
 
 
-def not_yet_stored(release: Release, table: Table, rows: DataFrame, delivery: DataFrame | None = None) -> DataFrame:
+def not_yet_stored(
+    release: Release, table: Table, rows: DataFrame, delivery: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """The rows whose id ``table`` lacks, each once. Both have ``export_date`` and the table's partition column.
 
     A redelivered row is identical to its first delivery. So only the partitions that the rows name are opened,
     and in those the scan skips the files of other export days. ``delivery`` is the batch that ``rows`` derive
-    from, if that is cheaper to scan for the days.
+    from, if that is cheaper to scan for the days. A large batch is compared in the given number of ``tasks``.
     """
     (row_id,) = table.key
     named = [F.collect_set(name) for name in ("export_date", table.partition_by) if name]
     days, *partitions = (rows if delivery is None else delivery).agg(*named).first()
-    return unseen_rows(rows, release.read(table, *partitions).where(on_days("export_date", days)), row_id)
+    stored = release.read(table, *partitions).where(on_days("export_date", days))
+    if tasks:
+        rows, stored = rows.repartition(tasks, row_id), stored.repartition(tasks, row_id)
+    return unseen_rows(rows, stored, row_id)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.constraints import REFUSAL
 from starhouse.operators.rows import as_declared, no_rows
-from starhouse.session import concurrently, scratch_folder, write_parquet
+from starhouse.session import concurrently, fewest_tasks, scratch_folder, tasks_for, write_parquet
 from starhouse.sources.files import Folder
 from starhouse.sources.schema import Field, Table
 
@@ -40,6 +40,12 @@ def partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def sorting_tasks(like: DataFrame) -> int | None:
+    """The tasks that can sort as many rows as ``like`` in memory. None if Spark's own do, which makes fewer files."""
+    tasks = tasks_for(like)
+    return tasks if tasks > fewest_tasks(like.sparkSession) else None
+
+
 class Store:
     """A folder of published tables. Without ``root`` it is a new folder in the checkpoint directory."""
 
@@ -137,26 +143,27 @@ class Draft(Release):
     """The next release. It reads its own writes, which nobody else sees before :meth:`commit`.
 
     Columns are matched by name. If the rows have been ``screened``, the refused ones are set aside in
-    the same pass, so the work that led to them is not done again for the quarantine.
+    the same pass, so the work that led to them is not done again for the quarantine. ``tasks``, from
+    :func:`sorting_tasks`, is the number of tasks that sort a large partitioned table.
     """
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
+    def replace(self, table: Table, rows: DataFrame, tasks: int | None = None) -> Written:
         """Make ``rows`` the table's whole contents."""
-        return self._write(table, rows, keep=[])
+        return self._write(table, rows, tasks, keep=[])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, [partial(self.replace, table, rows) for table, rows in contents.items()])
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
+    def append(self, table: Table, rows: DataFrame, tasks: int | None = None) -> Written:
         """Add ``rows`` to the table."""
-        return self._write(table, rows, keep=self.folders.get(table.name, []))
+        return self._write(table, rows, tasks, keep=self.folders.get(table.name, []))
 
     def replace_partitions(self, table: Table, partitions: Iterable[int], rows: DataFrame) -> Written:
         """Make ``rows`` the contents of the given partitions. The files of the others are not touched."""
         replaced = set(partitions)
         others = [folder for folder in self.folders.get(table.name, []) if partition_of(folder) not in replaced]
-        written = self._write(table, rows, keep=others)
+        written = self._write(table, rows, None, keep=others)
         if stray := set(written.partitions) - replaced:
             raise ValueError(f"Rows for {table.name} fall in partitions that are not being replaced: {stray}")
         return written
@@ -180,21 +187,23 @@ class Draft(Release):
         logger.info("Published release %d of %s", self.number, self.store.root.path)
         return Release(self.store, **contents)
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> Written:
+    def _write(self, table: Table, rows: DataFrame, tasks: int | None, keep: list[str]) -> Written:
         refusal_type = dict(rows.dtypes).get(REFUSAL)
         if refusal_type is None:
-            folders, refused = self._write_files(table, as_declared(rows, table), table.partition_by), None
+            folders, refused = self._write_files(table, as_declared(rows, table), table.partition_by, tasks), None
         else:
-            folders, refused = self._write_screened(table, rows, Field(REFUSAL, refusal_type))
+            folders, refused = self._write_screened(table, rows, Field(REFUSAL, refusal_type), tasks)
         self.folders[table.name] = keep + folders
         logger.info("Wrote %s for release %d", table.name, self.number)
         return Written(folders, partial(self.store.read_folders, table, folders), refused)
 
-    def _write_screened(self, table: Table, rows: DataFrame, refusal: Field) -> tuple[list[str], Callable]:
+    def _write_screened(
+        self, table: Table, rows: DataFrame, refusal: Field, tasks: int | None
+    ) -> tuple[list[str], Callable]:
         column = table.partition_by or "outcome"
         partition = F.expr(f"if({REFUSAL} IS NULL, {table.partition_by or 0}, {_SET_ASIDE})")
         rows = as_declared(rows, dataclasses.replace(table, fields=(*table.fields, refusal)))
-        folders = self._write_files(table, rows.withColumn(column, partition), column)
+        folders = self._write_files(table, rows.withColumn(column, partition), column, tasks)
         aside = [folder for folder in folders if partition_of(folder) == _SET_ASIDE]
 
         def refused() -> DataFrame:
@@ -202,10 +211,11 @@ class Draft(Release):
 
         return [folder for folder in folders if folder not in aside], refused
 
-    def _write_files(self, table: Table, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write_files(self, table: Table, rows: DataFrame, partition_by: str | None, tasks: int | None) -> list[str]:
         if table.partition_by and table.sort_by:
             # Each file gets one stretch of the order, so a reader can skip the others. The key splits hot values.
-            rows = rows.repartitionByRange(table.partition_by, *table.sort_by, *table.key)
+            order = [table.partition_by, *table.sort_by, *table.key]
+            rows = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
         elif table.partition_by:
             # Unlike a repartition, a rebalance spreads a large partition over many tasks.
             rows = rows.hint("rebalance", table.partition_by)

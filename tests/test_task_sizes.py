@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from starhouse import session
+from starhouse.plans.incremental import incremental_view_load
 from starhouse.plans.source_store import load_source_tables
 from starhouse.reports.readership import periods
 from starhouse.sources import store
@@ -57,3 +58,9 @@ def written(monkeypatch):
 def test_a_log_is_validated_in_one_shuffle_that_grows_with_it(spark, long_log, written):
     assert load_source_tables(spark, long_log).where("table_name = 'view_log'").first()[1:] == (READS, 1, 1, READS - 2)
     assert tasks_by(written["view_log"], "view_id") == tasks_by(written["view_log"], "article_id") == {TASKS}
+
+
+def test_appended_reads_are_not_searched_for_repeats_twice(spark, long_log, warehouse_dir, written):
+    assert incremental_view_load(spark, long_log, warehouse_dir, 1).first().stored_rows == READS - 2
+    assert "Exchange hashpartitioning" not in plan_of(written["FactArticleView"])
+    assert tasks_by(written["FactArticleView"], "month_id") == {TASKS}
