@@ -8,6 +8,7 @@ import pytest
 from starhouse import session
 from starhouse.plans.incremental import incremental_view_load
 from starhouse.plans.source_store import load_source_tables
+from starhouse.recipes import totals
 from starhouse.reports.readership import periods
 from starhouse.sources import store
 
@@ -64,3 +65,9 @@ def test_appended_reads_are_not_searched_for_repeats_twice(spark, long_log, ware
     assert incremental_view_load(spark, long_log, warehouse_dir, 1).first().stored_rows == READS - 2
     assert "Exchange hashpartitioning" not in plan_of(written["FactArticleView"])
     assert tasks_by(written["FactArticleView"], "month_id") == {TASKS}
+
+
+def test_signed_in_reads_are_counted_in_more_tasks_for_more_reads(spark, long_log):
+    days = totals.signed_in_reads_per_day(spark, long_log)
+    assert tasks_by(days, "view_id") == {TASKS}
+    assert sum(day.authenticated_views for day in days.collect()) == READS - 2
