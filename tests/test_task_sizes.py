@@ -71,3 +71,9 @@ def test_signed_in_reads_are_counted_in_more_tasks_for_more_reads(spark, long_lo
     days = totals.signed_in_reads_per_day(spark, long_log)
     assert tasks_by(days, "view_id") == {TASKS}
     assert sum(day.authenticated_views for day in days.collect()) == READS - 2
+
+
+def test_mean_durations_are_taken_in_more_tasks_for_more_reads(spark, long_log):
+    days = totals.mean_duration_per_day(spark, long_log)
+    assert tasks_by(days, "view_id") == {TASKS}
+    assert [day.avg_duration_sec for day in days.collect()] == [5] * 30
