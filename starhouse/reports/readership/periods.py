@@ -132,8 +132,10 @@ def daily_readership_trend(spark: SparkSession, source_dir: str, warehouse_dir:
     next_day = F.lead("day").over(Window.partitionBy("reader_id").orderBy("day"))  # one row per calendar day
     credits = (
         star.reads("reader_id", "date_id")
+        .transform(star.dealt, "reader_id", "date_id")
         .groupBy("reader_id", "date_id")
         .agg(F.count("*").alias("views"))
+        .transform(star.dealt, "reader_id")
         .withColumn("day", key_date("date_id"))
         .withColumn("latest_for", F.least(F.datediff(next_day, "day"), F.lit(longest)))
         .groupBy("day", "latest_for")

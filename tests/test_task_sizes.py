@@ -77,3 +77,9 @@ def test_mean_durations_are_taken_in_more_tasks_for_more_reads(spark, long_log):
     days = totals.mean_duration_per_day(spark, long_log)
     assert tasks_by(days, "view_id") == {TASKS}
     assert [day.avg_duration_sec for day in days.collect()] == [5] * 30
+
+
+def test_the_trend_takes_more_tasks_for_more_reads(spark, long_log):
+    trend = periods.daily_readership_trend(spark, long_log)
+    assert tasks_by(trend, "view_id") == tasks_by(trend, "reader_id") == {TASKS}
+    assert sum(day.total_views for day in trend.collect()) == READS - 2
