@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from calendar import monthrange
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from starhouse.operators.keys import UNKNOWN
 from starhouse.plans import model
 from starhouse.plans.dimensions import add_new_actions, add_new_members
 from starhouse.plans.facts import FactLoader, reader_columns
-from starhouse.session import leaves_no_rows
+from starhouse.session import concurrently, leaves_no_rows
 from starhouse.sources.exports import Source
-from starhouse.sources.store import Draft, Release, Store
+from starhouse.sources.store import Draft, Release, Store, sorting_tasks
 from starhouse.sources.tables import AUDIT_LOG, VIEW_LOG
 
 
@@ -34,7 +35,8 @@ def prepare_read_dimensions(draft: Draft, source: Source, load_time: datetime |
 def replace_fact(draft: Draft, loader: FactLoader, feed: model.Feed) -> None:
     """Replace a fact and its quarantine from the whole log."""
     log = loader.source[feed.log]
-    draft.replace_all({feed.fact: loader.fact_rows(feed, log), feed.quarantine: loader.refused(feed, log)})
+    load = partial(draft.replace, feed.fact, loader.fact_rows(feed, log), sorting_tasks(log))
+    concurrently(draft.spark, [load, partial(draft.replace, feed.quarantine, loader.refused(feed, log))])
 
 
 @leaves_no_rows

@@ -159,11 +159,13 @@ class Draft(Release):
         """Add ``rows`` to the table."""
         return self._write(table, rows, tasks, keep=self.folders.get(table.name, []))
 
-    def replace_partitions(self, table: Table, partitions: Iterable[int], rows: DataFrame) -> Written:
+    def replace_partitions(
+        self, table: Table, partitions: Iterable[int], rows: DataFrame, tasks: int | None = None
+    ) -> Written:
         """Make ``rows`` the contents of the given partitions. The files of the others are not touched."""
         replaced = set(partitions)
         others = [folder for folder in self.folders.get(table.name, []) if partition_of(folder) not in replaced]
-        written = self._write(table, rows, None, keep=others)
+        written = self._write(table, rows, tasks, keep=others)
         if stray := set(written.partitions) - replaced:
             raise ValueError(f"Rows for {table.name} fall in partitions that are not being replaced: {stray}")
         return written
@@ -171,7 +173,8 @@ class Draft(Release):
     def merge(self, table: Table, changes: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions in which ``changes`` fall, as ``update`` of their stored rows."""
         if touched := [row[0] for row in changes.select(table.partition_by).distinct().collect()]:
-            self.replace_partitions(table, touched, update(self.read(table, touched)))
+            stored = self.read(table, touched)
+            self.replace_partitions(table, touched, update(stored), sorting_tasks(stored))
 
     def replace_folders(self, table: Table, folders: list[str], rows: DataFrame) -> Written:
         """Put ``rows`` in place of some of the table's folders. They are written as they are partitioned."""

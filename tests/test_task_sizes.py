@@ -6,6 +6,8 @@ from datetime import datetime
 import pytest
 
 from starhouse import session
+from starhouse.plans import model
+from starhouse.plans.fact_loads import fact_article_view
 from starhouse.plans.incremental import incremental_view_load
 from starhouse.plans.source_store import load_source_tables
 from starhouse.recipes import totals
@@ -83,3 +85,12 @@ def test_the_trend_takes_more_tasks_for_more_reads(spark, long_log):
     trend = periods.daily_readership_trend(spark, long_log)
     assert tasks_by(trend, "view_id") == tasks_by(trend, "reader_id") == {TASKS}
     assert sum(day.total_views for day in trend.collect()) == READS - 2
+
+
+def test_a_fact_is_loaded_and_corrected_in_more_tasks_for_more_reads(spark, long_log, warehouse_dir, written):
+    fact = model.FACT_ARTICLE_VIEW
+    fact_article_view(spark, long_log, warehouse_dir)
+    assert tasks_by(written.pop(fact.name), "month_id") == {TASKS}
+    draft = store.Store(spark, warehouse_dir).draft()
+    draft.merge(fact, draft.read(fact), lambda stored: stored.where("view_id > 0"))
+    assert tasks_by(written[fact.name], "month_id") == {TASKS} and draft.read(fact).count() == READS - 3
