@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starhouse.operators.constraints import IntegrityError
-from starhouse.operators.rows import union_all
+from starhouse.session import concurrently
 from starhouse.sources.schema import Table
 from starhouse.sources.store import MERGED, Draft, Release, partition_of
 
@@ -57,17 +58,17 @@ def compact(draft: Draft, table: Table, target_bytes: int = TARGET_FILE_BYTES) -
         return
     folders = [files.folder for small in chosen.values() for files in small]
     rows = draft.store.read_folders(table, folders)
-    sizes = {value: sum(files.size for files in small) for value, small in chosen.items()}
-    wanted = {value: max(round(size / target_bytes), 1) for value, size in sizes.items()}
-    order = [*table.sort_by, *table.key]
-    if table.partition_by:
-        partition, single = F.col(table.partition_by), [value for value, count in wanted.items() if count == 1]
-        parts = [rows.where(partition.isin(single)).repartition(len(single), partition)] if single else []
-        parts += [rows.where(partition == value).repartitionByRange(n, *order) for value, n in wanted.items() if n > 1]
-    else:
-        parts = [rows.repartitionByRange(wanted[None], *order)]
-    merged = draft.replace_folders(table, folders, union_all(parts))
-    if _checksum(merged.rows()) != _checksum(rows):
+
+    def merge(small: list[Files]) -> list[str]:
+        names = [files.folder for files in small]
+        own, wanted = draft.store.read_folders(table, names), round(sum(files.size for files in small) / target_bytes)
+        # What fits one file is read by the task that writes it, without a shuffle.
+        dealt = own.repartitionByRange(wanted, *table.sort_by, *table.key) if wanted > 1 else own.coalesce(1)
+        return draft.replace_folders(table, names, dealt).folders
+
+    merges = [partial(merge, small) for small in chosen.values()]
+    merged = [folder for written in concurrently(draft.spark, merges) for folder in written]
+    if _checksum(draft.store.read_folders(table, merged)) != _checksum(rows):
         raise IntegrityError(f"Merging the files of {table.name} changed its rows.")
 
 

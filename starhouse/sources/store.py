@@ -12,6 +12,7 @@ import bisect
 import dataclasses
 import itertools
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -31,6 +32,8 @@ logger = logging.getLogger(__name__)
 _SET_ASIDE = -1  # the partition of a write that holds its refused rows, and is never published
 MERGED = "-merged"  # ends the name of a load that took the place of other folders
 
+_folder_list_lock = threading.Lock()  # several partitions of one table may be replaced side by side
+
 
 def _release_file(number: int) -> str:
     return f"_releases/{number:010d}.json"
@@ -180,7 +183,9 @@ class Draft(Release):
         """Put ``rows`` in place of some of the table's folders. They are written as they are partitioned."""
         replaced = set(folders)
         written = self._write_as_dealt(table, as_declared(rows, table), table.partition_by, MERGED)
-        self.folders[table.name] = [folder for folder in self.folders[table.name] if folder not in replaced] + written
+        with _folder_list_lock:
+            kept = [folder for folder in self.folders[table.name] if folder not in replaced]
+            self.folders[table.name] = kept + written
         return Written(written, partial(self.store.read_folders, table, written))
 
     def commit(self, **notes: object) -> Release:

@@ -13,6 +13,8 @@ from starhouse.plans.source_store import load_source_tables
 from starhouse.recipes import totals
 from starhouse.reports.readership import periods
 from starhouse.sources import store
+from starhouse.sources.compaction import compact
+from starhouse.sources.schema import Table, plain_fields
 
 READS = 2000
 TASKS = 20
@@ -94,3 +96,13 @@ def test_a_fact_is_loaded_and_corrected_in_more_tasks_for_more_reads(spark, long
     draft = store.Store(spark, warehouse_dir).draft()
     draft.merge(fact, draft.read(fact), lambda stored: stored.where("view_id > 0"))
     assert tasks_by(written[fact.name], "month_id") == {TASKS} and draft.read(fact).count() == READS - 3
+
+
+def test_a_month_that_fits_one_file_is_merged_without_a_shuffle(spark, warehouse_dir, written):
+    table = Table("Monthly", plain_fields("id bigint, month int"), partition_by="month", sort_by=("id",))
+    draft = store.Store(spark, warehouse_dir).draft()
+    for start in (0, 30):
+        draft.append(table, spark.range(start, start + 30).selectExpr("id", "id % 3 AS month"))
+    compact(draft, table)
+    assert "Exchange" not in plan_of(written[table.name])
+    assert len(draft.read(table).inputFiles()) == 3 and draft.read(table).count() == 60
