@@ -16,7 +16,7 @@ from starhouse.functions.measures import escalation_flag, null_default
 from starhouse.functions.text import text_key, word_count
 from starhouse.operators.constraints import Rules, meets_all, refused_rows
 from starhouse.operators.history import current_rows
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import lookup, missing_keys
 from starhouse.operators.keys import UNKNOWN
 from starhouse.plans import model
 from starhouse.plans.dimensions import with_clearance
@@ -77,6 +77,11 @@ def stored_articles(release: Release) -> DataFrame:
     return release.read(model.DIM_ARTICLE).join(release.read(model.ARTICLE_DETAILS), "article_id")
 
 
+def _not_broadcast(table: DataFrame) -> DataFrame:
+    """For a join whose other side is no larger. A broadcast would take the table through the driver for nothing."""
+    return table.hint("merge")
+
+
 def _with_word_count(articles: DataFrame) -> DataFrame:
     return articles.withColumn("article_word_count", word_count("content_text"))
 
@@ -144,7 +149,12 @@ class LogMatcher:
 
     def refused(self, feed: model.Feed, log: DataFrame) -> DataFrame:
         """The other rows of ``log``, each once and with a reason."""
-        return refused_rows(*self._matched(feed, log)).select(*log.columns, "reason").distinct()
+        matched = self._matched(feed, log) if feed is model.EVENTS else (self._screen_reads(log), read_rules())
+        return refused_rows(*matched).select(*log.columns, "reason").distinct()
+
+    def _screen_reads(self, log: DataFrame) -> DataFrame:
+        """Every row of a read log, with an ``article_sk`` that is null if the article is unknown."""
+        return self.match_reads(log)
 
     def _matched(self, feed: model.Feed, log: DataFrame) -> tuple[DataFrame, Rules]:
         if feed is model.EVENTS:
@@ -201,6 +211,11 @@ class FactLoader(LogMatcher):
         """Give reads, whose ``user_id`` is as logged, the read fact's :func:`reader_columns`."""
         return self.with_users(reads, "view_id", "viewed_at").withColumns(reader_columns())
 
+    def _screen_reads(self, log: DataFrame) -> DataFrame:
+        unknown = missing_keys(log, self._read_articles, "article_id").withColumn("is_unknown", F.lit(True))
+        marked = lookup(log, unknown, "article_id", "left")
+        return marked.withColumn("article_sk", F.when(F.isnull("is_unknown"), F.col("article_id")))
+
     @cached_property
     def _event_articles(self) -> DataFrame:
         counted = _with_word_count(self.dimensions.read(model.DIM_ARTICLE))
@@ -213,16 +228,20 @@ class FactLoader(LogMatcher):
 
     @cached_property
     def _read_articles(self) -> DataFrame:
-        return materialized(stored_articles(self.dimensions).select("article_id", "article_sk"))
+        keys = self.dimensions.read(model.DIM_ARTICLE).select("article_id", "article_sk")
+        detailed = _not_broadcast(self.dimensions.read(model.ARTICLE_DETAILS).select("article_id"))
+        return materialized(keys.join(detailed, "article_id"))
 
     @cached_property
     def _users(self) -> DataFrame:
         recorded = self.dimensions.read(model.USER_RECORDS).select("user_id", "department_id")
-        without_role = self.source[STAFF_USERS].select(*recorded.columns).join(recorded, "user_id", "left_anti")
+        exported = self.source[STAFF_USERS].select(*recorded.columns)
+        without_role = exported.join(_not_broadcast(recorded), "user_id", "left_anti")
         staff = recorded.unionByName(without_role).withColumn("is_staff", F.lit(True))
         versions = current_rows(self.dimensions.read(model.DIM_USER))
         levels = versions.selectExpr("user_id", "user_sk", "security_level AS actor_level")
-        return materialized(self._keyed(staff.join(levels, "user_id", "left"), model.DIM_DEPARTMENT))
+        cleared = staff.join(_not_broadcast(levels), "user_id", "left")
+        return materialized(self._keyed(cleared, model.DIM_DEPARTMENT))
 
     def _keyed(self, rows: DataFrame, dimension: Table) -> DataFrame:
         surrogate, natural = model.dimension_keys(dimension)

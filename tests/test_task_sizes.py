@@ -106,3 +106,16 @@ def test_a_month_that_fits_one_file_is_merged_without_a_shuffle(spark, warehouse
     compact(draft, table)
     assert "Exchange" not in plan_of(written[table.name])
     assert len(draft.read(table).inputFiles()) == 3 and draft.read(table).count() == 60
+
+
+def test_a_batch_of_reads_broadcasts_no_dimension_to_join_another(spark, long_log, warehouse_dir, monkeypatch):
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return session.materialized(rows)
+
+    plans = []
+    monkeypatch.setattr("starhouse.plans.facts.materialized", recording)
+    incremental_view_load(spark, long_log, warehouse_dir, 1)
+    assert plans and not re.search(r"BroadcastHashJoin \[(article|user)_id", "".join(plans))
+    refused = store.Store(spark, warehouse_dir).read(model.REJECTED_READS)
+    assert refused.select("view_id", "reason").collect() == [(READS, "unknown_article")]
