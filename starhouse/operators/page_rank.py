@@ -28,7 +28,9 @@ class _Links:
 
     def flows(self, scores: DataFrame) -> DataFrame:
         """What each link delivers when every node passes on its score."""
-        sent = self.rows.join(self._salts.repeated(scores.withColumnRenamed("node", "src")), self._keys)
+        # Left to itself, Spark would broadcast the scores, and so take them through the driver at every step.
+        offered = self._salts.repeated(scores.withColumnRenamed("node", "src")).hint("merge")
+        sent = self.rows.join(offered, self._keys)
         return sent.selectExpr("dst AS node", "score * share AS score")
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from starhouse import session
+from starhouse.operators import page_rank
 from starhouse.plans import model
 from starhouse.plans.fact_loads import fact_article_view
 from starhouse.plans.incremental import incremental_view_load
@@ -119,3 +120,12 @@ def test_a_batch_of_reads_broadcasts_no_dimension_to_join_another(spark, long_lo
     assert plans and not re.search(r"BroadcastHashJoin \[(article|user)_id", "".join(plans))
     refused = store.Store(spark, warehouse_dir).read(model.REJECTED_READS)
     assert refused.select("view_id", "reason").collect() == [(READS, "unknown_article")]
+
+
+def test_page_rank_scores_never_pass_through_the_driver(spark):
+    links = page_rank._Links(spark.range(999).selectExpr("id AS src", "(id + 1) % 999 AS dst", "0.5D AS share"))
+    scores = spark.range(999).selectExpr("id AS node", "1D AS score")
+    for _ in range(2):
+        scores = page_rank._added([links.flows(scores)])
+    assert [row.score for row in scores.collect()] == [0.25] * 999
+    assert "Broadcast" not in plan_of(scores)
