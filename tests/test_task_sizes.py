@@ -8,6 +8,7 @@ import pytest
 from starhouse import session
 from starhouse.operators import page_rank
 from starhouse.plans import model
+from starhouse.plans.build import warehouse_row_counts
 from starhouse.plans.fact_loads import fact_article_view
 from starhouse.plans.incremental import incremental_view_load
 from starhouse.plans.source_store import load_source_tables
@@ -129,3 +130,9 @@ def test_page_rank_scores_never_pass_through_the_driver(spark):
         scores = page_rank._added([links.flows(scores)])
     assert [row.score for row in scores.collect()] == [0.25] * 999
     assert "Broadcast" not in plan_of(scores)
+
+
+def test_the_rows_of_a_build_are_counted_in_more_tasks_for_more_reads(spark, long_log):
+    counts = warehouse_row_counts(spark, long_log)
+    assert tasks_by(counts, "view_id") == {TASKS}
+    assert dict(counts.collect())["FactArticleView"] == READS - 2
