@@ -13,7 +13,7 @@ from starhouse.plans import model
 from starhouse.plans.star import open_star
 from starhouse.reports.readership.summary import READ_TOTALS, read_totals
 from starhouse.sources.schema import Table, plain_fields
-from starhouse.sources.store import publish
+from starhouse.sources.store import publish, sorting_tasks
 
 DAILY_ARTICLE_READERSHIP = Table(
     "DailyArticleReadership",
@@ -54,15 +54,19 @@ def daily_article_readership(spark: SparkSession, source_dir: str, warehouse_dir
     star = open_star(spark, source_dir, warehouse_dir)
     days = (
         star.unchecked_reads("article_id", "date_id", "reader_id", "view_duration")
+        .transform(star.dealt, "article_id", "date_id")
         .withColumn("is_anonymous", F.col("reader_id").isNull())
         .groupBy("article_id", "date_id")
         .agg(*read_totals(), F.count_distinct("reader_id").alias("signed_in_readers"))
     )
     to_date = Window.partitionBy("article_id").orderBy("date_id")  # one row per calendar day
-    rows = star.with_article(days).withColumns(
+    articles = star.dealt(star.articles().select("article_id"), "article_id")
+    known = star.dealt(days, "article_id").join(articles, "article_id")
+    rows = known.withColumns(
         {"views_to_date": F.sum("total_views").over(to_date), "month_id": F.expr("date_id div 100")}
     )
-    return publish(spark, warehouse_dir, DAILY_ARTICLE_READERSHIP, rows).drop("month_id")
+    tasks = sorting_tasks(star.rough(model.READS))
+    return publish(spark, warehouse_dir, DAILY_ARTICLE_READERSHIP, rows, tasks).drop("month_id")
 
 
 def readership_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -238,8 +238,10 @@ class Draft(Release):
         return self.store.root.matching(f"{folder}/{partition_by}=*") if partition else [folder]
 
 
-def publish(spark: SparkSession, root: str | None, table: Table, rows: DataFrame) -> DataFrame:
+def publish(
+    spark: SparkSession, root: str | None, table: Table, rows: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Replace one table of a store and return it as read back."""
     draft = Store(spark, root).draft()
-    draft.replace(table, rows)
+    draft.replace(table, rows, tasks)
     return draft.commit().read(table)

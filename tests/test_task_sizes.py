@@ -136,3 +136,9 @@ def test_the_rows_of_a_build_are_counted_in_more_tasks_for_more_reads(spark, lon
     counts = warehouse_row_counts(spark, long_log)
     assert tasks_by(counts, "view_id") == {TASKS}
     assert dict(counts.collect())["FactArticleView"] == READS - 2
+
+
+def test_daily_article_totals_take_more_tasks_for_more_reads(spark, long_log, written):
+    assert max(day.views_to_date for day in periods.daily_article_readership(spark, long_log).collect()) == READS - 2
+    rows = written[periods.DAILY_ARTICLE_READERSHIP.name]
+    assert tasks_by(rows, "view_id") == tasks_by(rows, "article_id") == {TASKS}
