@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.constraints import orphans, oversized_values, repeated_keys, shared_values, within_bounds
 from starhouse.operators.rows import row_counts, union_all
 from starhouse.plans import model
-from starhouse.session import concurrently
+from starhouse.session import concurrently, tasks_for
 from starhouse.sources import tables
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
@@ -34,7 +34,8 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         for number, table in enumerate(tables.SOURCE_TABLES)
     )
     table_name = F.lit([table.name for table in tables.SOURCE_TABLES])[F.col("table_no")]
-    return repeated_keys(keys, keys.columns).select(table_name.alias("table_name"), "key_id", "second_id", "copies")
+    dealt = keys.repartition(tasks_for(keys), *keys.columns)
+    return repeated_keys(dealt, keys.columns).select(table_name.alias("table_name"), "key_id", "second_id", "copies")
 
 
 def check_unique_email(spark: SparkSession, source_dir: str) -> DataFrame:

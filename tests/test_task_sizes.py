@@ -12,6 +12,7 @@ from starhouse.plans.build import warehouse_row_counts
 from starhouse.plans.fact_loads import fact_article_view
 from starhouse.plans.incremental import incremental_view_load
 from starhouse.plans.source_store import load_source_tables
+from starhouse.quality.source_checks import check_primary_keys
 from starhouse.recipes import totals
 from starhouse.reports.readership import periods
 from starhouse.sources import store
@@ -142,3 +143,9 @@ def test_daily_article_totals_take_more_tasks_for_more_reads(spark, long_log, wr
     assert max(day.views_to_date for day in periods.daily_article_readership(spark, long_log).collect()) == READS - 2
     rows = written[periods.DAILY_ARTICLE_READERSHIP.name]
     assert tasks_by(rows, "view_id") == tasks_by(rows, "article_id") == {TASKS}
+
+
+def test_more_keys_are_checked_in_more_tasks(spark, long_log):
+    repeated = check_primary_keys(spark, long_log)
+    assert tasks_by(repeated, "key_id") == {TASKS + 1}  # the other tables add a few keys
+    assert repeated.collect() == [("view_log", 0, 0, 2)]
