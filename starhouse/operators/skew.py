@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.session import task_count
+from starhouse.operators.joins import lookup
+from starhouse.session import fits_broadcast, task_count, tasks_for
 
 PARTS_PER_TASK = 4
 MOST_PARTS = 4000
@@ -21,11 +22,12 @@ class Salts:
     """Cuts each value of ``key``, null included, into as many equal parts as its rows in ``like`` fill.
 
     The rows are counted here. The whole table makes ``MOST_PARTS`` parts at most, so fewer keys than that are
-    collected. ``columns`` names the extra join key, and is empty if no value is hot.
+    collected. ``columns`` names the extra join key, and is empty if no value is hot. The parts are sized for
+    ``tasks``, by default those of the session's shuffles.
     """
 
-    def __init__(self, like: DataFrame, key: str):
-        all_parts = min(task_count(like.sparkSession) * PARTS_PER_TASK, MOST_PARTS)
+    def __init__(self, like: DataFrame, key: str, tasks: int | None = None):
+        all_parts = min((tasks or task_count(like.sparkSession)) * PARTS_PER_TASK, MOST_PARTS)
         share = F.col("count") / like.agg(F.count("*")).scalar()
         counts = like.groupBy(key).count().withColumn("parts", share * all_parts).where("parts > 1 AND count > 1")
         hot = {row[key]: math.ceil(row.parts) for row in counts.collect()}
@@ -62,3 +64,21 @@ def salted_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     salts = Salts(rows if like is None else like, keys[0])
     return salts.dealt(rows, spread_by).join(salts.repeated(table), keys + salts.columns, how).drop(*salts.columns)
+
+
+def bounded_lookup(
+    rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a log to a stored table with one row per key, which is usually small enough to broadcast.
+
+    If it is not, the log has to be sorted. That is done in as many tasks as its rows call for, with hot keys
+    split, so that a longer log makes no task larger. ``like`` is as for :func:`salted_lookup`.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, key, "left")
+    like = rows if like is None else like
+    tasks = tasks_for(like)
+    salts = Salts(like, key, tasks)
+    keys = [key, *salts.columns]
+    dealt, repeated = (side.repartition(tasks, *keys) for side in (salts.dealt(rows, spread_by), salts.repeated(table)))
+    return dealt.join(repeated, keys, "left").drop(*salts.columns)

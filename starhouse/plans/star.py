@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import date_key, month_key, within_days
 from starhouse.functions.measures import sums
 from starhouse.operators.joins import lookup, missing_keys
-from starhouse.operators.skew import salted_lookup
+from starhouse.operators.skew import bounded_lookup, salted_lookup
 from starhouse.plans import model
 from starhouse.plans.dimensions import members
 from starhouse.plans.facts import LogMatcher, in_calendar, stored_articles, with_read_columns
@@ -146,8 +146,9 @@ class DerivedStar(Star):
 
     def reads(self, *columns: str) -> DataFrame:
         log = self.source[VIEW_LOG].where("article_id IS NOT NULL")
-        unknown = missing_keys(log, self.articles(), "article_id")
-        return self._each_once(lookup(log, unknown, "article_id", "left_anti"), columns)
+        unknown = missing_keys(log, self.articles(), "article_id").withColumn("is_unknown", F.lit(True))
+        marked = bounded_lookup(log, unknown, "article_id", spread_by="view_id")
+        return self._each_once(marked.where("is_unknown IS NULL"), columns)
 
     def daily_reads(self, first_day: date, last_day: date) -> DataFrame:
         log = self.source[VIEW_LOG].where(within_days("viewed_at", first_day, last_day))

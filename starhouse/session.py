@@ -67,6 +67,12 @@ def tasks_for(rows: DataFrame) -> int:
     return max(fewest_tasks(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_TASK))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds a stored table small enough to broadcast."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder inside ``spark.checkpoint.dir``.
 

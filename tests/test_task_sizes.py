@@ -7,6 +7,7 @@ import pytest
 
 from starhouse import session
 from starhouse.operators import page_rank
+from starhouse.operators.skew import bounded_lookup
 from starhouse.plans import model
 from starhouse.plans.build import warehouse_row_counts
 from starhouse.plans.fact_loads import fact_article_view
@@ -149,3 +150,29 @@ def test_more_keys_are_checked_in_more_tasks(spark, long_log):
     repeated = check_primary_keys(spark, long_log)
     assert tasks_by(repeated, "key_id") == {TASKS + 1}  # the other tables add a few keys
     assert repeated.collect() == [("view_log", 0, 0, 2)]
+
+
+@pytest.fixture
+def no_broadcast(settings):
+    """As if so many articles had been purged that their ids are too many to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_signed_in_reads_meet_many_purged_articles_in_more_tasks(spark, long_log, no_broadcast):
+    days = totals.signed_in_reads_per_day(spark, long_log)
+    assert tasks_by(days, "article_id") == tasks_by(days, "_salt") == {TASKS}
+    assert sum(day.authenticated_views for day in days.collect()) == READS - 2
+
+
+def test_reads_meet_a_few_purged_articles_without_a_shuffle(spark, long_log):
+    assert not tasks_by(totals.signed_in_reads_per_day(spark, long_log), "article_id")
+
+
+def test_a_bounded_lookup_splits_a_hot_key_and_nulls_and_changes_no_row(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 1000 END AS key", "id")
+    table = spark.range(900).selectExpr("id AS key", "-id AS label")
+    joined = bounded_lookup(rows, table, "key", spread_by="id")
+    assert joined.toArrow().sort_by("id") == rows.join(table, "key", "left").toArrow().sort_by("id")
+    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(task["count"] for task in tasks.collect()) < 4000
