@@ -18,6 +18,7 @@ from starhouse.operators.constraints import (
 )
 from starhouse.operators.joins import lookup, missing_keys
 from starhouse.operators.rows import listed, union_all
+from starhouse.operators.skew import bounded_lookup
 from starhouse.session import concurrently, leaves_no_rows, tasks_for
 from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table
@@ -33,7 +34,7 @@ def _with_relation_rules(rows: DataFrame, export: DataFrame, table: Table, loade
         if field.parent:
             parents = loaded.read(field.parent).selectExpr(f"{field.parent.key[0]} AS {field.name}")
             unknown = missing_keys(export, parents, field.name).withColumn(mark, F.lit(True))
-            rows = lookup(rows, unknown, field.name, "left", spread_by=table.key[0] if field.nullable else None)
+            rows = bounded_lookup(rows, unknown, field.name, spread_by=table.key[0], like=export)
             rules[f"unknown_{field.name}"] = F.expr(f"{mark} IS NULL")
         if field.unique:
             (key,) = table.key

@@ -11,6 +11,7 @@ from starhouse.operators.skew import bounded_lookup
 from starhouse.plans import model
 from starhouse.plans.build import warehouse_row_counts
 from starhouse.plans.fact_loads import fact_article_view
+from starhouse.plans.facts import FactLoader
 from starhouse.plans.incremental import incremental_view_load
 from starhouse.plans.source_store import load_source_tables
 from starhouse.quality.source_checks import check_primary_keys
@@ -18,6 +19,7 @@ from starhouse.recipes import totals
 from starhouse.reports.readership import periods
 from starhouse.sources import store
 from starhouse.sources.compaction import compact
+from starhouse.sources.exports import Source
 from starhouse.sources.schema import Table, plain_fields
 
 READS = 2000
@@ -176,3 +178,23 @@ def test_a_bounded_lookup_splits_a_hot_key_and_nulls_and_changes_no_row(spark, n
     assert joined.toArrow().sort_by("id") == rows.join(table, "key", "left").toArrow().sort_by("id")
     tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(task["count"] for task in tasks.collect()) < 4000
+
+
+def test_mean_durations_meet_many_purged_articles_in_more_tasks(spark, long_log, no_broadcast):
+    days = totals.mean_duration_per_day(spark, long_log)
+    assert tasks_by(days, "article_id") == tasks_by(days, "_salt") == {TASKS}
+    assert [day.avg_duration_sec for day in days.collect()] == [5] * 30
+
+
+def test_a_log_is_validated_against_many_purged_articles_in_more_tasks(spark, long_log, no_broadcast, written):
+    assert load_source_tables(spark, long_log).where("table_name = 'view_log'").first()[1:] == (READS, 1, 1, READS - 2)
+    assert tasks_by(written["view_log"], "article_id") == tasks_by(written["view_log"], "user_id") == {TASKS}
+
+
+def test_reads_of_many_purged_articles_are_refused_in_more_tasks(spark, long_log, no_broadcast, warehouse_dir):
+    fact_article_view(spark, long_log, warehouse_dir)
+    source = Source(spark, long_log)
+    loader = FactLoader(source, store.Store(spark, warehouse_dir).latest())
+    refused = loader.refused(model.READS, source[model.READS.log])
+    assert tasks_by(refused, "_salt") == {TASKS}
+    assert refused.select("view_id", "reason").collect() == [(READS, "unknown_article")]
