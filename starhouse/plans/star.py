@@ -142,7 +142,8 @@ class DerivedStar(Star):
         return with_read_columns(self.source[VIEW_LOG]) if feed is model.READS else self.source[feed.log]
 
     def events(self) -> DataFrame:
-        return LogMatcher(self.source).events(self.source[AUDIT_LOG].drop("export_date"))
+        log = self.source[AUDIT_LOG].drop("export_date")
+        return LogMatcher(self.source).events(log.repartition(tasks_for(log), "log_id"))
 
     def reads(self, *columns: str) -> DataFrame:
         log = self.source[VIEW_LOG].where("article_id IS NOT NULL")

@@ -198,3 +198,16 @@ def test_reads_of_many_purged_articles_are_refused_in_more_tasks(spark, long_log
     refused = loader.refused(model.READS, source[model.READS.log])
     assert tasks_by(refused, "_salt") == {TASKS}
     assert refused.select("view_id", "reason").collect() == [(READS, "unknown_article")]
+
+
+def test_both_facts_of_a_build_are_counted_in_more_tasks_for_more_rows(spark, exports, no_broadcast, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", READS // TASKS)
+    logs = {
+        log: [*[{key: number} for number in range(READS - 2)], {key: 0}, {key: READS, "article_id": 9}]
+        for log, key in (("audit_log", "log_id"), ("view_log", "view_id"))
+    }
+    counts = warehouse_row_counts(spark, exports(**logs))
+    assert re.findall(r"Exchange hashpartitioning\(log_id#.*, (\d+)\), ", plan_of(counts)) == [str(TASKS)]
+    assert tasks_by(counts, "view_id") == tasks_by(counts, "_salt") == {TASKS}
+    counted = dict(counts.collect())
+    assert counted["FactAuditLog"] == counted["FactArticleView"] == READS - 2
