@@ -50,7 +50,7 @@ from starhouse.llm.sampling import thinned
 from starhouse.llm.tasks import Columns, map_batches, map_buckets, whole_groups, with_computed
 from starhouse.llm.words import WORD
 from starhouse.operators.skew import salted_lookup
-from starhouse.session import materialized, materialized_alone, short_lived_shuffles
+from starhouse.session import ROWS_PER_TASK, materialized, materialized_alone, short_lived_shuffles
 
 SAMPLED_DOCUMENTS = 4000
 SAMPLED_HOLDERS_OF_HOT_HASH = 4
@@ -107,9 +107,18 @@ class _Sample:
     def of(self, rows: DataFrame) -> DataFrame:
         return thinned(rows, draw=F.xxhash64("doc_id"), one_in=self.one_in)
 
-    def estimate(self, drawn: DataFrame, amount: Column) -> int:
-        """The total of ``amount`` in the whole table."""
-        return int(drawn.agg(F.sum(amount)).first()[0] or 0) * max(self.one_in, 1)
+    def estimate(self, drawn: int) -> int:
+        """How many the whole table has, if the sample has ``drawn``."""
+        return drawn * max(self.one_in, 1)
+
+
+def _files_for(rows: DataFrame) -> int:
+    """The number of files over which to deal a table that grows with ``rows``.
+
+    A file for each shuffle partition would make thousands of small ones, and on a mounted disk Hadoop may start
+    several child processes for each. Lists are sorted before their rows are dealt, so that a retried task deals alike.
+    """
+    return rows.count() // ROWS_PER_TASK + 1
 
 
 def _text_windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[Columns]:
@@ -129,11 +138,13 @@ def _stored_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     return ([batch[name].to_numpy() for name in ("min_hash", *PLACE)] for batch in batches)
 
 
-def _hot_hashes(counts: DataFrame) -> np.ndarray:
-    """The min-hashes that many windows of a sample have. They only spread the work."""
-    frequent = counts.where(F.col("count") >= SAMPLED_HOLDERS_OF_HOT_HASH)
-    hottest = frequent.orderBy(F.desc("count"), "min_hash").limit(MOST_HOT_HASHES)
-    return np.array(sorted(row.min_hash for row in hottest.collect()), np.int64)
+def _hot_hashes(drawn: DataFrame) -> tuple[np.ndarray, int]:
+    """The min-hashes that many windows of a sample have, and the number of all its windows. They only spread work."""
+    counts = drawn.rollup("min_hash").count()
+    frequent = counts.where(F.isnull("min_hash") | (F.col("count") >= SAMPLED_HOLDERS_OF_HOT_HASH))
+    hottest = dict(frequent.orderBy(F.desc("count"), "min_hash").limit(MOST_HOT_HASHES + 1).collect())
+    total = hottest.pop(None, 0)
+    return np.array(sorted(hottest), np.int64), total
 
 
 def _differ(these: Sequence[np.ndarray], those: Sequence[np.ndarray]) -> np.ndarray:
@@ -160,8 +171,7 @@ def _ties(rows: DataFrame, windows_of: Callable[..., Iterator[Columns]], sample:
     as ``crowded`` if several documents hold it even without its earliest window.
     """
     drawn = map_batches(sample.of(rows), windows_of, "min_hash long, doc_id long, variant int, start int, stop int")
-    counts = materialized(drawn.groupBy("min_hash").count())
-    hot_hashes, expected = _hot_hashes(counts), sample.estimate(counts, F.col("count"))
+    hot_hashes, sampled = _hot_hashes(drawn)
 
     def salted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Columns]]:
         ends_hot = np.zeros(HASH_ENDING + 1, bool)
@@ -173,11 +183,11 @@ def _ties(rows: DataFrame, windows_of: Callable[..., Iterator[Columns]], sample:
             yield rehashed(min_hash ^ doc_id * is_hot, 0), (min_hash, doc_id, *others, is_hot)
 
     fields = f"min_hash long, {TIE_FIELDS}, hot boolean, crowded boolean"
-    kept = materialized(map_buckets(rows, salted, WINDOW, expected, _tie_to_earliest, fields))
+    kept = materialized(map_buckets(rows, salted, WINDOW, sample.estimate(sampled), _tie_to_earliest, fields))
     hot, holder = kept.where("hot").drop(*SOURCE_PLACE), F.xxhash64(*DOCUMENT)
     earliest = F.when(F.min(holder) != F.max(holder), F.min(F.struct(*PLACE))).alias("source")
     sources = hot.groupBy("min_hash").agg(earliest).dropna().select("min_hash", "source.*")
-    sources = materialized(sources.toDF("min_hash", *SOURCE_PLACE))
+    sources = materialized(sources.toDF("min_hash", *SOURCE_PLACE).repartition(1))  # MOST_HOT_HASHES rows at most
     return kept.where("NOT hot").unionByName(hot.join(F.broadcast(sources), "min_hash"))
 
 
@@ -259,18 +269,18 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(ties: DataFrame, sample: _Sample, search: PassageSearch) -> DataFrame:
+def _candidates(ties: DataFrame, sample: _Sample, search: PassageSearch, files: int) -> DataFrame:
     """The spans to verify, from the interval join and from the ties of its joint windows."""
     per_document = ties.select(*PLACE, *SOURCE_PLACE, "min_hash").repartition(*DOCUMENT).sortWithinPartitions("doc_id")
     join = partial(_join_intervals, search=search)
-    joined = materialized(map_batches(per_document, join, f"{SPAN_FIELDS}, min_hash long"))
+    joined = materialized(map_batches(per_document, join, f"{SPAN_FIELDS}, min_hash long").repartition(files))
 
     spans = joined.where("min_hash IS NULL").drop("min_hash")
     joint = joined.where("min_hash IS NOT NULL").select("min_hash", *DOCUMENT, "start", "stop")
     reach = search.width - 1
     tied = _ties(joint, _stored_windows, sample).select(*PLACE, *SOURCE_PLACE, F.lit(False))
     widened = tied.toDF(*spans.columns).withColumns({name: F.col(name) + reach for name in ("stop", "source_stop")})
-    return _merged_spans(spans.union(widened.where(FROM_ANOTHER_DOCUMENT)))
+    return _merged_spans(spans.union(widened.where(FROM_ANOTHER_DOCUMENT))).repartition(files)
 
 
 def _shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -282,7 +292,7 @@ def _shingles(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
 
     named = candidates.select(*DOCUMENT).union(candidates.select(*SOURCE).dropna()).distinct()
     involved = texts.join(named, DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
-    return materialized(with_computed(involved, F.col("text"), hash_batch, "shingles binary").drop("text"))
+    return with_computed(involved, F.col("text"), hash_batch, "shingles binary").drop("text")
 
 
 def _span(start: str, stop: str, reach: int = 0) -> Column:
@@ -357,7 +367,7 @@ def _verified(candidates: DataFrame, search: PassageSearch) -> DataFrame:
     fields = f"repeats array<{repeat}>, open_starts array<int>, open_digests array<long>"
     candidate = F.struct("span", "source_span", "start", "source_start", "fully_tied")
     checked = with_computed(candidates, candidate, partial(_verify, search=search), fields)
-    return materialized(checked.select(*DOCUMENT, *SOURCE, "repeats", "open_starts", "open_digests"))
+    return checked.select(*DOCUMENT, *SOURCE, "repeats", "open_starts", "open_digests")
 
 
 def _open_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -418,7 +428,7 @@ def _first_held(held: DataFrame, expected: int, search: PassageSearch) -> DataFr
         return [column[opens] for column in (shingle.view("<i4"), *Groups(shingle).lowest(document))]
 
     firsts = map_buckets(held, generate, HELD_SHINGLE, expected, earliest, "shingle int, doc_id long, variant int")
-    return firsts.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list("shingle").alias("novel"))
+    return firsts.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("shingle")).alias("novel"))
 
 
 def _unsettled(held: DataFrame, novel: DataFrame, repeats: DataFrame, search: PassageSearch) -> DataFrame:
@@ -456,7 +466,7 @@ def _unsettled(held: DataFrame, novel: DataFrame, repeats: DataFrame, search: Pa
     ranges = repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "stop")).alias("covered"))
     known = held.join(novel, DOCUMENT, "left").join(ranges, DOCUMENT, "left")
     fields = "min_hash long, doc_id long, variant int, start int, span binary, passages array<int>"
-    return materialized(map_batches(known, generate, fields))
+    return map_batches(known, generate, fields)
 
 
 def _try_holders(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[Columns]:
@@ -481,18 +491,21 @@ def _try_holders(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> It
             yield list(zip(*found))
 
 
-def _with_later_sources(repeats: DataFrame, ties: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
+def _with_later_sources(
+    repeats: DataFrame, ties: DataFrame, shingles: DataFrame, search: PassageSearch, files: int
+) -> DataFrame:
     """Add the repeats of any but the earliest holder of a hash. Of identical holders, only the first is tried."""
     untried, holder = ties.where(F.struct(*PLACE) != F.struct(*SOURCE_PLACE)), F.xxhash64(*DOCUMENT)
     hot = untried.where("hot")
     several = hot.groupBy("min_hash").agg((F.min(holder) != F.max(holder)).alias("several")).where("several")
-    crowded = untried.where("crowded AND NOT hot").unionByName(hot.join(F.broadcast(several), "min_hash", "left_semi"))
-    listed = F.collect_set(F.struct("min_hash", "start", "stop")).alias("windows")
-    windows = materialized(crowded.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed))
+    crowded = untried.join(F.broadcast(several), "min_hash", "left").where("IF(hot, several, crowded)")
+    listed = F.sort_array(F.collect_set(F.struct("min_hash", "start", "stop"))).alias("windows")
+    windows = materialized(crowded.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed).repartition(files))
     held = windows.join(shingles, DOCUMENT)
     # A hash function has a window for about every half of a passage.
     expected = (windows.agg(F.sum(F.size("windows"))).first()[0] or 0) * search.width // (2 * search.min_agreeing)
-    unsettled = _unsettled(held, materialized(_first_held(held, expected, search)), repeats, search)
+    novel = materialized(_first_held(held, expected, search).repartition(files))
+    unsettled = materialized(_unsettled(held, novel, repeats, search).repartition(files))
     if unsettled.isEmpty():
         return repeats
 
@@ -502,7 +515,8 @@ def _with_later_sources(repeats: DataFrame, ties: DataFrame, shingles: DataFrame
     both = unsettled.unionByName(distinct.select("min_hash", "span", "first.*"), allowMissingColumns=True)
     in_order = both.repartition("min_hash").sortWithinPartitions("min_hash", *DOCUMENT, F.isnull("passages"), "start")
     fields = f"doc_id long, variant int, source_id long, source_variant int, {REPEAT_FIELDS}"
-    return repeats.unionByName(materialized(map_batches(in_order, partial(_try_holders, search=search), fields)))
+    found = map_batches(in_order, partial(_try_holders, search=search), fields)
+    return repeats.unionByName(materialized(found.repartition(files)))
 
 
 def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -512,15 +526,17 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     sample = _Sample(texts.count() // SAMPLED_DOCUMENTS)
 
     def of_earliest_sources() -> DataFrame:
-        verified = _verified(_with_shingles(candidates, shingles), search)
+        verified = materialized(_verified(_with_shingles(candidates, shingles), search).repartition(files))
         by_digest = _ties(verified.select(*DOCUMENT, "open_digests", "open_starts"), _open_passages, sample)
-        return verified.select(*DOCUMENT, *SOURCE, F.inline("repeats")).unionByName(_joined_up(by_digest, search))
+        by_span = verified.select(*DOCUMENT, *SOURCE, F.inline("repeats"))
+        return by_span.unionByName(_joined_up(by_digest, search)).repartition(files)
 
     with short_lived_shuffles(spark := docs.sparkSession):
         ties = _ties(texts, partial(_text_windows, search=search), sample)
-        candidates = materialized_alone(spark, partial(_candidates, ties, sample, search))
-        shingles = _shingles(candidates, texts, search)
-        return _with_later_sources(materialized_alone(spark, of_earliest_sources), ties, shingles, search)
+        files = _files_for(ties)
+        candidates = materialized_alone(spark, partial(_candidates, ties, sample, search, files))
+        shingles = materialized(_shingles(candidates, texts, search).repartition(files))
+        return _with_later_sources(materialized_alone(spark, of_earliest_sources), ties, shingles, search, files)
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -543,11 +559,12 @@ def _ranges_per_document(repeats: DataFrame) -> DataFrame:
     )
     # However many documents repeat a source, this leaves it one range per word at most.
     ranges = both_sides.groupBy(*DOCUMENT, "source_id", "start").agg(F.max("stop").alias("stop"))
-    return ranges.groupBy(*DOCUMENT).agg(
-        F.collect_list(F.when(F.isnotnull("source_id"), F.struct("start", "stop"))).alias("removed"),
-        F.collect_list(F.struct("start", "stop")).alias("repeated"),
+    listed = ranges.groupBy(*DOCUMENT).agg(
+        F.sort_array(F.collect_list(F.when(F.isnotnull("source_id"), F.struct("start", "stop")))).alias("removed"),
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeated"),
         F.sort_array(F.collect_set("source_id")).alias("sources"),
     )
+    return listed.repartition(_files_for(repeats))
 
 
 def _merged(ranges: list[dict] | None) -> list[list[int]]:

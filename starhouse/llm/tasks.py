@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starhouse.llm.expressions import with_fields
-from starhouse.session import scratch_folder, task_count
+from starhouse.session import fewest_tasks, scratch_folder
 from starhouse.sources.files import Folder
 
 # Spark's own batches are sized for short rows. These apply where the session has no value of its own.
@@ -114,7 +114,7 @@ def map_buckets(
     ``generate`` yields the hashes and the columns of the records. Those of a bucket travel many to a row, since
     Spark spends far more on a row than on its few bytes. More records make more buckets, of bounded size.
     """
-    tasks = max(task_count(rows.sparkSession), expected // (RECORDS_AT_ONCE * BUCKETS_PER_TASK))
+    tasks = max(fewest_tasks(rows.sparkSession), expected // (RECORDS_AT_ONCE * BUCKETS_PER_TASK))
     bucket_count = min(tasks * BUCKETS_PER_TASK, expected // FEWEST_IN_BUCKET + 1)
 
     def parcels(pending: list[tuple[np.ndarray, np.ndarray]]) -> Columns:

@@ -1,11 +1,13 @@
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starhouse import session
 from starhouse.llm import holders, passages
 from starhouse.llm.compact_windows import Intervals, compact_windows, compare_spans, rehashed, shingles_of
 from starhouse.llm.passages import PassageSearch, remove_repeated_passages, repeated_passages
@@ -199,6 +201,24 @@ def test_removal(spark):
     assert result[None] == [(texts[2], 0, 0, [])] and result[8] == [(None, 0, 0, [])]
 
 
+def test_small_tables_are_not_written_as_a_file_for_each_shuffle_partition(spark, settings, monkeypatch):
+    def counting(rows, folder):
+        write_parquet(rows, folder)
+        files.append(sum(pq.read_metadata(file).num_rows > 0 for file in Path(folder).glob("*.parquet")))
+
+    files, write_parquet = [], session.write_parquet
+    settings({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(session, "write_parquet", counting)
+    texts = [" ".join([f"own{number}", *words(number % 60, 80)]) for number in range(300)]
+    result = remove_repeated_passages(documents(spark, texts))
+    assert dict(rows_of(result, "doc_id", "n_removed_words")) == {number: 80 * (number >= 60) for number in range(300)}
+    assert max(files) == 1
+
+
+def test_more_rows_make_more_files(spark):
+    assert [passages._files_for(spark.range(count)) for count in (0, 500_000, 4_500_000)] == [1, 1, 5]
+
+
 @pytest.mark.parametrize("options", [{"min_words": 4}, {"min_agreeing": 7}, {"similarity": 0}])
 def test_impossible_settings_are_refused(options):
     with pytest.raises(ValueError):
